@@ -51,7 +51,7 @@ class PasswordResets:
         An account remembers its request, so the same or an older one changes nothing later.
         """
         unusable = resets.withColumn("reason", reset_problem()).dropna(subset="reason")
-        self.unusable.append(unseen_rows(unusable, self.unusable.read(), "reset_id"))
+        self.unusable.append_unseen(unusable, "reset_id")
         matched = skew_safe_join(self.accounts.read(audit=True), latest_resets(resets), ["username"])
         is_newer = F.struct("winner.requested_at", "winner.reset_id") > F.struct(
             "requested_at", "reset_id"

@@ -10,7 +10,6 @@ from stakewatch.models.kmeans import cluster_summary, cluster_tiers
 from stakewatch.models.tiers import AmountModel
 from stakewatch.operators import anomalies, paging, reports, spikes
 from stakewatch.operators.baseline import Baseline
-from stakewatch.schemas import TRANSACTIONS
 from stakewatch.session import side_by_side
 from stakewatch.sources.pinned import read_pinned
 from stakewatch.sources.table import is_published, publish, read_published
@@ -33,15 +32,15 @@ ANALYSES: dict[str, Callable[[DataFrame, Baseline], DataFrame]] = {
 }
 
 
-def run_analyses(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+def run_analyses(spark: SparkSession, data_dir: str, output_path: str) -> DataFrame:
     """Write each of the ``ANALYSES`` that ``output_path`` lacks, and return :func:`run_summary`.
 
-    The first start records which input files there are. Every analysis reads just those, also after
+    The first start pins the state of the transactions. Every analysis reads that state, also after
     a restart, so rows that arrive meanwhile can't make the results disagree.
     """
     missing = [name for name in ANALYSES if not is_published(spark, f"{output_path}/{name}")]
     if missing:
-        transactions = read_pinned(spark, input_path, TRANSACTIONS, f"{output_path}/input_files")
+        transactions = read_pinned(spark, data_dir, "user_transactions", f"{output_path}/input")
         baseline = Baseline.of(transactions)
 
         def write(name: str) -> None:

@@ -19,10 +19,11 @@ def train_and_score(history: DataFrame, feed: DataFrame, path: str) -> DataFrame
     arrivals = materialize(unseen_rows(feed.select(history.columns), history))
     is_new = F.col("is_new")
     rows = history.withColumn("is_new", F.lit(False)).union(arrivals.withColumn("is_new", F.lit(True)))
-    # Only new rows are reported, so the columns that identify a row stay null for the history.
+    # One pass serves both uses: new rows keep their identity, and the history shrinks to counts.
     identity = {name: F.when(is_new, F.col(name)) for name in ("id", "user_id", "amount")}
-    levels = materialize(behaviour_levels(rows).withColumns(identity).drop("transaction_date"))
-    FraudModel.fit(levels.where(~is_new)).save(spark, f"{path}/model")
+    anonymous = behaviour_levels(rows).withColumns(identity).drop("transaction_date")
+    levels = materialize(anonymous.groupBy(anonymous.columns).count())
+    FraudModel.fit(levels.where(~is_new), F.col("count")).save(spark, f"{path}/model")
     scored = FraudModel.load(spark, f"{path}/model").score(levels.where(is_new))
     columns = [*identity, "fraud_score", "predicted_fraud"]
     scores = publish(scored.select(*columns, "is_fraud"), f"{path}/scores")

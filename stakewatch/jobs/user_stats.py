@@ -57,12 +57,14 @@ class UserStats:
         self._add_last_increment()
 
     def _add_last_increment(self) -> None:
-        for commit in self.increments.commits()[-1:]:
-            old = {name: f"old_{name}" for name in _SUMS.names if name != "user_id"}
-            added = _user_sums(self.increments.rows_of(commit), added=True)
-            both = null_safe_join(added, self.sums.read().withColumnsRenamed(old), ["user_id"], "left")
-            totals = {name: SUM.combine(F.col(name), F.col(before)) for name, before in old.items()}
-            self.sums.upsert(both.withColumns(totals), f"increment_{commit.number}")
+        commits = self.increments.commits()
+        if not commits or (rows := self.increments.rows_of(commits[-1])).isEmpty():
+            return
+        old = {name: f"old_{name}" for name in _SUMS.names if name != "user_id"}
+        stored = self.sums.read().withColumnsRenamed(old)
+        both = null_safe_join(_user_sums(rows, added=True), stored, ["user_id"], "left")
+        totals = {name: SUM.combine(F.col(name), F.col(before)) for name, before in old.items()}
+        self.sums.upsert(both.withColumns(totals), f"increment_{commits[-1].number}")
 
     def current(self) -> DataFrame:
         """One row per user, equal to a computation over all the rows at once."""

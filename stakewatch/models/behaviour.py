@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stakewatch.functions.clock import ticks
-from stakewatch.operators.history import UserHistory
+from stakewatch.operators.history import Trailing, UserHistory
 from stakewatch.rules import HISTORY_ROWS
 from stakewatch.sources.scratch import materialize
 
@@ -36,15 +36,15 @@ def behaviour_levels(transactions: DataFrame) -> DataFrame:
     previous row and since the third-last, and the time of day in steps of two hours.
     """
     history = UserHistory(transactions, HISTORY_ROWS)
-    trailing, amount = history.trailing(HISTORY_ROWS), F.col("amount").cast("double")
-    usual = F.try_divide(trailing.total_cents, trailing.amount_count * 100)
-    time = ticks("transaction_date")
+    trailing, time = Trailing(HISTORY_ROWS), ticks("transaction_date")
     measured = history.with_columns(
-        jump=F.floor(F.log2((1 + F.abs(amount)) / (1 + F.abs(usual)))),
+        trailing,
         pace=time - F.lag(time).over(history.window),
         burst=time - F.lag(time, HISTORY_ROWS).over(history.window),
     )
-    jump = F.col("jump")
+    amount = F.col("amount").cast("double")
+    usual = F.try_divide(trailing.total_cents, trailing.amount_count) / 100
+    jump = F.floor(F.log2((1 + F.abs(amount)) / (1 + F.abs(usual))))
     levels = (
         F.signum(amount) * F.floor(F.log2(1 + F.abs(amount))),
         F.when(jump < -6, -6).when(jump > 6, 6).otherwise(jump),

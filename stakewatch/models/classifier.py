@@ -7,7 +7,7 @@ from itertools import combinations
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -15,8 +15,9 @@ from stakewatch.functions.literals import constant_rows
 from stakewatch.functions.money import cents
 from stakewatch.models.behaviour import LEVELS
 from stakewatch.operators.histogram import cumulate
+from stakewatch.partitioning.joins import skew_safe_join
 from stakewatch.schemas import TEXT, schema
-from stakewatch.sources.scratch import cached
+from stakewatch.sources.scratch import cached, materialize
 from stakewatch.sources.table import Table
 
 # The table that names the current regression's folder, so that saving a model replaces no file.
@@ -24,6 +25,7 @@ _CURRENT = schema(fraud_share=DoubleType(), regression=TEXT)
 
 _HASHED_FEATURES = 2**13
 _ITERATIONS = 25
+_CELLS_PER_TASK = 200_000
 
 
 def _with_features(levels: DataFrame) -> DataFrame:
@@ -44,23 +46,24 @@ class FraudModel:
     regression: LogisticRegressionModel | None
 
     @classmethod
-    def fit(cls, levels: DataFrame) -> "FraudModel":
-        """Learn from the labelled rows of ``behaviour_levels``.
+    def fit(cls, levels: DataFrame, weight: Column | int = 1) -> "FraudModel":
+        """Learn from the labelled rows of ``behaviour_levels``, each counting ``weight`` times.
 
         The rows are read once. The optimiser iterates on their counts per combination of levels.
         """
         labelled = levels.where(F.col("is_fraud").isNotNull())
         label = F.col("is_fraud").cast("double").alias("label")
-        with cached(labelled.groupBy(*LEVELS, label).count()) as cells:
-            counts = dict(cells.groupBy("label").agg(F.sum("count")).collect())
-            total = sum(counts.values())
-            fraud_share = counts.get(1.0, 0) / max(total, 1)
-            if len(counts) < 2:
-                return cls(fraud_share, None)
+        counts = labelled.groupBy(*LEVELS, label).agg(F.sum(F.lit(weight)).alias("count"))
+        with cached(counts) as cells:
+            frauds = F.sum(F.when(F.col("label") == 1, F.col("count")))
+            size, total, frauds = cells.agg(F.count("*"), F.sum("count"), frauds).first()
+            if frauds in (None, total):
+                return cls(float(bool(frauds)), None)
             estimator = LogisticRegression(
                 weightCol="count", regParam=2 / total, standardization=False, maxIter=_ITERATIONS
             )
-            return cls(fraud_share, estimator.fit(_with_features(cells)))
+            examples = _with_features(cells).repartition(size // _CELLS_PER_TASK + 1)
+            return cls(frauds / total, estimator.fit(examples))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Make this the current model at ``path``."""
@@ -85,7 +88,8 @@ class FraudModel:
             scored = levels.withColumn("fraud_score", F.lit(self.fraud_share))
         else:
             score = vector_to_array("probability")[1].alias("fraud_score")
-            scored = self.regression.transform(_with_features(levels)).select(*levels.columns, score)
+            cells = self.regression.transform(_with_features(levels.select(*LEVELS).distinct()))
+            scored = skew_safe_join(levels, materialize(cells.select(*LEVELS, score)), LEVELS)
         return scored.withColumn("predicted_fraud", F.col("fraud_score") > 0.5)
 
 

@@ -9,7 +9,7 @@ from stakewatch.functions.money import above, cents, from_cents
 from stakewatch.operators.accounts import with_account
 from stakewatch.operators.baseline import Baseline
 from stakewatch.operators.histogram import cumulate
-from stakewatch.operators.history import UserHistory
+from stakewatch.operators.history import Trailing, UserHistory
 from stakewatch.partitioning.running import number_rows
 from stakewatch.rules import FRAUD_LIMIT, HIGH_VALUE, HISTORY_ROWS, SPIKE_FACTOR
 from stakewatch.sources.scratch import materialize
@@ -19,11 +19,13 @@ FLAGS = ("is_anomaly", "is_spike", "over_limit")
 
 def flag_transactions(transactions: DataFrame) -> DataFrame:
     """Add the three detectors' ``FLAGS``. A flag that can't be computed is false."""
-    history = UserHistory(transactions, HISTORY_ROWS)
-    return history.with_columns(
-        is_anomaly=F.coalesce(Baseline.of(transactions).is_anomaly(), F.lit(False)),
-        is_spike=history.trailing(HISTORY_ROWS).is_spike(SPIKE_FACTOR),
-        over_limit=F.coalesce(above(FRAUD_LIMIT), F.lit(False)),
+    trailing = Trailing(HISTORY_ROWS)
+    rows = UserHistory(transactions, HISTORY_ROWS).with_columns(trailing)
+    return rows.select(
+        *transactions.columns,
+        F.coalesce(Baseline.of(transactions).is_anomaly(), F.lit(False)).alias("is_anomaly"),
+        trailing.is_spike(SPIKE_FACTOR).alias("is_spike"),
+        F.coalesce(above(FRAUD_LIMIT), F.lit(False)).alias("over_limit"),
     )
 
 

@@ -19,7 +19,7 @@ def _run_pieces(transactions: DataFrame) -> DataFrame:
     history = UserHistory(transactions, lookback=1)
     window, amount = history.window, F.col("amount")
     previous, following = F.lag(amount).over(window), F.lead(amount).over(window)
-    rows = history.sliced_with(
+    rows = history.with_columns(
         rises=F.coalesce((previous > 0) & (amount > previous), F.lit(False)),
         next_rises=following > amount,
         at_edge=F.lead("id").over(window).isNull(),

@@ -6,36 +6,51 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from stakewatch.functions.money import Number, as_fraction, cents, mean_amount
-from stakewatch.partitioning.slices import BORROWED, SLICE, Slices
+from stakewatch.partitioning.slices import BORROWED, Slices
 
 # All rows without a user form one history, and rows without a date come first in theirs.
 USER = ("user_id",)
 HISTORY_ORDER = ("transaction_date", "id")
 
+_CENTS = "_cents"
+
 
 class Trailing(NamedTuple):
-    """The non-null amounts among some previous rows. A null amount takes up a place."""
+    """The non-null amounts among a row's up to ``rows`` previous ones.
+
+    A null amount takes up a place. :meth:`UserHistory.with_columns` adds the two columns that
+    :attr:`mean` and :meth:`is_spike` read, so each is computed once however often it is used.
+    """
+
+    rows: int
 
-    total_cents: Column
-    amount_count: Column
+    @property
+    def total_cents(self) -> str:
+        return f"_total_cents_{self.rows}"
 
-    @classmethod
-    def of(cls, window: WindowSpec, rows: int) -> "Trailing":
-        if rows < 1:
-            raise ValueError(f"A history needs at least one row: {rows}")
-        frame = window.rowsBetween(-rows, -1)
-        return cls(F.sum(cents()).over(frame), F.count(cents()).over(frame))
+    @property
+    def amount_count(self) -> str:
+        return f"_amount_count_{self.rows}"
+
+    def columns(self, window: WindowSpec) -> dict[str, Column]:
+        if self.rows < 1:
+            raise ValueError(f"A history needs at least one row: {self.rows}")
+        frame = window.rowsBetween(-self.rows, -1)
+        return {
+            self.total_cents: F.sum(_CENTS).over(frame),
+            self.amount_count: F.count(_CENTS).over(frame),
+        }
 
     @property
     def mean(self) -> Column:
         """Their mean to six decimals; null if there are none."""
-        return mean_amount(self.total_cents, self.amount_count)
+        return mean_amount(F.col(self.total_cents), F.col(self.amount_count))
 
     def is_spike(self, factor: Number) -> Column:
         """Whether the row's amount is strictly above ``factor`` times their exact mean."""
-        ratio = as_fraction(factor)
-        jumped = cents() * self.amount_count * ratio.denominator > self.total_cents * ratio.numerator
-        return F.coalesce(jumped, F.lit(False))
+        numerator, denominator = as_fraction(factor).as_integer_ratio()
+        scaled = cents() * F.col(self.amount_count) * denominator
+        return F.coalesce(scaled > F.col(self.total_cents) * numerator, F.lit(False))
 
 
 class UserHistory:
@@ -47,15 +62,10 @@ class UserHistory:
     def __init__(self, transactions: DataFrame, lookback: int):
         slices = Slices.plan(transactions, USER, HISTORY_ORDER, lookback)
         self.window = slices.window
-        self._rows = slices.with_lookback(transactions)
-
-    def trailing(self, rows: int) -> Trailing:
-        return Trailing.of(self.window, rows)
-
-    def sliced_with(self, **columns: Column) -> DataFrame:
-        """The transactions with the given columns and their slice, for further work per slice."""
-        return self._rows.withColumns(columns).where(~F.col(BORROWED)).drop(BORROWED)
+        self._rows = slices.with_lookback(transactions).withColumn(_CENTS, cents())
 
-    def with_columns(self, **columns: Column) -> DataFrame:
-        """The transactions with the given columns, which may use :attr:`window`."""
-        return self.sliced_with(**columns).drop(SLICE)
+    def with_columns(self, *trailing: Trailing, **columns: Column) -> DataFrame:
+        """The transactions with their slice, the trailing sums, and columns over :attr:`window`."""
+        for sums in trailing:
+            columns |= sums.columns(self.window)
+        return self._rows.withColumns(columns).where(~F.col(BORROWED)).drop(BORROWED, _CENTS)

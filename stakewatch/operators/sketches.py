@@ -96,16 +96,14 @@ def approx_heavy_users(transactions: DataFrame) -> DataFrame:
             F.count("*").alias("rows"),
         )
     )
-    merged = parts.agg(
+    # With a grouping key an empty table gives no row; an empty sketch could not be read.
+    merged = parts.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("rows").alias("total_rows"),
     )
     users = F.call_function("approx_top_k_estimate", F.col("sketch"), tracked)
-    return (
-        merged.where(F.col("total_rows") > 0)
-        .select(F.inline(users).alias("user_id", "approx_count"), "total_rows")
-        .where(F.col("approx_count") > F.col("total_rows") * _HEAVY_SHARE)
-    )
+    counts = merged.select(F.inline(users).alias("user_id", "approx_count"), "total_rows")
+    return counts.where(F.col("approx_count") > F.col("total_rows") * _HEAVY_SHARE)
 
 
 def sample_transactions(transactions: DataFrame, fraction: float = 0.1, seed: int = 1) -> DataFrame:

@@ -6,7 +6,7 @@ An arrival affects only itself and the few rows after it, so only those are scor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stakewatch.operators.history import HISTORY_ORDER, USER, UserHistory
+from stakewatch.operators.history import HISTORY_ORDER, USER, Trailing, UserHistory
 from stakewatch.partitioning.joins import skew_safe_join
 from stakewatch.rules import HISTORY_ROWS, SPIKE_FACTOR
 
@@ -53,13 +53,13 @@ def spike_changes(marked: DataFrame, stored_spikes: DataFrame) -> DataFrame:
 
     ``change_type`` is ``added``, ``removed`` or ``revised``, the last for a spike with a new mean.
     """
-    history = UserHistory(marked, HISTORY_ROWS)
-    trailing = history.trailing(HISTORY_ROWS)
-    affected = history.with_columns(
-        avg_last_3=trailing.mean,
-        is_spike=trailing.is_spike(SPIKE_FACTOR),
-        is_affected=F.max("is_new").over(history.window.rowsBetween(-HISTORY_ROWS, 0)),
-    ).where("is_affected")
+    history, trailing = UserHistory(marked, HISTORY_ROWS), Trailing(HISTORY_ROWS)
+    follows_arrival = F.max("is_new").over(history.window.rowsBetween(-HISTORY_ROWS, -1))
+    affected = (
+        history.with_columns(trailing, follows_arrival=follows_arrival)
+        .where(F.col("is_new") | F.col("follows_arrival"))
+        .withColumns({"avg_last_3": trailing.mean, "is_spike": trailing.is_spike(SPIKE_FACTOR)})
+    )
     # Different means of up to three amounts still differ at six decimals.
     old_mean = F.col("old_mean")
     change = (

@@ -9,7 +9,7 @@ from pyspark.sql.types import IntegerType
 
 from stakewatch.functions.literals import constant_rows
 from stakewatch.functions.money import Number
-from stakewatch.operators.history import UserHistory
+from stakewatch.operators.history import Trailing, UserHistory
 from stakewatch.operators.ranking import top_rows
 from stakewatch.rules import HISTORY_ROWS, SPIKE_FACTOR, TOP_SPIKES
 from stakewatch.schemas import schema
@@ -17,8 +17,9 @@ from stakewatch.schemas import schema
 
 def trailing_average(transactions: DataFrame, n: int = HISTORY_ROWS) -> DataFrame:
     """Add ``avg_last_<n>``, the mean amount of the user's up to ``n`` previous rows."""
-    history = UserHistory(transactions, n)
-    return history.with_columns(**{f"avg_last_{n}": history.trailing(n).mean})
+    trailing = Trailing(n)
+    rows = UserHistory(transactions, n).with_columns(trailing)
+    return rows.select(*transactions.columns, trailing.mean.alias(f"avg_last_{n}"))
 
 
 def spikes(
@@ -28,12 +29,12 @@ def spikes(
 
     One earlier amount is history enough, and a spike stays in the history of later rows.
     """
-    history = UserHistory(transactions, n)
-    trailing, average = history.trailing(n), f"avg_last_{n}"
+    trailing = Trailing(n)
     return (
-        history.with_columns(is_spike=trailing.is_spike(factor), **{average: trailing.mean})
-        .where("is_spike")
-        .select("id", "user_id", "amount", average, "transaction_date")
+        UserHistory(transactions, n)
+        .with_columns(trailing)
+        .where(trailing.is_spike(factor))
+        .select("id", "user_id", "amount", trailing.mean.alias(f"avg_last_{n}"), "transaction_date")
     )
 
 
@@ -56,12 +57,12 @@ def spike_setting_sweep(
 ) -> DataFrame:
     """Spikes, their users and their labelled fraud under every setting, from one pass."""
     settings = list(product(history_rows, factors))
-    history = UserHistory(transactions, max(history_rows))
-    trailing = {n: history.trailing(n) for n in history_rows}
-    flags = {f"hit_{at}": trailing[n].is_spike(factor) for at, (n, factor) in enumerate(settings)}
+    flags = {f"hit_{at}": Trailing(n).is_spike(factor) for at, (n, factor) in enumerate(settings)}
     # Rows of one user with the same verdicts are counted before they fan out to the settings.
     verdicts = (
-        history.with_columns(**flags)
+        UserHistory(transactions, max(history_rows))
+        .with_columns(*map(Trailing, history_rows))
+        .withColumns(flags)
         .where(F.array_contains(F.array(*flags), True))
         .groupBy("user_id", *flags)
         .agg(F.count("*").alias("rows"), F.count_if("is_fraud").alias("frauds"))

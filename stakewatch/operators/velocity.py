@@ -12,65 +12,77 @@ from stakewatch.partitioning.joins import HIGHEST_ID, LOWEST_ID
 from stakewatch.partitioning.running import add_carry, carry_table
 from stakewatch.partitioning.slices import SLICE, Slices
 from stakewatch.schemas import MONEY_TOTAL
+from stakewatch.sources.scratch import materialize
 
+_VALUES = ("recent_count", "amount_count", "recent_cents")
 
-def _with_roles(rows: DataFrame, slices: Slices, span: int) -> DataFrame:
-    """Place each row in its own slice, and in those where it enters and leaves the sliding window.
 
-    These are the same slice except next to a cut, so few rows are copied and none more than twice.
+def _part(role: str, value: str) -> Column:
+    return F.when(F.col(role), F.col(value)).otherwise(0)
+
+
+def _inside_period(value: str, span: int) -> Column:
+    """Within a slice: what has entered the period by the row's time, less what has left it."""
+    by_time = Window.partitionBy(*USER, SLICE).orderBy("tick")
+    entered, left = (
+        F.sum(_part(role, value)).over(by_time.rangeBetween(Window.unboundedPreceding, offset))
+        for role, offset in (("enters", 0), ("leaves", -span - 1))
+    )
+    return entered - F.coalesce(left, F.lit(0))
+
+
+def _totals_across_cuts(rows: DataFrame, slices: Slices, span: int) -> DataFrame:
+    """The totals when some users are sliced.
+
+    Most rows enter and leave the period within their own slice. The others are summed per instant
+    and sent as events to the slices where they do so; the slices in between carry them.
     """
-    tick = F.col("tick")
-    rows = slices.label(rows, "is_own")
-    rows = slices.label(rows, "enters", id=F.lit(LOWEST_ID))
-    rows = slices.label(rows, "leaves", tick=tick + span, id=F.lit(HIGHEST_ID))
-    roles = ["enters", "is_own", "leaves"]
-    places = F.when(F.col("enters") == F.col("leaves"), F.array("is_own"))
-    copies = rows.withColumn(SLICE, F.explode(places.otherwise(F.array_distinct(F.array(*roles)))))
-    return copies.withColumns({role: F.col(role) == F.col(SLICE) for role in roles})
+    entry = {"id": F.lit(LOWEST_ID)}
+    leaving = {"tick": F.col("tick") + span, "id": F.lit(HIGHEST_ID)}
+    stays = slices.holds(**entry) & slices.holds(**leaving)
+    own = slices.label(rows).withColumn("enters", stays).withColumn("leaves", F.col("enters"))
+    crossing = own.where(~F.col("enters")).groupBy(*USER, "tick")
+    instants = materialize(crossing.agg(*(F.sum(name).alias(name) for name in _VALUES)))
+    events = (
+        slices.label(instants, **entry)
+        .withColumn("enters", F.lit(True))
+        .union(slices.label(instants, **leaving).withColumn("enters", F.lit(False)))
+        .withColumn("leaves", ~F.col("enters"))
+    )
+    gathered = slices.gather(own.unionByName(events, allowMissingColumns=True))
+    inside = gathered.withColumns({name: _inside_period(name, span) for name in _VALUES})
+    all_slices = slices.continuations(rows.sparkSession)
+    net = {name: _part("enters", name) - _part("leaves", name) for name in _VALUES}
+    carry = carry_table(events.unionByName(all_slices, allowMissingColumns=True), USER, net)
+    # At most two rows per slice, and MAX_SLICES bounds the slices.
+    return add_carry(inside.dropna(subset="id"), F.broadcast(carry), USER, _VALUES)
 
 
 def recent_activity(transactions: DataFrame, period: timedelta) -> DataFrame:
     """Give each row the ``recent_count`` and ``recent_amount`` of its user's last ``period``.
 
     Both ends count, and so do all rows with the same time. Rows without a user or date are left
-    out. The figures are what has entered the period so far less what has left it: a sliding frame
-    would take quadratic time in a burst.
+    out. The figures are differences of running totals, because a sliding frame would take quadratic
+    time in a burst.
     """
     span = period // MICROSECOND
     rows = transactions.dropna(subset=["user_id", "transaction_date"]).select(
-        "id", "user_id", "transaction_date", "amount", ticks("transaction_date").alias("tick")
-    )
-    slices = Slices.plan(rows, USER, ["tick", "id"])
-    placed = _with_roles(rows, slices, span)
-    values = {
-        "recent_count": F.lit(1),
-        "amount_count": F.col("amount").isNotNull().cast("int"),
-        "recent_cents": F.coalesce(cents(), F.lit(0)),
-    }
-
-    def part(role: str, value: Column) -> Column:
-        return F.when(F.col(role), value).otherwise(0)
-
-    def sum_until(offset: int, value: Column) -> Column:
-        by_time = Window.partitionBy(*USER, SLICE).orderBy("tick")
-        frame = by_time.rangeBetween(Window.unboundedPreceding, offset)
-        return F.coalesce(F.sum(value).over(frame), F.lit(0))
-
-    recent = slices.gather(placed).withColumns(
-        {
-            name: sum_until(0, part("enters", value)) - sum_until(-span - 1, part("leaves", value))
-            for name, value in values.items()
-        }
+        "id",
+        "user_id",
+        "transaction_date",
+        ticks("transaction_date").alias("tick"),
+        F.lit(1).alias("recent_count"),
+        F.col("amount").isNotNull().cast("int").alias("amount_count"),
+        F.coalesce(cents(), F.lit(0)).alias("recent_cents"),
     )
+    both_ends = rows.withColumn("tick", F.explode(F.array("tick", F.col("tick") + span)))
+    slices = Slices.plan(both_ends, USER, ["tick", "id"])
     if slices.cut_count:
-        # Only rows that leave in a later slice than they enter carry anything over a cut.
-        crossing = placed.where(F.col("enters") != F.col("leaves"))
-        net = {name: part("enters", value) - part("leaves", value) for name, value in values.items()}
-        # At most two rows per slice, and MAX_SLICES bounds the slices.
-        carry = F.broadcast(carry_table(crossing, USER, net))
-        recent = add_carry(recent, carry, USER, list(values))
+        totals = _totals_across_cuts(rows, slices, span)
+    else:
+        totals = slices.label(rows).withColumns({v: _inside_period(v, span) for v in _VALUES})
     amount = F.when(F.col("amount_count") > 0, from_cents(F.col("recent_cents"), MONEY_TOTAL))
-    return recent.where("is_own").select(
+    return totals.select(
         "id", "user_id", "transaction_date", "recent_count", amount.alias("recent_amount")
     )
 

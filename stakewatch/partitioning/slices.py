@@ -109,27 +109,49 @@ class Slices:
         ``overrides`` replace sort columns, to find the slice of a position other than the row's
         own. The binary search is written out step by step so that it runs in generated code.
         """
-        position = self._position(**overrides)
-        rows = rows.withColumn(name, F.lit(0))
+        if not self.cut_count:
+            return rows.withColumn(name, F.lit(0))
+        rows = rows.withColumns({"_position": self._position(**overrides), "_found": F.lit(0)})
         for bit in reversed(range(self.cut_count.bit_length())):
-            further = F.col(name) + 2**bit
-            reached = F.get(self.cuts, further - 1) <= position
-            rows = rows.withColumn(name, F.when(reached, further).otherwise(F.col(name)))
-        return rows
+            reached = F.get(self.cuts, F.col("_found") + (2**bit - 1)) <= F.col("_position")
+            rows = rows.withColumn("_found", F.col("_found") + F.when(reached, 2**bit).otherwise(0))
+        # A filter or join on the slice would inline these steps, doubling in size with each one.
+        # The optimiser doesn't look behind a generator, so the result passes through one.
+        return rows.withColumn(name, F.explode(F.array("_found"))).drop("_position", "_found")
+
+    def holds(self, **overrides: Column) -> Column:
+        """Whether a labelled row's slice also holds its position with the given ``overrides``."""
+        if not self.cut_count:
+            return F.lit(True)
+        (start, end), position = self._ends(), self._position(**overrides)
+        return ~F.coalesce((position < start) | (position >= end), F.lit(False))
+
+    def _ends(self) -> tuple[Column, Column]:
+        return F.get(self.cuts, F.col(SLICE) - 1), F.get(self.cuts, SLICE)
 
     def in_cut_group(self) -> Column:
         """Whether a labelled row's group has several slices. A slice meets two such at most."""
         if not self.cut_count:
             return F.lit(False)
-        before, after = (F.get(self.cuts, F.col(SLICE) + shift) for shift in (-1, 0))
-        position = self._position()
-        return self._same_group(before, position) | self._same_group(after, position)
+        if not self.keys:
+            return F.lit(True)
+        (start, end), position = self._ends(), self._position()
+        return self._same_group(start, position) | self._same_group(end, position)
+
+    def continuations(self, spark: SparkSession) -> DataFrame:
+        """One row per cut: the keys of the group it cuts, and the slice in which that goes on."""
+        cuts = spark.range(1, numPartitions=1).select(F.posexplode(self.cuts).alias("at", "cut"))
+        return cuts.select(*(f"cut.{key}" for key in self.keys), (F.col("at") + 1).alias(SLICE))
 
     def gather(self, labelled: DataFrame) -> DataFrame:
         """Bring each slice of a group into one task, ready for :attr:`window`.
 
         Columns that are derived after this call don't travel through the shuffle.
         """
+        if self.cut_count and not self.keys:
+            # Dealing the slices out in turn balances the tasks better than a hash would.
+            tasks = min(self.cut_count + 1, _task_count(labelled.sparkSession))
+            return labelled.repartitionById(tasks, SLICE)
         return labelled.repartition(*self.keys, SLICE)
 
     def with_lookback(self, rows: DataFrame) -> DataFrame:

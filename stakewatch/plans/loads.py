@@ -5,7 +5,6 @@ it is, so these jobs can follow each other in one store.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stakewatch.jobs import store as store_jobs
 from stakewatch.jobs.account_loads import AccountLoader, PasswordResets
@@ -14,7 +13,6 @@ from stakewatch.jobs.store import Store
 from stakewatch.jobs.transaction_loads import BatchLoader, LineLoader
 from stakewatch.jobs.user_stats import UserStats
 from stakewatch.operators import conform
-from stakewatch.partitioning.joins import unseen_rows
 from stakewatch.plans.behaviour import JUDGED_ROWS_SQL, JUDGED_TRANSACTIONS_SQL
 from stakewatch.plans.quality import TYPED_LINES_SQL, UNKNOWN_USER_SQL
 from stakewatch.rules import FILL_ROWS
@@ -89,7 +87,7 @@ def append_rows(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """Append the feed's new ids to the stored transactions, leaving stored rows as they are."""
     table = _store_with_transactions(spark, data_dir, output_dir).transactions
     delivered = conform.conform_table(read_feed(spark, data_dir), TRANSACTIONS, TRANSACTION_DEFAULTS)
-    table.append(unseen_rows(delivered, table.read()))
+    table.append_unseen(delivered)
     return table.read()
 
 
@@ -118,7 +116,7 @@ def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id that each raw line would get if all were loaded, following the stored ids."""
     lines = read_input(spark, data_dir, "incoming_transactions").select("line_id").distinct()
     start = conform.highest_id(read_transactions(spark, data_dir)) + 1
-    return conform.assign_ids(materialize(lines), [F.col("line_id")], start)
+    return conform.assign_ids(materialize(lines), ["line_id"], start)
 
 
 ASSIGN_IDS_SQL = """

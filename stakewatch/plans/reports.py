@@ -8,7 +8,7 @@ from stakewatch.jobs.analysis_run import run_analyses
 from stakewatch.operators import paging, reports
 from stakewatch.plans.anomalies import ANOMALY_COUNT_SQL
 from stakewatch.plans.behaviour import ALL_SPIKES_SQL
-from stakewatch.sources.inputs import input_path, read_transactions
+from stakewatch.sources.inputs import read_transactions
 from stakewatch.sources.scratch import output_path
 
 
@@ -16,8 +16,7 @@ def full_analysis_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write every core analysis of one state of the table, or finish a run that was stopped."""
-    path = f"{output_path(spark, output_dir)}/analysis_run"
-    return run_analyses(spark, input_path(data_dir, "user_transactions"), path)
+    return run_analyses(spark, data_dir, f"{output_path(spark, output_dir)}/analysis_run")
 
 
 FULL_ANALYSIS_RUN_SQL = f"""

@@ -1,11 +1,13 @@
 """The input tables of a data folder, read with their declared schemas.
 
-Each table is ``<data_dir>/<name>.parquet``: one Parquet file or a folder of them.
+A table is ``<data_dir>/<name>.parquet``, one Parquet file or a folder of them. A stored table at
+``<data_dir>/<name>`` takes its place, so that a store or a database snapshot can be analysed too.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stakewatch.schemas import INPUT_TABLES
+from stakewatch.sources.table import Table
 
 # A backlog is worked off in micro-batches of this size, which is also the most a restart repeats.
 MAX_BATCH_BYTES = 32 * 2**30
@@ -15,8 +17,16 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def stored_input(spark: SparkSession, data_dir: str, name: str) -> Table:
+    schema = INPUT_TABLES[name]
+    return Table(spark, f"{data_dir}/{name}", schema, key=schema.names[:1])
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(INPUT_TABLES[name]).parquet(input_path(data_dir, name))
+    stored = stored_input(spark, data_dir, name)
+    if stored.exists():
+        return stored.read()
+    return spark.read.schema(stored.schema).parquet(input_path(data_dir, name))
 
 
 def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

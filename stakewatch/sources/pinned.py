@@ -1,19 +1,17 @@
-"""One fixed state of a growing Parquet table, without a copy of its rows."""
+"""One fixed state of a growing input table, without a copy of its rows."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
-from stakewatch import schemas
+from stakewatch.schemas import COUNT, TEXT, schema
+from stakewatch.sources.inputs import input_path, stored_input
 from stakewatch.sources.table import Table
 
-_FILES = schemas.schema(path=schemas.TEXT, length=schemas.COUNT, modificationTime=TimestampType())
+_FILES = schema(path=TEXT, length=COUNT, modificationTime=TimestampType())
 
 
-def read_pinned(spark: SparkSession, path: str, schema: StructType, pin_path: str) -> DataFrame:
-    """Read the files that ``path`` held when it was first pinned at ``pin_path``.
-
-    Files added since are ignored. It is an error if a pinned file has changed or gone.
-    """
+def _pinned_files(spark: SparkSession, path: str, columns: StructType, pin_path: str) -> DataFrame:
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     present = reader.load(path).select(_FILES.names)
     pin = Table(spark, pin_path, _FILES)
@@ -23,4 +21,22 @@ def read_pinned(spark: SparkSession, path: str, schema: StructType, pin_path: st
         raise RuntimeError(f"{lost.path} has changed since this run began; start a new run.")
     # Spark keeps the same list of names in memory for any scan of the table.
     files = [row.path for row in pin.read().select("path").collect()]
-    return spark.read.schema(schema).parquet(*files)
+    return spark.read.schema(columns).parquet(*files)
+
+
+def _pinned_commit(table: Table, pin_path: str) -> DataFrame:
+    pin = Table(table.spark, pin_path, schema(number=COUNT))
+    pin.create(table.spark.range(1).select(F.lit(table.commits()[-1].number).alias("number")))
+    return table.read_at(pin.read().first().number)
+
+
+def read_pinned(spark: SparkSession, data_dir: str, name: str, pin_path: str) -> DataFrame:
+    """An input table as it was when it was first pinned at ``pin_path``.
+
+    The pin holds a stored table's commit, or else the list of files. Rows added since are ignored,
+    and it is an error if a pinned file has changed or gone.
+    """
+    stored = stored_input(spark, data_dir, name)
+    if stored.exists():
+        return _pinned_commit(stored, pin_path)
+    return _pinned_files(spark, input_path(data_dir, name), stored.schema, pin_path)

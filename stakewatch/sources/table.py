@@ -10,6 +10,7 @@ import math
 import re
 import uuid
 from collections.abc import Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stakewatch import schemas
-from stakewatch.partitioning.joins import null_safe_join
+from stakewatch.partitioning.joins import null_safe_join, unseen_rows
 from stakewatch.sources.files import find
 
 # What a row of `Table.apply` does.
@@ -88,17 +89,25 @@ class Table:
     def exists(self) -> bool:
         return bool(self.commits())
 
-    def has(self, label: str) -> bool:
-        return any(commit.label == label for commit in self.commits())
-
     def superseded(self) -> list[str]:
         """Folders that the current state no longer needs, for a retention policy to clear."""
         commits = self.commits()
         return [commit.path for commit in commits[: len(commits) - len(_since_last_full(commits))]]
 
-    def read(self, audit: bool = False) -> DataFrame:
-        """The current rows; none if the table was never written."""
-        commits = _since_last_full(self.commits())
+    def read(self, audit: bool = False, before: str | None = None) -> DataFrame:
+        """The current rows; none if the table was never written.
+
+        If there is a write labelled ``before``, the rows as they were ahead of it. A step that is
+        repeated after a stop thereby sees what its first attempt saw.
+        """
+        return self._state(list(takewhile(lambda c: c.label != before, self.commits())), audit)
+
+    def read_at(self, number: int) -> DataFrame:
+        """The rows as they were after the commit with that number."""
+        return self._state([c for c in self.commits() if c.number <= number], audit=False)
+
+    def _state(self, commits: list[Commit], audit: bool) -> DataFrame:
+        commits = _since_last_full(commits)
         rows = self._scan(commits)
         changes = [commit for commit in commits[1:] if commit.kind == "change"]
         if changes:
@@ -126,6 +135,11 @@ class Table:
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         return self._write("append", rows, label)
 
+    def append_unseen(self, rows: DataFrame, key: str = "id", label: str = "") -> DataFrame:
+        """Append one copy of each row whose ``key`` the table lacks."""
+        unseen = unseen_rows(rows, self.read(), key) if self.exists() else rows.distinct()
+        return self.append(unseen, label)
+
     def upsert(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add ``rows`` in place of the stored rows with the same keys. Only ``rows`` are written."""
         return self.apply(rows, F.lit(UPSERT), label)
@@ -138,7 +152,8 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the current rows as one state, so that a read is a plain scan again."""
-        self.replace(self.read(audit=True))
+        if len(_since_last_full(self.commits())) > 1:
+            self.replace(self.read(audit=True))
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         stored = schemas.schema(self._audited, **{_ACTION: schemas.TEXT, "commit": schemas.COUNT})
@@ -155,10 +170,10 @@ class Table:
         for commit in commits:
             if label and commit.label == label:
                 return self.rows_of(commit)
-        number = commits[-1].number + 1 if commits else 0
         if kind != "full" and len(_since_last_full(commits)) >= (self._compact_after or math.inf):
             self.compact()
-            number += 1
+            commits = self.commits()
+        number = commits[-1].number + 1 if commits else 0
         folder = f"{self.path}/commit={number}/write={kind}-{label}-{uuid.uuid4().hex[:12]}"
         wanted = {*self.schema.names, *rows.columns}
         columns = [F.col(f.name).cast(f.dataType) for f in self._audited if f.name in wanted]

@@ -1,6 +1,7 @@
 """The detectors and totals on the transaction stream.
 
-The feed repeats rows at any distance and delivers some weeks late, and none may be lost. So no
-stream has a watermark; its state lives in RocksDB or in stored tables rather than in memory. The
-final result never depends on arrival order, batch sizes or restarts.
+The feed repeats rows at any distance and delivers some weeks late, and none may be lost, so no
+stream has a watermark. Streams that only score or total rows keep their state in RocksDB. Those
+that need earlier rows keep them in a stored table, which then also tells new ids from repeats.
+Either way nothing grows in memory, and a restart resumes without losing or doubling a row.
 """

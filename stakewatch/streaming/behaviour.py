@@ -2,8 +2,7 @@
 
 A late row can undo an earlier alert, and any part of a user's past may be needed to tell. That
 past is kept in a stored table, where a very active user spreads over many tasks; as per-key state
-it would be a single value. Each batch writes its findings before it extends that table, so a
-replay sees the same past as the first attempt did.
+it would be a single value.
 """
 
 from pyspark.sql import DataFrame
@@ -13,9 +12,10 @@ from stakewatch.jobs.spike_table import SpikeTable
 from stakewatch.operators.sessions import is_tilt, merge_pieces, session_pieces
 from stakewatch.operators.spike_changes import HISTORY_COLUMNS
 from stakewatch.rules import SESSION_GAP
+from stakewatch.schemas import TRANSACTIONS
 from stakewatch.sources.scratch import cached
 from stakewatch.sources.table import DELETE, FREQUENT_CHANGES, INSERT, Table
-from stakewatch.streaming.runner import StreamJob, handling_batches, once_each
+from stakewatch.streaming.runner import StreamJob, handling_batches
 
 _SESSION_KEY = ("user_id", "session_start")
 _REPORTED = (*_SESSION_KEY, "session_end", "row_count", "first_amount", "max_amount", "total_amount")
@@ -23,14 +23,13 @@ _REPORTED = (*_SESSION_KEY, "session_end", "row_count", "first_amount", "max_amo
 
 def spike_alerts(feed: DataFrame, path: str) -> StreamJob:
     """Keep ``alerts`` equal to the spikes among all the rows delivered so far."""
-    rows = once_each(feed.select(*HISTORY_COLUMNS))
+    rows = feed.select(*HISTORY_COLUMNS)
     history = Table(feed.sparkSession, f"{path}/history", rows.schema)
     alerts = SpikeTable(feed.sparkSession, f"{path}/alerts")
 
     def update(batch: DataFrame, label: str) -> None:
-        if not alerts.table.has(label):
-            alerts.add(history.read() if history.exists() else None, batch, label)
-        history.append(batch, label)
+        past = history.read(before=label) if history.exists() else None
+        alerts.add(past, history.append_unseen(batch, label=label), label)
 
     return handling_batches(rows, path, update, alerts.table.read)
 
@@ -61,12 +60,14 @@ def tilt_sessions(feed: DataFrame, path: str) -> StreamJob:
         folder = f"{path}/{name}"
         return Table(spark, folder, shape.schema, _SESSION_KEY, compact_after=FREQUENT_CHANGES)
 
+    history = Table(spark, f"{path}/history", TRANSACTIONS)
     sessions = table("sessions", summaries)
     reported = table("tilt_sessions", summaries.select(*_REPORTED))
 
     def update(batch: DataFrame, label: str) -> None:
-        with cached(_session_changes(sessions.read(), session_pieces(batch))) as changes:
+        pieces = session_pieces(history.append_unseen(batch, label=label))
+        with cached(_session_changes(sessions.read(before=label), pieces)) as changes:
             reported.apply(changes.where(is_tilt()), F.col("action"), label)
             sessions.apply(changes, F.col("action"), label)
 
-    return handling_batches(once_each(stakes.drop("committed_at")), path, update, reported.read)
+    return handling_batches(stakes.select(TRANSACTIONS.names), path, update, reported.read)

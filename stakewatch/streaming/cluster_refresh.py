@@ -15,7 +15,7 @@ from stakewatch.models.kmeans import cluster_tiers
 from stakewatch.models.tiers import AmountModel, cluster_costs
 from stakewatch.schemas import COUNT, TIME, schema
 from stakewatch.sources.table import Table
-from stakewatch.streaming.runner import StreamJob, handling_batches, once_each
+from stakewatch.streaming.runner import StreamJob, handling_batches
 
 _MODEL = schema(
     prediction=IntegerType(),
@@ -41,8 +41,10 @@ def _first_model(history: DataFrame) -> DataFrame:
 
 def _refreshed(model: DataFrame, batch: DataFrame, half_life: timedelta) -> DataFrame:
     """Move each centre to the weighted mean of its past and of the batch's rows nearest to it."""
-    clusters = sorted(model.select("prediction", "centre", "as_of").collect())
     earliest, latest = batch.agg(F.min("committed_at"), F.max("committed_at")).first()
+    if latest is None:
+        return model
+    clusters = sorted(model.select("prediction", "centre", "as_of").collect())
     before = clusters[0].as_of or earliest
     before, now = (F.lit(str(time)).cast(TIME) for time in (before, max(before, latest)))
 
@@ -85,9 +87,11 @@ def refresh_clusters(
     model = Table(feed.sparkSession, f"{path}/model", _MODEL)
     if not model.exists():
         model.replace(_first_model(history))
+    rows = feed.select("id", "amount", "committed_at").dropna(subset="amount")
+    seen = Table(feed.sparkSession, f"{path}/history", rows.schema)
 
     def update(batch: DataFrame, label: str) -> None:
-        model.replace(_refreshed(model.read(), batch, half_life), label)
+        fresh = seen.append_unseen(batch, label=label)
+        model.replace(_refreshed(model.read(before=label), fresh, half_life), label)
 
-    rows = once_each(feed.select("id", "amount", "committed_at").dropna(subset="amount"))
     return handling_batches(rows, path, update, lambda: cluster_tiers(model.read()))

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakewatch.operators.quality import orphan_rows
+from stakewatch.partitioning.joins import unseen_rows
 from stakewatch.schemas import FEED
+from stakewatch.sources.scratch import cached
 from stakewatch.sources.table import Table
-from stakewatch.streaming.runner import StreamJob, handling_batches, once_each
+from stakewatch.streaming.runner import StreamJob, handling_batches
 
 
 def ingest_transactions(
@@ -21,13 +23,14 @@ def ingest_transactions(
     stored = Table(feed.sparkSession, f"{path}/stored", FEED)
     quarantine = Table(feed.sparkSession, f"{path}/quarantine", FEED)
 
-    def route(batch: DataFrame, label: str) -> None:
-        held_back = quarantine.append(orphan_rows(batch, current_accounts()), label)
-        # The rest is taken from what was written: the accounts may change before a replay.
-        stored.append(batch.join(held_back.select("id"), "id", "left_anti"), label)
+    def both(before: str | None = None) -> DataFrame:
+        good = stored.read(before=before).withColumn("destination", F.lit("stored"))
+        return good.union(quarantine.read(before=before).select("*", F.lit("quarantine")))
 
-    def both() -> DataFrame:
-        good = stored.read().withColumn("destination", F.lit("stored"))
-        return good.union(quarantine.read().withColumn("destination", F.lit("quarantine")))
+    def route(batch: DataFrame, label: str) -> None:
+        with cached(unseen_rows(batch, both(before=label))) as fresh:
+            held_back = quarantine.append(orphan_rows(fresh, current_accounts()), label)
+            # The rest is taken from what was written: the accounts may change before a replay.
+            stored.append(fresh.join(held_back.select("id"), "id", "left_anti"), label)
 
-    return handling_batches(once_each(feed), path, route, both)
+    return handling_batches(feed, path, route, both)

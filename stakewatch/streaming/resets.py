@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame
 from stakewatch.operators.accounts import pair_with_resets, with_account
 from stakewatch.operators.reports import high_value_rows
 from stakewatch.schemas import ID, MONEY, TEXT, TIME, schema
-from stakewatch.sources.scratch import cached
 from stakewatch.sources.table import Table
-from stakewatch.streaming.runner import StreamJob, handling_batches, once_each
+from stakewatch.streaming.runner import StreamJob, handling_batches
 
 _STAKE = schema(id=ID, user_id=ID, amount=MONEY, transaction_date=TIME)
 _RESET = schema(reset_id=ID, username=TEXT, requested_at=TIME)
@@ -36,18 +35,17 @@ def high_value_after_reset(
     alerts = Table(spark, f"{path}/alerts", _ALERT)
 
     def match(batch: DataFrame, label: str) -> None:
-        new_resets = batch.dropna(subset="reset_id").select(_RESET.names)
+        old_stakes = seen_stakes.read(before=label) if seen_stakes.exists() else None
         stakes = batch.dropna(subset="id").select(_STAKE.names)
-        with cached(with_account(stakes, current_accounts(), ["username"], "inner")) as new_stakes:
-            pairs = pair_with_resets(new_stakes, seen_resets.read().union(new_resets), period)
-            if seen_stakes.exists() and not new_resets.isEmpty():
-                pairs = pairs.unionByName(pair_with_resets(seen_stakes.read(), new_resets, period))
-            # The alerts go first, so a replay never pairs this batch with its own stored rows.
-            alerts.append(pairs, label)
-            seen_stakes.append(new_stakes, label)
-            seen_resets.append(new_resets, label)
-
-    stakes = once_each(high_value_rows(feed).select(_STAKE.names).dropna())
-    requests = once_each(resets.select(_RESET.names).dropna(), "reset_id")
-    both = stakes.unionByName(requests, allowMissingColumns=True)
+        named = with_account(stakes.distinct(), current_accounts(), ["username"], "inner")
+        new_stakes = seen_stakes.append_unseen(named, "id", label)
+        requests = batch.dropna(subset="reset_id").select(_RESET.names)
+        new_resets = seen_resets.append_unseen(requests, "reset_id", label)
+        pairs = pair_with_resets(new_stakes, seen_resets.read(), period)
+        if old_stakes is not None:
+            pairs = pairs.unionByName(pair_with_resets(old_stakes, new_resets, period))
+        alerts.append(pairs, label)
+
+    high_stakes = high_value_rows(feed).select(_STAKE.names).dropna()
+    both = high_stakes.unionByName(resets.select(_RESET.names).dropna(), allowMissingColumns=True)
     return handling_batches(both, path, match, alerts.read)

@@ -1,13 +1,12 @@
 """Start a stream with its checkpoint, state store and exactly-once sink."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from stakewatch.sources.scratch import cached
 from stakewatch.sources.table import FREQUENT_CHANGES, Table
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -18,14 +17,16 @@ _STATE_ON_DISK = {
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A run that ends must not leave its stores open, holding native memory on the executors.
+_RELEASE_STATE = {f"{_STATE_STORE}.unloadOnCommit": "true"}
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Supply the settings that the session lacks while a stream starts and takes its copy of them."""
-    lacking = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+    lacking = [name for name in settings if spark.conf.get(name, None) is None]
     for name in lacking:
-        spark.conf.set(name, _STATE_ON_DISK[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
@@ -46,7 +47,7 @@ class StreamJob:
         """Run every ``interval``, such as ``"1 minute"``; without one, stop when caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer.option("checkpointLocation", f"{self.path}/checkpoint")
-        with _state_on_disk(self.spark):
+        with _defaults(self.spark, _STATE_ON_DISK | ({} if interval else _RELEASE_STATE)):
             return writer.trigger(**trigger).start()
 
     def catch_up(self) -> DataFrame:
@@ -78,16 +79,13 @@ def handling_batches(
     result: Callable[[], DataFrame],
     output_mode: str = "append",
 ) -> StreamJob:
-    """Pass each micro-batch that has rows to ``handle``, with a label for its table writes.
+    """Pass each micro-batch to ``handle``, with a label for its table writes.
 
     A batch that is replayed after a stop has the same label, so its finished writes don't repeat.
     """
 
     def run(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            # Counting runs every partition, which commits the state even if `handle` skips them.
-            if batch.count():
-                handle(batch, f"batch_{number}")
+        handle(batch, f"batch_{number}")
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(run)
     return StreamJob(stream.sparkSession, path, writer, result)
@@ -97,4 +95,12 @@ def upserting(aggregate: DataFrame, path: str, name: str, key: str) -> StreamJob
     """Keep the table ``name`` at one current row per key, writing only the rows that change."""
     spark = aggregate.sparkSession
     table = Table(spark, f"{path}/{name}", aggregate.schema, [key], compact_after=FREQUENT_CHANGES)
-    return handling_batches(aggregate, path, table.upsert, table.read, "update")
+
+    def upsert(batch: DataFrame, label: str) -> None:
+        if label in (commit.label for commit in table.commits()):
+            # The rows are stored already, but the state advances only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            table.upsert(batch, label)
+
+    return handling_batches(aggregate, path, upsert, table.read, "update")

@@ -1,9 +1,11 @@
 """Builders of small tables, and comparisons of results."""
 
 import inspect
+import io
 import math
 import os
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -82,6 +84,12 @@ def specification(query) -> str | None:
     return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def tuples(rows: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     if isinstance(rows, DataFrame):
         rows = rows.toArrow()
