@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stakewatch.functions.money import as_column, whole_quotient
+from stakewatch.functions.columns import as_column, whole_quotient
 
 MICROSECOND = timedelta(microseconds=1)
 

@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stakewatch.functions.money import Number, as_column, cents, from_cents
+from stakewatch.functions.columns import as_column
+from stakewatch.functions.money import Number, cents, from_cents
 from stakewatch.schemas import MONEY_TOTAL
 
 # Floating-point noise must not lift a score that equals the threshold above it.

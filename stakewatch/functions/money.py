@@ -6,16 +6,13 @@ from fractions import Fraction
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stakewatch.functions.columns import as_column, whole_quotient
 from stakewatch.rules import TAX_RATE
 from stakewatch.schemas import MONEY, MONEY_MEAN
 
 Number = int | float | str | Decimal
 
 
-def as_column(column: Column | str) -> Column:
-    return F.col(column) if isinstance(column, str) else column
-
-
 def as_fraction(number: Number) -> Fraction:
     """The value as written, so that the float 0.1 means one tenth."""
     return Fraction(str(number))
@@ -51,11 +48,6 @@ def tax_on(amount: Column | str = "amount", rate: Number = TAX_RATE) -> Column:
     return as_column(amount) * decimal_literal(rate)
 
 
-def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
-    """Integer division that stays exact beyond the range of doubles."""
-    return F.call_function("div", dividend, F.lit(divisor))
-
-
 def mean_amount(total_cents: Column, count: Column) -> Column:
     """A mean to six decimals, halves away from zero; null for a count of zero.
 

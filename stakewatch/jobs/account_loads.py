@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stakewatch.functions.columns import present
 from stakewatch.jobs.store import Store
 from stakewatch.operators.accounts import latest_resets, reset_problem
 from stakewatch.operators.conform import LOADED, check_account_lines
@@ -33,7 +34,7 @@ class AccountLoader:
     def outcomes(self) -> DataFrame:
         """Every settled line with its ``status``, and without its hash."""
         columns = ["line_id", "id", "username", "role"]
-        loaded = self.accounts.read(audit=True).dropna(subset="line_id")
+        loaded = self.accounts.read(audit=True).where(present("line_id"))
         set_aside = self.quarantine.read().select(*columns, "status")
         return set_aside.union(loaded.select(*columns, F.lit(LOADED)))
 
@@ -50,7 +51,7 @@ class PasswordResets:
 
         An account remembers its request, so the same or an older one changes nothing later.
         """
-        unusable = resets.withColumn("reason", reset_problem()).dropna(subset="reason")
+        unusable = resets.withColumn("reason", reset_problem()).where(present("reason"))
         self.unusable.append_unseen(unusable, "reset_id")
         matched = skew_safe_join(self.accounts.read(audit=True), latest_resets(resets), ["username"])
         is_newer = F.struct("winner.requested_at", "winner.reset_id") > F.struct(

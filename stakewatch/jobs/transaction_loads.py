@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stakewatch.functions.columns import present
 from stakewatch.jobs.store import Store
 from stakewatch.operators import conform
 from stakewatch.operators.conform import LOADED
@@ -49,7 +50,7 @@ class BatchLoader:
     def loaded(self) -> DataFrame:
         """The stored transactions that came from raw lines, with their line and batch."""
         stored = self.store.transactions.read(audit=True)
-        return stored.dropna(subset="line_id").select("line_id", "batch_id", *TRANSACTIONS.names)
+        return stored.where(present("line_id")).select("line_id", "batch_id", *TRANSACTIONS.names)
 
 
 class LineLoader:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from stakewatch.functions.columns import present
 from stakewatch.functions.literals import constant_rows
 from stakewatch.functions.money import cents
 from stakewatch.models.behaviour import LEVELS
@@ -51,7 +52,7 @@ class FraudModel:
 
         The rows are read once. The optimiser iterates on their counts per combination of levels.
         """
-        labelled = levels.where(F.col("is_fraud").isNotNull())
+        labelled = levels.where(present("is_fraud"))
         label = F.col("is_fraud").cast("double").alias("label")
         counts = labelled.groupBy(*LEVELS, label).agg(F.sum(F.lit(weight)).alias("count"))
         with cached(counts) as cells:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType, DoubleType, IntegerType
 
+from stakewatch.functions.columns import present
 from stakewatch.functions.literals import constant, constant_rows
 from stakewatch.models.lloyd import Cluster, amount_points, assign_to_fits, settle_clusters
 from stakewatch.rules import CLUSTER_COUNT, CLUSTER_SEED
@@ -88,7 +89,7 @@ def monthly_amount_clusters(
     transactions: DataFrame, k: int = CLUSTER_COUNT, seed: int = CLUSTER_SEED
 ) -> DataFrame:
     """The size, mean and range of the clusters of each calendar month, fitted to it alone."""
-    dated = transactions.where(F.col("transaction_date").isNotNull())
+    dated = transactions.where(present("transaction_date"))
     month = F.year("transaction_date") * 12 + F.month("transaction_date") - 1
     rows = [
         (date(month // 12, month % 12 + 1, 1), number, c.row_count, c.mean, c.lowest, c.highest)

@@ -33,8 +33,11 @@ def fit_clusters(
     """
     if features.isEmpty():
         raise ValueError("There is nothing to cluster: no row has all its features.")
-    # Each step of the start finds at least one more distinct point, nearly always.
-    estimator = KMeans(k=k, seed=seed, maxIter=_MAX_ITERATIONS, tol=tolerance, initSteps=k + 1)
+    # More steps than the usual two let the start find k points even beside a huge outlier. Only the
+    # row solver copes when there are fewer.
+    estimator = KMeans(
+        k=k, seed=seed, maxIter=_MAX_ITERATIONS, tol=tolerance, initSteps=k + 1, solver="row"
+    )
     return (estimator.setWeightCol(weight) if weight else estimator).fit(features)
 
 

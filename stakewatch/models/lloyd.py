@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stakewatch.functions.columns import present
 from stakewatch.functions.literals import constant
 from stakewatch.models.seeding import starting_centres
 from stakewatch.rules import CLUSTER_SEED
@@ -49,7 +50,7 @@ def amount_points(
     rows: DataFrame, group: Column | None = None, weight: Column | None = None
 ) -> DataFrame:
     """The input of a fit: non-null ``amount``, a small whole ``group`` number and a ``weight``."""
-    return rows.where(F.col("amount").isNotNull()).select(
+    return rows.where(present("amount")).select(
         F.lit(0 if group is None else group).alias("group"),
         "amount",
         F.lit(1 if weight is None else weight).alias("weight"),

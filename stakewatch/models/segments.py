@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stakewatch.functions.columns import present
 from stakewatch.functions.moments import amount_mean
 from stakewatch.functions.money import above
 from stakewatch.models.kmeans import assemble_features, assign_clusters, fit_clusters
@@ -18,7 +19,7 @@ _TOLERANCE = 2e-3
 def user_features(transactions: DataFrame) -> DataFrame:
     """Per user: the logarithms of the row count and mean absolute amount, and the high-value share."""
     return (
-        transactions.dropna(subset=["user_id", "amount"])
+        transactions.where(present("user_id", "amount"))
         .groupBy("user_id")
         .agg(
             F.log1p(F.count("*")).alias("activity"),

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakewatch.functions import moments
+from stakewatch.functions.columns import present
 from stakewatch.functions.money import Number, as_fraction, cents, from_cents, outside
 from stakewatch.operators.baseline import Baseline
 from stakewatch.operators.histogram import amount_histogram, cents_at
@@ -94,7 +95,7 @@ def group_anomalies(rows: DataFrame, key: str, threshold: Number = Z_THRESHOLD)
 
 def point_in_time_anomalies(transactions: DataFrame, threshold: Number = Z_THRESHOLD) -> DataFrame:
     """The rows that were anomalies among the rows inserted so far, that is, up to their own id."""
-    amounts = transactions.where(F.col("amount").isNotNull()).select("id", "amount")
+    amounts = transactions.where(present("amount")).select("id", "amount")
     sums = {
         "amount_count": F.lit(1),
         "total_amount": F.col("amount"),

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stakewatch.functions.columns import present
 from stakewatch.functions.money import Number, as_fraction, cents, from_cents, mean_amount
 from stakewatch.operators.history import HISTORY_ORDER, USER
 from stakewatch.partitioning.slices import BORROWED, SLICE, Slices
@@ -90,7 +91,7 @@ def _walker(n: int, factor: Number, starts: dict[int, Accepted]) -> Callable:
 
 def _links(walked: DataFrame) -> _Links:
     """Fetch the links of a walk: two per slice at most."""
-    rows = walked.where(F.col("chain").isNotNull()).select(SLICE, "continued", "chain.*").collect()
+    rows = walked.where(present("chain")).select(SLICE, "continued", "chain.*").collect()
     return {
         (number, continued): _Link(tuple(start), tuple(end), lowest)
         for number, continued, start, end, lowest in rows

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakewatch.functions.clock import day_of
+from stakewatch.functions.columns import present
 from stakewatch.functions.moments import amount_std
 from stakewatch.functions.money import above, cents, from_cents
 from stakewatch.operators.accounts import with_account
@@ -120,7 +121,7 @@ def fraud_threshold_curve(transactions: DataFrame) -> DataFrame:
     """Precision and recall of "strictly above the threshold", at every labelled amount."""
     # Negated amounts make the cumulative counts run from the highest amount down.
     histogram = materialize(
-        transactions.dropna(subset=["amount", "is_fraud"])
+        transactions.where(present("amount", "is_fraud"))
         .groupBy((-cents()).alias("cents"))
         .agg(F.count("*").alias("rows"), F.count_if("is_fraud").alias("frauds"))
     )

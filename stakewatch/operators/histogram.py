@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stakewatch.functions.columns import present
 from stakewatch.functions.money import cents
 from stakewatch.partitioning.running import add_carry, carry_table
 from stakewatch.partitioning.slices import SLICE
@@ -19,7 +20,7 @@ _SLICE_WIDTH = 2**17
 def amount_histogram(transactions: DataFrame, *keys: Column | str) -> DataFrame:
     """The ``row_count`` of each distinct non-null amount, as ``cents``, within ``keys``."""
     return (
-        transactions.where(F.col("amount").isNotNull())
+        transactions.where(present("amount"))
         .groupBy(*keys, cents().alias("cents"))
         .agg(F.count("*").alias("row_count"))
     )

@@ -8,8 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stakewatch.functions.columns import whole_quotient
 from stakewatch.functions.literals import constant
-from stakewatch.functions.money import whole_quotient
 from stakewatch.partitioning.running import number_rows
 from stakewatch.partitioning.slices import SLICE, Slices
 from stakewatch.rules import PAGE_SIZE

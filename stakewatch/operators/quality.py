@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stakewatch.functions.columns import present
 from stakewatch.functions.parsing import is_number, parse_amount
 from stakewatch.partitioning.joins import fits_broadcast, skew_safe_join
 from stakewatch.partitioning.slices import SLICE, Slices
@@ -19,7 +20,7 @@ def orphan_rows(rows: DataFrame, accounts: DataFrame, row_id: str = "id") -> Dat
     When the accounts are too many to broadcast, only the distinct users are checked against them,
     so the rows themselves are still not shuffled.
     """
-    named = rows.where(F.col("user_id").isNotNull())
+    named = rows.where(present("user_id"))
     known = accounts.select(F.col("id").alias("user_id"))
     if fits_broadcast(known):
         return named.join(F.broadcast(known), "user_id", "left_anti").select(rows.columns)
@@ -112,7 +113,7 @@ def duplicate_transactions(transactions: DataFrame) -> DataFrame:
     window after one shuffle. A huge group is sliced, and takes its figures from an aggregate.
     """
     keys = ["user_id", "amount", "transaction_date"]
-    rows = transactions.select("id", *keys).dropna(subset=keys)
+    rows = transactions.select("id", *keys).where(present(*keys))
     slices = Slices.plan(rows, keys, ["id"])
     labelled = slices.label(rows)
     figures = {"first_id": F.min("id"), "group_size": F.count("*")}

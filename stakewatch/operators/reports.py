@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakewatch.functions.clock import month_of
+from stakewatch.functions.columns import present
 from stakewatch.functions.moments import amount_mean, amount_std
 from stakewatch.functions.money import Number, above, tax_on
 from stakewatch.operators.histogram import amount_histogram, cumulate
@@ -52,7 +53,7 @@ def tax_totals(transactions: DataFrame, rate: Number = TAX_RATE) -> DataFrame:
     )
     # The cube repeats its input four times, so it gets the finest totals rather than the rows.
     finest = (
-        transactions.where(F.col("amount").isNotNull())
+        transactions.where(present("amount"))
         .groupBy("user_id", month_of().alias("txn_month"))
         .agg(F.count("*").alias("rows"), F.sum("amount").alias("total"))
     )
@@ -86,7 +87,7 @@ def amount_drift_by_month(transactions: DataFrame) -> DataFrame:
     ``max_gap`` is the exact Kolmogorov-Smirnov distance between the two months' amounts; it is
     null if the month before has none.
     """
-    dated = transactions.where(F.col("transaction_date").isNotNull())
+    dated = transactions.where(present("transaction_date"))
     histogram = materialize(amount_histogram(dated, month_of().alias("txn_month")))
     month, count, none = F.col("txn_month"), F.col("row_count"), F.lit(0).cast("long")
     # Each count takes part in two comparisons: its own month's and the next month's.

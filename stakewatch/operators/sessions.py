@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stakewatch.functions.clock import ticks
+from stakewatch.functions.columns import present
 from stakewatch.functions.money import Number, decimal_literal
 from stakewatch.rules import SESSION_GAP, SPIKE_FACTOR
 from stakewatch.schemas import MONEY_TOTAL
@@ -20,7 +21,7 @@ from stakewatch.schemas import MONEY_TOTAL
 def session_pieces(transactions: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Summaries of rows that surely share a session. Rows without a user or date are left out."""
     return (
-        transactions.dropna(subset=["user_id", "transaction_date"])
+        transactions.where(present("user_id", "transaction_date"))
         .groupBy("user_id", ticks("transaction_date", gap).alias("stretch"))
         .agg(
             F.min("transaction_date").alias("session_start"),

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakewatch.functions.clock import day_of, month_of
+from stakewatch.functions.columns import present
 from stakewatch.functions.draws import random_share
 from stakewatch.functions.moments import amount_mean
 from stakewatch.functions.money import above, cents, from_cents
@@ -33,7 +34,7 @@ def approx_amount_quantiles(
 ) -> DataFrame:
     """Estimated quantiles of the amounts of each month, and of ``all`` rows, dated or not."""
     months = (
-        transactions.where(F.col("amount").isNotNull())
+        transactions.where(present("amount"))
         .withColumn("merge_task", _merge_task())
         .groupBy(month_of().alias("month"), "merge_task")
         .agg(F.kll_sketch_agg_bigint(cents(), _QUANTILE_SKETCH_SIZE).alias("sketch"))
@@ -62,7 +63,7 @@ def approx_active_users(transactions: DataFrame) -> DataFrame:
     """Estimated distinct users of each day and of the week up to it, and its high-value users."""
     high_value_user = F.when(above(HIGH_VALUE), F.col("user_id"))
     days = (
-        transactions.dropna(subset=["user_id", "transaction_date"])
+        transactions.where(present("user_id", "transaction_date"))
         .groupBy(day_of().alias("day"))
         .agg(
             F.hll_sketch_agg("user_id", _DISTINCT_SKETCH_BITS).alias("users"),
@@ -80,7 +81,7 @@ def approx_active_users(transactions: DataFrame) -> DataFrame:
                 "week_high_value_users"
             ),
         )
-        .where(F.col("day_users").isNotNull())
+        .where(present("day_users"))
     )
 
 
@@ -88,7 +89,7 @@ def approx_heavy_users(transactions: DataFrame) -> DataFrame:
     """The users with over 0.1% of all rows, and none under 0.05%, with estimated row counts."""
     tracked = F.lit(_TRACKED_USERS)
     parts = (
-        transactions.where(F.col("user_id").isNotNull())
+        transactions.where(present("user_id"))
         .withColumn("merge_task", _merge_task())
         .groupBy("merge_task")
         .agg(

@@ -6,6 +6,7 @@ An arrival affects only itself and the few rows after it, so only those are scor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stakewatch.functions.columns import present
 from stakewatch.operators.history import HISTORY_ORDER, USER, Trailing, UserHistory
 from stakewatch.partitioning.joins import skew_safe_join
 from stakewatch.rules import HISTORY_ROWS, SPIKE_FACTOR
@@ -70,5 +71,5 @@ def spike_changes(marked: DataFrame, stored_spikes: DataFrame) -> DataFrame:
     return (
         affected.join(stored_spikes.select("id", F.col("avg_last_3").alias("old_mean")), "id", "left")
         .select(*HISTORY_COLUMNS, "avg_last_3", change.alias("change_type"))
-        .where(F.col("change_type").isNotNull())
+        .where(present("change_type"))
     )

@@ -57,19 +57,22 @@ def spike_setting_sweep(
 ) -> DataFrame:
     """Spikes, their users and their labelled fraud under every setting, from one pass."""
     settings = list(product(history_rows, factors))
-    flags = {f"hit_{at}": Trailing(n).is_spike(factor) for at, (n, factor) in enumerate(settings)}
-    # Rows of one user with the same verdicts are counted before they fan out to the settings.
+    if len(settings) > 63:
+        raise ValueError(f"One sweep takes at most 63 settings: {len(settings)}")
+    # One bit per setting. A user's rows with the same bits are counted before they fan out.
+    hits = sum(
+        F.shiftleft(Trailing(n).is_spike(factor).cast("long"), at)
+        for at, (n, factor) in enumerate(settings)
+    )
     verdicts = (
         UserHistory(transactions, max(history_rows))
         .with_columns(*map(Trailing, history_rows))
-        .withColumns(flags)
-        .where(F.array_contains(F.array(*flags), True))
-        .groupBy("user_id", *flags)
+        .groupBy("user_id", hits.alias("hits"))
         .agg(F.count("*").alias("rows"), F.count_if("is_fraud").alias("frauds"))
     )
     counts = (
-        verdicts.select("*", F.posexplode(F.array(*flags)).alias("setting", "hit"))
-        .where("hit")
+        verdicts.withColumn("setting", F.explode(F.lit(list(range(len(settings))))))
+        .where(F.getbit("hits", "setting") == 1)
         .groupBy("setting")
         .agg(
             F.sum("rows").alias("spike_count"),

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stakewatch.functions.clock import MICROSECOND, ticks
+from stakewatch.functions.columns import present
 from stakewatch.functions.money import cents, from_cents
 from stakewatch.operators.history import USER
 from stakewatch.partitioning.joins import HIGHEST_ID, LOWEST_ID
@@ -55,7 +56,7 @@ def _totals_across_cuts(rows: DataFrame, slices: Slices, span: int) -> DataFrame
     net = {name: _part("enters", name) - _part("leaves", name) for name in _VALUES}
     carry = carry_table(events.unionByName(all_slices, allowMissingColumns=True), USER, net)
     # At most two rows per slice, and MAX_SLICES bounds the slices.
-    return add_carry(inside.dropna(subset="id"), F.broadcast(carry), USER, _VALUES)
+    return add_carry(inside.where(present("id")), F.broadcast(carry), USER, _VALUES)
 
 
 def recent_activity(transactions: DataFrame, period: timedelta) -> DataFrame:
@@ -66,7 +67,7 @@ def recent_activity(transactions: DataFrame, period: timedelta) -> DataFrame:
     time in a burst.
     """
     span = period // MICROSECOND
-    rows = transactions.dropna(subset=["user_id", "transaction_date"]).select(
+    rows = transactions.where(present("user_id", "transaction_date")).select(
         "id",
         "user_id",
         "transaction_date",
@@ -80,7 +81,8 @@ def recent_activity(transactions: DataFrame, period: timedelta) -> DataFrame:
     if slices.cut_count:
         totals = _totals_across_cuts(rows, slices, span)
     else:
-        totals = slices.label(rows).withColumns({v: _inside_period(v, span) for v in _VALUES})
+        own = slices.label(rows).withColumns({"enters": F.lit(True), "leaves": F.lit(True)})
+        totals = own.withColumns({name: _inside_period(name, span) for name in _VALUES})
     amount = F.when(F.col("amount_count") > 0, from_cents(F.col("recent_cents"), MONEY_TOTAL))
     return totals.select(
         "id", "user_id", "transaction_date", "recent_count", amount.alias("recent_amount")

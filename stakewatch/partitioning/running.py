@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stakewatch.functions.money import as_column
+from stakewatch.functions.columns import as_column
 from stakewatch.partitioning.joins import null_safe_join
 from stakewatch.partitioning.slices import SLICE, Slices
 

@@ -111,13 +111,14 @@ class Slices:
         """
         if not self.cut_count:
             return rows.withColumn(name, F.lit(0))
-        rows = rows.withColumns({"_position": self._position(**overrides), "_found": F.lit(0)})
-        for bit in reversed(range(self.cut_count.bit_length())):
-            reached = F.get(self.cuts, F.col("_found") + (2**bit - 1)) <= F.col("_position")
-            rows = rows.withColumn("_found", F.col("_found") + F.when(reached, 2**bit).otherwise(0))
+        search = {"_cuts": self.cuts, "_position": self._position(**overrides), "_found": F.lit(0)}
+        rows = rows.withColumns(search)
+        for step in (2**bit for bit in reversed(range(self.cut_count.bit_length()))):
+            further = f"_found + if(get(_cuts, _found + {step - 1}) <= _position, {step}, 0)"
+            rows = rows.withColumn("_found", F.expr(further))
         # A filter or join on the slice would inline these steps, doubling in size with each one.
         # The optimiser doesn't look behind a generator, so the result passes through one.
-        return rows.withColumn(name, F.explode(F.array("_found"))).drop("_position", "_found")
+        return rows.withColumn(name, F.expr("explode(array(_found))")).drop(*search)
 
     def holds(self, **overrides: Column) -> Column:
         """Whether a labelled row's slice also holds its position with the given ``overrides``."""

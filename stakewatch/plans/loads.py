@@ -16,7 +16,7 @@ from stakewatch.operators import conform
 from stakewatch.plans.behaviour import JUDGED_ROWS_SQL, JUDGED_TRANSACTIONS_SQL
 from stakewatch.plans.quality import TYPED_LINES_SQL, UNKNOWN_USER_SQL
 from stakewatch.rules import FILL_ROWS
-from stakewatch.schemas import TRANSACTION_DEFAULTS, TRANSACTIONS
+from stakewatch.schemas import TRANSACTIONS, TRANSACTION_DEFAULTS
 from stakewatch.sources.inputs import read_accounts, read_feed, read_input, read_transactions
 from stakewatch.sources.scratch import materialize, output_path
 

@@ -8,6 +8,7 @@ it would be a single value.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stakewatch.functions.columns import present
 from stakewatch.jobs.spike_table import SpikeTable
 from stakewatch.operators.sessions import is_tilt, merge_pieces, session_pieces
 from stakewatch.operators.spike_changes import HISTORY_COLUMNS
@@ -53,7 +54,7 @@ def tilt_sessions(feed: DataFrame, path: str) -> StreamJob:
     Only positive amounts take part. A late row can extend, unite or clear reported sessions.
     """
     spark = feed.sparkSession
-    stakes = feed.where(F.col("amount") > 0).dropna(subset=["user_id", "transaction_date"])
+    stakes = feed.where(F.col("amount") > 0).where(present("user_id", "transaction_date"))
     summaries = session_pieces(stakes)
 
     def table(name: str, shape: DataFrame) -> Table:

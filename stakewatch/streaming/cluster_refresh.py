@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType
 
 from stakewatch.functions.clock import MICROSECOND, ticks
+from stakewatch.functions.columns import present
 from stakewatch.models.kmeans import cluster_tiers
 from stakewatch.models.tiers import AmountModel, cluster_costs
 from stakewatch.schemas import COUNT, TIME, schema
@@ -87,7 +88,7 @@ def refresh_clusters(
     model = Table(feed.sparkSession, f"{path}/model", _MODEL)
     if not model.exists():
         model.replace(_first_model(history))
-    rows = feed.select("id", "amount", "committed_at").dropna(subset="amount")
+    rows = feed.select("id", "amount", "committed_at").where(present("amount"))
     seen = Table(feed.sparkSession, f"{path}/history", rows.schema)
 
     def update(batch: DataFrame, label: str) -> None:

@@ -10,6 +10,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
+from stakewatch.functions.columns import present
 from stakewatch.operators.accounts import pair_with_resets, with_account
 from stakewatch.operators.reports import high_value_rows
 from stakewatch.schemas import ID, MONEY, TEXT, TIME, schema
@@ -36,16 +37,17 @@ def high_value_after_reset(
 
     def match(batch: DataFrame, label: str) -> None:
         old_stakes = seen_stakes.read(before=label) if seen_stakes.exists() else None
-        stakes = batch.dropna(subset="id").select(_STAKE.names)
+        stakes = batch.where(present("id")).select(_STAKE.names)
         named = with_account(stakes.distinct(), current_accounts(), ["username"], "inner")
         new_stakes = seen_stakes.append_unseen(named, "id", label)
-        requests = batch.dropna(subset="reset_id").select(_RESET.names)
+        requests = batch.where(present("reset_id")).select(_RESET.names)
         new_resets = seen_resets.append_unseen(requests, "reset_id", label)
         pairs = pair_with_resets(new_stakes, seen_resets.read(), period)
         if old_stakes is not None:
             pairs = pairs.unionByName(pair_with_resets(old_stakes, new_resets, period))
         alerts.append(pairs, label)
 
-    high_stakes = high_value_rows(feed).select(_STAKE.names).dropna()
-    both = high_stakes.unionByName(resets.select(_RESET.names).dropna(), allowMissingColumns=True)
+    high_stakes = high_value_rows(feed).where(present(*_STAKE.names)).select(_STAKE.names)
+    named_resets = resets.where(present("username")).select(_RESET.names)
+    both = high_stakes.unionByName(named_resets, allowMissingColumns=True)
     return handling_batches(both, path, match, alerts.read)

@@ -5,6 +5,7 @@ What was learnt is saved at the first start, so a restart scores by the same mea
 
 from pyspark.sql import DataFrame
 
+from stakewatch.functions.columns import present
 from stakewatch.functions.moments import moment_sums
 from stakewatch.models.tiers import AmountModel
 from stakewatch.operators.anomalies import zscore_anomalies
@@ -29,6 +30,6 @@ def tier_scoring(feed: DataFrame, history: DataFrame, path: str) -> StreamJob:
     if not AmountModel.is_saved(spark, model_path):
         AmountModel.fit(history).save(spark, model_path)
     model = AmountModel.load(spark, model_path)
-    rows = once_each(feed.select("id", "user_id", "amount").dropna(subset="amount"))
+    rows = once_each(feed.select("id", "user_id", "amount").where(present("amount")))
     scored = model.assign(rows).select(*rows.columns, "prediction", "tier", model.centres_column)
     return appending(scored, path, "tiers")

@@ -2,10 +2,10 @@ from collections.abc import Callable
 
 import pytest
 
-from stakewatch.session import MAX_BROADCAST_BYTES, MIN_SLICE_ROWS, session_builder
+from stakewatch.session import session_builder
 from stakewatch.sources.table import Table
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import AS_IF_LARGE, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -42,8 +42,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Make small tables take the paths of large ones: hot keys are cut and no table is broadcast."""
-    configure({MIN_SLICE_ROWS: 4, MAX_BROADCAST_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1})
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")

@@ -18,9 +18,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stakewatch.schemas import INPUT_TABLES, TRANSACTIONS
+from stakewatch.session import MAX_BROADCAST_BYTES, MIN_SLICE_ROWS
 
 START = datetime(2024, 3, 1)
 
+# Settings that send small tables down the paths of large ones: keys are cut, tables not broadcast.
+AS_IF_LARGE = {
+    MIN_SLICE_ROWS: 4,
+    MAX_BROADCAST_BYTES: 0,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 
 def shared_data(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)

@@ -11,7 +11,7 @@ from pyspark.sql.types import DecimalType
 from stakewatch.functions.parsing import parse_amount, parse_label, parse_time
 from stakewatch.operators import quality
 from stakewatch.operators.conform import conform_table
-from stakewatch.schemas import FLAG, ID, TEXT, TIME, TRANSACTION_DEFAULTS, TRANSACTIONS, schema
+from stakewatch.schemas import FLAG, ID, TEXT, TIME, TRANSACTIONS, TRANSACTION_DEFAULTS, schema
 from stakewatch.sources.synthetic import generate_transactions
 from tests import awkward
 from tests.support import assert_same_rows, frame, money, transaction, tuples

@@ -1,27 +1,46 @@
-"""Every query that has SQL beside it must give the same columns, types and rows as that SQL."""
+"""Every query that has SQL beside it must give the same columns, types and rows as that SQL.
+
+On tables this small a query's time goes into planning, which uses one core. So the selected queries
+of a scenario are started together, each in a session of its own, and every test waits for its one.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from stakewatch.plans.catalog import all_queries
-from tests.support import assert_matches_sql, shared_data, specification, write_tables
+from tests.support import AS_IF_LARGE, assert_matches_sql, shared_data, specification, write_tables
 
 SPECIFIED = {name: query for name, query in all_queries().items() if specification(query)}
-each_query = pytest.mark.parametrize("query", SPECIFIED.values(), ids=SPECIFIED)
 
 
-@each_query
-def test_on_the_shared_tables(spark, query):
-    data_dir = shared_data("sf0.001")
-    assert_matches_sql(query(spark, data_dir), specification(query), data_dir)
+@pytest.fixture(scope="module", params=["shared", "awkward", "empty"])
+def scenario(request, awkward_dir, tmp_path_factory) -> tuple[str, dict]:
+    """A data folder, and the session settings to read it with."""
+    if request.param == "shared":
+        return shared_data("sf0.001"), {}
+    if request.param == "awkward":
+        return awkward_dir, AS_IF_LARGE | {"spark.sql.session.timeZone": "Europe/Warsaw"}
+    return write_tables(tmp_path_factory.mktemp("empty")), {}
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, scenario):
+    data_dir, settings = scenario
 
+    def compare(query) -> None:
+        session = spark.newSession()
+        for setting in settings.items():
+            session.conf.set(*setting)
+        assert_matches_sql(query(session, data_dir), specification(query), data_dir)
 
-@each_query
-def test_on_awkward_rows_with_hot_keys_cut(spark, as_if_large, configure, awkward_dir, query):
-    configure({"spark.sql.session.timeZone": "Europe/Warsaw"})
-    assert_matches_sql(query(spark, awkward_dir), specification(query), awkward_dir)
+    own_tests = (test for test in request.session.items if test.module is request.module)
+    selected = dict.fromkeys(test.callspec.params["name"] for test in own_tests)
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, SPECIFIED[name]) for name in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_on_empty_tables(spark, tmp_path, query):
-    data_dir = write_tables(tmp_path)
-    assert_matches_sql(query(spark, data_dir), specification(query), data_dir)
+@pytest.mark.parametrize("name", SPECIFIED)
+def test_the_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
