@@ -47,7 +47,9 @@ def _run(arguments: argparse.Namespace) -> None:
     query = all_queries().get(arguments.query)
     if query is None:
         raise ValueError(f"There is no query {arguments.query!r}; the list command names them all.")
-    parameters = dict(arguments.set) | ({"output_dir": arguments.output} if arguments.output else {})
+    parameters = dict(arguments.set)
+    if arguments.output:
+        parameters["output_dir"] = arguments.output
     if unknown := parameters.keys() - list(inspect.signature(query).parameters)[2:]:
         raise ValueError(f"{arguments.query} takes no {', '.join(sorted(unknown))}.")
     result = query(_spark(), arguments.data, **parameters)
@@ -64,7 +66,8 @@ def _snapshot(arguments: argparse.Namespace) -> None:
 
 def _append(arguments: argparse.Namespace) -> None:
     rows = read_feed(_spark(), arguments.data).select(TRANSACTIONS.names)
-    added = append_missing(rows, _database(arguments), "transactions", writers=arguments.connections)
+    database = _database(arguments)
+    added = append_missing(rows, database, "transactions", writers=arguments.connections)
     print(f"Appended {added} transactions.")
 
 
@@ -90,7 +93,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("query")
     run.add_argument("--output", help="folder in which a job keeps its tables and checkpoints")
     run.add_argument("--save", help="new folder for the whole result, as Parquet")
-    run.add_argument("--show", type=int, default=100, help="rows to print if the result isn't saved")
+    run.add_argument("--show", type=int, default=100, help="rows to print, without --save")
     run.add_argument("--set", type=_parameter, action="append", default=[], metavar="NAME=JSON")
     snapshot = command("snapshot-database", _snapshot, "copy the database's tables into a store")
     snapshot.add_argument("--output", required=True, help="folder of the store")
@@ -100,7 +103,7 @@ def _parser() -> argparse.ArgumentParser:
     for client in (snapshot, append):
         client.add_argument("--url", required=True, help="JDBC URL")
         client.add_argument("--connections", type=int, default=8)
-    compact = command("compact", _compact, "compact a store and print the folders it can do without")
+    compact = command("compact", _compact, "compact a store and list its unneeded folders")
     compact.add_argument("store")
     return parser
 

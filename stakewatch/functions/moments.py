@@ -7,8 +7,8 @@ from stakewatch.functions.columns import as_column
 from stakewatch.functions.money import Number, cents, from_cents
 from stakewatch.schemas import MONEY_TOTAL
 
-# Floating-point noise must not lift a score that equals the threshold above it.
-_SCORE_NOISE = 1e-12
+# A generous bound on the relative error of a mean or deviation that was computed in doubles.
+_NOISE = 1e-14
 
 
 def amount_mean(amount: Column | str = "amount") -> Column:
@@ -66,6 +66,8 @@ def z_score(amount: Column | str, mean: Column | str, std: Column | str) -> Colu
     return F.try_divide(F.abs(as_column(amount).cast("double") - as_column(mean)), as_column(std))
 
 
-def exceeds(score: Column | str, threshold: Number) -> Column:
-    """Whether a floating-point score is strictly above the threshold."""
-    return as_column(score) > float(threshold) * (1 + _SCORE_NOISE)
+def is_beyond(amount: Column | str, mean: str, std: str, threshold: Number) -> Column:
+    """Whether the :func:`z_score` is strictly above ``threshold``, and not by rounding alone."""
+    distance = F.abs(as_column(amount).cast("double") - F.col(mean))
+    surely = distance * (1 - _NOISE) - F.abs(mean) * _NOISE
+    return F.try_divide(surely, std) > float(threshold)

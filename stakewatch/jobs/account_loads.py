@@ -17,7 +17,7 @@ _UNUSABLE_RESET = schema(reset_id=ID, username=TEXT, requested_at=TIME, reason=T
 
 
 class AccountLoader:
-    """Imports raw accounts under the table's rules, and sets bad lines aside in a ``quarantine``."""
+    """Imports raw accounts under the table's rules; bad lines go to the ``quarantine``."""
 
     def __init__(self, store: Store):
         self.accounts = store.accounts
@@ -53,10 +53,10 @@ class PasswordResets:
         """
         unusable = resets.withColumn("reason", reset_problem()).where(present("reason"))
         self.unusable.append_unseen(unusable, "reset_id")
-        matched = skew_safe_join(self.accounts.read(audit=True), latest_resets(resets), ["username"])
-        is_newer = F.struct("winner.requested_at", "winner.reset_id") > F.struct(
-            "requested_at", "reset_id"
-        )
+        accounts = self.accounts.read(audit=True)
+        matched = skew_safe_join(accounts, latest_resets(resets), ["username"])
+        applied = F.struct("requested_at", "reset_id")
+        is_newer = F.struct("winner.requested_at", "winner.reset_id") > applied
         changed = matched.where(is_newer).select("id", "username", "role", "line_id", "winner.*")
         self.accounts.upsert(changed)
 

@@ -18,7 +18,7 @@ def train_and_score(history: DataFrame, feed: DataFrame, path: str) -> DataFrame
     spark = history.sparkSession
     arrivals = materialize(unseen_rows(feed.select(history.columns), history))
     is_new = F.col("is_new")
-    rows = history.withColumn("is_new", F.lit(False)).union(arrivals.withColumn("is_new", F.lit(True)))
+    rows = history.withColumn("is_new", F.lit(False)).union(arrivals.select("*", F.lit(True)))
     # One pass serves both uses: new rows keep their identity, and the history shrinks to counts.
     identity = {name: F.when(is_new, F.col(name)) for name in ("id", "user_id", "amount")}
     anonymous = behaviour_levels(rows).withColumns(identity).drop("transaction_date")

@@ -35,8 +35,8 @@ class SpikeTable:
         ``history`` is what the table has described until now, or None if that is nothing.
         """
         surroundings = None if history is None else rows_around(history, arrivals)
-        change = F.col("change_type")
-        action = F.when(change == "added", INSERT).when(change == "removed", DELETE).otherwise(UPSERT)
+        kind = F.col("change_type")
+        action = F.when(kind == "added", INSERT).when(kind == "removed", DELETE).otherwise(UPSERT)
         with cached(mark_arrivals(surroundings, arrivals)) as marked:
             changes = spike_changes(marked, self.table.read())
             return self.table.apply(changes, action, label).select(changes.columns)

@@ -18,6 +18,9 @@ from stakewatch.sources.table import INSERT, UPSERT, Table
 
 logger = logging.getLogger(__name__)
 
+_DEFAULT = schema(table_name=TEXT, column_name=TEXT, default=TEXT)
+_VIOLATION = schema(table_name=TEXT, column_name=TEXT, rule_name=TEXT, violations=COUNT)
+
 
 class Store:
     """The tables under one folder."""
@@ -39,14 +42,8 @@ class Store:
             key=["id"],
             audit=schema(line_id=ID, reset_id=ID, requested_at=TIME),
         )
-        self.column_defaults = Table(
-            spark, f"{path}/column_defaults", schema(table_name=TEXT, column_name=TEXT, default=TEXT)
-        )
-        self.rule_violations = Table(
-            spark,
-            f"{path}/rule_violations",
-            schema(table_name=TEXT, column_name=TEXT, rule_name=TEXT, violations=COUNT),
-        )
+        self.column_defaults = Table(spark, f"{path}/column_defaults", _DEFAULT)
+        self.rule_violations = Table(spark, f"{path}/rule_violations", _VIOLATION)
 
     def profile(self) -> DataFrame:
         """One row per column of the two main tables, with its counts and the table's next id."""

@@ -13,9 +13,16 @@ from stakewatch.session import side_by_side
 from stakewatch.sources.scratch import materialize
 from stakewatch.sources.table import DELETE, Table
 
-_LINE = schema(line_id=ID, batch_id=ID, user_id=ID, amount=MONEY, transaction_date=TIME, is_fraud=FLAG)
+_LINE = schema(
+    line_id=ID, batch_id=ID, user_id=ID, amount=MONEY, transaction_date=TIME, is_fraud=FLAG
+)
 _BAD_LINE = schema(
-    _LINE, status=TEXT, received_at=TIME, raw_amount=TEXT, raw_transaction_date=TEXT, raw_is_fraud=TEXT
+    _LINE,
+    status=TEXT,
+    received_at=TIME,
+    raw_amount=TEXT,
+    raw_transaction_date=TEXT,
+    raw_is_fraud=TEXT,
 )
 _REJECTION = schema(batch_id=ID, line_id=ID, reason=TEXT, bad_lines=COUNT)
 
@@ -25,7 +32,9 @@ class BatchLoader:
 
     def __init__(self, store: Store):
         self.store = store
-        self.rejected = Table(store.spark, f"{store.path}/rejected_batches", _REJECTION, ["batch_id"])
+        self.rejected = Table(
+            store.spark, f"{store.path}/rejected_batches", _REJECTION, key=["batch_id"]
+        )
 
     def load(self, lines: DataFrame, accounts: DataFrame) -> None:
         """Append the sound batches with consecutive new ids, and list the others in ``rejected``.

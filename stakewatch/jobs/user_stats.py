@@ -44,7 +44,9 @@ class UserStats:
         """Store the sums of ``history``, unless there are sums already."""
         self.sums.create(_user_sums(history, added=False))
 
-    def add(self, history: DataFrame, feed: DataFrame, days: Collection[date] | None = None) -> None:
+    def add(
+        self, history: DataFrame, feed: DataFrame, days: Collection[date] | None = None
+    ) -> None:
         """Add the feed's rows of the given commit days, or of all, that are not counted yet.
 
         ``history`` is what :meth:`start` was given. Only its ids in the feed's range are read.

@@ -48,7 +48,7 @@ def _members(histogram: DataFrame, centres: list[Fraction]) -> dict[int, _Member
 def reproducible_amount_clusters(
     transactions: DataFrame, k: int = CLUSTER_COUNT, iterations: int = 20
 ) -> DataFrame:
-    """K-means without chance: each centre starts in the middle of its share of the distinct amounts.
+    """K-means in which each centre starts in the middle of its share of the distinct amounts.
 
     It stops after ``iterations`` or once no centre moves. A centre without rows stays where it is,
     and is left out of the result. The table is read once; the iterations use its counts per amount.

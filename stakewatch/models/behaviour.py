@@ -4,8 +4,6 @@ Levels take few values, so the rows of any table fall into a bounded number of c
 learn from the counts of those combinations, which one aggregation gives.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +22,7 @@ _PRIOR_ROWS = 200
 
 
 def _pause_level(microseconds: Column) -> Column:
-    """-1 for no pause at all, as in a bulk load; then one level per doubling, up to about an hour."""
+    """-1 for no pause, as in a bulk load; then one level per doubling, up to about an hour."""
     doublings = F.floor(F.log2(1 + microseconds / 1e6))
     return F.when(microseconds == 0, -1).when(doublings > 12, 12).otherwise(doublings)
 
@@ -64,14 +62,19 @@ def _rarity(cells: DataFrame, factors: list[str]) -> DataFrame:
     The estimate is its own count, smoothed towards the product of its levels' separate shares so
     that combinations seen only once are still told apart.
     """
-    total = cells.agg(F.sum("count")).scalar()
-    shares = {name: F.sum("count").over(Window.partitionBy(name)) / F.col("total") for name in factors}
-    expected = _PRIOR_ROWS * math.prod(shares.values())
-    rarest = F.least(*(F.struct(s.alias("share"), F.lit(name).alias("name")) for name, s in shares.items()))
-    return cells.withColumn("total", total).select(
-        *factors,
-        F.log((F.col("total") + _PRIOR_ROWS) / (F.col("count") + expected)).alias("anomaly_score"),
-        rarest["name"].alias("rarest_factor"),
+    total = F.col("total")
+    shares = [F.sum("count").over(Window.partitionBy(name)) / total for name in factors]
+    expected = _PRIOR_ROWS * F.aggregate("shares", F.lit(1.0), lambda left, right: left * right)
+    rarest = F.array_position("shares", F.array_min("shares")).cast("int")
+    return (
+        cells.coalesce(1)
+        .withColumn("total", cells.agg(F.sum("count")).scalar())
+        .withColumn("shares", F.array(*shares))
+        .select(
+            *factors,
+            F.log((total + _PRIOR_ROWS) / (F.col("count") + expected)).alias("anomaly_score"),
+            F.element_at(F.lit(factors), rarest).alias("rarest_factor"),
+        )
     )
 
 
@@ -89,8 +92,9 @@ def behaviour_anomaly_scores(transactions: DataFrame) -> DataFrame:
     }
     columns = ["id", "user_id", "amount", "transaction_date"]
     levels = behaviour_levels(transactions.select(columns))
-    rows = materialize(levels.select(*columns, *(v.cast("byte").alias(n) for n, v in factors.items())))
+    coarse = (level.cast("byte").alias(name) for name, level in factors.items())
+    rows = materialize(levels.select(*columns, *coarse))
+    # At most 28 * 5 * 6 * 5 combinations, whatever the number of rows.
     scores = _rarity(rows.groupBy(*factors).count(), list(factors))
-    # At most 29 * 5 * 6 * 5 combinations, whatever the number of rows.
     scored = rows.join(F.broadcast(scores), list(factors))
     return scored.select(*columns, "anomaly_score", "rarest_factor")

@@ -33,10 +33,8 @@ def _with_features(levels: DataFrame) -> DataFrame:
     """One indicator for each level and each pair of levels, so a linear model sees interactions."""
     pairs = {f"{a}_{b}": F.col(a) * 1000 + F.col(b) for a, b in combinations(LEVELS, 2)}
     columns = [*LEVELS, *pairs]
-    hasher = FeatureHasher(
-        numFeatures=_HASHED_FEATURES, inputCols=columns, categoricalCols=columns, outputCol="features"
-    )
-    return hasher.transform(levels.withColumns(pairs))
+    hasher = FeatureHasher(inputCols=columns, categoricalCols=columns, outputCol="features")
+    return hasher.setNumFeatures(_HASHED_FEATURES).transform(levels.withColumns(pairs))
 
 
 @dataclass(frozen=True)
@@ -81,7 +79,8 @@ class FraudModel:
         if entry is None:
             raise FileNotFoundError(f"No fraud model is saved at {path}")
         fraud_share, folder = entry
-        return cls(fraud_share, LogisticRegressionModel.load(f"{path}/{folder}") if folder else None)
+        regression = LogisticRegressionModel.load(f"{path}/{folder}") if folder else None
+        return cls(fraud_share, regression)
 
     def score(self, levels: DataFrame) -> DataFrame:
         """Add ``fraud_score``, between 0 and 1, and ``predicted_fraud`` where it exceeds a half."""
@@ -114,12 +113,13 @@ def ranking_quality(scored: DataFrame) -> DataFrame:
         .agg(F.count_if(fraud).alias("frauds"), F.count_if(~fraud).alias("honest"))
     )
     wins = frauds * (F.col("honest_up_to") - honest / 2)
+    pairs = F.sum(frauds).cast("double") * F.sum(honest)
     return (
         cumulate(histogram, {"honest_up_to": honest}, ["ranking"])
         .groupBy("ranking")
         .agg(
             F.sum(frauds).alias("fraud_count"),
             F.sum(honest).alias("honest_count"),
-            F.try_divide(F.sum(wins), F.sum(frauds).cast("double") * F.sum(honest)).alias("roc_auc"),
+            F.try_divide(F.sum(wins), pairs).alias("roc_auc"),
         )
     )

@@ -1,11 +1,10 @@
 """Many amount fits side by side: for several numbers of clusters, and month by month."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DateType, DoubleType, IntegerType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType
 
 from stakewatch.functions.columns import present
 from stakewatch.functions.literals import constant, constant_rows
@@ -22,7 +21,7 @@ _CHOICES = schema(
     is_best=FLAG,
 )
 _MONTHLY = schema(
-    txn_month=DateType(),
+    month=IntegerType(),
     prediction=IntegerType(),
     row_count=COUNT,
     avg_amount=DoubleType(),
@@ -90,10 +89,12 @@ def monthly_amount_clusters(
 ) -> DataFrame:
     """The size, mean and range of the clusters of each calendar month, fitted to it alone."""
     dated = transactions.where(present("transaction_date"))
-    month = F.year("transaction_date") * 12 + F.month("transaction_date") - 1
+    points = amount_points(dated, F.year("transaction_date") * 12 + F.month("transaction_date") - 1)
     rows = [
-        (date(month // 12, month % 12 + 1, 1), number, c.row_count, c.mean, c.lowest, c.highest)
-        for (month, _), clusters in settle_clusters(amount_points(dated, month), [k], seed).items()
-        for number, c in enumerate(clusters)
+        (month, number, cluster.row_count, cluster.mean, cluster.lowest, cluster.highest)
+        for (month, _), clusters in sorted(settle_clusters(points, [k], seed).items())
+        for number, cluster in enumerate(clusters)
     ]
-    return constant_rows(transactions.sparkSession, sorted(rows), _MONTHLY)
+    first_day = F.add_months(F.make_date(F.lit(0), F.lit(1), F.lit(1)), "month")
+    result = constant_rows(transactions.sparkSession, rows, _MONTHLY)
+    return result.select(first_day.alias("txn_month"), *_MONTHLY.names[1:])

@@ -14,7 +14,7 @@ _MAX_ITERATIONS = 500
 
 
 def assemble_features(rows: DataFrame, columns: Sequence[str] = ("amount",)) -> DataFrame:
-    """Pack the columns, unscaled, into a ``features`` vector. Rows with a null in one are left out."""
+    """Pack the columns, unscaled, into a ``features`` vector. Rows with a null are left out."""
     assembler = VectorAssembler(inputCols=list(columns), outputCol="features", handleInvalid="skip")
     return assembler.transform(rows)
 
@@ -42,7 +42,7 @@ def fit_clusters(
 
 
 def assign_clusters(features: DataFrame, model: KMeansModel, by_feature: int = 0) -> DataFrame:
-    """Add each row's ``prediction``, numbered by ascending centre; MLlib's own order is arbitrary."""
+    """Add each row's ``prediction``, numbered by ascending centre and not in MLlib's order."""
     centres = model.clusterCenters()
     ascending = sorted(range(len(centres)), key=lambda at: centres[at][by_feature])
     numbers = F.lit([ascending.index(at) for at in range(len(centres))])

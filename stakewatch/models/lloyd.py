@@ -67,8 +67,10 @@ def assign_to_fits(points: DataFrame, centres: Mapping[Fit, Sequence[float]]) ->
     first_group, last_group = min(centres)[0], max(centres)[0]
     by_group = [[] for _ in range(first_group, last_group + 1)]
     for (group, k), values in centres.items():
-        by_group[group - first_group].append({"k": k, "centres": values, "borders": borders(values)})
-    fits = constant(by_group, "array<array<struct<k int, centres array<double>, borders array<double>>>>")
+        fit = {"k": k, "centres": values, "borders": borders(values)}
+        by_group[group - first_group].append(fit)
+    fit_type = "struct<k int, centres array<double>, borders array<double>>"
+    fits = constant(by_group, f"array<array<{fit_type}>>")
     passed = [
         F.when(F.col("amount").cast("double") > F.get("borders", at), 1).otherwise(0)
         for at in range(max(map(len, centres.values())) - 1)

@@ -17,7 +17,7 @@ _TOLERANCE = 2e-3
 
 
 def user_features(transactions: DataFrame) -> DataFrame:
-    """Per user: the logarithms of the row count and mean absolute amount, and the high-value share."""
+    """Per user: the logs of the row count and mean absolute amount, and the high-value share."""
     return (
         transactions.where(present("user_id", "amount"))
         .groupBy("user_id")

@@ -63,7 +63,8 @@ class AmountModel:
         amount = F.col("amount")
         passed = ((amount.cast("double") > border).cast("int") for border in borders(self.centres))
         assigned = rows.where(amount.isNotNull()).withColumn("prediction", sum(passed, F.lit(0)))
-        return cluster_tiers(assigned.withColumn("centre", F.get(self.centres_column, "prediction")))
+        centre = F.get(self.centres_column, "prediction")
+        return cluster_tiers(assigned.withColumn("centre", centre))
 
 
 def cluster_costs(transactions: DataFrame, model: AmountModel) -> DataFrame:

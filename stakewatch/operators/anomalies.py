@@ -74,44 +74,45 @@ def group_anomalies(rows: DataFrame, key: str, threshold: Number = Z_THRESHOLD)
     Null keys form one group. A group's extremes show whether it has an anomaly at all, and only
     such groups are joined back to the rows.
     """
-
-    def score(amount: str) -> Column:
-        return moments.z_score(amount, "group_mean", "group_std")
-
     groups = rows.groupBy(key).agg(
         moments.amount_mean().alias("group_mean"),
         moments.amount_std().alias("group_std"),
         (F.min(cents()) / 100).alias("lowest"),
         (F.max(cents()) / 100).alias("highest"),
     )
-    has_anomaly = moments.exceeds(F.greatest(score("lowest"), score("highest")), threshold)
-    suspects = materialize(groups.where(has_anomaly).drop("lowest", "highest"))
+
+    def is_anomaly(amount: str) -> Column:
+        return moments.is_beyond(amount, "group_mean", "group_std", threshold)
+
+    suspects = groups.where(is_anomaly("lowest") | is_anomaly("highest")).drop("lowest", "highest")
     return (
-        skew_safe_join(rows, suspects, [key], nulls_match=True)
-        .withColumn("z_score", score("amount"))
-        .where(moments.exceeds("z_score", threshold))
+        skew_safe_join(rows, materialize(suspects), [key], nulls_match=True)
+        .where(is_anomaly("amount"))
+        .withColumn("z_score", moments.z_score("amount", "group_mean", "group_std"))
     )
 
 
 def point_in_time_anomalies(transactions: DataFrame, threshold: Number = Z_THRESHOLD) -> DataFrame:
     """The rows that were anomalies among the rows inserted so far, that is, up to their own id."""
     amounts = transactions.where(present("amount")).select("id", "amount")
+    value, count = F.col("amount").cast("double"), F.col("amount_count")
     sums = {
         "amount_count": F.lit(1),
         "total_amount": F.col("amount"),
         "total_squares": moments.squared(),
+        "rough_total": value,
+        "rough_squares": value * value,
     }
     # A variance that is surely too low spares most rows the exact one, which is slow to compute.
-    mean = moments.mean_of_sums()
-    mean_square = F.col("total_squares").cast("double") / F.col("amount_count")
-    distance = F.col("amount").cast("double") - mean
-    low_variance = mean_square * (1 - 1e-9) - mean * mean
+    rough_mean = F.col("rough_total") / count
+    low_variance = F.col("rough_squares") / count * (1 - 1e-6) - rough_mean**2
     return (
         running_totals(amounts, ["id"], sums)
-        .where(distance * distance >= float(threshold) ** 2 * low_variance)
-        .select("id", "amount", mean.alias("mean_so_far"), moments.std_of_sums().alias("std_so_far"))
+        .where((value - rough_mean) ** 2 >= float(threshold) ** 2 * low_variance)
+        .withColumns({"mean_so_far": moments.mean_of_sums(), "std_so_far": moments.std_of_sums()})
+        .drop(*sums)
+        .where(moments.is_beyond("amount", "mean_so_far", "std_so_far", threshold))
         .withColumn("z_score", moments.z_score("amount", "mean_so_far", "std_so_far"))
-        .where(moments.exceeds("z_score", threshold))
     )
 
 

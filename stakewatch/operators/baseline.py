@@ -34,7 +34,9 @@ class Baseline:
     def from_sums(
         cls, count: int | None, total: Decimal | None, squares: Decimal | None
     ) -> "Baseline":
-        return cls(count or 0, int(Fraction(total or 0) * 100), int(Fraction(squares or 0) * 100**2))
+        if not count:
+            return cls(0, 0, 0)
+        return cls(count, int(Fraction(total) * 100), int(Fraction(squares) * 100**2))
 
     @property
     def variance(self) -> Fraction:

@@ -8,9 +8,15 @@ guess proves wrong run again with the baseline that the slice before ended on, s
 exact.
 """
 
-from collections.abc import Callable, Iterator
+import math
+from collections import deque
+from collections.abc import Iterator
+from dataclasses import dataclass, field, replace
+from fractions import Fraction
+from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,98 +26,144 @@ from stakewatch.functions.money import Number, as_fraction, cents, from_cents, m
 from stakewatch.operators.history import HISTORY_ORDER, USER
 from stakewatch.partitioning.slices import BORROWED, SLICE, Slices
 from stakewatch.rules import HISTORY_ROWS, SPIKE_FACTOR
+from stakewatch.session import ship_with_tasks
 from stakewatch.sources.scratch import materialize
 
+ship_with_tasks(__name__)
+
 # The latest accepted amounts in cents, oldest first.
 Accepted = tuple[int, ...]
 
-# The walk emits a row for each spike, and one with a `chain` for each slice of a split user.
+# A walk emits a row for each spike, and one with a `link` for each slice of a split user. A slice
+# can hold the end of one split user, which is `continued`, and the start of the next.
+_KEPT = ["id", "user_id", "cents", "transaction_date", SLICE]
+_ADDED = {
+    "total_cents": pa.int64(),
+    "amount_count": pa.int64(),
+    "continued": pa.bool_(),
+    "link": pa.struct(
+        {"start": pa.list_(pa.int64()), "end": pa.list_(pa.int64()), "lowest": pa.int64()}
+    ),
+}
 _WALK_SCHEMA = f"""
     id long, user_id long, cents long, transaction_date timestamp_ntz, {SLICE} int,
     total_cents long, amount_count long, continued boolean,
-    chain struct<start: array<long>, end: array<long>, lowest: long>
+    link struct<start: array<long>, end: array<long>, lowest: long>
 """
 
 
 class _Link(NamedTuple):
-    """What the walk over one slice of a split user began and ended with."""
+    """What the walk over one slice of a user began and ended with, and its lowest amount."""
 
     start: Accepted
     end: Accepted
-    lowest: int
-
-
-# A slice can hold the end of one split user, which is `continued`, and the start of the next.
-_Links = dict[tuple[int, bool], _Link]
-
-
-def _walker(n: int, factor: Number, starts: dict[int, Accepted]) -> Callable:
-    """The function for ``mapInArrow``. It is self-contained, so workers need only pyarrow."""
-    numerator, denominator = as_fraction(factor).as_integer_ratio()
-    amounts = pa.list_(pa.int64())
-    chain_type = pa.struct([("start", amounts), ("end", amounts), ("lowest", pa.int64())])
-    added = {
-        "total_cents": pa.int64(),
-        "amount_count": pa.int64(),
-        "continued": pa.bool_(),
-        "chain": chain_type,
-    }
-    steering = ["opens", "closes", BORROWED]
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        accepted, start, lowest, continued = (), None, 0, False
+    lowest: float = math.inf
+
+
+@dataclass(frozen=True)
+class _Walk:
+    """The function for ``mapInArrow``. ``starts`` replace the guesses of some slices."""
+
+    n: int
+    factor: Fraction
+    starts: dict[int, Accepted] = field(default_factory=dict)
+
+    def judge(self, values: list[int], link: _Link) -> tuple[list[tuple[int, int, int]], _Link]:
+        """The place, baseline total and baseline length of each spike, and the extended link."""
+        numerator, denominator = self.factor.as_integer_ratio()
+        recent, total, spikes = deque(link.end, self.n), sum(link.end), []
+        for at, value in enumerate(values):
+            if value * len(recent) * denominator > total * numerator:
+                spikes.append((at, total, len(recent)))
+            else:
+                recent.append(value)
+                total = sum(recent)
+        return spikes, _Link(link.start, tuple(recent), min(link.lowest, *values))
+
+    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        link, continued = _Link((), ()), False
         for batch in batches:
+            values, numbers, opens, resumes, closes, borrowed = (
+                batch[name].to_numpy(zero_copy_only=False)
+                for name in ("cents", SLICE, "opens", "resumes", "closes", BORROWED)
+            )
             found = []
-            columns = (batch[c].to_numpy(zero_copy_only=False).tolist() for c in ["cents", *steering])
-            for at, (value, opens, closes, borrowed) in enumerate(zip(*columns)):
-                if opens:
-                    accepted, start, continued = (), None, borrowed
-                if start is None and not borrowed:
-                    if continued:
-                        accepted = starts.get(batch[SLICE][at].as_py(), accepted)
-                    start, lowest = accepted, value
-                if value < lowest:
-                    lowest = value
-                total = sum(accepted)
-                if value * len(accepted) * denominator <= total * numerator:
-                    accepted = (*accepted, value)[-n:]
-                elif not borrowed:
-                    found.append((at, total, len(accepted), continued, None))
-                if closes:
-                    found.append((at, None, None, continued, (start, accepted, lowest)))
+            edges = np.union1d([0, len(batch)], np.flatnonzero(opens | resumes))
+            for first, end in pairwise(edges.tolist()):
+                if opens[first]:
+                    link, continued = _Link((), ()), False
+                elif resumes[first]:
+                    start = self.starts.get(numbers[first], link.end)
+                    link, continued = _Link(start, start), True
+                spikes, link = self.judge(values[first:end].tolist(), link)
+                if not borrowed[first]:
+                    found += [(first + at, *baseline, continued, None) for at, *baseline in spikes]
+                if closes[end - 1]:
+                    found.append((end - 1, None, None, continued, link))
             if found:
-                places, *values = zip(*found)
-                result = batch.drop_columns(steering).take(list(places))
-                for (name, data_type), column in zip(added.items(), values):
-                    result = result.append_column(name, pa.array(column, data_type))
-                yield result
-
-    return walk
+                places, *columns = zip(*found)
+                added = map(pa.array, columns, _ADDED.values())
+                kept = batch.select(_KEPT).take(list(places))
+                yield pa.record_batch([*kept.columns, *added], [*_KEPT, *_ADDED])
+
+
+def _walk(sliced: DataFrame, slices: Slices, walk: _Walk) -> DataFrame:
+    follows_borrowed = F.lag(BORROWED).over(slices.window)
+    steered = sliced.withColumns(
+        {
+            "opens": follows_borrowed.isNull(),
+            "resumes": follows_borrowed.eqNullSafe(True) & ~F.col(BORROWED),
+            "closes": F.lead(BORROWED).over(slices.window).isNull() & slices.in_cut_group(),
+        }
+    )
+    return steered.sortWithinPartitions(*USER, SLICE, *HISTORY_ORDER).mapInArrow(walk, _WALK_SCHEMA)
 
 
-def _links(walked: DataFrame) -> _Links:
-    """Fetch the links of a walk: two per slice at most."""
-    rows = walked.where(present("chain")).select(SLICE, "continued", "chain.*").collect()
+def _links(walked: DataFrame) -> dict[tuple[int, bool], _Link]:
+    """The links of a walk, two per slice at most, by slice and whether they begin a user."""
+    rows = walked.where(present("link")).select(SLICE, "continued", "link.*").collect()
     return {
-        (number, continued): _Link(tuple(start), tuple(end), lowest)
+        (number, not continued): _Link(tuple(start), tuple(end), lowest)
         for number, continued, start, end, lowest in rows
     }
 
 
-def _wrong_starts(links: _Links, factor: Number) -> dict[int, Accepted]:
+def _wrong_starts(links: dict[tuple[int, bool], _Link], factor: Fraction) -> dict[int, Accepted]:
     """The slices that did not start as the slice before them ended, each with a better start."""
     wrong: dict[int, Accepted] = {}
     ended: Accepted = ()
-    for (number, continued), link in sorted(links.items(), key=lambda e: (e[0][0], not e[0][1])):
-        if continued and link.start != ended:
+    for (number, begins_user), link in sorted(links.items()):
+        if not begins_user and link.start != ended:
             wrong[number] = ended
-            if link.lowest * len(ended) > as_fraction(factor) * sum(ended):
+            if link.lowest * len(ended) > factor * sum(ended):
                 # Every row of the slice will be a spike, so the baseline passes through unchanged.
                 continue
         ended = link.end
     return wrong
 
 
+def _corrected(walked: DataFrame, sliced: DataFrame, slices: Slices, walk: _Walk) -> DataFrame:
+    """Walk slices again until each starts as the one before ended, and swap in their results."""
+    links = _links(walked)
+    wrong = _wrong_starts(links, walk.factor)
+    if not wrong:
+        return walked
+    split_users = materialize(sliced.where(slices.in_cut_group()))
+
+    def walk_again(starts: dict[int, Accepted]) -> DataFrame:
+        chosen = split_users.where(F.col(SLICE).isin(list(starts)))
+        return _walk(chosen, slices, replace(walk, starts=starts)).where("continued")
+
+    corrected: dict[int, Accepted] = {}
+    # Each pass settles at least the first wrong slice of every user.
+    while wrong:
+        corrected |= wrong
+        links |= _links(walk_again(wrong))
+        wrong = _wrong_starts(links, walk.factor)
+    outdated = F.col("continued") & F.col(SLICE).isin(list(corrected))
+    return walked.where(~outdated).union(walk_again(corrected))
+
+
 def clean_baseline_spikes(
     transactions: DataFrame, n: int = HISTORY_ROWS, factor: Number = SPIKE_FACTOR
 ) -> DataFrame:
@@ -123,35 +175,11 @@ def clean_baseline_spikes(
         "id", "user_id", cents().alias("cents"), "transaction_date"
     )
     slices = Slices.plan(stakes, USER, HISTORY_ORDER, n)
-    sliced = slices.with_lookback(stakes)
-
-    def walk(rows: DataFrame, starts: dict[int, Accepted]) -> DataFrame:
-        steered = rows.withColumns(
-            {
-                "opens": F.lag("id").over(slices.window).isNull(),
-                "closes": F.lead("id").over(slices.window).isNull() & slices.in_cut_group(),
-            }
-        )
-        ordered = steered.sortWithinPartitions(*USER, SLICE, *HISTORY_ORDER)
-        return ordered.mapInArrow(_walker(n, factor, starts), _WALK_SCHEMA)
-
-    walked = walk(sliced, {})
+    sliced, walk = slices.with_lookback(stakes), _Walk(n, as_fraction(factor))
+    walked = _walk(sliced, slices, walk)
     if slices.cut_count:
-        walked = materialize(walked)
-        links, corrected = _links(walked), {}
-
-        def walk_again(starts: dict[int, Accepted]) -> DataFrame:
-            chosen = sliced.where(F.col(SLICE).isin(list(starts)))
-            return walk(chosen, starts).where("continued")
-
-        # Each pass settles at least the first wrong slice of every user.
-        while wrong := _wrong_starts(links, factor):
-            corrected |= wrong
-            links |= _links(walk_again(wrong))
-        if corrected:
-            outdated = F.col("continued") & F.col(SLICE).isin(list(corrected))
-            walked = walked.where(~outdated).union(walk_again(corrected))
-    return walked.where(F.col("chain").isNull()).select(
+        walked = _corrected(materialize(walked), sliced, slices, walk)
+    return walked.where(F.col("link").isNull()).select(
         "id",
         "user_id",
         from_cents(F.col("cents")).alias("amount"),

@@ -43,9 +43,9 @@ def alert_queue(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Every flagged row with its username, ranked by most flags, larger amount and lower id."""
     flagged = flag_transactions(transactions).where(F.greatest(*FLAGS))
     alerts = materialize(flagged.select("id", "user_id", "amount", "transaction_date", *FLAGS))
-    named = materialize(with_account(alerts, accounts, ["username"]))
     flag_count = sum(F.col(flag).cast("int") for flag in FLAGS)
-    return number_rows(named, [-flag_count, -cents(), "id"], "list_rank").select(
+    ranked = number_rows(alerts, [-flag_count, -cents(), "id"], "list_rank")
+    return with_account(ranked, accounts, ["username"]).select(
         "id", "user_id", "username", "amount", "transaction_date", *FLAGS, "list_rank"
     )
 

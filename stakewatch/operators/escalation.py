@@ -44,7 +44,7 @@ def _run_pieces(transactions: DataFrame) -> DataFrame:
 
 
 def _join_pieces(pieces: DataFrame, is_whole: Column) -> DataFrame:
-    """Unite the pieces of runs that cross a cut. Only two pieces per slice meet in a user's task."""
+    """Unite the pieces of runs that cross a cut. At most two pieces per slice meet in a task."""
     across_slices = (
         Window.partitionBy("user_id", "whole_run")
         .orderBy(SLICE, "piece")

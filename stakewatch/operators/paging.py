@@ -26,7 +26,10 @@ def _page_of(row_number: Column, page_size: int) -> Column:
 
 
 def _row_range(page: Column, total_rows: Column, page_size: int) -> dict[str, Column]:
-    return {"start_idx": (page - 1) * page_size + 1, "end_idx": F.least(page * page_size, total_rows)}
+    return {
+        "start_idx": (page - 1) * page_size + 1,
+        "end_idx": F.least(page * page_size, total_rows),
+    }
 
 
 class _Extent(NamedTuple):
@@ -37,6 +40,9 @@ class _Extent(NamedTuple):
     rows_before: int
     rows_through: int
 
+    def meets(self, page: int, page_size: int) -> bool:
+        return self.rows_before < page * page_size and (page - 1) * page_size < self.rows_through
+
 
 class Pager:
     """Serves any pages of one state of a table, reading only the id ranges that hold them.
@@ -50,10 +56,11 @@ class Pager:
         self.page_size = page_size
         self._transactions = transactions
         self._slices = Slices.plan(transactions, [], ["id"])
-        sizes = self._slices.label(transactions).groupBy(SLICE)
+        by_slice = self._slices.label(transactions).groupBy(SLICE)
+        sizes = by_slice.agg(F.min("id"), F.max("id"), F.count("*"))
         self._extents: list[_Extent] = []
         self.total_rows = 0
-        for _, low, high, rows in sorted(sizes.agg(F.min("id"), F.max("id"), F.count("*")).collect()):
+        for _, low, high, rows in sorted(sizes.collect()):
             self._extents.append(_Extent(low, high, self.total_rows, self.total_rows + rows))
             self.total_rows += rows
 
@@ -61,27 +68,25 @@ class Pager:
     def total_pages(self) -> int:
         return -(-self.total_rows // self.page_size)
 
-    def _holds_any(self, extent: _Extent, pages: list[int]) -> bool:
-        first, last = extent.rows_before // self.page_size, (extent.rows_through - 1) // self.page_size
-        return any(first < page <= last + 1 for page in pages)
-
     def fetch(self, pages: Iterable[int]) -> DataFrame:
-        """The rows of the given pages, with their place in the table. Pages past the end are empty."""
+        """The rows of the pages, with their place in the table. A page past the end is empty."""
         pages = sorted(set(pages))
         for page in pages:
             _require_positive("page", page)
-        needed = [extent for extent in self._extents if self._holds_any(extent, pages)]
+        needed = [e for e in self._extents if any(e.meets(page, self.page_size) for page in pages)]
         in_range = (F.col("id").between(extent.first_id, extent.last_id) for extent in needed)
         rows = self._slices.label(self._transactions.where(reduce(or_, in_range, F.lit(False))))
         rows_before = constant([extent.rows_before for extent in self._extents], "array<long>")
         row_idx = F.get(rows_before, SLICE) + F.row_number().over(self._slices.window)
         total_rows = F.lit(self.total_rows).cast("long")
         return (
-            rows.withColumns({"page": _page_of(row_idx, self.page_size), "row_idx": row_idx})
+            rows.withColumn("row_idx", row_idx)
+            .withColumn("page", _page_of(F.col("row_idx"), self.page_size))
+            .select(*self._transactions.columns, "page", "row_idx")
             .where(F.col("page").isin(pages))
             .withColumns(_row_range(F.col("page"), total_rows, self.page_size))
-            .withColumns({"total_rows": total_rows, "total_pages": _page_of(total_rows, self.page_size)})
-            .drop(SLICE)
+            .withColumn("total_rows", total_rows)
+            .withColumn("total_pages", _page_of(total_rows, self.page_size))
         )
 
 

@@ -64,11 +64,14 @@ def approx_active_users(transactions: DataFrame) -> DataFrame:
     high_value_user = F.when(above(HIGH_VALUE), F.col("user_id"))
     days = (
         transactions.where(present("user_id", "transaction_date"))
-        .groupBy(day_of().alias("day"))
+        .withColumn("merge_task", _merge_task())
+        .groupBy(day_of().alias("day"), "merge_task")
         .agg(
             F.hll_sketch_agg("user_id", _DISTINCT_SKETCH_BITS).alias("users"),
             F.hll_sketch_agg(high_value_user, _DISTINCT_SKETCH_BITS).alias("high_value_users"),
         )
+        .groupBy("day")
+        .agg(*(F.hll_union_agg(name).alias(name) for name in ("users", "high_value_users")))
     )
     own_day = F.when(F.col("age") == 0, F.hll_sketch_estimate("users"))
     return (

@@ -68,8 +68,9 @@ def spike_changes(marked: DataFrame, stored_spikes: DataFrame) -> DataFrame:
         .when(~F.col("is_spike"), "removed")
         .when(old_mean != F.col("avg_last_3"), "revised")
     )
+    old_means = stored_spikes.select("id", F.col("avg_last_3").alias("old_mean"))
     return (
-        affected.join(stored_spikes.select("id", F.col("avg_last_3").alias("old_mean")), "id", "left")
+        affected.join(old_means, "id", "left")
         .select(*HISTORY_COLUMNS, "avg_last_3", change.alias("change_type"))
         .where(present("change_type"))
     )

@@ -44,7 +44,7 @@ def top_spikes(
     factor: Number = SPIKE_FACTOR,
     k: int = TOP_SPIKES,
 ) -> DataFrame:
-    """The ``k`` spikes with the largest amounts in order, ties by lower id, and how many they are."""
+    """The ``k`` spikes with the largest amounts in order, ties by lower id, and their number."""
     found = spikes(transactions, n, factor)
     top = top_rows(found, [F.desc("amount"), "id"], k)
     return top.select("list_rank", *found.columns, F.col("list_length").alias("case_count"))

@@ -24,6 +24,9 @@ BORROWED = "_borrowed"
 # These bound the sample, the list of cuts and every per-slice table, whatever the input's size.
 MAX_SLICES = 32_768
 _SAMPLES_PER_SLICE = 64
+_MIN_SAMPLE = 4096
+
+# Slices of keyed groups reach their tasks by a hash, which evens out only over several per task.
 _SLICES_PER_TASK = 8
 
 
@@ -57,11 +60,11 @@ class Slices:
         uncut = cls(tuple(keys), tuple(order))
         spark = rows.sparkSession
         total = rows.count()
-        budget = min(MAX_SLICES, _SLICES_PER_TASK * _task_count(spark))
+        budget = min(MAX_SLICES, _task_count(spark) * (_SLICES_PER_TASK if keys else 1))
         slice_rows = max(min_slice_rows(spark), -(-total // budget), lookback, 1)
         if total <= slice_rows:
             return uncut
-        step = min(slice_rows, max(_SAMPLES_PER_SLICE, lookback))
+        step = min(slice_rows, max(_SAMPLES_PER_SLICE, _MIN_SAMPLE // budget, lookback))
         sample = rows.select(*keys, *order).sample(step / slice_rows, seed=0)
         return uncut._cut_every(step, sample, lookback)
 
@@ -74,7 +77,7 @@ class Slices:
         ranked = F.col("ranked")
         places = F.filter(
             F.sequence(F.lit(0), F.size(ranked), F.lit(step)),
-            lambda at: at.between(step, F.size(ranked) - 1)
+            lambda at: at.between(step, F.size(ranked) - (step + 1) // 2)
             & self._same_group(F.get(ranked, at), F.get(ranked, at - step)),
         )
         cut_count, cuts, lead_ins = (
@@ -150,9 +153,8 @@ class Slices:
         Columns that are derived after this call don't travel through the shuffle.
         """
         if self.cut_count and not self.keys:
-            # Dealing the slices out in turn balances the tasks better than a hash would.
-            tasks = min(self.cut_count + 1, _task_count(labelled.sparkSession))
-            return labelled.repartitionById(tasks, SLICE)
+            # One task per slice balances the work, and leaves the result sorted as a whole.
+            return labelled.repartitionById(self.cut_count + 1, SLICE)
         return labelled.repartition(*self.keys, SLICE)
 
     def with_lookback(self, rows: DataFrame) -> DataFrame:

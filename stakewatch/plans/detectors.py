@@ -18,7 +18,8 @@ FROM ({JUDGED_TRANSACTIONS_SQL})
 
 def alert_queue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the ranked review queue of all transactions that any detector flags."""
-    queue = detectors.alert_queue(read_transactions(spark, data_dir), read_accounts(spark, data_dir))
+    transactions = read_transactions(spark, data_dir)
+    queue = detectors.alert_queue(transactions, read_accounts(spark, data_dir))
     return publish(queue, f"{output_path(spark, output_dir)}/alert_queue")
 
 

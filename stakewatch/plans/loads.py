@@ -16,7 +16,7 @@ from stakewatch.operators import conform
 from stakewatch.plans.behaviour import JUDGED_ROWS_SQL, JUDGED_TRANSACTIONS_SQL
 from stakewatch.plans.quality import TYPED_LINES_SQL, UNKNOWN_USER_SQL
 from stakewatch.rules import FILL_ROWS
-from stakewatch.schemas import TRANSACTIONS, TRANSACTION_DEFAULTS
+from stakewatch.schemas import TRANSACTIONS
 from stakewatch.sources.inputs import read_accounts, read_feed, read_input, read_transactions
 from stakewatch.sources.scratch import materialize, output_path
 
@@ -41,7 +41,7 @@ def _store_with_accounts(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def _current_accounts(store: Store, data_dir: str) -> DataFrame:
-    return store.accounts.read() if store.accounts.exists() else read_accounts(store.spark, data_dir)
+    return read_accounts(store.spark, store.path if store.accounts.exists() else data_dir)
 
 
 def init_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -86,8 +86,7 @@ def bulk_fill_transactions(
 def append_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the feed's new ids to the stored transactions, leaving stored rows as they are."""
     table = _store_with_transactions(spark, data_dir, output_dir).transactions
-    delivered = conform.conform_table(read_feed(spark, data_dir), TRANSACTIONS, TRANSACTION_DEFAULTS)
-    table.append_unseen(delivered)
+    table.append_unseen(conform.conform_table(read_feed(spark, data_dir), TRANSACTIONS))
     return table.read()
 
 

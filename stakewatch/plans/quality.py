@@ -29,7 +29,11 @@ FROM incoming_transactions
 
 def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored, delivered and incoming transactions whose user has no account."""
-    row_ids = {"user_transactions": "id", "transaction_feed": "id", "incoming_transactions": "line_id"}
+    row_ids = {
+        "user_transactions": "id",
+        "transaction_feed": "id",
+        "incoming_transactions": "line_id",
+    }
     tables = {
         name: read_input(spark, data_dir, name).select(F.col(row_id).alias("row_id"), "user_id")
         for name, row_id in row_ids.items()

@@ -72,7 +72,9 @@ def transaction_tax(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.with_tax(read_transactions(spark, data_dir))
 
 
-TRANSACTION_TAX_SQL = "SELECT *, CAST(amount * 0.19 AS DECIMAL(13, 4)) AS tax FROM user_transactions"
+TRANSACTION_TAX_SQL = """
+SELECT *, CAST(amount * 0.19 AS DECIMAL(13, 4)) AS tax FROM user_transactions
+"""
 
 
 def mean_tax(spark: SparkSession, data_dir: str) -> DataFrame:

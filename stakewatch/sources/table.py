@@ -141,11 +141,11 @@ class Table:
         return self.append(unseen, label)
 
     def upsert(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Add ``rows`` in place of the stored rows with the same keys. Only ``rows`` are written."""
+        """Add ``rows`` in place of stored rows with the same keys. Only ``rows`` are written."""
         return self.apply(rows, F.lit(UPSERT), label)
 
     def apply(self, rows: DataFrame, action: Column, label: str = "") -> DataFrame:
-        """Insert, upsert or delete each row, as ``action`` says. Only earlier writes are affected."""
+        """Insert, upsert or delete each row by its ``action``. Keys match earlier writes only."""
         if not self.key:
             raise ValueError(f"{self.path} has no key to change rows by.")
         return self._write("change", rows, label, action.alias(_ACTION))

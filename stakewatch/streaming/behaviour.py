@@ -19,7 +19,7 @@ from stakewatch.sources.table import DELETE, FREQUENT_CHANGES, INSERT, Table
 from stakewatch.streaming.runner import StreamJob, handling_batches
 
 _SESSION_KEY = ("user_id", "session_start")
-_REPORTED = (*_SESSION_KEY, "session_end", "row_count", "first_amount", "max_amount", "total_amount")
+_REPORTED = ("session_end", "row_count", "first_amount", "max_amount", "total_amount")
 
 
 def spike_alerts(feed: DataFrame, path: str) -> StreamJob:
@@ -36,7 +36,7 @@ def spike_alerts(feed: DataFrame, path: str) -> StreamJob:
 
 
 def _session_changes(stored: DataFrame, pieces: DataFrame) -> DataFrame:
-    """The stored sessions within reach of new pieces, to delete, and their successors, to insert."""
+    """Deletions of the stored sessions near new pieces, and insertions of what they become."""
     reach = pieces.groupBy("user_id").agg(
         (F.min("session_start") - F.lit(SESSION_GAP)).alias("since"),
         (F.max("session_end") + F.lit(SESSION_GAP)).alias("until"),
@@ -63,7 +63,7 @@ def tilt_sessions(feed: DataFrame, path: str) -> StreamJob:
 
     history = Table(spark, f"{path}/history", TRANSACTIONS)
     sessions = table("sessions", summaries)
-    reported = table("tilt_sessions", summaries.select(*_REPORTED))
+    reported = table("tilt_sessions", summaries.select(*_SESSION_KEY, *_REPORTED))
 
     def update(batch: DataFrame, label: str) -> None:
         pieces = session_pieces(history.append_unseen(batch, label=label))

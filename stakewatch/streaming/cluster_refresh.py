@@ -81,7 +81,7 @@ def _refreshed(model: DataFrame, batch: DataFrame, half_life: timedelta) -> Data
 def refresh_clusters(
     feed: DataFrame, history: DataFrame, path: str, half_life: timedelta = timedelta(days=7)
 ) -> StreamJob:
-    """Keep ``model`` adapting from the history's clusters. A row's weight halves each ``half_life``.
+    """Keep ``model`` adapting from the history's clusters; weights halve every ``half_life``.
 
     Unlike the other streams, the centres depend a little on how the rows fall into batches.
     """

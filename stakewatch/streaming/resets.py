@@ -8,7 +8,8 @@ task.
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from stakewatch.functions.columns import present
 from stakewatch.operators.accounts import pair_with_resets, with_account
@@ -19,7 +20,16 @@ from stakewatch.streaming.runner import StreamJob, handling_batches
 
 _STAKE = schema(id=ID, user_id=ID, amount=MONEY, transaction_date=TIME)
 _RESET = schema(reset_id=ID, username=TEXT, requested_at=TIME)
-_ALERT = schema(id=ID, reset_id=ID, user_id=ID, amount=MONEY, transaction_date=TIME, requested_at=TIME)
+_ALERT = schema(
+    id=ID, reset_id=ID, user_id=ID, amount=MONEY, transaction_date=TIME, requested_at=TIME
+)
+
+
+def _near(time: str, arrived: DataFrame, arrived_time: str, period: timedelta) -> Column:
+    """Whether ``time`` is within ``period`` of the arrivals' span, so a scan can skip the rest."""
+    span = (F.min(arrived_time) - F.lit(period), F.max(arrived_time) + F.lit(period))
+    ends = arrived.agg(*(end.cast("string") for end in span)).first()
+    return F.col(time).between(*(F.lit(end).cast(TIME) for end in ends))
 
 
 def high_value_after_reset(
@@ -29,7 +39,7 @@ def high_value_after_reset(
     path: str,
     period: timedelta = timedelta(hours=1),
 ) -> StreamJob:
-    """Append to ``alerts`` each high stake with each reset of its account in the ``period`` before."""
+    """Append to ``alerts`` each high stake with each reset of its account up to ``period`` ago."""
     spark = feed.sparkSession
     seen_stakes = Table(spark, f"{path}/stakes", schema(_STAKE, username=TEXT))
     seen_resets = Table(spark, f"{path}/resets", _RESET)
@@ -42,9 +52,12 @@ def high_value_after_reset(
         new_stakes = seen_stakes.append_unseen(named, "id", label)
         requests = batch.where(present("reset_id")).select(_RESET.names)
         new_resets = seen_resets.append_unseen(requests, "reset_id", label)
-        pairs = pair_with_resets(new_stakes, seen_resets.read(), period)
+        near_stakes = _near("requested_at", new_stakes, "transaction_date", period)
+        pairs = pair_with_resets(new_stakes, seen_resets.read().where(near_stakes), period)
         if old_stakes is not None:
-            pairs = pairs.unionByName(pair_with_resets(old_stakes, new_resets, period))
+            near_resets = _near("transaction_date", new_resets, "requested_at", period)
+            belated = pair_with_resets(old_stakes.where(near_resets), new_resets, period)
+            pairs = pairs.unionByName(belated)
         alerts.append(pairs, label)
 
     high_stakes = high_value_rows(feed).where(present(*_STAKE.names)).select(_STAKE.names)

@@ -23,7 +23,7 @@ _RELEASE_STATE = {f"{_STATE_STORE}.unloadOnCommit": "true"}
 
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Supply the settings that the session lacks while a stream starts and takes its copy of them."""
+    """Supply the settings that the session lacks, just while a starting stream copies them."""
     lacking = [name for name in settings if spark.conf.get(name, None) is None]
     for name in lacking:
         spark.conf.set(name, settings[name])

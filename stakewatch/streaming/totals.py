@@ -18,7 +18,8 @@ def user_volatility(feed: DataFrame, path: str) -> StreamJob:
         once_each(feed.select("id", "user_id", "amount"))
         .groupBy("user_id")
         .agg(F.count("*").alias("row_count"), *moment_sums())
-        .select("user_id", "row_count", mean_of_sums().alias("avg_amount"), std_of_sums().alias("std"))
+        .withColumns({"avg_amount": mean_of_sums(), "std": std_of_sums()})
+        .select("user_id", "row_count", "avg_amount", "std")
     )
     return upserting(users, path, "user_volatility", "user_id")
 

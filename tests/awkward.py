@@ -18,7 +18,8 @@ AMOUNT_TEXTS = [
     "99999999.994", "0" * 60 + "1.5", None,
 ]
 BAD_AMOUNT_TEXTS = [
-    "99999999.995", "-100000000", "7" * 50, "25,35", "", "1e3", ".5", "5.", "１２", "5\n", "\t5", "NaN",
+    "99999999.995", "-100000000", "7" * 50, "25,35", "", "1e3", ".5", "5.", "１２", "5\n", "\t5",
+    "NaN",
 ]
 DATE_TEXTS = [
     "2024-08-02 19:41:32.252", "2024-03-31 02:30:00", " 2024-02-29 23:59:59.999999", "DEFAULT",
@@ -39,7 +40,8 @@ def _sometimes_null(random: Random, value):
 
 def _time(random: Random) -> datetime:
     if random.random() < 0.15:
-        return NIGHT + timedelta(days=random.choice([-90, -31, 1, 2, 40]), hours=random.randrange(3))
+        days = random.choice([-90, -31, 1, 2, 40])
+        return NIGHT + timedelta(days=days, hours=random.randrange(3))
     nudge = timedelta(microseconds=random.choice([0, 0, 0, 1, -1]))
     return NIGHT + timedelta(minutes=5 * random.randrange(50)) + nudge
 

@@ -107,8 +107,8 @@ def test_one_run_can_span_many_slices(spark, as_if_large):
 
 
 def test_a_burst_counts_both_ends_and_all_ties(spark, as_if_large):
-    minutes = [0] * 9 + [5, 5, 5.001] + [60] * 40
-    rows = frame(spark, [transaction(n, 1, 2 if m < 60 else None, m) for n, m in enumerate(minutes)])
+    stakes = [(2, 0)] * 9 + [(2, 5), (2, 5), (2, 5.001)] + [(None, 60)] * 40
+    rows = frame(spark, [transaction(n, 1, *stake) for n, stake in enumerate(stakes)])
     expected = [(9, 11, 22), (10, 11, 22), *((n, 40, None) for n in range(12, 52))]
     assert_same_rows(velocity_bursts(rows).select("id", "recent_count", "recent_amount"), expected)
 
@@ -120,7 +120,7 @@ def test_a_pause_of_exactly_thirty_minutes_keeps_the_session(spark):
 
 
 def test_an_update_reads_back_only_the_rows_near_arrivals(spark):
-    history = [transaction(n, user, 1, n) for user in (1, 2) for n in range(user * 100, user * 100 + 50)]
+    history = [transaction(n, n // 100, 1, n) for n in [*range(100, 150), *range(200, 250)]]
     arrivals = [transaction(900, 1, 1, 147.5), transaction(901, 1, 1, None)]
     near = rows_around(frame(spark, history), frame(spark, arrivals))
     assert sorted(row.id for row in near.collect()) == [100, 101, 102, 145, 146, 147, 148, 149]

@@ -43,9 +43,12 @@ def test_times_keep_microseconds_and_default_only_when_omitted(spark):
 @pytest.mark.parametrize("ansi", [True, False])
 def test_invalid_texts_become_null_without_an_error(spark, configure, ansi):
     configure({"spark.sql.ansi.enabled": ansi})
-    assert set(parsed(spark, awkward.BAD_AMOUNT_TEXTS, parse_amount("text"))) == {None}
-    assert set(parsed(spark, awkward.BAD_DATE_TEXTS, parse_time("text", F.localtimestamp()))) == {None}
-    assert set(parsed(spark, awkward.BAD_LABEL_TEXTS, parse_label("text", F.lit(False)))) == {None}
+    for texts, value in [
+        (awkward.BAD_AMOUNT_TEXTS, parse_amount("text")),
+        (awkward.BAD_DATE_TEXTS, parse_time("text", F.localtimestamp())),
+        (awkward.BAD_LABEL_TEXTS, parse_label("text", F.lit(False))),
+    ]:
+        assert set(parsed(spark, texts, value)) == {None}
 
 
 def test_only_an_omitted_column_takes_its_default(spark):

@@ -31,7 +31,9 @@ def many_rows_dir(spark, tmp_path_factory):
 
 @pytest.fixture(params=["many_rows_dir", "awkward_dir", "empty"])
 def data_dir(request, tmp_path):
-    return write_tables(tmp_path) if request.param == "empty" else request.getfixturevalue(request.param)
+    if request.param == "empty":
+        return write_tables(tmp_path)
+    return request.getfixturevalue(request.param)
 
 
 def test_quantiles_lie_near_their_rank(spark, data_dir):
@@ -73,7 +75,8 @@ def test_heavy_users_are_found_and_light_ones_are_not(spark, data_dir):
     counts = dict(tuples(run_sql(exact, data_dir)))
     total = sum(counts.values())
     found = estimates.approx_heavy_users(spark, data_dir).collect()
-    assert {user for user, n in counts.items() if n > 0.001 * total} <= {row.user_id for row in found}
+    heavy = {user for user, count in counts.items() if count > 0.001 * total}
+    assert heavy <= {row.user_id for row in found}
     for user, estimate, total_rows in found:
         assert total_rows == total
         assert counts[user] >= 0.0005 * total >= abs(estimate - counts[user])

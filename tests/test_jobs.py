@@ -57,7 +57,7 @@ def accounts(spark):
 
 def raw_lines(spark, *lines):
     """Raw lines from their number, batch, user and amount text."""
-    rows = [(n, batch, at(0), user, amount, "DEFAULT", "DEFAULT") for n, batch, user, amount in lines]
+    rows = [(n, batch, at(0), *values, "DEFAULT", "DEFAULT") for n, batch, *values in lines]
     return frame(spark, rows, RAW_TRANSACTIONS)
 
 
@@ -122,7 +122,8 @@ def test_the_quarantine_keeps_the_raw_text(spark, store, accounts):
 def test_an_older_or_unusable_reset_changes_nothing(spark, store, accounts):
     store.accounts.create(accounts)
     resets = PasswordResets(store)
-    resets.apply(frame(spark, [(5, "ann", "newer", at(9)), (6, "ann", None, at(10))], PASSWORD_RESETS))
+    requests = [(5, "ann", "newer", at(9)), (6, "ann", None, at(10))]
+    resets.apply(frame(spark, requests, PASSWORD_RESETS))
     resets.apply(frame(spark, [(7, "ann", "older", at(8))], PASSWORD_RESETS))
     assert_same_rows(resets.stored_hashes(), [(1, "ann", "newer", "user", 5)])
     assert_same_rows(resets.unusable.read(), [(6, "ann", at(10), "null_hash")])

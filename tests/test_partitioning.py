@@ -11,7 +11,7 @@ from stakewatch.schemas import ID, TEXT, schema
 from stakewatch.session import MAX_BROADCAST_BYTES, MIN_SLICE_ROWS
 from stakewatch.sources.inputs import read_transactions
 from stakewatch.sources.synthetic import generate_transactions
-from tests.support import assert_same_rows, frame, transaction
+from tests.support import assert_same_rows, frame, transaction, tuples
 
 ORDER = ["transaction_date", "id"]
 
@@ -62,21 +62,23 @@ def test_running_totals_equal_a_plain_window(as_if_large, transactions, keys):
 
 def test_a_running_maximum_crosses_slices_without_a_value(as_if_large, transactions):
     rare = F.when(F.col("amount") > 4000, F.col("amount"))
+    so_far = Window.partitionBy("user_id").orderBy(*ORDER)
     assert_same_rows(
         running_totals(transactions, ORDER, {"top": rare}, ["user_id"], MAX),
-        transactions.withColumn("top", F.max(rare).over(Window.partitionBy("user_id").orderBy(ORDER))),
+        transactions.withColumn("top", F.max(rare).over(so_far)),
     )
 
 
-def test_rows_are_numbered_without_gaps(as_if_large, transactions):
+def test_rows_are_numbered_in_order_without_gaps(as_if_large, transactions):
     numbered = number_rows(transactions.select("id"), [-F.col("id")], "number", start=5)
     ids = sorted((row.id for row in transactions.collect()), reverse=True)
-    assert_same_rows(numbered, [(row_id, number) for number, row_id in enumerate(ids, start=5)])
+    assert tuples(numbered) == [(row_id, number) for number, row_id in enumerate(ids, start=5)]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_sliced_join_equals_a_plain_one(spark, as_if_large, transactions, how):
-    notes = frame(spark, [(1, "a"), (1, "b"), (2, None), (None, "c")], schema(user_id=ID, note=TEXT))
+    rows = [(1, "a"), (1, "b"), (2, None), (None, "c")]
+    notes = frame(spark, rows, schema(user_id=ID, note=TEXT))
     joined = skew_safe_join(transactions, notes, ["user_id"], how)
     assert_same_rows(joined, transactions.join(notes, "user_id", how))
 

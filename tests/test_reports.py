@@ -34,8 +34,9 @@ def test_tax_is_exact_and_its_mean_skips_nulls(spark):
 def test_volatility_ranks_nulls_last_and_ties_by_user(spark):
     amounts = {5: [1, 9], 4: [3, 3], None: [7, 7], 3: [1], 2: [None], 6: [0, 100]}
     pairs = [(user, amount) for user, values in amounts.items() for amount in values]
-    ranked = reports.user_volatility(frame(spark, [transaction(n, *p) for n, p in enumerate(pairs)]))
-    assert [row.user_id for row in ranked.orderBy("list_rank").collect()] == [6, 5, None, 4, 2, 3]
+    rows = frame(spark, [transaction(n, *pair) for n, pair in enumerate(pairs)])
+    ranked = reports.user_volatility(rows).select("list_rank", "user_id")
+    assert tuples(ranked) == list(enumerate([6, 5, None, 4, 2, 3], start=1))
 
 
 @pytest.mark.parametrize("size, pages", [(0, 0), (25, 1), (26, 2), (51, 3)])

@@ -38,7 +38,7 @@ def deliver(data_dir, *rows, days: int = 0) -> None:
 
 
 @pytest.mark.parametrize("stream", SPECIFIED, ids=lambda stream: stream.__name__)
-def test_late_and_repeated_rows_with_a_stop_after_each_write(spark, tmp_path, despite_stops, stream):
+def test_late_and_repeated_rows_across_stops(spark, tmp_path, despite_stops, stream):
     tables = awkward_tables(seed=1)
     first_parts = {name: tables[name][0::3] for name in STREAMED}
     data_dir = write_tables(tmp_path, **(tables | first_parts))
