@@ -15,16 +15,15 @@ from stakewatch.sources.pinned import read_pinned
 from stakewatch.sources.table import is_published, publish, read_published
 
 
-def _cluster_profile(transactions: DataFrame, baseline: Baseline) -> DataFrame:
-    model = AmountModel.fit(transactions) if baseline.count else AmountModel((0.0,))
-    return cluster_tiers(cluster_summary(model.assign(transactions)))
+def _cluster_profile(transactions: DataFrame) -> DataFrame:
+    return cluster_tiers(cluster_summary(AmountModel.fit(transactions).assign(transactions)))
 
 
 ANALYSES: dict[str, Callable[[DataFrame, Baseline], DataFrame]] = {
     "anomaly_count": lambda rows, baseline: anomalies.anomaly_count(rows, baseline=baseline),
     "top_anomalies": lambda rows, baseline: anomalies.top_anomalies(rows, baseline=baseline),
     "top_spikes": lambda rows, _: spikes.top_spikes(rows),
-    "amount_clusters": _cluster_profile,
+    "amount_clusters": lambda rows, _: _cluster_profile(rows),
     "user_volatility": lambda rows, _: reports.user_volatility(rows),
     "high_value_count": lambda rows, _: reports.high_value_count(rows),
     "mean_tax": lambda rows, _: reports.mean_tax(rows),

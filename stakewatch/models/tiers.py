@@ -29,16 +29,20 @@ class AmountModel:
     def fit(
         cls, transactions: DataFrame, k: int = CLUSTER_COUNT, seed: int = CLUSTER_SEED
     ) -> "AmountModel":
-        """Fit k-means to all non-null amounts, unscaled."""
+        """Fit k-means to all non-null amounts, unscaled. Without any, there are no centres."""
         fits = settle_clusters(amount_points(transactions), [k], seed)
-        if not fits:
+        return cls(tuple(cluster.centre for clusters in fits.values() for cluster in clusters))
+
+    def require_centres(self) -> "AmountModel":
+        """This model, or an error if it had no amount to learn from."""
+        if not self.centres:
             raise ValueError("There is nothing to cluster: no transaction has an amount.")
-        (clusters,) = fits.values()
-        return cls(tuple(cluster.centre for cluster in clusters))
+        return self
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Make this the current model at ``path``."""
-        Table(spark, path, _SAVED).replace(constant_rows(spark, enumerate(self.centres), _SAVED))
+        centres = enumerate(self.require_centres().centres)
+        Table(spark, path, _SAVED).replace(constant_rows(spark, centres, _SAVED))
 
     @staticmethod
     def is_saved(spark: SparkSession, path: str) -> bool:
@@ -53,7 +57,7 @@ class AmountModel:
 
     @property
     def centres_column(self) -> Column:
-        return F.lit(list(self.centres)).alias("centres")
+        return F.lit(list(self.centres)).cast("array<double>").alias("centres")
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """The rows that have an amount, with their ``prediction``, ``centre`` and ``tier``.

@@ -13,7 +13,8 @@ from stakewatch.sources.scratch import materialize, output_path
 def amount_cluster_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile of the three amount clusters: small, medium, and VIP or suspect."""
     transactions = read_transactions(spark, data_dir)
-    summary = kmeans.cluster_summary(AmountModel.fit(transactions).assign(transactions))
+    model = AmountModel.fit(transactions).require_centres()
+    summary = kmeans.cluster_summary(model.assign(transactions))
     return kmeans.cluster_tiers(summary).select("prediction", "tier", *summary.columns[1:])
 
 

@@ -30,7 +30,7 @@ _MODEL = schema(
 
 def _first_model(history: DataFrame) -> DataFrame:
     """The history's clusters, each weighing as much as its rows."""
-    return cluster_costs(history, AmountModel.fit(history)).withColumns(
+    return cluster_costs(history, AmountModel.fit(history).require_centres()).withColumns(
         {
             "start_centre": F.col("centre"),
             "weight": F.col("row_count"),
