@@ -134,7 +134,7 @@ WITH steps AS (
     FROM user_transactions
     WINDOW history AS (PARTITION BY user_id ORDER BY transaction_date NULLS FIRST, id)
 ), runs AS (
-    SELECT *, count(*) FILTER (NOT rises) OVER (PARTITION BY user_id ORDER BY step) AS run
+    SELECT *, sum(CAST(NOT rises AS INT)) OVER (PARTITION BY user_id ORDER BY step) AS run
     FROM steps
     WHERE amount > 0
 )
@@ -160,7 +160,7 @@ WITH pauses AS (
     WHERE user_id IS NOT NULL AND transaction_date IS NOT NULL
     WINDOW history AS (PARTITION BY user_id ORDER BY transaction_date, id)
 ), numbered AS (
-    SELECT *, count(*) FILTER (paused) OVER history AS session
+    SELECT *, sum(CAST(paused IS TRUE AS INT)) OVER history AS session
     FROM pauses
     WINDOW history AS (PARTITION BY user_id ORDER BY transaction_date, id)
 )

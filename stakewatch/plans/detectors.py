@@ -106,13 +106,17 @@ def fraud_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FRAUD_THRESHOLD_CURVE_SQL = """
-SELECT DISTINCT amount AS threshold, count(*) OVER higher AS flagged_count,
-       count(*) FILTER (is_fraud) OVER higher AS true_pos,
-       true_pos / nullif(flagged_count, 0) AS precision_rate,
-       true_pos / nullif(count(*) FILTER (is_fraud) OVER (), 0) AS recall_rate
-FROM user_transactions
-WHERE amount IS NOT NULL AND is_fraud IS NOT NULL
-WINDOW higher AS (
-    ORDER BY CAST(amount * 100 AS BIGINT) RANGE BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING
+WITH amounts AS (
+    SELECT amount, count(*) AS labelled, count(*) FILTER (is_fraud) AS frauds
+    FROM user_transactions
+    WHERE amount IS NOT NULL AND is_fraud IS NOT NULL
+    GROUP BY amount
 )
+SELECT amount AS threshold,
+       CAST(sum(labelled) OVER from_top - labelled AS BIGINT) AS flagged_count,
+       CAST(sum(frauds) OVER from_top - frauds AS BIGINT) AS true_pos,
+       true_pos / nullif(flagged_count, 0) AS precision_rate,
+       true_pos / nullif(sum(frauds) OVER (), 0) AS recall_rate
+FROM amounts
+WINDOW from_top AS (ORDER BY amount DESC)
 """

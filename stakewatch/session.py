@@ -1,8 +1,9 @@
 """Session set-up, and the library's own tuning settings."""
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -29,13 +30,30 @@ def session_builder(name: str = "stakewatch") -> SparkSession.Builder:
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+@contextmanager
+def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Supply, within the block only, those of ``settings`` that the session hasn't chosen."""
+    lacking = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in lacking:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in lacking:
+            spark.conf.unset(name)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks, so executors need not have it installed."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

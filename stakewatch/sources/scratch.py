@@ -7,15 +7,19 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stakewatch.session import is_local, with_defaults
 from stakewatch.sources.files import make_temporary_folder
 
+# Lets a small cached result take few partitions, so that each pass over it starts few tasks.
+_CACHE_BY_SIZE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="stakewatch-"))
     return context.getCheckpointDir()
@@ -43,7 +47,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions inside the block. Lost blocks are recomputed from lineage."""
-    rows.persist()
+    with with_defaults(rows.sparkSession, _CACHE_BY_SIZE):
+        rows.persist()
     try:
         yield rows
     finally:

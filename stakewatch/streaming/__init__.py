@@ -1,7 +1,7 @@
 """The detectors and totals on the transaction stream.
 
 The feed repeats rows at any distance and delivers some weeks late, and none may be lost, so no
-stream has a watermark. Streams that only score or total rows keep their state in RocksDB. Those
-that need earlier rows keep them in a stored table, which then also tells new ids from repeats.
+stream has a watermark. The running totals keep their state in RocksDB. The other streams keep
+rows in a stored table anyway, and tell new ids from repeats by the matching id range of that table.
 Either way nothing grows in memory, and a restart resumes without losing or doubling a row.
 """

@@ -1,37 +1,32 @@
 """Start a stream with its checkpoint, state store and exactly-once sink."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from stakewatch.session import is_local, with_defaults
 from stakewatch.sources.table import FREQUENT_CHANGES, Table
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_STATE_ON_DISK = {
-    f"{_STATE_STORE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-}
-# A run that ends must not leave its stores open, holding native memory on the executors.
-_RELEASE_STATE = {f"{_STATE_STORE}.unloadOnCommit": "true"}
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Supply the settings that the session lacks, just while a starting stream copies them."""
-    lacking = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in lacking:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in lacking:
-            spark.conf.unset(name)
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _state_settings(spark: SparkSession, keeps_running: bool) -> dict[str, str]:
+    """State lives on disk, and a run that ends leaves no store open on the executors."""
+    store = "spark.sql.streaming.stateStore"
+    settings = {
+        f"{store}.providerClass": _ROCKSDB,
+        f"{store}.rocksdb.changelogCheckpointing.enabled": "true",
+        f"{store}.rocksdb.trackTotalNumberOfRows": "false",
+        f"{store}.unloadOnCommit": "false" if keeps_running else "true",
+    }
+    if is_local(spark):
+        # Each partition opens a store of its own; on one machine more than one per core is waste.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings
 
 
 @dataclass(frozen=True)
@@ -47,7 +42,7 @@ class StreamJob:
         """Run every ``interval``, such as ``"1 minute"``; without one, stop when caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer.option("checkpointLocation", f"{self.path}/checkpoint")
-        with _defaults(self.spark, _STATE_ON_DISK | ({} if interval else _RELEASE_STATE)):
+        with with_defaults(self.spark, _state_settings(self.spark, bool(interval))):
             return writer.trigger(**trigger).start()
 
     def catch_up(self) -> DataFrame:
@@ -60,16 +55,18 @@ class StreamJob:
         return self.result()
 
 
-def once_each(stream: DataFrame, key: str = "id") -> DataFrame:
-    """Drop repeated deliveries. The state is one key per row, so filter the stream first."""
-    return stream.dropDuplicates([key])
+def once_each(stream: DataFrame) -> DataFrame:
+    """Drop repeated deliveries of an id, at the cost of one state key for each.
 
+    Spark shuffles a stream's rows for this without combining them first. So the repeats within each
+    Arrow batch are dropped beforehand, and a flood of copies never reaches one task.
+    """
 
-def appending(stream: DataFrame, path: str, name: str) -> StreamJob:
-    """Append the stream to the Parquet folder ``name``, whose own log makes that exactly-once."""
-    spark, folder = stream.sparkSession, f"{path}/{name}"
-    writer = stream.writeStream.format("parquet").option("path", folder)
-    return StreamJob(spark, path, writer, lambda: spark.read.schema(stream.schema).parquet(folder))
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["id"], return_index=True)[1])
+
+    return stream.mapInArrow(first_copies, stream.schema).dropDuplicates(["id"])
 
 
 def handling_batches(
@@ -91,6 +88,16 @@ def handling_batches(
     return StreamJob(stream.sparkSession, path, writer, result)
 
 
+def appending(stream: DataFrame, path: str, name: str) -> StreamJob:
+    """Append one copy of each id's row to the table ``name``, which itself tells the repeats."""
+    table = Table(stream.sparkSession, f"{path}/{name}", stream.schema)
+
+    def append(batch: DataFrame, label: str) -> None:
+        table.append_unseen(batch, label=label)
+
+    return handling_batches(stream, path, append, table.read)
+
+
 def upserting(aggregate: DataFrame, path: str, name: str, key: str) -> StreamJob:
     """Keep the table ``name`` at one current row per key, writing only the rows that change."""
     spark = aggregate.sparkSession

@@ -5,13 +5,12 @@ What was learnt is saved at the first start, so a restart scores by the same mea
 
 from pyspark.sql import DataFrame
 
-from stakewatch.functions.columns import present
 from stakewatch.functions.moments import moment_sums
 from stakewatch.models.tiers import AmountModel
 from stakewatch.operators.anomalies import zscore_anomalies
 from stakewatch.operators.baseline import Baseline
 from stakewatch.sources.table import Table
-from stakewatch.streaming.runner import StreamJob, appending, once_each
+from stakewatch.streaming.runner import StreamJob, appending
 
 
 def zscore_alerts(feed: DataFrame, history: DataFrame, path: str) -> StreamJob:
@@ -21,7 +20,7 @@ def zscore_alerts(feed: DataFrame, history: DataFrame, path: str) -> StreamJob:
     saved.create(sums)
     rows = feed.select("id", "user_id", "amount", "transaction_date")
     alerts = zscore_anomalies(rows, baseline=Baseline.from_sums(*saved.read().first()))
-    return appending(once_each(alerts), path, "alerts")
+    return appending(alerts, path, "alerts")
 
 
 def tier_scoring(feed: DataFrame, history: DataFrame, path: str) -> StreamJob:
@@ -30,6 +29,6 @@ def tier_scoring(feed: DataFrame, history: DataFrame, path: str) -> StreamJob:
     if not AmountModel.is_saved(spark, model_path):
         AmountModel.fit(history).save(spark, model_path)
     model = AmountModel.load(spark, model_path)
-    rows = once_each(feed.select("id", "user_id", "amount").where(present("amount")))
+    rows = feed.select("id", "user_id", "amount")
     scored = model.assign(rows).select(*rows.columns, "prediction", "tier", model.centres_column)
     return appending(scored, path, "tiers")
