@@ -11,7 +11,7 @@ from stakewatch.partitioning.joins import skew_safe_join, unseen_rows
 from stakewatch.schemas import COUNT, FLAG, ID, MONEY, TEXT, TIME, TRANSACTIONS, schema
 from stakewatch.session import side_by_side
 from stakewatch.sources.scratch import materialize
-from stakewatch.sources.table import DELETE, Table
+from stakewatch.sources.table import DELETE, UPSERT, Table
 
 _LINE = schema(
     line_id=ID, batch_id=ID, user_id=ID, amount=MONEY, transaction_date=TIME, is_fraud=FLAG
@@ -40,19 +40,18 @@ class BatchLoader:
         """Append the sound batches with consecutive new ids, and list the others in ``rejected``.
 
         A line's number is stored with its transaction, so no line is ever appended twice. A batch
-        that was rejected gets another chance each time it is offered.
+        that was rejected is judged anew when its bad line is offered again, and not before.
         """
         stored = self.store.transactions.read(audit=True)
         fresh = unseen_rows(lines, stored, "line_id")
         checked = materialize(conform.check_transaction_lines(fresh, accounts))
-        rejected_before = self.rejected.read() if self.rejected.exists() else None
-        rejected = self.rejected.upsert(conform.rejected_batches(checked)).select("batch_id")
-        sound = skew_safe_join(
-            checked.select(_LINE.names), rejected, ["batch_id"], "left_anti", row_id="line_id"
+        retried = self.rejected.read().join(checked, "line_id", "left_semi")
+        verdicts = retried.withColumn("action", F.lit(DELETE)).unionByName(
+            conform.rejected_batches(checked).withColumn("action", F.lit(UPSERT))
         )
-        if rejected_before is not None:
-            mended = rejected_before.join(sound.select("batch_id").distinct(), "batch_id")
-            self.rejected.apply(mended, F.lit(DELETE))
+        self.rejected.apply(verdicts, F.col("action"))
+        typed, rejected = checked.select(_LINE.names), self.rejected.read().select("batch_id")
+        sound = skew_safe_join(typed, rejected, ["batch_id"], "left_anti", row_id="line_id")
         numbered = conform.assign_ids(sound, ["line_id"], conform.highest_id(stored) + 1)
         self.store.transactions.append(numbered)
 

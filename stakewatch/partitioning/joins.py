@@ -1,8 +1,9 @@
-"""Joins whose large side may be dominated by one key."""
+"""Joins with a large side: safe when one key dominates it, and cheap when little of it matters."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -70,6 +71,13 @@ def within_key_range(stored: DataFrame, delivered: DataFrame, key: str = "id") -
     return stored.where(F.col(key).between(low, high))
 
 
+def time_span(delivered: DataFrame, time: str, margin: timedelta) -> list[Column]:
+    """The first and last delivered time, widened by ``margin``, as constants for a scan filter."""
+    ends = (F.min(time) - F.lit(margin), F.max(time) + F.lit(margin))
+    texts = delivered.agg(*(end.cast("string") for end in ends)).first()
+    return [F.lit(text).cast("timestamp_ntz") for text in texts]
+
+
 def unseen_rows(delivered: DataFrame, stored: DataFrame, key: str = "id") -> DataFrame:
     """One copy of each delivered row whose key ``stored`` lacks. Equal keys mean equal rows."""
     known = within_key_range(stored.select(key), delivered, key)

@@ -12,6 +12,9 @@ from stakewatch.sources.table import Table
 # A backlog is worked off in micro-batches of this size, which is also the most a restart repeats.
 MAX_BATCH_BYTES = 32 * 2**30
 
+# By default a file stream silently skips a new file that is dated a week before the latest one.
+_ANY_AGE = "36500d"
+
 
 def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -49,5 +52,6 @@ def stream_input(
     return (
         spark.readStream.schema(INPUT_TABLES[name])
         .option("maxBytesPerTrigger", max_batch_bytes)
+        .option("maxFileAge", _ANY_AGE)
         .parquet(input_path(data_dir, f"{{{name}}}"))
     )

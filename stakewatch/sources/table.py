@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stakewatch import schemas
-from stakewatch.partitioning.joins import null_safe_join, unseen_rows
+from stakewatch.partitioning.joins import fits_broadcast, null_safe_join, unseen_rows
 from stakewatch.sources.files import find
 
 # What a row of `Table.apply` does.
@@ -113,6 +113,8 @@ class Table:
         if changes:
             replacing = self._scan(changes).where(F.col(_ACTION) != INSERT)
             newest = replacing.groupBy(*self.key).agg(F.max("commit").alias("_newest"))
+            if fits_broadcast(replacing.select(self.key)):
+                newest = F.broadcast(newest)
             rows = null_safe_join(rows, newest, self.key, "left").where(
                 F.col("_newest").isNull() | (F.col("commit") >= F.col("_newest"))
             )

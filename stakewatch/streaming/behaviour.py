@@ -5,13 +5,14 @@ past is kept in a stored table, where a very active user spreads over many tasks
 it would be a single value.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakewatch.functions.columns import present
 from stakewatch.jobs.spike_table import SpikeTable
 from stakewatch.operators.sessions import is_tilt, merge_pieces, session_pieces
 from stakewatch.operators.spike_changes import HISTORY_COLUMNS
+from stakewatch.partitioning.joins import time_span
 from stakewatch.rules import SESSION_GAP
 from stakewatch.schemas import TRANSACTIONS
 from stakewatch.sources.scratch import cached
@@ -35,14 +36,23 @@ def spike_alerts(feed: DataFrame, path: str) -> StreamJob:
     return handling_batches(rows, path, update, alerts.table.read)
 
 
-def _session_changes(stored: DataFrame, pieces: DataFrame) -> DataFrame:
-    """Deletions of the stored sessions near new pieces, and insertions of what they become."""
+def _overlaps(since: Column, until: Column) -> Column:
+    return (F.col("session_end") >= since) & (F.col("session_start") <= until)
+
+
+def _session_changes(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Deletions of the stored sessions near the arrivals, and insertions of what they become."""
+    pieces = session_pieces(arrivals)
     reach = pieces.groupBy("user_id").agg(
         (F.min("session_start") - F.lit(SESSION_GAP)).alias("since"),
         (F.max("session_end") + F.lit(SESSION_GAP)).alias("until"),
     )
-    near = (F.col("session_end") >= F.col("since")) & (F.col("session_start") <= F.col("until"))
-    outdated = stored.join(reach, "user_id").where(near).select(stored.columns)
+    outdated = (
+        stored.where(_overlaps(*time_span(arrivals, "transaction_date", SESSION_GAP)))
+        .join(reach, "user_id")
+        .where(_overlaps(F.col("since"), F.col("until")))
+        .select(stored.columns)
+    )
     merged = merge_pieces(outdated.unionByName(pieces))
     deletions = outdated.withColumn("action", F.lit(DELETE))
     return deletions.unionByName(merged.withColumn("action", F.lit(INSERT)))
@@ -66,8 +76,8 @@ def tilt_sessions(feed: DataFrame, path: str) -> StreamJob:
     reported = table("tilt_sessions", summaries.select(*_SESSION_KEY, *_REPORTED))
 
     def update(batch: DataFrame, label: str) -> None:
-        pieces = session_pieces(history.append_unseen(batch, label=label))
-        with cached(_session_changes(sessions.read(before=label), pieces)) as changes:
+        arrivals = history.append_unseen(batch, label=label)
+        with cached(_session_changes(sessions.read(before=label), arrivals)) as changes:
             reported.apply(changes.where(is_tilt()), F.col("action"), label)
             sessions.apply(changes, F.col("action"), label)
 

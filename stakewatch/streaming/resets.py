@@ -8,12 +8,13 @@ task.
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakewatch.functions.columns import present
 from stakewatch.operators.accounts import pair_with_resets, with_account
 from stakewatch.operators.reports import high_value_rows
+from stakewatch.partitioning.joins import time_span
 from stakewatch.schemas import ID, MONEY, TEXT, TIME, schema
 from stakewatch.sources.table import Table
 from stakewatch.streaming.runner import StreamJob, handling_batches
@@ -25,13 +26,6 @@ _ALERT = schema(
 )
 
 
-def _near(time: str, arrived: DataFrame, arrived_time: str, period: timedelta) -> Column:
-    """Whether ``time`` is within ``period`` of the arrivals' span, so a scan can skip the rest."""
-    span = (F.min(arrived_time) - F.lit(period), F.max(arrived_time) + F.lit(period))
-    ends = arrived.agg(*(end.cast("string") for end in span)).first()
-    return F.col(time).between(*(F.lit(end).cast(TIME) for end in ends))
-
-
 def high_value_after_reset(
     feed: DataFrame,
     resets: DataFrame,
@@ -52,12 +46,12 @@ def high_value_after_reset(
         new_stakes = seen_stakes.append_unseen(named, "id", label)
         requests = batch.where(present("reset_id")).select(_RESET.names)
         new_resets = seen_resets.append_unseen(requests, "reset_id", label)
-        near_stakes = _near("requested_at", new_stakes, "transaction_date", period)
-        pairs = pair_with_resets(new_stakes, seen_resets.read().where(near_stakes), period)
+        in_reach = F.col("requested_at").between(*time_span(new_stakes, "transaction_date", period))
+        pairs = pair_with_resets(new_stakes, seen_resets.read().where(in_reach), period)
         if old_stakes is not None:
-            near_resets = _near("transaction_date", new_resets, "requested_at", period)
-            belated = pair_with_resets(old_stakes.where(near_resets), new_resets, period)
-            pairs = pairs.unionByName(belated)
+            span = time_span(new_resets, "requested_at", period)
+            waiting = old_stakes.where(F.col("transaction_date").between(*span))
+            pairs = pairs.unionByName(pair_with_resets(waiting, new_resets, period))
         alerts.append(pairs, label)
 
     high_stakes = high_value_rows(feed).where(present(*_STAKE.names)).select(_STAKE.names)

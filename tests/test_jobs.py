@@ -105,6 +105,8 @@ def test_a_rejected_batch_is_reported_and_loads_once_it_is_sound(spark, store, a
     lines = raw_lines(spark, (1, 7, 1, "5"), (2, 8, 1, "6"), (3, 7, 2, "7"), (4, 9, 1, "?"))
     loader.load(lines, accounts)
     assert_same_rows(loader.rejected.read(), [(7, 3, "unknown_user", 1), (9, 4, "bad_amount", 1)])
+    loader.load(lines.where("line_id = 1"), accounts)
+    assert_same_rows(loader.loaded().select("line_id"), [(2,)])
     merge_feed(store, frame(spark, [(*transaction(1, 1, 60), at(0))], FEED))
     loader.load(lines, frame(spark, [ANN, (2, *ANN[1:])], ACCOUNTS))
     assert_same_rows(loader.rejected.read(), [(9, 4, "bad_amount", 1)])

@@ -1,5 +1,6 @@
 """Arrival order, batch sizes and restarts don't change what a stream ends up with."""
 
+import os
 from datetime import timedelta
 
 import pytest
@@ -77,6 +78,8 @@ def test_a_late_row_withdraws_a_spike_alert(spark, tmp_path):
     job = behaviour.spike_alerts(feed, f"{tmp_path}/output")
     assert tuples(job.catch_up().select("id")) == [(2,)]
     deliver(tmp_path, transaction(3, 1, 90, 2))
+    # The file itself is late as well, dated years before the first one.
+    os.utime(max(tmp_path.glob("transaction_feed.parquet/*")), (1e8, 1e8))
     assert tuples(job.catch_up().select("id")) == [(3,)]
 
 
