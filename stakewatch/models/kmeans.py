@@ -41,12 +41,17 @@ def fit_clusters(
     return (estimator.setWeightCol(weight) if weight else estimator).fit(features)
 
 
-def assign_clusters(features: DataFrame, model: KMeansModel, by_feature: int = 0) -> DataFrame:
+def renumber(assigned: DataFrame, order: Sequence[int]) -> DataFrame:
+    """Replace each ``prediction`` by its place in ``order``, from 0."""
+    place = F.array_position(F.lit(list(order)), F.col("prediction"))
+    return assigned.withColumn("prediction", (place - 1).cast("int"))
+
+
+def assign_clusters(features: DataFrame, model: KMeansModel) -> DataFrame:
     """Add each row's ``prediction``, numbered by ascending centre and not in MLlib's order."""
     centres = model.clusterCenters()
-    ascending = sorted(range(len(centres)), key=lambda at: centres[at][by_feature])
-    numbers = F.lit([ascending.index(at) for at in range(len(centres))])
-    return model.transform(features).withColumn("prediction", F.get(numbers, "prediction"))
+    ascending = sorted(range(len(centres)), key=lambda at: tuple(centres[at]))
+    return renumber(model.transform(features), ascending)
 
 
 def cluster_summary(assigned: DataFrame) -> DataFrame:

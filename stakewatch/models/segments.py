@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stakewatch.functions.columns import present
 from stakewatch.functions.moments import amount_mean
 from stakewatch.functions.money import above
-from stakewatch.models.kmeans import assemble_features, assign_clusters, fit_clusters
+from stakewatch.models.kmeans import assemble_features, fit_clusters, renumber
 from stakewatch.rules import CLUSTER_COUNT, CLUSTER_SEED, HIGH_VALUE
 from stakewatch.sources.scratch import materialize
 
@@ -51,6 +51,7 @@ def user_segments(
     if standardised is None:
         return users.withColumn("segment", F.lit(0))
     points = assemble_features(users.withColumns(standardised), list(standardised))
-    model = fit_clusters(points, k, seed, tolerance=_TOLERANCE)
-    assigned = assign_clusters(points, model, FEATURES.index("stake_level"))
-    return assigned.select(*users.columns, F.col("prediction").alias("segment"))
+    assigned = fit_clusters(points, k, seed, tolerance=_TOLERANCE).transform(points)
+    stake_levels = dict(assigned.groupBy("prediction").agg(F.avg("stake_level")).collect())
+    numbered = renumber(assigned, sorted(stake_levels, key=stake_levels.get))
+    return numbered.select(*users.columns, F.col("prediction").alias("segment"))

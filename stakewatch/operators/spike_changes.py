@@ -3,7 +3,7 @@
 An arrival affects only itself and the few rows after it, so only those are scored again.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stakewatch.functions.columns import present
@@ -14,19 +14,13 @@ from stakewatch.rules import HISTORY_ROWS, SPIKE_FACTOR
 HISTORY_COLUMNS = ("id", "user_id", "amount", "transaction_date")
 
 
-def _first_per_user(rows: DataFrame, order: list[Column]) -> DataFrame:
-    """Each user's first few rows. Spark applies such a limit before the shuffle as well."""
-    place = F.row_number().over(Window.partitionBy(*USER).orderBy(*order))
-    ranked = rows.select(*HISTORY_COLUMNS, place.alias("place"))
-    return ranked.where(F.col("place") <= HISTORY_ROWS).drop("place")
-
-
 def rows_around(history: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The part of ``history`` that is enough to score ``arrivals`` and the rows they affect.
 
     For each user with arrivals, that is every row from the earliest arrival on and the last few
     before it. Undated arrivals sort first of all; they bring in the user's undated and earliest
-    rows, rather than everything that follows.
+    rows, rather than everything that follows. The history is scanned once, and Spark applies the
+    limit of a few rows before the shuffle as well.
     """
     date = F.col("transaction_date")
     spans = arrivals.groupBy(*USER).agg(
@@ -34,11 +28,22 @@ def rows_around(history: DataFrame, arrivals: DataFrame) -> DataFrame:
     )
     touched = skew_safe_join(history.select(*HISTORY_COLUMNS), spans, USER, nulls_match=True)
     among_arrivals = F.coalesce(date >= F.col("since"), date.isNull() & F.col("undated"))
-    others = touched.where(~among_arrivals)
-    latest = _first_per_user(others, [F.desc(name) for name in HISTORY_ORDER])
-    earliest = _first_per_user(others.where("undated"), [F.asc(name) for name in HISTORY_ORDER])
-    edges = latest.union(earliest).distinct()
-    return touched.where(among_arrivals).select(*HISTORY_COLUMNS).union(edges)
+    roles = (
+        F.when(among_arrivals, F.lit(["kept"]))
+        .when(F.col("undated"), F.lit(["latest", "earliest"]))
+        .otherwise(F.lit(["latest"]))
+    )
+    role = F.col("role")
+    # A kept row competes with no other; the latest rows are those that come first in reverse order.
+    rivals = Window.partitionBy(*USER, role, F.when(role == "kept", F.col("id")))
+    in_reverse = (F.when(role == "latest", F.col(name)).desc() for name in HISTORY_ORDER)
+    return (
+        touched.withColumn("role", F.explode(roles))
+        .withColumn("place", F.row_number().over(rivals.orderBy(*in_reverse, *HISTORY_ORDER)))
+        .where(F.col("place") <= HISTORY_ROWS)
+        .select(*HISTORY_COLUMNS)
+        .distinct()
+    )
 
 
 def mark_arrivals(surroundings: DataFrame | None, arrivals: DataFrame) -> DataFrame:

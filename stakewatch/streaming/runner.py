@@ -79,10 +79,12 @@ def handling_batches(
     """Pass each micro-batch to ``handle``, with a label for its table writes.
 
     A batch that is replayed after a stop has the same label, so its finished writes don't repeat.
+    The label names the checkpoint too: after its loss, batch numbers start again from 0.
     """
 
     def run(batch: DataFrame, number: int) -> None:
-        handle(batch, f"batch_{number}")
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
+        handle(batch, f"batch_{number}.{query_id[:8]}")
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(run)
     return StreamJob(stream.sparkSession, path, writer, result)

@@ -17,6 +17,7 @@ from tests.support import (
     assert_same_rows,
     at,
     frame,
+    physical_plan,
     shared_data,
     transaction,
     tuples,
@@ -124,3 +125,4 @@ def test_an_update_reads_back_only_the_rows_near_arrivals(spark):
     arrivals = [transaction(900, 1, 1, 147.5), transaction(901, 1, 1, None)]
     near = rows_around(frame(spark, history), frame(spark, arrivals))
     assert sorted(row.id for row in near.collect()) == [100, 101, 102, 145, 146, 147, 148, 149]
+    assert "row_number(), 3, Partial" in physical_plan(near)

@@ -1,6 +1,7 @@
 """Arrival order, batch sizes and restarts don't change what a stream ends up with."""
 
 import os
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
@@ -83,6 +84,17 @@ def test_a_late_row_withdraws_a_spike_alert(spark, tmp_path):
     assert tuples(job.catch_up().select("id")) == [(3,)]
 
 
+@pytest.mark.parametrize("stream", [behaviour.spike_alerts, totals.user_volatility])
+def test_a_lost_checkpoint_loses_and_doubles_nothing(spark, tmp_path, stream):
+    deliver(tmp_path, transaction(1, 1, 10, 1), transaction(2, 1, 100, 2))
+    feed = stream_input(spark, str(tmp_path), "transaction_feed")
+    job = stream(feed, f"{tmp_path}/output")
+    job.catch_up()
+    deliver(tmp_path, transaction(3, 1, 1000, 3))
+    without_checkpoint = replace(job, path=f"{tmp_path}/new checkpoint")
+    assert_same_rows(without_checkpoint.catch_up(), stream(feed, f"{tmp_path}/afresh").catch_up())
+
+
 def test_late_rows_unite_sessions_and_then_clear_them(spark, tmp_path):
     deliver(tmp_path, transaction(1, 1, 10, 0), transaction(2, 1, 100, 60))
     feed = stream_input(spark, str(tmp_path), "transaction_feed")
