@@ -1,4 +1,4 @@
-"""The command line: ``python -m stakewatch``, or this file under ``spark-submit``."""
+"""The command line: ``python -m stakewatch``, or ``__main__.py`` under ``spark-submit``."""
 
 import argparse
 import inspect
@@ -7,6 +7,7 @@ import logging
 import os
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from stakewatch.jobs.store import Store
@@ -115,9 +116,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("stakewatch").setLevel(logging.INFO)
     try:
         arguments.handler(arguments)
-    except (ValueError, DatabaseUnavailable) as error:
+    except (ValueError, AnalysisException, DatabaseUnavailable) as error:
         parser.exit(1, f"stakewatch: {error}\n")
-
-
-if __name__ == "__main__":
-    main()

@@ -3,6 +3,8 @@
 An arrival affects only itself and the few rows after it, so only those are scored again.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,31 +16,24 @@ from stakewatch.rules import HISTORY_ROWS, SPIKE_FACTOR
 HISTORY_COLUMNS = ("id", "user_id", "amount", "transaction_date")
 
 
-def rows_around(history: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The part of ``history`` that is enough to score ``arrivals`` and the rows they affect.
+def _thinned(rows: DataFrame) -> DataFrame:
+    """Of each user's rows, all from ``since`` on and the last few before.
 
-    For each user with arrivals, that is every row from the earliest arrival on and the last few
-    before it. Undated arrivals sort first of all; they bring in the user's undated and earliest
-    rows, rather than everything that follows. The history is scanned once, and Spark applies the
-    limit of a few rows before the shuffle as well.
+    Where ``undated`` is set, the undated rows and the first few after them stay as well. The rows
+    are scanned once, and Spark applies the limit of a few rows before the shuffle too.
     """
-    date = F.col("transaction_date")
-    spans = arrivals.groupBy(*USER).agg(
-        F.min(date).alias("since"), F.bool_or(date.isNull()).alias("undated")
-    )
-    touched = skew_safe_join(history.select(*HISTORY_COLUMNS), spans, USER, nulls_match=True)
-    among_arrivals = F.coalesce(date >= F.col("since"), date.isNull() & F.col("undated"))
+    time, role = F.col("transaction_date"), F.col("role")
+    is_kept = F.coalesce(time >= F.col("since"), time.isNull() & F.col("undated"))
     roles = (
-        F.when(among_arrivals, F.lit(["kept"]))
+        F.when(is_kept, F.lit(["kept"]))
         .when(F.col("undated"), F.lit(["latest", "earliest"]))
         .otherwise(F.lit(["latest"]))
     )
-    role = F.col("role")
     # A kept row competes with no other; the latest rows are those that come first in reverse order.
     rivals = Window.partitionBy(*USER, role, F.when(role == "kept", F.col("id")))
     in_reverse = (F.when(role == "latest", F.col(name)).desc() for name in HISTORY_ORDER)
     return (
-        touched.withColumn("role", F.explode(roles))
+        rows.withColumn("role", F.explode(roles))
         .withColumn("place", F.row_number().over(rivals.orderBy(*in_reverse, *HISTORY_ORDER)))
         .where(F.col("place") <= HISTORY_ROWS)
         .select(*HISTORY_COLUMNS)
@@ -46,6 +41,26 @@ def rows_around(history: DataFrame, arrivals: DataFrame) -> DataFrame:
     )
 
 
+def rows_around(history: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The part of ``history`` that is enough to score ``arrivals`` and the rows they affect.
+
+    For each user with arrivals, that is every row from the earliest arrival on and the last few
+    before it. Undated arrivals sort first of all; they bring in the user's undated and earliest
+    rows, rather than everything that follows.
+    """
+    time = F.col("transaction_date")
+    spans = arrivals.groupBy(*USER).agg(
+        F.min(time).alias("since"), F.bool_or(time.isNull()).alias("undated")
+    )
+    return _thinned(skew_safe_join(history.select(*HISTORY_COLUMNS), spans, USER, nulls_match=True))
+
+
+def history_digest(history: DataFrame, horizon: date) -> DataFrame:
+    """The part of ``history`` that is enough for any arrivals not dated before ``horizon``."""
+    since = F.lit(horizon.isoformat()).cast("timestamp_ntz")
+    return _thinned(history.withColumns({"since": since, "undated": F.lit(True)}))
+
+
 def mark_arrivals(surroundings: DataFrame | None, arrivals: DataFrame) -> DataFrame:
     """The arrivals and any stored rows around them, told apart by ``is_new``."""
     rows = arrivals.select(*HISTORY_COLUMNS, F.lit(True).alias("is_new"))

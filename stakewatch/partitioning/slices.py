@@ -74,19 +74,20 @@ class Slices:
         A cut's lead-in is the sampled row ``lookback`` places earlier, so at least that many real
         rows lie between the two.
         """
-        ranked = F.col("ranked")
-        places = F.filter(
-            F.sequence(F.lit(0), F.size(ranked), F.lit(step)),
-            lambda at: at.between(step, F.size(ranked) - (step + 1) // 2)
-            & self._same_group(F.get(ranked, at), F.get(ranked, at - step)),
+        places = f"sequence(0, size(ranked), {step})"
+        is_cut = " AND ".join(
+            [
+                f"at BETWEEN {step} AND size(ranked) - {(step + 1) // 2}",
+                *(f"get(ranked, at).`{k}` <=> get(ranked, at - {step}).`{k}`" for k in self.keys),
+            ]
         )
         cut_count, cuts, lead_ins = (
-            sample.agg(F.sort_array(F.collect_list(self._position())).alias("ranked"))
-            .withColumn("places", places)
+            sample.selectExpr("sort_array(collect_list(struct(*))) AS ranked")
+            .selectExpr("ranked", f"filter({places}, at -> {is_cut}) AS places")
             .select(
                 F.size("places"),
-                to_json_text(F.transform("places", lambda at: ranked[at])),
-                to_json_text(F.transform("places", lambda at: ranked[at - lookback])),
+                to_json_text(F.expr("transform(places, at -> ranked[at])")),
+                to_json_text(F.expr(f"transform(places, at -> ranked[at - {lookback}])")),
             )
             .first()
         )

@@ -122,9 +122,9 @@ class Table:
             rows = rows.where(~F.col(_ACTION).eqNullSafe(DELETE))
         return rows.select((self._audited if audit else self.schema).names)
 
-    def rows_of(self, commit: Commit) -> DataFrame:
-        """The rows that one write was given, with their audit columns."""
-        return self._scan([commit]).select(self._audited.names)
+    def rows_of(self, *commits: Commit) -> DataFrame:
+        """The rows that these writes were given, with their audit columns."""
+        return self._scan(commits).select(self._audited.names)
 
     def create(self, rows: DataFrame) -> None:
         """Fill the table with ``rows``, unless it exists already."""

@@ -5,6 +5,8 @@ past is kept in a stored table, where a very active user spreads over many tasks
 it would be a single value.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,21 +19,30 @@ from stakewatch.rules import SESSION_GAP
 from stakewatch.schemas import TRANSACTIONS
 from stakewatch.sources.scratch import cached
 from stakewatch.sources.table import DELETE, FREQUENT_CHANGES, INSERT, Table
+from stakewatch.streaming.history import StreamHistory
 from stakewatch.streaming.runner import StreamJob, handling_batches
 
 _SESSION_KEY = ("user_id", "session_start")
 _REPORTED = ("session_end", "row_count", "first_amount", "max_amount", "total_amount")
 
 
-def spike_alerts(feed: DataFrame, path: str) -> StreamJob:
-    """Keep ``alerts`` equal to the spikes among all the rows delivered so far."""
+def spike_alerts(
+    feed: DataFrame,
+    path: str,
+    digest_every: int = FREQUENT_CHANGES,
+    margin: timedelta = timedelta(days=30),
+) -> StreamJob:
+    """Keep ``alerts`` equal to the spikes among all the rows delivered so far.
+
+    ``digest_every`` and ``margin`` tune how much of the :class:`StreamHistory` a batch reads.
+    """
     rows = feed.select(*HISTORY_COLUMNS)
-    history = Table(feed.sparkSession, f"{path}/history", rows.schema)
+    history = StreamHistory(feed.sparkSession, path, digest_every, margin)
     alerts = SpikeTable(feed.sparkSession, f"{path}/alerts")
 
     def update(batch: DataFrame, label: str) -> None:
-        past = history.read(before=label) if history.exists() else None
-        alerts.add(past, history.append_unseen(batch, label=label), label)
+        arrivals = history.rows.append_unseen(batch, label=label)
+        alerts.add(history.needed_for(arrivals, label), arrivals, label)
 
     return handling_batches(rows, path, update, alerts.table.read)
 

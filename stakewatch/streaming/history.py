@@ -1,0 +1,57 @@
+"""The past of the spike stream, kept so that a batch seldom has to read all of it."""
+
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from stakewatch.functions.clock import day_of
+from stakewatch.operators.spike_changes import HISTORY_COLUMNS, history_digest
+from stakewatch.schemas import TRANSACTIONS
+from stakewatch.sources.table import Table
+
+_ROW = StructType([TRANSACTIONS[name] for name in HISTORY_COLUMNS])
+
+
+class StreamHistory:
+    """Every row delivered so far, and a digest that stands in for them in most batches.
+
+    The digest holds the rows from a horizon on, and of each user's older rows just the few at
+    either end. It is renewed every ``digest_every`` batches, with the horizon ``margin`` before the
+    earliest arrival. A batch with a row from before the horizon reads the whole history instead,
+    so these two settings affect speed and never the result.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, digest_every: int, margin: timedelta):
+        self.rows = Table(spark, f"{path}/history", _ROW)
+        self.digest = Table(spark, f"{path}/history_digest", _ROW)
+        self.digest_every = digest_every
+        self.margin = margin
+
+    def _coverage(self) -> tuple[int, int]:
+        """The last commit in the digest and the ordinal of its horizon, which its label records."""
+        digests = self.digest.commits()
+        if not digests:
+            return -1, date.min.toordinal()
+        through, horizon = digests[-1].label.split(".")
+        return int(through), int(horizon)
+
+    def needed_for(self, arrivals: DataFrame, label: str) -> DataFrame | None:
+        """Enough of the rows before the batch ``label`` to score it; None for the first batch."""
+        earlier = [commit for commit in self.rows.commits() if commit.label != label]
+        if not earlier:
+            return None
+        through, horizon = self._coverage()
+        newer = [commit for commit in earlier if commit.number > through]
+        past = self.digest.read().union(self.rows.rows_of(*newer))
+        (earliest,) = arrivals.agg(F.min(day_of())).first()
+        if earliest is None:
+            return past
+        if earliest.toordinal() < horizon:
+            past, horizon = self.rows.rows_of(*earlier), date.min.toordinal()
+        if len(newer) < self.digest_every:
+            return past
+        horizon = max(horizon, earliest.toordinal() - self.margin.days)
+        digest = history_digest(past, date.fromordinal(horizon))
+        return self.digest.replace(digest, f"{earlier[-1].number}.{horizon}")

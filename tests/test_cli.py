@@ -34,9 +34,10 @@ def test_a_store_can_be_changed_compacted_and_queried(spark, awkward_dir, tmp_pa
         (["nothing"], "no query 'nothing'"),
         (["mean_tax", "--set", "page=1"], "takes no page"),
         (["page_rows", "--set", "page=0"], "at least 1"),
+        (["mean_tax", "--data", "/no/such/folder"], "does not exist"),
     ],
 )
 def test_mistakes_end_with_a_plain_message(spark, awkward_dir, capsys, arguments, message):
     with pytest.raises(SystemExit, match="1"):
-        main(["run", *arguments, "--data", awkward_dir])
+        main(["run", "--data", awkward_dir, *arguments])
     assert message in capsys.readouterr().err

@@ -9,6 +9,7 @@ import pytest
 from stakewatch.models.tiers import AmountModel
 from stakewatch.plans import streams
 from stakewatch.sources.inputs import read_feed, read_transactions, stream_input
+from stakewatch.sources.table import read_published
 from stakewatch.streaming import behaviour, totals
 from tests.awkward import awkward_tables
 from tests.support import (
@@ -84,6 +85,24 @@ def test_a_late_row_withdraws_a_spike_alert(spark, tmp_path):
     assert tuples(job.catch_up().select("id")) == [(3,)]
 
 
+def test_a_digest_of_the_past_gives_the_same_spikes(spark, tmp_path, despite_stops):
+    def stake(row_id: int, day: float | None) -> tuple:
+        minutes = None if day is None else day * 24 * 60
+        return transaction(row_id, row_id % 2, [1, 2, 1, 40, 3, 900, 2][row_id % 7], minutes)
+
+    data_dir = write_tables(tmp_path, transaction_feed=[(*stake(n, n), START) for n in range(60)])
+    feed = stream_input(spark, data_dir, "transaction_feed", max_batch_bytes=1)
+    job = behaviour.spike_alerts(feed, f"{tmp_path}/output", digest_every=1, margin=timedelta(2))
+    job.catch_up()
+    deliver(tmp_path, stake(61, 61), stake(66, 58.5), stake(70, None), stake(77, None))
+    assert_matches_sql(despite_stops(job.catch_up), streams.STREAM_SPIKE_ALERTS_SQL, data_dir)
+    # Four rows lie after the horizon, and each user keeps three from either end of the rest.
+    assert read_published(spark, f"{tmp_path}/output/history_digest").count() == 4 + 2 * 6
+    deliver(tmp_path, stake(80, 56.5), stake(82, None))
+    deliver(tmp_path, stake(87, 20.5), stake(96, 33.5))
+    assert_matches_sql(job.catch_up(), streams.STREAM_SPIKE_ALERTS_SQL, data_dir)
+
+
 @pytest.mark.parametrize("stream", [behaviour.spike_alerts, totals.user_volatility])
 def test_a_lost_checkpoint_loses_and_doubles_nothing(spark, tmp_path, stream):
     deliver(tmp_path, transaction(1, 1, 10, 1), transaction(2, 1, 100, 2))

@@ -2,12 +2,13 @@
 
 import shutil
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from stakewatch.schemas import ID, TEXT, schema
-from stakewatch.sources.scratch import materialize
+from stakewatch.sources.scratch import materialize, scratch_path
 from stakewatch.sources.table import DELETE, INSERT, Table, publish, read_published
 from tests.support import assert_same_rows, frame
 
@@ -95,3 +96,9 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark, notes):
     files = materialize(notes((1, "a"))).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert files and all(shared.removeprefix("file:") in file for file in files)
+
+
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch_path(SimpleNamespace(conf={}, sparkContext=context), "step")
