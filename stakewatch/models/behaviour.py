@@ -60,7 +60,8 @@ def _rarity(cells: DataFrame, factors: list[str]) -> DataFrame:
     """Score each combination by the negative logarithm of its estimated share of all rows.
 
     The estimate is its own count, smoothed towards the product of its levels' separate shares so
-    that combinations seen only once are still told apart.
+    that combinations seen only once are still told apart. There are a few thousand at most, so one
+    task does this.
     """
     total = F.col("total")
     shares = [F.sum("count").over(Window.partitionBy(name)) / total for name in factors]

@@ -72,7 +72,7 @@ class Slices:
         """Cut at each ``step``-th sampled row whose group also holds the whole step before it.
 
         A cut's lead-in is the sampled row ``lookback`` places earlier, so at least that many real
-        rows lie between the two.
+        rows lie between the two. One task sorts the sample, of about two million rows at most.
         """
         places = f"sequence(0, size(ranked), {step})"
         is_cut = " AND ".join(

@@ -7,6 +7,9 @@ from stakewatch.sources.table import Table
 from tests.awkward import awkward_tables
 from tests.support import AS_IF_LARGE, write_tables
 
+# The tests run thousands of tiny queries, none long enough to gain from the optimising compiler.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -15,6 +18,7 @@ def spark():
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
