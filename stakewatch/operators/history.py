@@ -49,6 +49,8 @@ class Trailing(NamedTuple):
     def is_spike(self, factor: Number) -> Column:
         """Whether the row's amount is strictly above ``factor`` times their exact mean."""
         numerator, denominator = as_fraction(factor).as_integer_ratio()
+        if denominator > 10_000:
+            raise ValueError(f"A factor may have at most four decimals: {factor}")
         scaled = cents() * F.col(self.amount_count) * denominator
         return F.coalesce(scaled > F.col(self.total_cents) * numerator, F.lit(False))
 
@@ -56,7 +58,8 @@ class Trailing(NamedTuple):
 class UserHistory:
     """Window columns that look back at most ``lookback`` rows in each user's history.
 
-    They cost one shuffle, and a very active user is spread over many tasks.
+    They cost one shuffle, and a very active user is spread over many tasks. The transactions are
+    counted and sampled first, so they must be the same rows each time they are read.
     """
 
     def __init__(self, transactions: DataFrame, lookback: int):

@@ -58,6 +58,8 @@ def test_any_stake_is_a_spike_after_a_negative_mean(spark):
 def test_history_length_and_factor_can_be_chosen(spark, as_if_large):
     rows = with_amounts(spark, [100] + [10] * 6 + [15, 10, 10, 10, 10, 10, 10, 15.01] + [10] * 9)
     assert tuples(spikes.spikes(rows, n=6, factor=1.5).select("id", "avg_last_6")) == [(15, 10)]
+    with pytest.raises(ValueError, match="four decimals"):
+        spikes.spikes(rows, factor=10 / 3)
 
 
 def clean_spikes_one_by_one(rows: list[tuple]) -> list[tuple]:
