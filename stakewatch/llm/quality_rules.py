@@ -45,9 +45,9 @@ class Rules:
     repeat_window: int = 8
     max_repeat_percent: int = 30
     max_character_distance: float = 0.3
-    max_word_distance: float = 0.33
+    max_word_distance: float = 0.25
     common_words: int = 24
-    min_judged_characters: int = 200
+    min_judged_characters: int = 300
     min_judged_words: int = 50
     min_reference_documents: int = 10
 
