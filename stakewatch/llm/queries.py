@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakewatch.llm import mixing, sharding
+from stakewatch.llm.cotraining import score_quality
 from stakewatch.llm.decontamination import find_contamination
 from stakewatch.llm.quality_rules import quality_report
 from stakewatch.llm.secret_scan import BASE_DETECTORS, EXAMPLE, OWNER_SPECIFIC, scan_secrets
@@ -115,6 +116,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_report(read_documents(spark, data_dir))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn quality from the labelled documents and the unlabelled ones, and score them all."""
+    return score_quality(read_documents(spark, data_dir), read_table(spark, data_dir, "labels"))
+
+
 def document_shards(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, shards: int = SHARDS
 ) -> DataFrame:
