@@ -134,4 +134,4 @@ def compress(ids: np.ndarray) -> Grammar:
         lengths = np.concatenate([lengths, lengths[added[:, 0]] + lengths[added[:, 1]]])
         if len(rules) > _FIRST_PASS_RULES and len(places) < _MIN_GAIN * len(sequence):
             break
-    return Grammar(terminals, rules, lengths, sequence)
+    return Grammar(terminals, rules, lengths[len(terminals) :], sequence)
