@@ -17,10 +17,11 @@ CUE = (
     r"|\bcc[ -]?(?:by|0)\b|\b[al]?gpl"
 )
 
-_TERM = re.compile(r"[0-9]+(?:\.[0-9]+)*|[al]?gpl|[^\W\d_]+")
+_NUMBER = re.compile(r"[0-9]+(?:\.[0-9]+)*")
+_TERM = re.compile(rf"{_NUMBER.pattern}|[al]?gpl|[^\W\d_]+")
 _PARAGRAPH = re.compile(r"(?m)(?:^[^\w\n]*\w.*\n?)+")
 _SENTENCE = re.compile(r"(?s)\w.*?(?:[.!?](?=\s)|\Z)")
-_LINE = re.compile(r"\w.*")
+_PARTS = (re.compile(r"\w.*"), re.compile(r"\w[^\n,;]*"))
 
 # A header or legal text is looked for in runs of up to this many paragraphs.
 _HEADER_PARAGRAPHS = 5
@@ -37,33 +38,36 @@ class Notice(NamedTuple):
 
 def terms_of(text: str) -> Counter:
     """Words and word pairs. Comment marks, case and line breaks make no difference."""
-    words = _TERM.findall(text.lower().replace("licence", "license"))
+    found = _TERM.findall(text.lower().replace("licence", "license"))
+    words = [word.removesuffix(".0") for word in found]
     return Counter([*words, *map(" ".join, pairwise(words))])
 
 
 def _passages(text: str) -> Iterator[tuple[int, int]]:
-    """Each sentence and line with a cue, and each run of paragraphs that opens with one."""
+    """Each sentence, line and clause with a cue, and each run of paragraphs from one on."""
     paragraphs = [match.span() for match in _PARAGRAPH.finditer(text)]
     cue = re.compile(CUE)
     for at, (start, end) in enumerate(paragraphs):
         if cue.search(text, start, end):
             yield from ((start, stop) for _, stop in paragraphs[at : at + _HEADER_PARAGRAPHS])
             for sentence in _SENTENCE.finditer(text, start, end):
+                parts = (part for kind in _PARTS for part in kind.finditer(text, *sentence.span()))
                 if cue.search(sentence[0]):
-                    yield sentence.span()
-                    yield from (line.span() for line in _LINE.finditer(text, *sentence.span()))
+                    yield from (one.span() for one in (sentence, *parts) if cue.search(one[0]))
 
 
 class TemplateIndex:
     """An inverted index over templates of (license, text, strength).
 
     A term weighs more the fewer licences use it. One that no template has weighs most, so that
-    "Released under the Acme License" is close to nothing.
+    "Released under the Acme License" is close to nothing. Versions of a licence differ in one term
+    only, so a passage also has to hold the numbers of the template that it matches.
     """
 
     def __init__(self, templates: Sequence[tuple[str, str, int]]):
         self._labels = [(strength, license) for license, _, strength in templates]
         counts = [terms_of(text) for _, text, _ in templates]
+        self._numbers = [set(filter(_NUMBER.fullmatch, terms)) for terms in counts]
         used = {(term, name) for terms, (_, name) in zip(counts, self._labels) for term in terms}
         self._licenses_using = Counter(term for term, _ in used)
         self._licenses = len({name for _, name in used})
@@ -80,10 +84,10 @@ class TemplateIndex:
         length = math.hypot(*weights.values()) or 1.0
         return {term: weight / length for term, weight in weights.items()}
 
-    def cosines(self, passage: str) -> dict[int, float]:
-        """The similarity to every template, by number, that shares a term with the passage."""
+    def cosines(self, terms: Counter) -> dict[int, float]:
+        """The similarity to every template, by number, that has one of the terms."""
         sums = defaultdict(float)
-        for term, weight in self.unit_vector(terms_of(passage)).items():
+        for term, weight in self.unit_vector(terms).items():
             for number, template_weight in self._postings.get(term, ()):
                 sums[number] += weight * template_weight
         return sums
@@ -93,8 +97,10 @@ class TemplateIndex:
         passages = set(_passages(text)) | ({(0, len(text))} if is_license_file else set())
         matches = []
         for start, end in passages:
-            cosines = self.cosines(text[start:end])
-            best = min(cosines, key=lambda number: (-cosines[number], number), default=None)
+            terms = terms_of(text[start:end])
+            cosines = self.cosines(terms)
+            eligible = (number for number in cosines if self._numbers[number] <= terms.keys())
+            best = min(eligible, key=lambda number: (-cosines[number], number), default=None)
             if best is not None and cosines[best] >= min_similarity:
                 strength, license = self._labels[best]
                 matches.append((-strength, -round(cosines[best], 6), start, end, license))

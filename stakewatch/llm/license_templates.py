@@ -18,6 +18,7 @@ class LicenseTemplate(NamedTuple):
 # The ways in which a one-line notice names its licence.
 _STATEMENTS = (
     "{}",
+    "Licensed under {}",
     "Licensed under the {}",
     "Released under the {}",
     "This work is licensed under the {}",

@@ -21,6 +21,8 @@ from stakewatch.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
+MIN_SIMILARITY = 0.65
+
 # The SPDX word for terms that exist but were not recognised.
 UNRECOGNISED = "NOASSERTION"
 
@@ -77,7 +79,7 @@ def _governing_files(scanned: DataFrame) -> DataFrame:
 def scan_licenses(
     files: DataFrame,
     templates: Sequence[LicenseTemplate] | None = None,
-    min_similarity: float = 0.65,
+    min_similarity: float = MIN_SIMILARITY,
 ) -> DataFrame:
     """The licence of each row of (doc_id, repository, path, text).
 
