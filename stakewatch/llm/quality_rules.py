@@ -8,26 +8,38 @@ Everything runs in the JVM, and no text is shuffled.
 """
 
 import math
+import string
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stakewatch.llm.text import BLANKS, WORD, let, or_empty, sliding, spaced, total, words_of
+from stakewatch.llm.text import (
+    WORD,
+    doubling,
+    let,
+    listed,
+    or_empty,
+    sliding,
+    spaced,
+    total,
+    words_of,
+)
 from stakewatch.partitioning.joins import skew_safe_join
 from stakewatch.sources.scratch import materialize
 
-# A character counts in the first class that holds it.
-CHARACTER_CLASSES = {
-    "lower": r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}",
-    "blank": BLANKS,
-    "upper": r"\p{L}",
+# The rarer kinds of characters. One counts in the first class that holds it.
+_MARKED_CLASSES = {
+    "upper": r"\p{Lu}\p{Lt}",
     "digit": r"\p{N}",
     "symbol": r"#*$%&|<>",
     "emphasis": r"!?",
     "punctuation": r"\p{P}",
-    "other": r"\s\S",
+    "other": r"^\p{L}\p{M}",
 }
+CHARACTER_CLASSES = ("lower", "blank", *_MARKED_CLASSES)
 
 # Common words are function words: a few letters and nothing else.
 _FUNCTION_WORD_LETTERS = 6
@@ -63,18 +75,30 @@ def jensen_shannon_distance(counts: Column, reference: Column) -> Column:
     return F.sqrt(F.greatest(total(terms, "double"), F.lit(0.0)))
 
 
-def character_counts(text: Column) -> Column:
-    """Code points per character class. Each class is cut out of what the earlier ones left."""
+def _character_counts(text: Column, words: Column) -> Column:
+    """Code points per class. ``lower`` is what no other holds, letters without case included."""
 
     def count(rest: Column, members: str, *later: str) -> Column:
-        if not later:
-            return F.array(F.length(rest))
-        return let(
-            F.regexp_replace(rest, f"[{members}]+", ""),
-            lambda left: F.concat(F.array(F.length(rest) - F.length(left)), count(left, *later)),
-        )
+        def counts(left: Column) -> Column:
+            own = F.array(F.length(rest) - F.length(left))
+            return F.concat(own, count(left, *later)) if later else own
+
+        return let(F.regexp_replace(rest, f"[{members}]+", ""), counts)
+
+    def completed(marked: Column, in_words: Column) -> Column:
+        return F.concat(F.array(in_words - total(marked), F.length(text) - in_words), marked)
+
+    marked = let(
+        F.regexp_replace(text, f"[{listed(string.ascii_lowercase + string.whitespace)}]+", ""),
+        lambda rest: count(rest, *_MARKED_CLASSES.values()),
+    )
+    return let(marked, lambda m: let(F.length(F.concat_ws("", words)), lambda n: completed(m, n)))
 
-    return count(or_empty(text), *CHARACTER_CLASSES.values())
+
+def _tokenised(text: Column | str, body: Callable[[Column, Column], Column]) -> Column:
+    """``body`` of a text's words and character counts."""
+    counts = partial(_character_counts, or_empty(text))
+    return let(words_of(text), lambda words: let(counts(words), partial(body, words)))
 
 
 def _word_counts(words: Column, common: Column) -> Column:
@@ -85,8 +109,11 @@ def _word_counts(words: Column, common: Column) -> Column:
         each = F.transform(common, lambda _, at: found - F.size(F.array_remove(places, at + 1)))
         return F.array_append(each, F.size(words) - found)
 
-    places = F.transform(words, lambda word: F.array_position(common, word))
-    return let(F.array_remove(places, 0), count)
+    def places(longest: Column) -> Column:
+        short = F.filter(words, lambda word: F.octet_length(word) <= longest)
+        return F.array_remove(F.transform(short, lambda word: F.array_position(common, word)), 0)
+
+    return let(let(F.array_max(F.transform(common, F.octet_length)), places), count)
 
 
 def _duplicate_lines(text: Column) -> Column:
@@ -109,12 +136,16 @@ def _repeated_words(words: Column, width: int) -> Column:
 
         return total(F.transform(starts, until_next))
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda w, at: F.struct(w.alias("text"), at.alias("start")))
-        repeated = let(let(F.sort_array(placed), repeated_starts), covered)
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), repeated).otherwise(0)
-
-    return let(sliding(words, width, spaced), count)
+    # Most texts are cleared by hashes alone; the others are compared word for word.
+    may_repeat = let(
+        doubling(words, width, F.xxhash64),
+        lambda hashes: F.size(F.array_distinct(hashes)) < F.size(hashes),
+    )
+    windows = F.transform(
+        sliding(words, width, spaced), lambda w, at: F.struct(w.alias("text"), at.alias("start"))
+    )
+    repeated = let(let(F.sort_array(windows), repeated_starts), covered)
+    return F.when(may_repeat, repeated).otherwise(0)
 
 
 def _with_votes(documents: DataFrame) -> DataFrame:
@@ -135,7 +166,7 @@ def language_references(documents: DataFrame, rules: Rules = Rules()) -> DataFra
     than others, so neither can pull the reference towards itself.
     """
     classes = len(CHARACTER_CLASSES)
-    measures = F.struct(words_of("text").alias("words"), character_counts("text").alias("counts"))
+    measures = _tokenised("text", lambda w, c: F.struct(w.alias("words"), c.alias("counts")))
     measured = (
         _with_votes(documents)
         .select("lang", "vote", F.length("text").alias("length"), F.inline(F.array(measures)))
@@ -209,7 +240,7 @@ def _measures(text: Column, rules: Rules) -> Column:
             word_distance.alias("word_distance"),
         )
 
-    return let(words_of(text), lambda w: let(character_counts(text), lambda c: measure(w, c)))
+    return _tokenised(text, measure)
 
 
 def _too_far(distance: str, limit: float, bins: int, draws: str) -> Column:

@@ -1,13 +1,18 @@
 """Column expressions for texts and arrays. All of them run in the JVM."""
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BLANKS = r"\x20\x09-\x0D"
-WORD = f"[^{BLANKS}]+"
+# To Java, white space is just the ASCII space and the controls from tab to carriage return.
+WORD = r"\S+"
+
+
+def listed(characters: Iterable[str]) -> str:
+    """ASCII characters for a regex class. Java looks a list up at once, but tries ranges in turn."""
+    return "".join(f"\\x{ord(character):02x}" for character in sorted(characters))
 
 
 def or_empty(text: Column | str) -> Column:
@@ -58,6 +63,23 @@ def sliding(values: Column, width: int, combine: Callable[..., Column]) -> Colum
     )
 
 
+def doubling(values: Column, width: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """One result for every ``width`` consecutive values, in a logarithmic number of passes.
+
+    A window is combined from two shorter ones that may overlap, which suits minima and hashes.
+    """
+    if width == 1:
+        return values
+    shift = width // 2
+
+    def paired(halves: Column) -> Column:
+        count = F.greatest(F.size(halves) - shift, F.lit(0))
+        firsts, seconds = F.slice(halves, 1, count), F.slice(halves, shift + 1, count)
+        return F.zip_with(firsts, seconds, lambda first, second: combine(first, second))
+
+    return let(doubling(values, width - shift, combine), paired)
+
+
 def shingles(words: Column, width: int, combine: Callable[..., Column] = spaced) -> Column:
     """Like :func:`sliding`, but fewer than ``width`` words, if there are any, form one shingle."""
     is_short = F.size(words).between(1, width - 1)
