@@ -27,7 +27,7 @@ ship_with_tasks(__name__)
 
 TRAIN, CALIBRATE, HOLD_OUT = "train", "calibrate", "hold_out"
 
-_RIDGE = {"text": 0.01, "page": 1.0}
+_RIDGE = {"text": 0.01, "page": 0.2}
 _CALIBRATION_RIDGE = 1.0
 
 # A fit ends when a step lowers its summed loss by less than this.
@@ -61,24 +61,33 @@ class Linear(NamedTuple):
 
 
 def fit_logistic(
-    features: np.ndarray, targets: np.ndarray, ridge: float, weights: np.ndarray | float = 1.0
+    features: np.ndarray,
+    targets: np.ndarray,
+    ridge: float,
+    weights: np.ndarray | float = 1.0,
+    prior: float = 0.0,
 ) -> Linear:
-    """Ridge logistic regression by damped Newton steps, which converge on any data, even none."""
+    """Logistic regression by damped Newton steps, which converge on any data, even none.
+
+    The ``ridge`` pulls each feature's weight towards ``prior``, and the bias towards zero.
+    """
     design = np.column_stack([features, np.ones(len(features))])
+    centre = np.r_[np.full(design.shape[1] - 1, prior), 0.0]
 
     def loss(point: np.ndarray) -> float:
         odds = design @ point
-        return np.sum(weights * (np.logaddexp(0, odds) - targets * odds)) + ridge * point @ point / 2
+        misfit = weights * (np.logaddexp(0, odds) - targets * odds)
+        return misfit.sum() + ridge * np.sum((point - centre) ** 2) / 2
 
-    point, gain = np.zeros(design.shape[1]), math.inf
+    point, gain = centre, math.inf
     while gain > _TOLERANCE:
-        chance = np.exp(-np.logaddexp(0, -design @ point))
-        slope = design.T @ (weights * (chance - targets)) + ridge * point
+        chance = np.exp(-np.logaddexp(0, -(design @ point)))
+        slope = design.T @ (weights * (chance - targets)) + ridge * (point - centre)
         scaled = design * np.sqrt(weights * chance * (1 - chance))[:, None]
         step = np.linalg.solve(scaled.T @ scaled + ridge * np.eye(len(point)), slope)
         while (gain := loss(point) - loss(point - step)) < 0:
             step /= 2
-        point -= step
+        point = point - step
     return Linear(point[:-1], float(point[-1]))
 
 
@@ -157,8 +166,9 @@ def _exchange(
 ) -> tuple[dict[str, Linear], dict[str, int]]:
     """Refit each view on what the other is confident of. Also returns how much that was.
 
-    Good and bad pseudo-labels are drawn in the proportion of the true labels, since otherwise the
-    easier class would crowd out the other from one exchange to the next.
+    A view is taught nothing where it is even surer of the opposite, or the two would just swap
+    their opinions. Good and bad pseudo-labels are drawn in the proportion of the true labels, since
+    otherwise the easier class would crowd out the other from one exchange to the next.
     """
     margin = math.log(training.confidence / (1 - training.confidence))
     good_share, bound = (_targets(known).sum() + 1) / (len(known) + 2), training.max_pseudo_labelled
@@ -167,7 +177,8 @@ def _exchange(
     with cached(pool.withColumns(odds)) as judged:
         for pupil, teacher in zip(VIEWS, reversed(VIEWS)):
             verdict = F.col(f"{teacher}_odds")
-            sure = judged.where(F.abs(verdict) >= margin).select(
+            prevails = verdict * (verdict + F.col(f"{pupil}_odds")) > 0
+            sure = judged.where((F.abs(verdict) >= margin) & prevails).select(
                 "doc_id", "text_hash", pupil, (verdict > 0).alias("label")
             )
             good, bad = sure.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
@@ -179,19 +190,15 @@ def _exchange(
 
 
 def _calibrate(views: dict[str, Linear], sample: pa.Table) -> tuple[dict[str, Linear], Linear]:
-    """Platt-scale each view, then weigh them. Unless both classes occur they are just averaged."""
-    is_good = _targets(sample)
-    good, bad = is_good.sum(), (1 - is_good).sum()
-    if not good or not bad:
-        return views, Linear(np.full(len(views), 1 / len(views)), 0.0)
-    targets = np.where(is_good, (good + 1) / (good + 2), 1 / (bad + 2))
-    calibrated, odds = {}, []
+    """Platt-scale each view, then weigh them. With few labels that stays near a plain average."""
+    targets, calibrated, odds = _targets(sample), {}, []
     for view, raw in views.items():
         features = as_matrix(sample[view], view)
-        (slope,), shift = fit_logistic(raw.log_odds(features), targets, _CALIBRATION_RIDGE)
+        (slope,), shift = fit_logistic(raw.log_odds(features), targets, _CALIBRATION_RIDGE, prior=1)
         calibrated[view] = Linear(raw.weights * slope, raw.bias * slope + shift)
         odds.append(calibrated[view].log_odds(features))
-    return calibrated, fit_logistic(np.column_stack(odds), targets, _CALIBRATION_RIDGE)
+    blend = fit_logistic(np.column_stack(odds), targets, _CALIBRATION_RIDGE, prior=1 / len(views))
+    return calibrated, blend
 
 
 def co_train(labelled: DataFrame, training: Training = Training()) -> QualityModel:

@@ -25,6 +25,9 @@ _CATEGORY_BUCKETS = 64
 _BINS_PER_MEASURE = 16
 _BEYOND_ASCII = 128
 
+# Word shares vary more by chance than character shares, which misleads a fit on few labels.
+_WORD_WEIGHT = 0.25
+
 # The range of each page measure that its bins cover, as powers of two.
 _MEASURES = {
     "bytes": (4, 18),
@@ -45,7 +48,7 @@ def _text_view(text: bytes, words: Counter) -> np.ndarray:
     buckets = np.fromiter(map(zlib.crc32, words), int) % _WORD_BUCKETS
     characters = np.minimum(np.frombuffer(text, np.uint8), _BEYOND_ASCII)
     variety = [len(words) / max(words.total(), 1), shares @ shares, 1 / (len(words) + 1)]
-    by_bucket = np.bincount(buckets, shares, _WORD_BUCKETS)
+    by_bucket = np.bincount(buckets, shares, _WORD_BUCKETS) * _WORD_WEIGHT
     by_character = np.bincount(characters, minlength=_BEYOND_ASCII + 1) / max(len(text), 1)
     return np.sqrt(np.concatenate([by_bucket, by_character, variety]))
 
