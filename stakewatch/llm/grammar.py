@@ -60,12 +60,16 @@ class Grammar(NamedTuple):
         left_of, right_of = self.rules.T.astype(np.int64, order="C")
         ids = np.empty(stop - start, "<u4")
         symbols = self.sequence.astype(np.int64)
-        places = np.cumsum(length_of[symbols]) - length_of[symbols] - start
+        sizes = length_of[symbols]
+        places = np.cumsum(sizes) - sizes - start
+        is_partial = len(ids) < sizes.sum()
         while len(symbols):
-            is_wanted = (places < len(ids)) & (places + length_of[symbols] > 0)
-            done = np.flatnonzero(is_wanted & (symbols < first_rule))
+            if is_partial:
+                is_wanted = (places < len(ids)) & (places + length_of[symbols] > 0)
+                symbols, places = symbols[is_wanted], places[is_wanted]
+            is_rule = symbols >= first_rule
+            done, nested = np.flatnonzero(~is_rule), np.flatnonzero(is_rule)
             ids[places[done]] = self.terminals[symbols[done]]
-            nested = np.flatnonzero(is_wanted & (symbols >= first_rule))
             rules, places = symbols[nested] - first_rule, places[nested]
             left = left_of[rules]
             symbols = np.concatenate([left, right_of[rules]])
@@ -84,11 +88,11 @@ def _by_frequency(pairs: np.ndarray) -> np.ndarray:
     Ties go by hash: in any regular order a repeated passage could lose just one symbol per pass.
     """
     ordered = np.sort(pairs)
-    bounds = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1], True])
-    counts = np.diff(bounds)
-    often = np.flatnonzero(counts >= MIN_PAIR_COUNT)
-    frequent = ordered[bounds[often]]
-    return frequent[np.lexsort((_scatter(frequent), -counts[often]))]
+    recurs = np.r_[False, ordered[MIN_PAIR_COUNT - 1 :] == ordered[: 1 - MIN_PAIR_COUNT], False]
+    starts, ends = np.flatnonzero(recurs[1:] != recurs[:-1]).reshape(-1, 2).T
+    frequent = ordered[starts]
+    order = (starts - ends) << _TABLE_BITS | _scatter(frequent).astype(np.int64)
+    return frequent[np.argsort(order, kind="stable")]
 
 
 def _occurrences(pairs: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -104,13 +108,21 @@ def _occurrences(pairs: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.
     ranks[1:-1] = own = guesses | (chosen.take(guesses) != pairs) * np.uint16(_NO_RANK)
     places = np.flatnonzero((own != _NO_RANK) & (own <= ranks[:-2]) & (own <= ranks[2:]))
     # Only a run of one symbol still overlaps itself; every other place of it is taken.
-    run_starts = np.maximum.accumulate(places * (np.diff(places, prepend=-2) > 1))
-    places = places[(places - run_starts) & 1 == 0]
+    followers = np.flatnonzero(np.diff(places) == 1) + 1
+    seconds = np.maximum.accumulate(followers * (np.diff(followers, prepend=-1) > 1))
+    places = np.delete(places, followers[(followers - seconds) % 2 == 0])
     return places, own[places]
 
 
+def _replaced(sequence: np.ndarray, places: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    sequence[places] = symbols
+    stays = np.ones(len(sequence), bool)
+    stays[1:][places] = False
+    return sequence.take(np.flatnonzero(stays))
+
+
 def compress(ids: np.ndarray) -> Grammar:
-    """Replace pairs until none is frequent, the symbols run out, or a pass saves under 2%."""
+    """Replace pairs until none is frequent, the symbols run out, or all of them save under 2%."""
     occurs = np.bincount(ids) > 0
     terminals = np.flatnonzero(occurs).astype("<u4")
     symbol = _symbol_type(len(terminals))
@@ -126,12 +138,12 @@ def compress(ids: np.ndarray) -> Grammar:
             break
         places, ranks = _occurrences(pairs, chosen)
         is_used = np.bincount(ranks, minlength=len(chosen)) >= MIN_PAIR_COUNT // 2
-        places, ranks = places[is_used[ranks]], ranks[is_used[ranks]]
-        sequence[places] = (len(lengths) + np.cumsum(is_used) - 1).astype(symbol)[ranks]
-        sequence = np.delete(sequence, places + 1)
+        names = (len(lengths) + np.cumsum(is_used) - 1).astype(symbol)
+        applies = is_used.take(ranks)
+        sequence = _replaced(sequence, places[applies], names.take(ranks[applies]))
         added = np.column_stack([chosen[is_used] >> bits, chosen[is_used]]).astype(symbol)
         rules = np.concatenate([rules, added])
         lengths = np.concatenate([lengths, lengths[added[:, 0]] + lengths[added[:, 1]]])
-        if len(rules) > _FIRST_PASS_RULES and len(places) < _MIN_GAIN * len(sequence):
+        if len(chosen) == len(frequent) and len(places) < _MIN_GAIN * len(sequence):
             break
     return Grammar(terminals, rules, lengths[len(terminals) :], sequence)

@@ -5,10 +5,10 @@ cut wherever that split is certain, and a piece that was seen before needs no se
 ids are exactly those of the whole text. Any other kind of tokenizer is given whole texts.
 """
 
+import codecs
 import json
 import string
 from array import array
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,6 @@ ship_with_tasks(__name__)
 # The memory of known pieces is cleared at this size, which counts 120 bytes of overhead for each.
 _MAX_KNOWN_BYTES = 160 * 2**20
 _ENTRY_BYTES = 120
-_PIECES_PER_CALL = 2048
 
 # In UTF-8, every white-space character beyond ASCII begins with one of these bytes.
 _WIDE_BLANK_LEADS = b"\xc2\xe1\xe2\xe3"
@@ -30,6 +29,16 @@ _WIDE_BLANK_LEADS = b"\xc2\xe1\xe2\xe3"
 _ALPHANUMERIC, _PUNCTUATION, _SPACE, _NEWLINE, _OPENS_WORD = 1, 2, 4, 8, 16
 
 
+def _is_word(text: str) -> bool:
+    return text.removeprefix(" ").isalpha()
+
+
+def _byte_alphabet() -> str:
+    """How a byte-level vocabulary spells each byte: as itself if visible, or else from U+0100 on."""
+    spare = map(chr, range(256, 512))
+    return "".join(c if c.isprintable() and c != " " else next(spare) for c in map(chr, range(256)))
+
+
 def _splits_at_words(definition: dict) -> bool:
     """Whether the tokenizer has the plain byte-level split, and nothing that looks across it."""
     split = definition.get("pre_tokenizer") or {}
@@ -39,7 +48,7 @@ def _splits_at_words(definition: dict) -> bool:
         and not split.get("add_prefix_space")
         and not definition.get("normalizer")
         and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"]
+            token["lstrip"] or token["rstrip"] or token["single_word"] or _is_word(token["content"])
             for token in definition["added_tokens"]
         )
     )
@@ -75,6 +84,8 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._tokenize_word = self._tokenizer.model.tokenize
+        self._alphabet = _byte_alphabet()
         settings = json.loads(definition)
         self._splits_at_words = _splits_at_words(settings)
         self._added_tokens = [token["content"].encode() for token in settings["added_tokens"]]
@@ -110,11 +121,18 @@ class TextEncoder:
         if self._known_bytes > _MAX_KNOWN_BYTES:
             self._known, self._known_bytes = {}, 0
         found = list(map(self._known.get, pieces))
-        unknown = (at for at, ids in enumerate(found) if ids is None)
-        for places in batched(unknown, _PIECES_PER_CALL):
-            texts = [pieces[at].decode(errors="replace") for at in places]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for at, encoding in zip(places, encodings):
-                found[at] = self._known[pieces[at]] = ids = array("I", encoding.ids).tobytes()
-                self._known_bytes += _ENTRY_BYTES + len(pieces[at]) + len(ids)
+        unknown = [at for at, ids in enumerate(found) if ids is None]
+        for at in unknown:
+            found[at] = self._known[pieces[at]] = self._encode_piece(pieces[at])
+        self._known_bytes += sum(_ENTRY_BYTES + len(pieces[at]) + len(found[at]) for at in unknown)
         return found
+
+    def _encode_piece(self, piece: bytes) -> bytes:
+        """A single word needs no splitting, and goes straight to the tokenizer's model."""
+        text = piece.decode(errors="replace")
+        if self._splits_at_words and _is_word(text):
+            spelled, _ = codecs.charmap_decode(piece, "strict", self._alphabet)
+            ids = [token.id for token in self._tokenize_word(spelled)]
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        return array("I", ids).tobytes()
