@@ -153,7 +153,10 @@ class Slices:
 
         Columns that are derived after this call don't travel through the shuffle.
         """
-        if self.cut_count and not self.keys:
+        if not self.cut_count:
+            # The optimiser drops a constant slice from the window's keys, but not from these.
+            return labelled.repartition(*self.keys) if self.keys else labelled
+        if not self.keys:
             # One task per slice balances the work, and leaves the result sorted as a whole.
             return labelled.repartitionById(self.cut_count + 1, SLICE)
         return labelled.repartition(*self.keys, SLICE)
