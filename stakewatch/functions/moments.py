@@ -30,15 +30,20 @@ def squared(amount: Column | str = "amount") -> Column:
     return (as_column(amount) * as_column(amount)).cast("decimal(28,4)")
 
 
-def moment_sums(amount: Column | str = "amount") -> list[Column]:
+def moment_sums(amount: Column | str = "amount", weight: str | None = None) -> list[Column]:
     """Aggregates ``amount_count``, ``total_amount`` and ``total_squares``.
 
-    The sums are exact, so those of separate sets of rows can be added in any order.
+    The sums are exact, so those of separate sets of rows can be added in any order. ``weight``
+    names a column that tells how many rows each stands for.
     """
+    value, square, count = as_column(amount), squared(amount), F.count(amount)
+    if weight:
+        count = F.zeroifnull(F.sum(F.when(value.isNotNull(), F.col(weight))))
+        value, square = value * F.col(weight), square * F.col(weight)
     return [
-        F.count(amount).alias("amount_count"),
-        F.sum(amount).alias("total_amount"),
-        F.sum(squared(amount)).alias("total_squares"),
+        count.alias("amount_count"),
+        F.sum(value).alias("total_amount"),
+        F.sum(square).alias("total_squares"),
     ]
 
 

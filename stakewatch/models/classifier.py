@@ -1,6 +1,7 @@
 """A fraud score learnt from the stored labels."""
 
 import uuid
+import warnings
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -25,7 +26,6 @@ from stakewatch.sources.table import Table
 _CURRENT = schema(fraud_share=DoubleType(), regression=TEXT)
 
 _HASHED_FEATURES = 2**13
-_ITERATIONS = 25
 _CELLS_PER_TASK = 200_000
 
 
@@ -45,10 +45,18 @@ class FraudModel:
     regression: LogisticRegressionModel | None
 
     @classmethod
-    def fit(cls, levels: DataFrame, weight: Column | int = 1) -> "FraudModel":
+    def fit(
+        cls,
+        levels: DataFrame,
+        weight: Column | int = 1,
+        tolerance: float = 0.01,
+        max_iterations: int = 500,
+    ) -> "FraudModel":
         """Learn from the labelled rows of ``behaviour_levels``, each counting ``weight`` times.
 
-        The rows are read once. The optimiser iterates on their counts per combination of levels.
+        The rows are read once. The optimiser iterates on their counts per combination of levels,
+        until its last twenty steps together, or the gradient, come to less than ``tolerance`` of
+        the loss. If it reaches ``max_iterations`` first, a warning says so.
         """
         labelled = levels.where(present("is_fraud"))
         label = F.col("is_fraud").cast("double").alias("label")
@@ -59,10 +67,17 @@ class FraudModel:
             if frauds in (None, total):
                 return cls(float(bool(frauds)), None)
             estimator = LogisticRegression(
-                weightCol="count", regParam=2 / total, standardization=False, maxIter=_ITERATIONS
+                weightCol="count",
+                regParam=2 / total,
+                standardization=False,
+                tol=tolerance,
+                maxIter=max_iterations,
             )
             examples = _with_features(cells).repartition(size // _CELLS_PER_TASK + 1)
-            return cls(frauds / total, estimator.fit(examples))
+            regression = estimator.fit(examples)
+        if regression.summary.totalIterations >= max_iterations:
+            warnings.warn(f"The fraud model did not settle in {max_iterations} iterations.")
+        return cls(frauds / total, regression)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Make this the current model at ``path``."""

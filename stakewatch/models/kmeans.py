@@ -7,11 +7,15 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakewatch.functions.moments import amount_mean, amount_std
+from stakewatch.functions.moments import (
+    amount_mean,
+    amount_std,
+    mean_of_sums,
+    moment_sums,
+    std_of_sums,
+)
 from stakewatch.rules import CLUSTER_COUNT, CLUSTER_SEED, TIER_NAMES
 
-_MAX_ITERATIONS = 500
-
 
 def assemble_features(rows: DataFrame, columns: Sequence[str] = ("amount",)) -> DataFrame:
     """Pack the columns, unscaled, into a ``features`` vector. Rows with a null are left out."""
@@ -25,8 +29,9 @@ def fit_clusters(
     seed: int = CLUSTER_SEED,
     weight: str | None = None,
     tolerance: float = 1e-4,
+    max_iterations: int = 500,
 ) -> KMeansModel:
-    """Fit k-means until no centre moves by more than ``tolerance``.
+    """Fit k-means until no centre moves by more than ``tolerance``, or fail at ``max_iterations``.
 
     ``weight`` names a column of row counts, for input that was aggregated first. Fewer than k
     distinct points give that many clusters.
@@ -36,9 +41,12 @@ def fit_clusters(
     # More steps than the usual two let the start find k points even beside a huge outlier. Only the
     # row solver copes when there are fewer.
     estimator = KMeans(
-        k=k, seed=seed, maxIter=_MAX_ITERATIONS, tol=tolerance, initSteps=k + 1, solver="row"
+        k=k, seed=seed, maxIter=max_iterations + 1, tol=tolerance, initSteps=k + 1, solver="row"
     )
-    return (estimator.setWeightCol(weight) if weight else estimator).fit(features)
+    model = (estimator.setWeightCol(weight) if weight else estimator).fit(features)
+    if model.summary.numIter > max_iterations:
+        raise RuntimeError(f"K-means did not settle in {max_iterations} iterations.")
+    return model
 
 
 def renumber(assigned: DataFrame, order: Sequence[int]) -> DataFrame:
@@ -54,19 +62,21 @@ def assign_clusters(features: DataFrame, model: KMeansModel) -> DataFrame:
     return renumber(model.transform(features), ascending)
 
 
-def cluster_summary(assigned: DataFrame) -> DataFrame:
-    """The size, mean, sample deviation and range of each cluster's amounts, lowest mean first."""
-    return (
-        assigned.groupBy("prediction")
-        .agg(
-            F.count("*").alias("row_count"),
-            amount_mean().alias("avg_amount"),
-            amount_std().alias("std_dev"),
-            F.min("amount").alias("min_amount"),
-            F.max("amount").alias("max_amount"),
+def cluster_summary(assigned: DataFrame, weight: str | None = None) -> DataFrame:
+    """The size, mean, sample deviation and range of each cluster's amounts, lowest mean first.
+
+    ``weight`` names a column of row counts, for input that was aggregated first.
+    """
+    clusters = assigned.groupBy("prediction")
+    extremes = [F.min("amount").alias("min_amount"), F.max("amount").alias("max_amount")]
+    if weight:
+        figures = clusters.agg(*moment_sums(weight=weight), *extremes).select(
+            "prediction", "amount_count", mean_of_sums(), std_of_sums(), "min_amount", "max_amount"
         )
-        .orderBy("avg_amount")
-    )
+    else:
+        figures = clusters.agg(F.count("*"), amount_mean(), amount_std(), *extremes)
+    names = ("prediction", "row_count", "avg_amount", "std_dev", "min_amount", "max_amount")
+    return figures.toDF(*names).orderBy("avg_amount")
 
 
 def cluster_tiers(assigned: DataFrame, names: Sequence[str] = TIER_NAMES) -> DataFrame:

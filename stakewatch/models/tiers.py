@@ -27,10 +27,14 @@ class AmountModel:
 
     @classmethod
     def fit(
-        cls, transactions: DataFrame, k: int = CLUSTER_COUNT, seed: int = CLUSTER_SEED
+        cls,
+        transactions: DataFrame,
+        k: int = CLUSTER_COUNT,
+        seed: int = CLUSTER_SEED,
+        weight: Column | None = None,
     ) -> "AmountModel":
         """Fit k-means to all non-null amounts, unscaled. Without any, there are no centres."""
-        fits = settle_clusters(amount_points(transactions), [k], seed)
+        fits = settle_clusters(amount_points(transactions, weight=weight), [k], seed)
         return cls(tuple(cluster.centre for clusters in fits.values() for cluster in clusters))
 
     def require_centres(self) -> "AmountModel":

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from stakewatch.jobs.scoring import train_and_score
 from stakewatch.models.behaviour import behaviour_anomaly_scores, behaviour_levels
+from stakewatch.models.classifier import FraudModel
 from stakewatch.plans import learning
 from stakewatch.plans.loads import NEW_FEED_ROWS_SQL
 from stakewatch.sources.inputs import read_feed, read_transactions
@@ -20,6 +21,7 @@ def roc_auc(scores: pd.Series, labels: pd.Series) -> float:
     return wins / (frauds.sum() * (~frauds).sum())
 
 
+@pytest.mark.filterwarnings("error:The fraud model")
 def test_the_classifier_beats_ranking_by_amount_on_new_rows(spark, tmp_path):
     data_dir = shared_data("sf0.01")
     scores = learning.fraud_classifier(spark, data_dir, str(tmp_path)).toPandas()
@@ -82,3 +84,9 @@ def test_a_rare_pairing_of_common_levels_scores_highest(spark):
     habits = [(10, noon)] * 300 + [(900, night)] * 300 + [(900, noon)]
     rows = frame(spark, [transaction(n, n, *habit) for n, habit in enumerate(habits)])
     assert behaviour_anomaly_scores(rows).orderBy(F.desc("anomaly_score"), "id").first().id == 600
+
+
+def test_a_fit_that_reaches_its_limit_says_so(spark, awkward_dir):
+    levels = behaviour_levels(read_transactions(spark, awkward_dir))
+    with pytest.warns(UserWarning, match="did not settle in 2 "):
+        FraudModel.fit(levels, max_iterations=2)
