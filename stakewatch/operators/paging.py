@@ -1,18 +1,28 @@
 """Pages of transactions in id order, at any depth."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stakewatch.functions.columns import whole_quotient
 from stakewatch.functions.literals import constant
 from stakewatch.partitioning.running import number_rows
-from stakewatch.partitioning.slices import SLICE, Slices
 from stakewatch.rules import PAGE_SIZE
+from stakewatch.session import min_slice_rows
+
+# These bound the counts that one pass returns: 11,400 for all ids, and 1024 for each large extent.
+_BUCKETS_PER_MAGNITUDE = 128
+_BUCKETS_PER_EXTENT = 1024
+
+_MAX_SORTED_ROWS = 5000
+
+
+def _max_sorted_rows(rows: DataFrame) -> int:
+    return min(_MAX_SORTED_ROWS, min_slice_rows(rows.sparkSession))
 
 
 def _require_positive(what: str, number: int) -> None:
@@ -40,47 +50,78 @@ class _Extent(NamedTuple):
     rows_before: int
     rows_through: int
 
+    @property
+    def rows(self) -> int:
+        return self.rows_through - self.rows_before
+
     def meets(self, page: int, page_size: int) -> bool:
         return self.rows_before < page * page_size and (page - 1) * page_size < self.rows_through
 
 
+def _within(rows: DataFrame, extents: Sequence[_Extent]) -> DataFrame:
+    """The rows of the extents, by a filter that reaches the scan, each with its ``extent``."""
+    tests = [F.col("id").between(extent.first_id, extent.last_id) for extent in extents]
+    number = F.array_position(F.array(*tests, F.lit(False)), True).cast("int") - 1
+    fields = ", ".join(f"{name} long" for name in _Extent._fields)
+    known = constant([extent._asdict() for extent in extents], f"array<struct<{fields}>>")
+    return rows.where(reduce(or_, tests, F.lit(False))).withColumn("extent", F.get(known, number))
+
+
+def _measure(rows: DataFrame, rows_before: Column, bucket: Column) -> list[_Extent]:
+    """An extent for each ``bucket`` of ids, counted on from the ``rows_before`` of its parent."""
+    sizes = rows.groupBy(rows_before.alias("rows_before"), bucket.alias("bucket")).agg(
+        F.min("id"), F.max("id"), F.count("*")
+    )
+    extents, counted = [], 0
+    for before, _, low, high, size in sorted(sizes.collect()):
+        counted = max(counted, before) + size
+        extents.append(_Extent(low, high, counted - size, counted))
+    return extents
+
+
 class Pager:
     """Serves any pages of one state of a table, reading only the id ranges that hold them.
 
     An offset would make one task keep all the rows before the page. The pager instead counts the
-    rows of a bounded number of id ranges, once; after that a deep page costs the same as the first.
+    ids by order of magnitude, and then ever more finely in just the ranges that hold a wanted page,
+    until those have a few thousand rows. Only these are sorted, however large the table is.
     """
 
     def __init__(self, transactions: DataFrame, page_size: int = PAGE_SIZE):
         _require_positive("page size", page_size)
         self.page_size = page_size
         self._transactions = transactions
-        self._slices = Slices.plan(transactions, [], ["id"])
-        by_slice = self._slices.label(transactions).groupBy(SLICE)
-        sizes = by_slice.agg(F.min("id"), F.max("id"), F.count("*"))
-        self._extents: list[_Extent] = []
-        self.total_rows = 0
-        for _, low, high, rows in sorted(sizes.collect()):
-            self._extents.append(_Extent(low, high, self.total_rows, self.total_rows + rows))
-            self.total_rows += rows
+        self._max_rows = _max_sorted_rows(transactions)
+        magnitude = F.floor(F.asinh("id") * _BUCKETS_PER_MAGNITUDE)
+        self._extents = _measure(transactions, F.lit(0), magnitude)
+        self.total_rows = sum(extent.rows for extent in self._extents)
 
     @property
     def total_pages(self) -> int:
         return -(-self.total_rows // self.page_size)
 
+    def _narrowed(self, extents: list[_Extent], pages: list[int]) -> list[_Extent]:
+        needed = [e for e in extents if any(e.meets(page, self.page_size) for page in pages)]
+        large = [e for e in needed if e.rows > self._max_rows and e.first_id < e.last_id]
+        if not large:
+            return needed
+        extent = F.col("extent")
+        width = whole_quotient(extent.last_id - extent.first_id, _BUCKETS_PER_EXTENT) + 1
+        bucket = whole_quotient(F.col("id") - extent.first_id, width)
+        finer = _measure(_within(self._transactions, large), extent.rows_before, bucket)
+        return [e for e in needed if e not in large] + self._narrowed(finer, pages)
+
     def fetch(self, pages: Iterable[int]) -> DataFrame:
         """The rows of the pages, with their place in the table. A page past the end is empty."""
         pages = sorted(set(pages))
         for page in pages:
             _require_positive("page", page)
-        needed = [e for e in self._extents if any(e.meets(page, self.page_size) for page in pages)]
-        in_range = (F.col("id").between(extent.first_id, extent.last_id) for extent in needed)
-        rows = self._slices.label(self._transactions.where(reduce(or_, in_range, F.lit(False))))
-        rows_before = constant([extent.rows_before for extent in self._extents], "array<long>")
-        row_idx = F.get(rows_before, SLICE) + F.row_number().over(self._slices.window)
+        rows_before = F.col("extent.rows_before")
+        row_idx = rows_before + F.row_number().over(Window.partitionBy(rows_before).orderBy("id"))
         total_rows = F.lit(self.total_rows).cast("long")
         return (
-            rows.withColumn("row_idx", row_idx)
+            _within(self._transactions, self._narrowed(self._extents, pages))
+            .withColumn("row_idx", row_idx)
             .withColumn("page", _page_of(F.col("row_idx"), self.page_size))
             .select(*self._transactions.columns, "page", "row_idx")
             .where(F.col("page").isin(pages))
@@ -91,22 +132,28 @@ class Pager:
 
 
 def page_rows(transactions: DataFrame, page: int = 1, page_size: int = PAGE_SIZE) -> DataFrame:
-    """One page of the table's own columns, in id order."""
+    """One page of the table's own columns, in id order. An early page takes a single top-k scan."""
     _require_positive("page", page)
+    _require_positive("page size", page_size)
+    skipped = (page - 1) * page_size
+    if skipped <= _max_sorted_rows(transactions):
+        return transactions.orderBy("id").offset(skipped).limit(page_size)
     return Pager(transactions, page_size).fetch([page]).select(transactions.columns).orderBy("id")
 
 
+def with_total_pages(counted: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Add the number of pages that ``total_rows`` fill."""
+    return counted.withColumn("total_pages", _page_of(F.col("total_rows"), page_size))
+
+
 def page_info(transactions: DataFrame, page: int = 1, page_size: int = PAGE_SIZE) -> DataFrame:
     """One row: the totals of rows and pages, and the page's row range, null past the end."""
     _require_positive("page", page)
-    total_rows, number = F.col("total_rows"), F.lit(page).cast("long")
+    number = F.lit(page).cast("long")
     exists = number <= F.col("total_pages")
-    row_range = _row_range(number, total_rows, page_size)
-    return (
-        transactions.agg(F.count("*").alias("total_rows"))
-        .withColumn("total_pages", _page_of(total_rows, page_size))
-        .withColumns({name: F.when(exists, value) for name, value in row_range.items()})
-    )
+    row_range = _row_range(number, F.col("total_rows"), page_size)
+    totals = with_total_pages(transactions.agg(F.count("*").alias("total_rows")), page_size)
+    return totals.withColumns({name: F.when(exists, value) for name, value in row_range.items()})
 
 
 def page_index(transactions: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:

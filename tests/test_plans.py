@@ -27,7 +27,18 @@ def test_anomalies_are_a_filter_in_the_scan(spark, awkward_dir, query):
     assert "Exchange" not in operators(plan)
 
 
-@pytest.mark.parametrize("query", [behaviour.trailing_average, behaviour.spike_report])
+USER_WINDOWS = [behaviour.trailing_average, behaviour.all_spikes, behaviour.spike_report]
+
+
+@pytest.mark.parametrize(
+    "query", [*USER_WINDOWS, behaviour.clean_baseline_spikes, quality.duplicate_transactions]
+)
+def test_without_a_hot_key_a_window_costs_one_shuffle(spark, awkward_dir, query):
+    plan = physical_plan(query(spark, awkward_dir))
+    assert operators(plan).count("Scan") == operators(plan).count("Exchange") == 1
+
+
+@pytest.mark.parametrize("query", USER_WINDOWS)
 def test_a_hot_user_costs_no_second_scan_or_shuffle(spark, as_if_large, awkward_dir, query):
     plan = physical_plan(query(spark, awkward_dir))
     assert operators(plan).count("Scan") == operators(plan).count("Exchange") == 1
@@ -40,6 +51,11 @@ def test_top_lists_avoid_a_full_sort(spark, awkward_dir, query):
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
+def test_the_first_page_is_one_top_k_scan(spark, awkward_dir):
+    steps = operators(physical_plan(reports.page_rows(spark, awkward_dir)))
+    assert "TakeOrderedAndProject" in steps and "Exchange" not in steps
+
+
 def test_a_deep_page_reads_only_its_id_range(spark, as_if_large, awkward_dir):
     plan = physical_plan(reports.browse_pages(spark, awkward_dir, pages=[20]))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(id,", plan)

@@ -61,3 +61,23 @@ def test_one_page_comes_in_id_order_with_its_row_range(spark, as_if_large):
 def test_a_page_below_one_is_refused(spark, fetch):
     with pytest.raises(ValueError, match="at least 1"):
         fetch(with_amounts(spark, [1]), 0)
+
+
+def test_a_deep_page_sorts_only_a_few_rows_however_the_ids_lie(spark, monkeypatch):
+    ids = spark.range(2**40, 2**40 + 2_000_000).union(spark.range(-100, 100))
+    rows = ids.union(frame(spark, [transaction(-(2**63)), transaction(2**63 - 1)]).select("id"))
+    within, sizes = paging._within, []
+
+    def recording(table, extents):
+        sizes.append(sum(extent.rows for extent in extents))
+        return within(table, extents)
+
+    monkeypatch.setattr(paging, "_within", recording)
+    first = 2**40 + 25 * 40_000 - 201
+    assert tuples(paging.page_rows(rows, 40_001)) == [(first + n,) for n in range(25)]
+    assert sizes[-1] < 5000
+
+
+def test_the_page_index_ends_with_a_short_page(spark):
+    rows = frame(spark, [transaction(10 * n) for n in range(26)])
+    assert sorted(tuples(paging.page_index(rows))) == [(1, 1, 25, 0, 240), (2, 26, 26, 250, 250)]
