@@ -2,32 +2,54 @@
 
 from collections.abc import Callable
 from functools import cache, partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stakewatch.functions.moments import mean_of_sums, moment_sums
+from stakewatch.functions.money import above
 from stakewatch.models.kmeans import cluster_summary, cluster_tiers
 from stakewatch.models.tiers import AmountModel
 from stakewatch.operators import anomalies, paging, reports, spikes
 from stakewatch.operators.baseline import Baseline
+from stakewatch.rules import HIGH_VALUE, TAX_RATE
 from stakewatch.session import side_by_side
 from stakewatch.sources.pinned import read_pinned
+from stakewatch.sources.scratch import cached
 from stakewatch.sources.table import is_published, publish, read_published
 
 
-def _cluster_profile(transactions: DataFrame) -> DataFrame:
-    return cluster_tiers(cluster_summary(AmountModel.fit(transactions).assign(transactions)))
+class _Inputs(NamedTuple):
+    """The transactions, and the ``count`` of each amount, which is all that most analyses need."""
 
+    rows: DataFrame
+    amounts: DataFrame
+    baseline: Baseline
 
-ANALYSES: dict[str, Callable[[DataFrame, Baseline], DataFrame]] = {
-    "anomaly_count": lambda rows, baseline: anomalies.anomaly_count(rows, baseline=baseline),
-    "top_anomalies": lambda rows, baseline: anomalies.top_anomalies(rows, baseline=baseline),
-    "top_spikes": lambda rows, _: spikes.top_spikes(rows),
-    "amount_clusters": lambda rows, _: _cluster_profile(rows),
-    "user_volatility": lambda rows, _: reports.user_volatility(rows),
-    "high_value_count": lambda rows, _: reports.high_value_count(rows),
-    "mean_tax": lambda rows, _: reports.mean_tax(rows),
-    "page_totals": lambda rows, _: paging.page_info(rows).select("total_rows", "total_pages"),
+    def count(self, name: str, condition: Column | str = "true") -> DataFrame:
+        return self.amounts.where(condition).agg(F.zeroifnull(F.sum("count")).alias(name))
+
+
+def _cluster_profile(given: _Inputs) -> DataFrame:
+    model = AmountModel.fit(given.amounts, weight=F.col("count"))
+    return cluster_tiers(cluster_summary(model.assign(given.amounts), weight="count"))
+
+
+def _mean_tax(given: _Inputs) -> DataFrame:
+    sums = given.amounts.agg(*moment_sums(weight="count"))
+    return sums.select((mean_of_sums() * float(TAX_RATE)).alias("avg_tax"))
+
+
+ANALYSES: dict[str, Callable[[_Inputs], DataFrame]] = {
+    "anomaly_count": lambda given: given.count("anomaly_count", given.baseline.is_anomaly()),
+    "top_anomalies": lambda given: anomalies.top_anomalies(given.rows, baseline=given.baseline),
+    "top_spikes": lambda given: spikes.top_spikes(given.rows),
+    "amount_clusters": _cluster_profile,
+    "user_volatility": lambda given: reports.user_volatility(given.rows),
+    "high_value_count": lambda given: given.count("high_value_count", above(HIGH_VALUE)),
+    "mean_tax": _mean_tax,
+    "page_totals": lambda given: paging.with_total_pages(given.count("total_rows")),
 }
 
 
@@ -40,12 +62,14 @@ def run_analyses(spark: SparkSession, data_dir: str, output_path: str) -> DataFr
     missing = [name for name in ANALYSES if not is_published(spark, f"{output_path}/{name}")]
     if missing:
         transactions = read_pinned(spark, data_dir, "user_transactions", f"{output_path}/input")
-        baseline = Baseline.of(transactions)
+        with cached(transactions.groupBy("amount").count()) as amounts:
+            baseline = Baseline.from_sums(*amounts.agg(*moment_sums(weight="count")).first())
+            given = _Inputs(transactions, amounts, baseline)
 
-        def write(name: str) -> None:
-            publish(ANALYSES[name](transactions, baseline), f"{output_path}/{name}")
+            def write(name: str) -> None:
+                publish(ANALYSES[name](given), f"{output_path}/{name}")
 
-        side_by_side(spark, *(partial(write, name) for name in missing))
+            side_by_side(spark, *(partial(write, name) for name in missing))
     return run_summary(spark, output_path)
 
 

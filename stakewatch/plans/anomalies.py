@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from stakewatch.operators import anomalies
 from stakewatch.operators.baseline import Baseline
 from stakewatch.sources.inputs import read_transactions
+from stakewatch.sources.scratch import output_path
+from stakewatch.sources.table import publish
 
 logger = logging.getLogger(__name__)
 
@@ -55,14 +57,18 @@ def anomaly_count(spark: SparkSession, data_dir: str) -> DataFrame:
 ANOMALY_COUNT_SQL = f"SELECT count(*) AS anomaly_count FROM ({ZSCORE_ANOMALIES_SQL})"
 
 
-def zscore_anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def zscore_anomaly_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The 50 most extreme anomalies, and how many there are in all.
 
-    The count is also logged, since a report without anomalies has no row to carry it.
+    A report without anomalies has no row to carry the count, so it is also logged, and published
+    as the one-row table ``anomaly_count``.
     """
     transactions = read_transactions(spark, data_dir)
     baseline = Baseline.of(transactions)
-    (count,) = anomalies.anomaly_count(transactions, baseline=baseline).first()
+    counted = anomalies.anomaly_count(transactions, baseline=baseline)
+    (count,) = publish(counted, f"{output_path(spark, output_dir)}/anomaly_count").first()
     logger.info("Found %d anomalies", count)
     top = anomalies.top_anomalies(transactions, baseline=baseline)
     return top.withColumn("anomaly_count", F.lit(count).cast("long"))

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from stakewatch.functions.moments import moment_sums, std_of_sums
 from stakewatch.operators import anomalies
 from stakewatch.operators.baseline import Baseline
-from tests.support import assert_same_rows, money, tuples, with_amounts
+from stakewatch.plans.anomalies import zscore_anomaly_report
+from stakewatch.sources.table import read_published
+from tests.support import assert_same_rows, money, transaction, tuples, with_amounts, write_tables
 
 DETECTORS = {
     "overall": anomalies.zscore_anomalies,
@@ -85,3 +87,9 @@ def test_the_deviation_from_sums_loses_nothing_to_a_large_mean(spark):
     sums = with_amounts(spark, amounts).agg(*moment_sums())
     expected = float(statistics.stdev(amounts))
     assert sums.select(std_of_sums()).first()[0] == pytest.approx(expected, rel=1e-12)
+
+
+def test_a_report_without_anomalies_still_publishes_their_count(spark, tmp_path):
+    data_dir = write_tables(tmp_path, user_transactions=[transaction(n, 1, n) for n in range(5)])
+    assert zscore_anomaly_report(spark, data_dir, f"{tmp_path}/output").isEmpty()
+    assert tuples(read_published(spark, f"{tmp_path}/output/anomaly_count")) == [(0,)]
