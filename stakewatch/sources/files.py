@@ -17,6 +17,16 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(glob) or ()]
 
 
+def numbered_folders(spark: SparkSession, folder: str, name: str) -> list[int]:
+    """The numbers of the entries ``<name>=<number>`` in a folder, from a single listing."""
+    file_system, parent = _locate(spark, folder)
+    if not file_system.exists(parent):
+        return []
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(parent))
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    return [int(number) for number in re.findall(rf"/{name}=(\d+)[,}}]", listing)]
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that goes away when the application ends. It must not exist yet."""
     file_system, folder = _locate(spark, path)

@@ -26,7 +26,7 @@ def _pinned_files(spark: SparkSession, path: str, columns: StructType, pin_path:
 
 def _pinned_commit(table: Table, pin_path: str) -> DataFrame:
     pin = Table(table.spark, pin_path, schema(number=COUNT))
-    pin.create(table.spark.range(1).select(F.lit(table.commits()[-1].number).alias("number")))
+    pin.create(table.spark.range(1).select(F.lit(table.current()[-1].number).alias("number")))
     return table.read_at(pin.read().first().number)
 
 

@@ -9,8 +9,7 @@ A table takes one writer at a time.
 import math
 import re
 import uuid
-from collections.abc import Sequence
-from itertools import takewhile
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from stakewatch import schemas
 from stakewatch.partitioning.joins import fits_broadcast, null_safe_join, unseen_rows
-from stakewatch.sources.files import find
+from stakewatch.sources.files import find, numbered_folders
 
 # What a row of `Table.apply` does.
 INSERT, UPSERT, DELETE = "insert", "upsert", "delete"
@@ -29,29 +28,43 @@ FREQUENT_CHANGES = 32
 
 _ACTION = "_action"
 _LABEL = r"[A-Za-z0-9_.]*"
-_MARKER = re.compile(rf"(.*/commit=(\d+)/write=(full|append|change)-({_LABEL})-\w+)/_SUCCESS")
+_MARKER = re.compile(rf"(.*/commit=(\d+)/write=(full|append|change|merge)-({_LABEL})-\w+)/_SUCCESS")
 
 
 class Commit(NamedTuple):
-    """One finished write: a ``full`` state, an ``append`` or a ``change`` by key."""
+    """One finished write: a ``full`` state, an ``append``, a ``change`` by key or a ``merge``.
+
+    A merge holds the rows of all earlier appends from the number in its label on.
+    """
 
     number: int
     kind: str
     label: str
     path: str
 
+    @property
+    def first(self) -> int:
+        """The number of the earliest write that this one stands for."""
+        if self.kind == "merge":
+            return int(self.label)
+        return 0 if self.kind == "full" else self.number
+
 
-def _commits(spark: SparkSession, path: str) -> list[Commit]:
-    markers = map(_MARKER.fullmatch, find(spark, path, "commit=*/write=*/_SUCCESS"))
+def _commits(spark: SparkSession, path: str, number: int | str = "*") -> list[Commit]:
+    markers = map(_MARKER.fullmatch, find(spark, path, f"commit={number}/write=*/_SUCCESS"))
     commits = sorted(Commit(int(m[2]), m[3], m[4], m[1]) for m in markers if m)
     if len({commit.number for commit in commits}) < len(commits):
         raise RuntimeError(f"Two jobs wrote to {path} at once; keep one write per commit.")
     return commits
 
 
-def _since_last_full(commits: list[Commit]) -> list[Commit]:
-    start = max((at for at, commit in enumerate(commits) if commit.kind == "full"), default=0)
-    return commits[start:]
+def _current(spark: SparkSession, path: str, below: float = math.inf) -> list[Commit]:
+    """The writes that make up a state. Going back from its end, superseded ones are not opened."""
+    commits: list[Commit] = []
+    for number in sorted(numbered_folders(spark, path, "commit"), reverse=True):
+        if number < below and (found := _commits(spark, path, number)):
+            commits, below = found + commits, found[0].first
+    return commits
 
 
 class Table:
@@ -59,11 +72,12 @@ class Table:
 
     ``key`` identifies the rows that a change replaces or deletes; null equals null. ``audit``
     declares optional columns that say where a row came from. They are stored in the same write as
-    the row, so a loader can always tell what it has loaded already. With ``compact_after``, the
-    table is compacted whenever a read would have to combine more writes than that.
+    the row, so a loader can always tell what it has loaded already. With ``compact_after``, no read
+    has to combine more writes than that; ``arrange`` then lays out the rows that are rewritten.
 
     Every write returns its rows as read back. A write with a ``label`` happens only once: repeating
-    it returns the rows of the first time.
+    it returns the rows of the first time. With ``compact_after``, that holds until later writes
+    have made the table fold it.
     """
 
     def __init__(
@@ -74,6 +88,7 @@ class Table:
         key: Sequence[str] = (),
         audit: StructType | None = None,
         compact_after: int | None = None,
+        arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
         self.spark = spark
         self.path = path
@@ -81,18 +96,32 @@ class Table:
         self.key = list(key)
         self._audited = StructType([*schema, *(audit or ())])
         self._compact_after = compact_after
+        self._arrange = arrange
 
     def commits(self) -> list[Commit]:
         """All finished writes, oldest first."""
         return _commits(self.spark, self.path)
 
+    def current(self) -> list[Commit]:
+        """The writes that the current rows come from, oldest first."""
+        return _current(self.spark, self.path)
+
     def exists(self) -> bool:
-        return bool(self.commits())
+        return bool(self.current())
+
+    def has_written(self, label: str) -> bool:
+        return self._labelled(label, self.current()) is not None
+
+    def _labelled(self, label: str | None, current: list[Commit]) -> Commit | None:
+        if not label:
+            return None
+        known = current if self._compact_after else self.commits()
+        return next((c for c in known if c.label == label and c.kind != "merge"), None)
 
     def superseded(self) -> list[str]:
         """Folders that the current state no longer needs, for a retention policy to clear."""
-        commits = self.commits()
-        return [commit.path for commit in commits[: len(commits) - len(_since_last_full(commits))]]
+        everything, needed = self.commits(), self.current()
+        return [commit.path for commit in everything if commit not in needed]
 
     def read(self, audit: bool = False, before: str | None = None) -> DataFrame:
         """The current rows; none if the table was never written.
@@ -100,14 +129,16 @@ class Table:
         If there is a write labelled ``before``, the rows as they were ahead of it. A step that is
         repeated after a stop thereby sees what its first attempt saw.
         """
-        return self._state(list(takewhile(lambda c: c.label != before, self.commits())), audit)
+        commits = self.current()
+        if done := self._labelled(before, commits):
+            return self.read_at(done.number - 1, audit)
+        return self._state(commits, audit)
 
-    def read_at(self, number: int) -> DataFrame:
+    def read_at(self, number: int, audit: bool = False) -> DataFrame:
         """The rows as they were after the commit with that number."""
-        return self._state([c for c in self.commits() if c.number <= number], audit=False)
+        return self._state(_current(self.spark, self.path, below=number + 1), audit)
 
     def _state(self, commits: list[Commit], audit: bool) -> DataFrame:
-        commits = _since_last_full(commits)
         rows = self._scan(commits)
         changes = [commit for commit in commits[1:] if commit.kind == "change"]
         if changes:
@@ -126,6 +157,10 @@ class Table:
         """The rows that these writes were given, with their audit columns."""
         return self._scan(commits).select(self._audited.names)
 
+    def summarise(self, commits: Sequence[Commit], *figures: Column) -> DataFrame:
+        """Aggregates over the rows of each of these writes that has any, by ``commit`` number."""
+        return self._scan(commits).groupBy("commit").agg(*figures)
+
     def create(self, rows: DataFrame) -> None:
         """Fill the table with ``rows``, unless it exists already."""
         if not self.exists():
@@ -154,8 +189,21 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the current rows as one state, so that a read is a plain scan again."""
-        if len(_since_last_full(self.commits())) > 1:
-            self.replace(self.read(audit=True))
+        if len(self.current()) > 1:
+            self.replace(self._arrange(self.read(audit=True)))
+
+    def _fold(self, commits: list[Commit]) -> None:
+        """Make the current writes fewer. Appends are merged only with others of like extent.
+
+        A row is therefore rewritten a logarithmic number of times, however long the table grows.
+        """
+        if any(commit.kind == "change" for commit in commits):
+            return self.compact()
+        start, last = max(len(commits) - 2, 0), commits[-1].number
+        while start and last - commits[start - 1].first <= 2 * (last - commits[start].first) + 1:
+            start -= 1
+        merged = self._arrange(self.rows_of(*commits[start:]))
+        self._write("merge", merged, str(commits[start].first))
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         stored = schemas.schema(self._audited, **{_ACTION: schemas.TEXT, "commit": schemas.COUNT})
@@ -168,13 +216,12 @@ class Table:
     def _write(self, kind: str, rows: DataFrame, label: str, *extra: Column) -> DataFrame:
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"A label may hold only letters, digits, '_' and '.': {label!r}")
-        commits = self.commits()
-        for commit in commits:
-            if label and commit.label == label:
-                return self.rows_of(commit)
-        if kind != "full" and len(_since_last_full(commits)) >= (self._compact_after or math.inf):
-            self.compact()
-            commits = self.commits()
+        commits = self.current()
+        if done := self._labelled(label, commits):
+            return self.rows_of(done)
+        if kind in ("append", "change") and 0 < (self._compact_after or 0) <= len(commits):
+            self._fold(commits)
+            commits = self.current()
         number = commits[-1].number + 1 if commits else 0
         folder = f"{self.path}/commit={number}/write={kind}-{label}-{uuid.uuid4().hex[:12]}"
         wanted = {*self.schema.names, *rows.columns}
@@ -190,12 +237,12 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
 
 
 def is_published(spark: SparkSession, path: str) -> bool:
-    return bool(_commits(spark, path))
+    return bool(_current(spark, path))
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The rows that were last published at ``path``."""
-    commits = _commits(spark, path)
+    commits = _current(spark, path)
     if not commits or commits[-1].kind != "full":
         raise FileNotFoundError(f"No result is published at {path}")
     return spark.read.parquet(commits[-1].path)

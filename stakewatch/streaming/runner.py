@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,9 @@ from stakewatch.sources.table import FREQUENT_CHANGES, Table
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# A stream writes with every batch, so its tables fold their writes as they go.
+stream_table = partial(Table, compact_after=FREQUENT_CHANGES)
+
 
 def _state_settings(spark: SparkSession, keeps_running: bool) -> dict[str, str]:
     """State lives on disk, and a run that ends leaves no store open on the executors."""
@@ -31,12 +35,16 @@ def _state_settings(spark: SparkSession, keeps_running: bool) -> dict[str, str]:
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream that keeps its checkpoint and tables under ``path``, and resumes from there."""
+    """A stream that keeps its checkpoint and tables under ``path``, and resumes from there.
+
+    ``settle`` does the work that is due even when no new file has come.
+    """
 
     spark: SparkSession
     path: str
     writer: DataStreamWriter
     result: Callable[[], DataFrame]
+    settle: Callable[[], object] = lambda: None
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Run every ``interval``, such as ``"1 minute"``; without one, stop when caught up."""
@@ -52,6 +60,7 @@ class StreamJob:
             query.awaitTermination()
         finally:
             query.stop()
+        self.settle()
         return self.result()
 
 
@@ -92,7 +101,7 @@ def handling_batches(
 
 def appending(stream: DataFrame, path: str, name: str) -> StreamJob:
     """Append one copy of each id's row to the table ``name``, which itself tells the repeats."""
-    table = Table(stream.sparkSession, f"{path}/{name}", stream.schema)
+    table = stream_table(stream.sparkSession, f"{path}/{name}", stream.schema)
 
     def append(batch: DataFrame, label: str) -> None:
         table.append_unseen(batch, label=label)
@@ -102,11 +111,10 @@ def appending(stream: DataFrame, path: str, name: str) -> StreamJob:
 
 def upserting(aggregate: DataFrame, path: str, name: str, key: str) -> StreamJob:
     """Keep the table ``name`` at one current row per key, writing only the rows that change."""
-    spark = aggregate.sparkSession
-    table = Table(spark, f"{path}/{name}", aggregate.schema, [key], compact_after=FREQUENT_CHANGES)
+    table = stream_table(aggregate.sparkSession, f"{path}/{name}", aggregate.schema, [key])
 
     def upsert(batch: DataFrame, label: str) -> None:
-        if label in (commit.label for commit in table.commits()):
+        if table.has_written(label):
             # The rows are stored already, but the state advances only if the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:

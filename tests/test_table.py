@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stakewatch.schemas import ID, TEXT, schema
+from stakewatch.sources import table as tables
 from stakewatch.sources.scratch import materialize, scratch_path
 from stakewatch.sources.table import DELETE, INSERT, Table, publish, read_published
 from tests.support import assert_same_rows, frame
@@ -76,6 +77,23 @@ def test_compaction_keeps_rows_and_audit_columns_and_removes_nothing(spark, tmp_
     assert_same_rows(table.read(audit=True), [(1, "a", "import"), (2, "c", None), (3, "d", None)])
 
 
+def test_many_appends_leave_few_folders_to_open(spark, tmp_path, notes, monkeypatch):
+    table = Table(spark, str(tmp_path), NOTES, compact_after=6)
+    for number in range(40):
+        table.append(notes((number, "a")).coalesce(1), f"batch_{number}")
+        assert len(table.current()) <= 6
+    merges = [commit for commit in table.commits() if commit.kind == "merge"]
+    assert table.rows_of(*merges).count() < 4 * 40
+    table.append(notes((39, "replayed")), "batch_39")
+    assert table.read(before="batch_39").count() == 39
+
+    find, opened = tables.find, []
+    monkeypatch.setattr(tables, "find", lambda *where: opened.extend(find(*where)) or find(*where))
+    assert_same_rows(table.read(), [(number, "a") for number in range(40)])
+    assert len(opened) <= 6
+    assert not {marker.removesuffix("/_SUCCESS") for marker in opened} & set(table.superseded())
+
+
 def test_two_writers_at_once_are_noticed(table, notes):
     table.append(notes((1, "a")))
     (written,) = Path(table.path).glob("commit=0/*")
