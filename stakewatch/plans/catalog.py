@@ -12,12 +12,24 @@ from stakewatch.plans import (
     estimates,
     learning,
     loads,
+    logins,
     quality,
     reports,
     streams,
 )
 
-MODULES = (anomalies, behaviour, detectors, reports, estimates, learning, quality, loads, streams)
+MODULES = (
+    anomalies,
+    behaviour,
+    detectors,
+    estimates,
+    learning,
+    loads,
+    logins,
+    quality,
+    reports,
+    streams,
+)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -1,4 +1,4 @@
-"""The business constants that the operators use as defaults. Every threshold is strict."""
+"""The business constants that the operators use as defaults. Thresholds on amounts are strict."""
 
 from datetime import timedelta
 from decimal import Decimal
@@ -30,3 +30,11 @@ FILL_HIGHEST = 5000
 
 # A longer pause than this ends a session of play.
 SESSION_GAP = timedelta(minutes=30)
+
+# A burst is at least this many transactions of one user within the period.
+BURST_ROWS = 10
+BURST_PERIOD = timedelta(minutes=5)
+
+# A login is suspect after at least this many failures in a row, and so is the period that follows.
+GUESSING_FAILURES = 5
+TAKEOVER_PERIOD = timedelta(hours=24)

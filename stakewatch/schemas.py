@@ -3,6 +3,7 @@
 from pyspark.sql.types import (
     BooleanType,
     DataType,
+    DateType,
     DecimalType,
     LongType,
     StringType,
@@ -16,6 +17,7 @@ COUNT = LongType()
 TEXT = StringType()
 FLAG = BooleanType()
 TIME = TimestampNTZType()
+DAY = DateType()
 MONEY = DecimalType(10, 2)
 MONEY_TOTAL = DecimalType(20, 2)
 MONEY_MEAN = DecimalType(14, 6)
@@ -31,6 +33,7 @@ TRANSACTIONS = schema(id=ID, user_id=ID, amount=MONEY, transaction_date=TIME, is
 ACCOUNTS = schema(id=ID, username=TEXT, password_hash=TEXT, role=TEXT)
 FEED = schema(TRANSACTIONS, committed_at=TIME)
 PASSWORD_RESETS = schema(reset_id=ID, username=TEXT, password_hash=TEXT, requested_at=TIME)
+LOGIN_ATTEMPTS = schema(attempt_id=ID, username=TEXT, attempted_at=TIME, succeeded=FLAG)
 RAW_ACCOUNTS = schema(line_id=ID, id=ID, username=TEXT, password_hash=TEXT, role=TEXT)
 RAW_TRANSACTIONS = schema(
     line_id=ID,
@@ -50,6 +53,7 @@ INPUT_TABLES = {
     "incoming_transactions": RAW_TRANSACTIONS,
     "incoming_accounts": RAW_ACCOUNTS,
     "password_resets": PASSWORD_RESETS,
+    "login_attempts": LOGIN_ATTEMPTS,
 }
 
 # SQL expressions that fill an omitted column. An explicit null is not an omission.

@@ -106,8 +106,16 @@ def _raw_accounts(random: Random) -> list[tuple]:
     ]
 
 
+def _login_attempts(random: Random) -> list[tuple]:
+    names = [*NAMES, "ann", "ann", None, "nobody", "a_n", "zoe\u0308"]
+    return [
+        (number, random.choice(names), _time(random), _sometimes_null(random, random.random() < 0.2))
+        for number in random.sample(range(2000), 500)
+    ]
+
+
 def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
-    """The rows of all six input tables."""
+    """The rows of all input tables."""
     random = Random(seed)
     ids = random.sample(range(-20, 900), 300) + random.sample(range(2**40, 2**40 + 900), 300)
     new_ids = random.sample(range(2**40 + 900, 2**40 + 2000), 240) + [-500, 950]
@@ -132,4 +140,5 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "incoming_transactions": _with_repeats(random, _raw_transactions(random)),
         "incoming_accounts": _raw_accounts(random),
         "password_resets": _with_repeats(random, resets),
+        "login_attempts": _with_repeats(random, _login_attempts(random)),
     }
