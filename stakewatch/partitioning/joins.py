@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from stakewatch.functions.clock import day_of
 from stakewatch.partitioning.slices import SLICE, Slices
 from stakewatch.session import max_broadcast_bytes
 
@@ -72,12 +73,21 @@ def within_key_range(stored: DataFrame, delivered: DataFrame, key: str = "id") -
 
 
 def time_span(delivered: DataFrame, time: str, margin: timedelta) -> list[Column]:
-    """The first and last delivered time, widened by ``margin``, as constants for a scan filter."""
+    """The first and last delivered time, widened by ``margin``, as constants for a filter."""
     ends = (F.min(time) - F.lit(margin), F.max(time) + F.lit(margin))
     texts = delivered.agg(*(end.cast("string") for end in ends)).first()
     return [F.lit(text).cast("timestamp_ntz") for text in texts]
 
 
+def within_days(stored: DataFrame, delivered: DataFrame, time: str, margin: timedelta) -> DataFrame:
+    """The stored rows whose ``day`` meets the :func:`time_span` of the delivered ones.
+
+    Spark skips Parquet pages by dates, but not by zoneless timestamps; hence the extra column.
+    """
+    days = map(day_of, time_span(delivered, time, margin))
+    return stored.where(F.col("day").between(*days)).drop("day")
+
+
 def unseen_rows(delivered: DataFrame, stored: DataFrame, key: str = "id") -> DataFrame:
     """One copy of each delivered row whose key ``stored`` lacks. Equal keys mean equal rows."""
     known = within_key_range(stored.select(key), delivered, key)

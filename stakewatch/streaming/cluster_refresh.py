@@ -4,7 +4,7 @@ Rows age by their commit time rather than by the number of batches, so the model
 same pace whatever the trigger interval is.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +15,9 @@ from stakewatch.functions.columns import present
 from stakewatch.models.kmeans import cluster_tiers
 from stakewatch.models.tiers import AmountModel, cluster_costs
 from stakewatch.schemas import COUNT, TIME, schema
-from stakewatch.sources.table import Table
-from stakewatch.streaming.runner import StreamJob, handling_batches
+from stakewatch.streaming.runner import StreamJob, handling_batches, stream_table
+
+_CLOCK_QUANTILE = 0.9
 
 _MODEL = schema(
     prediction=IntegerType(),
@@ -40,17 +41,32 @@ def _first_model(history: DataFrame) -> DataFrame:
     )
 
 
+def _clock(batch: DataFrame, before: datetime | None, half_life: timedelta) -> list[datetime]:
+    """The model's time before and after the batch; nothing for an empty batch.
+
+    A few stray commit times must not decide it. So it follows a high quantile, in either
+    direction, and each row can move it by one half-life at most.
+    """
+    quantiles = F.percentile_approx("committed_at", [1 - _CLOCK_QUANTILE, _CLOCK_QUANTILE])
+    rows, times = batch.agg(F.count("*"), quantiles).first()
+    if not rows:
+        return []
+    before = before or times[0]
+    half_lives = (times[1] - before) / half_life
+    return [before, before + half_life * max(-rows, min(half_lives, rows))]
+
+
 def _refreshed(model: DataFrame, batch: DataFrame, half_life: timedelta) -> DataFrame:
     """Move each centre to the weighted mean of its past and of the batch's rows nearest to it."""
-    earliest, latest = batch.agg(F.min("committed_at"), F.max("committed_at")).first()
-    if latest is None:
-        return model
     clusters = sorted(model.select("prediction", "centre", "as_of").collect())
-    before = clusters[0].as_of or earliest
-    before, now = (F.lit(str(time)).cast(TIME) for time in (before, max(before, latest)))
+    times = _clock(batch, clusters[0].as_of, half_life)
+    if not times:
+        return model
+    before, now = (F.lit(str(time)).cast(TIME) for time in times)
 
     def remaining(time: Column) -> Column:
-        return F.pow(0.5, (ticks(now) - ticks(time)) / (half_life // MICROSECOND))
+        age = F.greatest(ticks(now) - ticks(time), F.lit(0))
+        return F.pow(0.5, age / (half_life // MICROSECOND))
 
     weight = remaining(F.col("committed_at"))
     arrived = (
@@ -85,11 +101,11 @@ def refresh_clusters(
 
     Unlike the other streams, the centres depend a little on how the rows fall into batches.
     """
-    model = Table(feed.sparkSession, f"{path}/model", _MODEL)
+    model = stream_table(feed.sparkSession, f"{path}/model", _MODEL)
     if not model.exists():
         model.replace(_first_model(history))
     rows = feed.select("id", "amount", "committed_at").where(present("amount"))
-    seen = Table(feed.sparkSession, f"{path}/history", rows.schema)
+    seen = stream_table(feed.sparkSession, f"{path}/history", rows.schema)
 
     def update(batch: DataFrame, label: str) -> None:
         fresh = seen.append_unseen(batch, label=label)

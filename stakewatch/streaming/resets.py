@@ -6,18 +6,21 @@ task.
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stakewatch.functions.clock import day_of
 from stakewatch.functions.columns import present
 from stakewatch.operators.accounts import pair_with_resets, with_account
 from stakewatch.operators.reports import high_value_rows
-from stakewatch.partitioning.joins import time_span
-from stakewatch.schemas import ID, MONEY, TEXT, TIME, schema
-from stakewatch.sources.table import Table
-from stakewatch.streaming.runner import StreamJob, handling_batches
+from stakewatch.partitioning.joins import within_days, within_key_range
+from stakewatch.schemas import DAY, ID, MONEY, TEXT, TIME, schema
+from stakewatch.session import side_by_side
+from stakewatch.sources.scratch import cached
+from stakewatch.streaming.runner import StreamJob, handling_batches, stream_table
 
 _STAKE = schema(id=ID, user_id=ID, amount=MONEY, transaction_date=TIME)
 _RESET = schema(reset_id=ID, username=TEXT, requested_at=TIME)
@@ -33,28 +36,46 @@ def high_value_after_reset(
     path: str,
     period: timedelta = timedelta(hours=1),
 ) -> StreamJob:
-    """Append to ``alerts`` each high stake with each reset of its account up to ``period`` ago."""
+    """Append to ``alerts`` each high stake with each reset of its account up to ``period`` ago.
+
+    A stake whose account is not known yet stays in ``waiting``, and is tried again with each batch
+    and each run. So the order in which stake, reset and account arrive makes no difference.
+    """
     spark = feed.sparkSession
-    seen_stakes = Table(spark, f"{path}/stakes", schema(_STAKE, username=TEXT))
-    seen_resets = Table(spark, f"{path}/resets", _RESET)
-    alerts = Table(spark, f"{path}/alerts", _ALERT)
-
-    def match(batch: DataFrame, label: str) -> None:
-        old_stakes = seen_stakes.read(before=label) if seen_stakes.exists() else None
-        stakes = batch.where(present("id")).select(_STAKE.names)
-        named = with_account(stakes.distinct(), current_accounts(), ["username"], "inner")
-        new_stakes = seen_stakes.append_unseen(named, "id", label)
-        requests = batch.where(present("reset_id")).select(_RESET.names)
-        new_resets = seen_resets.append_unseen(requests, "reset_id", label)
-        in_reach = F.col("requested_at").between(*time_span(new_stakes, "transaction_date", period))
-        pairs = pair_with_resets(new_stakes, seen_resets.read().where(in_reach), period)
-        if old_stakes is not None:
-            span = time_span(new_resets, "requested_at", period)
-            waiting = old_stakes.where(F.col("transaction_date").between(*span))
-            pairs = pairs.unionByName(pair_with_resets(waiting, new_resets, period))
-        alerts.append(pairs, label)
+    seen_stakes = stream_table(spark, f"{path}/stakes", schema(_STAKE, username=TEXT, day=DAY))
+    seen_resets = stream_table(spark, f"{path}/resets", schema(_RESET, day=DAY))
+    waiting = stream_table(spark, f"{path}/waiting", _STAKE)
+    alerts = stream_table(spark, f"{path}/alerts", _ALERT)
+
+    def match(stakes: DataFrame, requests: DataFrame) -> None:
+        """Every step can be repeated, and ``waiting`` changes last, so a stop loses nothing."""
+        dated_requests = requests.withColumn("day", day_of("requested_at"))
+        pending = stakes.union(waiting.read()).distinct()
+        with cached(with_account(pending, current_accounts(), ["username"])) as looked_up:
+            named = looked_up.where(present("username"))
+            side_by_side(
+                stakes.sparkSession,
+                lambda: seen_stakes.append_unseen(named.withColumn("day", day_of())),
+                lambda: seen_resets.append_unseen(dated_requests, "reset_id"),
+            )
+            old_resets = within_days(seen_resets.read(), named, "transaction_date", period)
+            old_stakes = within_days(seen_stakes.read(), requests, "requested_at", period)
+            pairs = pair_with_resets(named, old_resets, period)
+            pairs = pairs.unionByName(pair_with_resets(old_stakes, requests, period))
+            with cached(pairs.distinct()) as found:
+                raised = within_key_range(alerts.read(), found)
+                alerts.append(found.join(raised, ["id", "reset_id"], "left_anti"))
+            waiting.replace(looked_up.where(~present("username")))
+
+    def match_batch(batch: DataFrame, _: str) -> None:
+        requests = batch.where(present("reset_id")).select(_RESET.names).distinct()
+        match(batch.where(present("id")).select(_STAKE.names), requests)
+
+    def match_waiting() -> None:
+        if not with_account(waiting.read(), current_accounts(), [], "left_semi").isEmpty():
+            match(waiting.rows_of(), seen_resets.rows_of().drop("day"))
 
     high_stakes = high_value_rows(feed).where(present(*_STAKE.names)).select(_STAKE.names)
     named_resets = resets.where(present("username")).select(_RESET.names)
     both = high_stakes.unionByName(named_resets, allowMissingColumns=True)
-    return handling_batches(both, path, match, alerts.read)
+    return replace(handling_batches(both, path, match_batch, alerts.read), settle=match_waiting)
