@@ -8,40 +8,78 @@ from stakewatch.operators.spike_changes import (
     mark_arrivals,
     rows_around,
     spike_changes,
+    still_needed,
+    with_expiry,
 )
 from stakewatch.operators.spikes import spikes
 from stakewatch.partitioning.joins import unseen_rows
-from stakewatch.schemas import ID, MONEY, MONEY_MEAN, TEXT, TIME, schema
+from stakewatch.schemas import DAY, ID, MONEY, MONEY_MEAN, TEXT, TIME, schema
+from stakewatch.session import side_by_side
 from stakewatch.sources.scratch import cached
 from stakewatch.sources.table import DELETE, FREQUENT_CHANGES, INSERT, UPSERT, Table
 
 _SPIKE = schema(id=ID, user_id=ID, amount=MONEY, avg_last_3=MONEY_MEAN, transaction_date=TIME)
+_PAST_ROW = schema(id=ID, user_id=ID, amount=MONEY, transaction_date=TIME, needed_until=DAY)
+_CHANGE = (*HISTORY_COLUMNS, "avg_last_3", "change_type")
+
+
+def _by_expiry(rows: DataFrame) -> DataFrame:
+    """Lay rows out so that Parquet's statistics let a scan skip those that have expired."""
+    ranges = with_expiry(rows).repartitionByRange("needed_until", "id")
+    return ranges.sortWithinPartitions("needed_until")
 
 
 class SpikeTable:
-    """The spikes of some history. An update scores and writes only the rows that it affects."""
+    """The spikes of all rows taken in. An update scores and writes only the rows that it affects.
+
+    The rows are kept in ``history``, in the order in which they stop mattering. An update reads
+    those from its earliest arrival on and a few more per user, whatever the history's length.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, compact_after: int = FREQUENT_CHANGES):
+        self.table = Table(spark, path, _SPIKE, ["id"], schema(change_type=TEXT), compact_after)
+        self.history = Table(
+            spark, f"{path}_history", _PAST_ROW, compact_after=compact_after, arrange=_by_expiry
+        )
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, _SPIKE, ["id"], schema(change_type=TEXT), FREQUENT_CHANGES)
+    def start(self, transactions: DataFrame) -> None:
+        """Begin with these rows and their spikes, unless that has been done."""
+        builds = {self.table: spikes, self.history: _by_expiry}
 
-    def start(self, history: DataFrame) -> None:
-        """Store the spikes of ``history``, unless the table exists."""
-        if not self.table.exists():
-            self.table.replace(spikes(history))
+        def build(table: Table) -> None:
+            if not table.exists():
+                table.replace(builds[table](transactions))
 
-    def add(self, history: DataFrame | None, arrivals: DataFrame, label: str = "") -> DataFrame:
-        """Take in rows that ``history`` lacks, and return the changes to the table.
+        side_by_side(self.table.spark, lambda: build(self.table), lambda: build(self.history))
 
-        ``history`` is what the table has described until now, or None if that is nothing.
+    def add(self, delivered: DataFrame) -> DataFrame:
+        """Take in rows, among which may be repeats and known ids, and return the table's changes.
+
+        New rows are recorded first and scored afterwards, so a stopped update is finished by the
+        next one, and offering the same rows again finds nothing to change.
         """
-        surroundings = None if history is None else rows_around(history, arrivals)
+        left_over = self._score_last_arrivals()
+        rows = delivered.select(*HISTORY_COLUMNS)
+        unseen = unseen_rows(rows, self.history.read()) if self.history.exists() else rows.distinct()
+        with cached(unseen) as arrivals:
+            if arrivals.count():
+                self.history.append(with_expiry(arrivals).sortWithinPartitions("needed_until"))
+        return left_over.union(self._score_last_arrivals())
+
+    def _score_last_arrivals(self) -> DataFrame:
+        """Apply and return what the history's last append changes, unless that has been done."""
+        *earlier, last = self.history.current() or [None]
+        label = f"history_{last.number}" if last and last.kind == "append" else None
+        if label is None or self.table.has_written(label):
+            return self.table.rows_of().select(*_CHANGE)
+        arrivals, surroundings = self.history.rows_of(last), None
+        if earlier:
+            past = still_needed(self.history.rows_of(*earlier), arrivals)
+            surroundings = rows_around(past, arrivals)
         kind = F.col("change_type")
         action = F.when(kind == "added", INSERT).when(kind == "removed", DELETE).otherwise(UPSERT)
         with cached(mark_arrivals(surroundings, arrivals)) as marked:
-            changes = spike_changes(marked, self.table.read())
-            return self.table.apply(changes, action, label).select(changes.columns)
-
-    def add_feed(self, history: DataFrame, feed: DataFrame) -> DataFrame:
-        """Take in a feed with repeats and known ids. Doing so again finds nothing to change."""
-        with cached(unseen_rows(feed.select(*HISTORY_COLUMNS), history)) as arrivals:
-            return self.add(history, arrivals)
+            # The surroundings also tell the old verdicts, so the spike table itself is not read.
+            old_spikes = spikes(marked.where(~F.col("is_new"))) if earlier else self.table.rows_of()
+            changes = spike_changes(marked, old_spikes)
+            return self.table.apply(changes, action, label).select(*_CHANGE)

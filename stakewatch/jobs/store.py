@@ -11,8 +11,9 @@ from stakewatch.operators import quality
 from stakewatch.operators.conform import conform_table, highest_id
 from stakewatch.partitioning.joins import within_key_range
 from stakewatch.rules import FILL_ROWS
-from stakewatch.schemas import COUNT, ID, TEXT, TIME, schema
+from stakewatch.schemas import COUNT, FLAG, ID, TEXT, TIME, schema
 from stakewatch.session import side_by_side
+from stakewatch.sources.scratch import cached
 from stakewatch.sources.synthetic import generate_transactions
 from stakewatch.sources.table import INSERT, UPSERT, Table
 
@@ -20,6 +21,7 @@ logger = logging.getLogger(__name__)
 
 _DEFAULT = schema(table_name=TEXT, column_name=TEXT, default=TEXT)
 _VIOLATION = schema(table_name=TEXT, column_name=TEXT, rule_name=TEXT, violations=COUNT)
+_CLASH = schema(id=ID, delivered=schemas.TRANSACTIONS, stored=schemas.TRANSACTIONS)
 
 
 class Store:
@@ -33,7 +35,7 @@ class Store:
             f"{path}/user_transactions",
             schemas.TRANSACTIONS,
             key=["id"],
-            audit=schema(line_id=ID, batch_id=ID, change_type=TEXT),
+            audit=schema(line_id=ID, batch_id=ID, change_type=TEXT, is_local=FLAG),
         )
         self.accounts = Table(
             spark,
@@ -44,6 +46,7 @@ class Store:
         )
         self.column_defaults = Table(spark, f"{path}/column_defaults", _DEFAULT)
         self.rule_violations = Table(spark, f"{path}/rule_violations", _VIOLATION)
+        self.id_clashes = Table(spark, f"{path}/id_clashes", _CLASH)
 
     def profile(self) -> DataFrame:
         """One row per column of the two main tables, with its counts and the table's next id."""
@@ -96,26 +99,37 @@ def bulk_fill(
     generated = generate_transactions(
         store.spark, rows, seed=seed, first_id=first_id, first_user=first_user
     )
-    return store.transactions.append(generated, label).select(generated.columns)
+    local = generated.withColumn("is_local", F.lit(True))
+    return store.transactions.append(local, label).select(generated.columns)
 
 
-def merge_feed(store: Store, feed: DataFrame) -> DataFrame:
+def merge_feed(store: Store, feed: DataFrame, keep_local: bool = False) -> DataFrame:
     """Upsert delivered rows by id, and return those that were ``inserted`` or ``updated``.
 
     Only the feed's id range is read and only the changed rows are written, so the cost follows the
     feed and not the table.
+
+    Loads and fills take their ids from the store, so the source may later hand out the same id for
+    another transaction. Both rows of such a clash are recorded in ``id_clashes``. The delivered one
+    then replaces the stored one, unless ``keep_local`` is set.
     """
     columns = schemas.TRANSACTIONS.names
     stored = within_key_range(store.transactions.read(audit=True), feed).select(
-        "id", F.struct(*columns).alias("stored"), "line_id", "batch_id"
+        "id", F.struct(*columns).alias("stored"), "line_id", "batch_id", "is_local"
     )
-    is_new = F.col("stored").isNull()
-    changes = (
+    is_new, clashes = F.col("stored").isNull(), F.col("is_local").eqNullSafe(True)
+    differences = (
         feed.select(columns)
         .distinct()
         .join(stored, "id", "left")
-        .where(~F.col("stored").eqNullSafe(F.struct(*columns)))
+        .withColumn("delivered", F.struct(*columns))
+        .where(~F.col("stored").eqNullSafe(F.col("delivered")))
         .withColumn("change_type", F.when(is_new, "inserted").otherwise("updated"))
     )
-    written = store.transactions.apply(changes, F.when(is_new, INSERT).otherwise(UPSERT))
+    with cached(differences) as changes:
+        if clash_count := changes.where(clashes).count():
+            store.id_clashes.append_unseen(changes.where(clashes))
+            logger.warning("%d delivered ids were already given out here", clash_count)
+        accepted = (changes.where(~clashes) if keep_local else changes).drop("is_local")
+        written = store.transactions.apply(accepted, F.when(is_new, INSERT).otherwise(UPSERT))
     return written.select(*columns, "change_type")

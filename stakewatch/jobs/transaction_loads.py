@@ -10,7 +10,7 @@ from stakewatch.operators.conform import LOADED
 from stakewatch.partitioning.joins import skew_safe_join, unseen_rows
 from stakewatch.schemas import COUNT, FLAG, ID, MONEY, TEXT, TIME, TRANSACTIONS, schema
 from stakewatch.session import side_by_side
-from stakewatch.sources.scratch import materialize
+from stakewatch.sources.scratch import cached, materialize
 from stakewatch.sources.table import DELETE, UPSERT, Table
 
 _LINE = schema(
@@ -27,6 +27,12 @@ _BAD_LINE = schema(
 _REJECTION = schema(batch_id=ID, line_id=ID, reason=TEXT, bad_lines=COUNT)
 
 
+def _check_unsettled(lines: DataFrame, settled: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The checked lines that ``settled`` lacks. The join with the accounts reads them repeatedly."""
+    with cached(unseen_rows(lines, settled, "line_id")) as fresh:
+        return materialize(conform.check_transaction_lines(fresh, accounts))
+
+
 class BatchLoader:
     """Inserts raw lines into the store as a database would: one bad line fails its whole batch."""
 
@@ -43,8 +49,7 @@ class BatchLoader:
         that was rejected is judged anew when its bad line is offered again, and not before.
         """
         stored = self.store.transactions.read(audit=True)
-        fresh = unseen_rows(lines, stored, "line_id")
-        checked = materialize(conform.check_transaction_lines(fresh, accounts))
+        checked = _check_unsettled(lines, stored, accounts)
         retried = self.rejected.read().join(checked, "line_id", "left_semi")
         verdicts = retried.withColumn("action", F.lit(DELETE)).unionByName(
             conform.rejected_batches(checked).withColumn("action", F.lit(UPSERT))
@@ -53,7 +58,7 @@ class BatchLoader:
         typed, rejected = checked.select(_LINE.names), self.rejected.read().select("batch_id")
         sound = skew_safe_join(typed, rejected, ["batch_id"], "left_anti", row_id="line_id")
         numbered = conform.assign_ids(sound, ["line_id"], conform.highest_id(stored) + 1)
-        self.store.transactions.append(numbered)
+        self.store.transactions.append(numbered.withColumn("is_local", F.lit(True)))
 
     def loaded(self) -> DataFrame:
         """The stored transactions that came from raw lines, with their line and batch."""
@@ -71,8 +76,7 @@ class LineLoader:
 
     def load(self, lines: DataFrame, accounts: DataFrame) -> None:
         """Settle the lines that neither table holds yet."""
-        fresh = unseen_rows(lines, self.outcomes(), "line_id")
-        checked = materialize(conform.check_transaction_lines(fresh, accounts))
+        checked = _check_unsettled(lines, self.outcomes(), accounts)
         side_by_side(
             self.spark,
             lambda: self.loaded.append(checked.where(F.col("status") == LOADED)),

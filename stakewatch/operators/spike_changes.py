@@ -3,18 +3,22 @@
 An arrival affects only itself and the few rows after it, so only those are scored again.
 """
 
-from datetime import date
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stakewatch.functions.clock import day_of
 from stakewatch.functions.columns import present
 from stakewatch.operators.history import HISTORY_ORDER, USER, Trailing, UserHistory
-from stakewatch.partitioning.joins import skew_safe_join
+from stakewatch.partitioning.joins import skew_safe_join, time_span
+from stakewatch.partitioning.slices import Slices
 from stakewatch.rules import HISTORY_ROWS, SPIKE_FACTOR
 
 HISTORY_COLUMNS = ("id", "user_id", "amount", "transaction_date")
 
+_FOREVER = "date'9999-12-31'"
+
 
 def _thinned(rows: DataFrame) -> DataFrame:
     """Of each user's rows, all from ``since`` on and the last few before.
@@ -55,10 +59,24 @@ def rows_around(history: DataFrame, arrivals: DataFrame) -> DataFrame:
     return _thinned(skew_safe_join(history.select(*HISTORY_COLUMNS), spans, USER, nulls_match=True))
 
 
-def history_digest(history: DataFrame, horizon: date) -> DataFrame:
-    """The part of ``history`` that is enough for any arrivals not dated before ``horizon``."""
-    since = F.lit(horizon.isoformat()).cast("timestamp_ntz")
-    return _thinned(history.withColumns({"since": since, "undated": F.lit(True)}))
+def with_expiry(history: DataFrame) -> DataFrame:
+    """Add ``needed_until``: arrivals dated after it can be scored without the row.
+
+    That is the day of the user's third next row. A user's last rows are needed for good, and so
+    are the first ones, ahead of which undated arrivals go. More rows can only bring the true day
+    forward, so one that was worked out from a part of the history stays safe.
+    """
+    slices = Slices.plan(history, USER, HISTORY_ORDER)
+    later = F.lead("transaction_date", HISTORY_ROWS).over(slices.window)
+    earlier = F.lag("transaction_date", HISTORY_ROWS).over(slices.window)
+    until = F.coalesce(F.when(earlier.isNotNull(), day_of(later)), F.expr(_FOREVER))
+    return slices.label(history).select(*HISTORY_COLUMNS, until.alias("needed_until"))
+
+
+def still_needed(history: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The rows of :func:`with_expiry` that the arrivals may need, by a filter in the scan."""
+    earliest, _ = time_span(arrivals, "transaction_date", timedelta())
+    return history.where(F.col("needed_until") >= F.coalesce(day_of(earliest), F.expr(_FOREVER)))
 
 
 def mark_arrivals(surroundings: DataFrame | None, arrivals: DataFrame) -> DataFrame:
@@ -69,8 +87,8 @@ def mark_arrivals(surroundings: DataFrame | None, arrivals: DataFrame) -> DataFr
     return rows.unionByName(surroundings.withColumn("is_new", F.lit(False)))
 
 
-def spike_changes(marked: DataFrame, stored_spikes: DataFrame) -> DataFrame:
-    """The rows whose result differs from ``stored_spikes``, with their new ``avg_last_3``.
+def spike_changes(marked: DataFrame, old_spikes: DataFrame) -> DataFrame:
+    """The rows whose result differs from ``old_spikes``, with their new ``avg_last_3``.
 
     ``change_type`` is ``added``, ``removed`` or ``revised``, the last for a spike with a new mean.
     """
@@ -88,7 +106,7 @@ def spike_changes(marked: DataFrame, stored_spikes: DataFrame) -> DataFrame:
         .when(~F.col("is_spike"), "removed")
         .when(old_mean != F.col("avg_last_3"), "revised")
     )
-    old_means = stored_spikes.select("id", F.col("avg_last_3").alias("old_mean"))
+    old_means = old_spikes.select("id", F.col("avg_last_3").alias("old_mean"))
     return (
         affected.join(old_means, "id", "left")
         .select(*HISTORY_COLUMNS, "avg_last_3", change.alias("change_type"))

@@ -1,5 +1,6 @@
 """Bursts of many transactions in a short time, which the amount detectors miss."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,9 +10,10 @@ from stakewatch.functions.clock import MICROSECOND, ticks
 from stakewatch.functions.columns import present
 from stakewatch.functions.money import cents, from_cents
 from stakewatch.operators.history import USER
-from stakewatch.partitioning.joins import HIGHEST_ID, LOWEST_ID
+from stakewatch.partitioning.joins import HIGHEST_ID, LOWEST_ID, skew_safe_join
 from stakewatch.partitioning.running import add_carry, carry_table
 from stakewatch.partitioning.slices import SLICE, Slices
+from stakewatch.rules import BURST_PERIOD, BURST_ROWS
 from stakewatch.schemas import MONEY_TOTAL
 from stakewatch.sources.scratch import materialize
 
@@ -90,7 +92,19 @@ def recent_activity(transactions: DataFrame, period: timedelta) -> DataFrame:
 
 
 def velocity_bursts(
-    transactions: DataFrame, period: timedelta = timedelta(minutes=5), min_rows: int = 10
+    transactions: DataFrame, period: timedelta = BURST_PERIOD, min_rows: int = BURST_ROWS
 ) -> DataFrame:
     """The rows whose user made at least ``min_rows`` transactions in the ``period`` up to them."""
     return recent_activity(transactions, period).where(F.col("recent_count") >= min_rows)
+
+
+def near(rows: DataFrame, others: DataFrame, period: timedelta, steps: Sequence[int]) -> DataFrame:
+    """The rows that lie one of ``steps`` stretches after one of their own user's ``others``.
+
+    The clock is cut into stretches of one ``period``.
+    """
+    stretch = ticks("transaction_date", period)
+    reached = F.explode(F.array(*(stretch + step for step in steps))).alias("stretch")
+    wanted = others.select(*USER, reached).distinct()
+    placed = rows.withColumn("stretch", stretch)
+    return skew_safe_join(placed, wanted, [*USER, "stretch"], "left_semi").select(rows.columns)

@@ -6,8 +6,11 @@ it is, so these jobs can follow each other in one store.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stakewatch.jobs import compaction
 from stakewatch.jobs import store as store_jobs
 from stakewatch.jobs.account_loads import AccountLoader, PasswordResets
+from stakewatch.jobs.feed_store import FeedStore
+from stakewatch.jobs.load_run import run_loads
 from stakewatch.jobs.spike_table import SpikeTable
 from stakewatch.jobs.store import Store
 from stakewatch.jobs.transaction_loads import BatchLoader, LineLoader
@@ -214,14 +217,50 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY requested_at DESC, reset_id
 """
 
 
+def full_load_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load accounts, resets, the feed and raw batches in one run, and account for every row."""
+    return run_loads(Store(spark, output_path(spark, output_dir)), data_dir)
+
+
+def release_quarantine(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Import the raw accounts, and store the held-back transactions whose user now has one.
+
+    It works on the tables of ``stream_ingest_transactions``, which must not run meanwhile.
+    """
+    store = _store_with_accounts(spark, data_dir, output_dir)
+    feed_store = FeedStore(spark, f"{store.path}/stream_ingest_transactions")
+    feed_store.admit(read_feed(spark, data_dir), store.accounts.read())
+    AccountLoader(store).load(read_input(spark, data_dir, "incoming_accounts"))
+    feed_store.release(store.accounts.read())
+    return feed_store.ever_held()
+
+
+RELEASE_QUARANTINE_SQL = f"""
+SELECT DISTINCT *,
+       CASE WHEN user_id IN (SELECT id FROM ({LOAD_ACCOUNTS_SQL}) WHERE status = 'loaded')
+            THEN 'released' ELSE 'held' END AS status
+FROM transaction_feed
+WHERE {UNKNOWN_USER_SQL}
+"""
+
+
+def compact_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Upsert the feed week by week, fold all writes into one, and list the folders that may go."""
+    table = _store_with_transactions(spark, data_dir, output_dir).transactions
+    compaction.upsert_by_week(table, read_feed(spark, data_dir))
+    compaction.fold(table)
+    return compaction.write_log(table)
+
+
 def incremental_spike_update(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Bring a stored spike table up to date with the feed, and report what changed."""
-    history = read_transactions(spark, data_dir)
     spikes = SpikeTable(spark, f"{output_path(spark, output_dir)}/spikes")
-    spikes.start(history)
-    return spikes.add_feed(history, read_feed(spark, data_dir))
+    spikes.start(read_transactions(spark, data_dir))
+    return spikes.add(read_feed(spark, data_dir))
 
 
 INCREMENTAL_SPIKE_UPDATE_SQL = f"""

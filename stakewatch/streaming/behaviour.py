@@ -1,4 +1,4 @@
-"""Spikes and tilt on the stream.
+"""Spikes, bursts and tilt on the stream.
 
 A late row can undo an earlier alert, and any part of a user's past may be needed to tell. That
 past is kept in a stored table, where a very active user spreads over many tasks; as per-key state
@@ -7,48 +7,57 @@ it would be a single value.
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stakewatch.functions.clock import day_of
 from stakewatch.functions.columns import present
 from stakewatch.jobs.spike_table import SpikeTable
 from stakewatch.operators.sessions import is_tilt, merge_pieces, session_pieces
 from stakewatch.operators.spike_changes import HISTORY_COLUMNS
-from stakewatch.partitioning.joins import time_span
-from stakewatch.rules import SESSION_GAP
-from stakewatch.schemas import TRANSACTIONS
+from stakewatch.operators.velocity import near, velocity_bursts
+from stakewatch.partitioning.joins import time_span, within_days
+from stakewatch.rules import BURST_PERIOD, BURST_ROWS, SESSION_GAP
+from stakewatch.schemas import COUNT, DAY, ID, MONEY_TOTAL, TIME, TRANSACTIONS, schema
 from stakewatch.sources.scratch import cached
-from stakewatch.sources.table import DELETE, FREQUENT_CHANGES, INSERT, Table
-from stakewatch.streaming.history import StreamHistory
-from stakewatch.streaming.runner import StreamJob, handling_batches
+from stakewatch.sources.table import DELETE, FREQUENT_CHANGES, INSERT
+from stakewatch.streaming.runner import StreamJob, handling_batches, stream_table
 
+_BURST = schema(
+    id=ID, user_id=ID, transaction_date=TIME, recent_count=COUNT, recent_amount=MONEY_TOTAL
+)
 _SESSION_KEY = ("user_id", "session_start")
 _REPORTED = ("session_end", "row_count", "first_amount", "max_amount", "total_amount")
 
 
-def spike_alerts(
-    feed: DataFrame,
-    path: str,
-    digest_every: int = FREQUENT_CHANGES,
-    margin: timedelta = timedelta(days=30),
+def spike_alerts(feed: DataFrame, path: str, compact_after: int = FREQUENT_CHANGES) -> StreamJob:
+    """Keep ``alerts`` equal to the spikes among all the rows delivered so far."""
+    alerts = SpikeTable(feed.sparkSession, f"{path}/alerts", compact_after)
+    rows = feed.select(*HISTORY_COLUMNS)
+    return handling_batches(rows, path, lambda batch, _: alerts.add(batch), alerts.table.read)
+
+
+def burst_alerts(
+    feed: DataFrame, path: str, period: timedelta = BURST_PERIOD, min_rows: int = BURST_ROWS
 ) -> StreamJob:
-    """Keep ``alerts`` equal to the spikes among all the rows delivered so far.
+    """Keep ``alerts`` equal to the velocity bursts among all the rows delivered so far.
 
-    ``digest_every`` and ``margin`` tune how much of the :class:`StreamHistory` a batch reads.
+    A late row can raise or change alerts, but never withdraw one. Only the arrivals' own users are
+    counted again, and only within a few periods of each arrival.
     """
-    rows = feed.select(*HISTORY_COLUMNS)
-    history = StreamHistory(feed.sparkSession, path, digest_every, margin)
-    alerts = SpikeTable(feed.sparkSession, f"{path}/alerts")
+    rows = feed.select(*HISTORY_COLUMNS).where(present("user_id", "transaction_date"))
+    history = stream_table(feed.sparkSession, f"{path}/history", schema(rows.schema, day=DAY))
+    alerts = stream_table(feed.sparkSession, f"{path}/alerts", _BURST, ["id"])
 
     def update(batch: DataFrame, label: str) -> None:
-        arrivals = history.rows.append_unseen(batch, label=label)
-        alerts.add(history.needed_for(arrivals, label), arrivals, label)
+        arrivals = history.append_unseen(batch.withColumn("day", day_of()), label=label)
+        in_reach = within_days(history.read(), arrivals, "transaction_date", 2 * period)
+        with cached(near(in_reach, arrivals, period, (-1, 0, 1))) as context:
+            bursts = velocity_bursts(context, period, min_rows)
+            # Only from an arrival's own stretch on does the context hold a row's whole period.
+            alerts.upsert(near(bursts, arrivals, period, (0, 1)), label)
 
-    return handling_batches(rows, path, update, alerts.table.read)
-
-
-def _overlaps(since: Column, until: Column) -> Column:
-    return (F.col("session_end") >= since) & (F.col("session_start") <= until)
+    return handling_batches(rows, path, update, alerts.read)
 
 
 def _session_changes(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -58,15 +67,17 @@ def _session_changes(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
         (F.min("session_start") - F.lit(SESSION_GAP)).alias("since"),
         (F.max("session_end") + F.lit(SESSION_GAP)).alias("until"),
     )
+    earliest, _ = time_span(arrivals, "transaction_date", SESSION_GAP)
     outdated = (
-        stored.where(_overlaps(*time_span(arrivals, "transaction_date", SESSION_GAP)))
+        stored.where(F.col("last_day") >= day_of(earliest))
         .join(reach, "user_id")
-        .where(_overlaps(F.col("since"), F.col("until")))
-        .select(stored.columns)
+        .where("session_end >= since AND session_start <= until")
+        .select(pieces.columns)
     )
     merged = merge_pieces(outdated.unionByName(pieces))
     deletions = outdated.withColumn("action", F.lit(DELETE))
-    return deletions.unionByName(merged.withColumn("action", F.lit(INSERT)))
+    changes = deletions.unionByName(merged.withColumn("action", F.lit(INSERT)))
+    return changes.withColumn("last_day", day_of("session_end"))
 
 
 def tilt_sessions(feed: DataFrame, path: str) -> StreamJob:
@@ -76,15 +87,11 @@ def tilt_sessions(feed: DataFrame, path: str) -> StreamJob:
     """
     spark = feed.sparkSession
     stakes = feed.where(F.col("amount") > 0).where(present("user_id", "transaction_date"))
-    summaries = session_pieces(stakes)
-
-    def table(name: str, shape: DataFrame) -> Table:
-        folder = f"{path}/{name}"
-        return Table(spark, folder, shape.schema, _SESSION_KEY, compact_after=FREQUENT_CHANGES)
-
-    history = Table(spark, f"{path}/history", TRANSACTIONS)
-    sessions = table("sessions", summaries)
-    reported = table("tilt_sessions", summaries.select(*_SESSION_KEY, *_REPORTED))
+    summaries = session_pieces(stakes).withColumn("last_day", day_of("session_end"))
+    reports = summaries.select(*_SESSION_KEY, *_REPORTED)
+    history = stream_table(spark, f"{path}/history", TRANSACTIONS)
+    sessions = stream_table(spark, f"{path}/sessions", summaries.schema, _SESSION_KEY)
+    reported = stream_table(spark, f"{path}/tilt_sessions", reports.schema, _SESSION_KEY)
 
     def update(batch: DataFrame, label: str) -> None:
         arrivals = history.append_unseen(batch, label=label)

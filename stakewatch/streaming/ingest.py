@@ -3,13 +3,8 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from stakewatch.operators.quality import orphan_rows
-from stakewatch.partitioning.joins import unseen_rows
-from stakewatch.schemas import FEED
-from stakewatch.sources.scratch import cached
-from stakewatch.sources.table import Table
+from stakewatch.jobs.feed_store import FeedStore
 from stakewatch.streaming.runner import StreamJob, handling_batches
 
 
@@ -20,17 +15,9 @@ def ingest_transactions(
 
     ``current_accounts`` is called for every batch, so accounts opened meanwhile are known.
     """
-    stored = Table(feed.sparkSession, f"{path}/stored", FEED)
-    quarantine = Table(feed.sparkSession, f"{path}/quarantine", FEED)
+    store = FeedStore(feed.sparkSession, path)
 
-    def both(before: str | None = None) -> DataFrame:
-        good = stored.read(before=before).withColumn("destination", F.lit("stored"))
-        return good.union(quarantine.read(before=before).select("*", F.lit("quarantine")))
+    def admit(batch: DataFrame, label: str) -> None:
+        store.admit(batch, current_accounts(), label)
 
-    def route(batch: DataFrame, label: str) -> None:
-        with cached(unseen_rows(batch, both(before=label))) as fresh:
-            held_back = quarantine.append(orphan_rows(fresh, current_accounts()), label)
-            # The rest is taken from what was written: the accounts may change before a replay.
-            stored.append(fresh.join(held_back.select("id"), "id", "left_anti"), label)
-
-    return handling_batches(feed, path, route, both)
+    return handling_batches(feed, path, admit, store.placed)

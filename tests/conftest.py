@@ -69,7 +69,7 @@ def despite_stops(monkeypatch):
     def run(job: Callable):
         with monkeypatch.context() as patch:
             patch.setattr(Table, "_write", write_then_stop)
-            for _ in range(10):
+            for _ in range(20):
                 try:
                     return job()
                 except Exception as error:

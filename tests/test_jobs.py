@@ -11,10 +11,13 @@ from stakewatch.jobs.spike_table import SpikeTable
 from stakewatch.jobs.store import Store, bulk_fill, init_store, merge_feed
 from stakewatch.jobs.transaction_loads import BatchLoader, LineLoader
 from stakewatch.jobs.user_stats import UserStats
+from stakewatch.operators.spike_changes import still_needed
 from stakewatch.operators.spikes import spikes
 from stakewatch.plans import detectors, loads, reports
 from stakewatch.schemas import ACCOUNTS, FEED, PASSWORD_RESETS, RAW_TRANSACTIONS
 from stakewatch.sources.inputs import read_feed, read_transactions
+from stakewatch.sources.table import read_published
+from tests.awkward import awkward_tables
 from tests.support import (
     add_file,
     assert_matches_sql,
@@ -22,7 +25,9 @@ from tests.support import (
     at,
     frame,
     money,
+    rows_scanned,
     run_sql,
+    shared_data,
     specification,
     transaction,
     tuples,
@@ -40,6 +45,7 @@ RESTARTABLE = [
     loads.load_transactions_with_quarantine,
     loads.load_accounts,
     loads.apply_password_resets,
+    loads.release_quarantine,
     loads.incremental_user_stats,
     detectors.daily_fraud_summary,
 ]
@@ -144,6 +150,96 @@ def test_the_spike_table_follows_the_feed_once(spark, awkward_dir, tmp_path):
     assert_same_rows(SpikeTable(spark, f"{tmp_path}/spikes").table.read(), spikes(everything))
 
 
+def test_a_stopped_spike_update_is_finished(spark, awkward_dir, tmp_path, despite_stops):
+    spike_table = SpikeTable(spark, f"{tmp_path}/spikes")
+    despite_stops(lambda: spike_table.start(read_transactions(spark, awkward_dir)))
+    despite_stops(lambda: spike_table.add(read_feed(spark, awkward_dir)))
+    everything = frame(spark, tuples(run_sql(loads.APPEND_ROWS_SQL, awkward_dir)))
+    assert_same_rows(spike_table.table.read(), spikes(everything))
+
+
+def test_a_days_update_reads_under_a_quarter_of_the_history(spark, tmp_path):
+    history = read_transactions(spark, shared_data("sf0.1"))
+    day = read_feed(spark, shared_data("sf0.1")).where("date(committed_at) = '2024-07-15'")
+    spike_table = SpikeTable(spark, f"{tmp_path}/spikes")
+    spike_table.start(history)
+    assert rows_scanned(still_needed(spike_table.history.read(), day)) < history.count() / 4
+
+
+def test_a_full_load_accounts_for_every_row(spark, awkward_dir, store, despite_stops):
+    totals = despite_stops(lambda: loads.full_load_run(spark, awkward_dir, store.path)).collect()
+    for name, rows in awkward_tables().items():
+        counted = sum(total.row_count for total in totals if total.input_table == name)
+        assert counted == (0 if name == "login_attempts" else len(rows))
+    ledger = read_published(spark, f"{store.path}/ledger")
+    outcomes = {
+        "input_table = 'incoming_accounts'": f"SELECT line_id, status FROM ({loads.LOAD_ACCOUNTS_SQL})",
+        "input_table = 'transaction_feed'": (
+            f"SELECT id, change_type FROM ({loads.MERGE_FEED_SQL})"
+            " SEMI JOIN transaction_feed USING (id)"
+        ),
+        "outcome IN ('applied', 'missing')": (
+            f"SELECT DISTINCT reset_id, 'applied' FROM ({loads.APPLY_PASSWORD_RESETS_SQL})"
+            " WHERE reset_id IS NOT NULL"
+        ),
+    }
+    for part, sql in outcomes.items():
+        assert_same_rows(ledger.where(part).select("input_id", "outcome"), run_sql(sql, awkward_dir))
+    added = {"user_transactions": "stored", "transaction_feed": "inserted"}
+    added |= {"incoming_transactions": "loaded"}
+    expected = sum(t.distinct_count for t in totals if added.get(t.input_table) == t.outcome)
+    ids = tuples(store.transactions.read().select("id"))
+    assert len(ids) == len(set(ids)) == expected
+
+
+def test_a_later_feed_overwrites_no_loaded_transaction(spark, tmp_path, store):
+    line = (1, 1, at(0), 1, "777", "DEFAULT", "DEFAULT")
+    data_dir = write_tables(tmp_path / "data", user_accounts=[ANN], incoming_transactions=[line])
+    loads.full_load_run(spark, data_dir, store.path)
+    add_file(tmp_path / "data", "transaction_feed", [(*transaction(1, 1, 5), at(0))])
+    totals = loads.full_load_run(spark, data_dir, store.path)
+    assert ("transaction_feed", "id_clash", 1, 1) in tuples(totals)
+    assert tuples(store.transactions.read().select("id", "amount")) == [(1, 777)]
+    assert tuples(store.id_clashes.read().select("stored.amount", "delivered.amount")) == [(777, 5)]
+
+
+def test_a_plain_merge_records_the_local_row_that_it_replaces(spark, store, accounts, caplog):
+    (generated,) = tuples(bulk_fill(store, accounts, rows=1))
+    merge_feed(store, frame(spark, [(*transaction(1, 1, 5), at(0))], FEED))
+    assert tuples(store.transactions.read()) == [transaction(1, 1, 5)]
+    assert tuples(store.id_clashes.read().select("stored.*")) == [generated]
+    assert "1 delivered ids were already given out" in caplog.text
+
+
+def test_weekly_upserts_fold_into_one_write_that_needs_no_other(spark, tmp_path, despite_stops):
+    monday = 3 * 24 * 60
+    feed = [
+        (*transaction(1, 1, None, fraud=None), at(monday - 0.001)),
+        *[(*transaction(3, 1, 30, fraud=True), at(monday))] * 2,
+        (*transaction(2, 1, 20), at(monday + 30 * 24 * 60)),
+    ]
+    stored = [transaction(1, 1, 10, fraud=True), transaction(2, 1, 20)]
+    data_dir = write_tables(tmp_path / "data", user_transactions=stored, transaction_feed=feed)
+    log = despite_stops(lambda: loads.compact_store(spark, data_dir, str(tmp_path)))
+    assert sorted(tuples(log.drop("folder"))) == [
+        (0, "initial", 2, 1, 30, True),
+        (1, "upsert", 1, 0, None, True),
+        (2, "upsert", 1, 1, 30, True),
+        (3, "upsert", 1, 0, 20, True),
+        (4, "compacted", 3, 1, 50, False),
+    ]
+    table = Store(spark, str(tmp_path)).transactions
+    folders = [row.folder for row in log.orderBy("write_no").collect()]
+    assert_same_rows(table.read(), table.read_at(3))
+    assert all(folders[-1] in file for file in table.read().inputFiles())
+    assert all((tmp_path / "user_transactions" / folder).is_dir() for folder in folders)
+
+
+def test_an_empty_table_without_upserts_is_folded_too(spark, tmp_path):
+    log = loads.compact_store(spark, write_tables(tmp_path)).drop("folder")
+    assert_same_rows(log, [(0, "initial", 0, 0, None, True), (1, "compacted", 0, 0, None, False)])
+
+
 def test_a_day_that_is_added_twice_counts_once(spark, awkward_dir, tmp_path):
     history, feed = read_transactions(spark, awkward_dir), read_feed(spark, awkward_dir)
     stats = UserStats(spark, str(tmp_path))
@@ -155,6 +251,20 @@ def test_a_day_that_is_added_twice_counts_once(spark, awkward_dir, tmp_path):
     assert_matches_sql(stats.current(), loads.INCREMENTAL_USER_STATS_SQL, awkward_dir)
 
 
+def test_all_analyses_take_six_passes_at_most(spark, as_if_large, awkward_dir, tmp_path, monkeypatch):
+    transactions, seen = read_transactions(spark, awkward_dir), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    watched = transactions.mapInArrow(counted, transactions.schema)
+    monkeypatch.setattr(analysis_run, "read_pinned", lambda *_: watched)
+    analysis_run.run_analyses(spark, awkward_dir, str(tmp_path))
+    assert 0 < seen.value <= 6 * transactions.count()
+
+
 def stop_a_run_early(spark, data_dir, output_dir, monkeypatch) -> None:
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setitem(analysis_run.ANALYSES, "page_totals", lambda *_: 1 / 0)
