@@ -108,10 +108,10 @@ def velocity_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return velocity.velocity_bursts(read_transactions(spark, data_dir))
 
 
-VELOCITY_BURSTS_SQL = """
+BURSTS_OF_ROWS_SQL = """
 SELECT id, user_id, transaction_date, count(*) OVER recent AS recent_count,
        CAST(sum(amount) OVER recent AS DECIMAL(20, 2)) AS recent_amount
-FROM user_transactions
+FROM {rows}
 WHERE user_id IS NOT NULL AND transaction_date IS NOT NULL
 WINDOW recent AS (
     PARTITION BY user_id ORDER BY transaction_date
@@ -119,6 +119,7 @@ WINDOW recent AS (
 )
 QUALIFY recent_count >= 10
 """
+VELOCITY_BURSTS_SQL = BURSTS_OF_ROWS_SQL.format(rows="user_transactions")
 
 
 def stake_escalation_runs(spark: SparkSession, data_dir: str) -> DataFrame:

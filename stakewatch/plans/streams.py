@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from stakewatch.plans.anomalies import AMOUNT_STATS_SQL
-from stakewatch.plans.behaviour import JUDGED_ROWS_SQL, SESSIONS_OF_ROWS_SQL
+from stakewatch.plans.behaviour import BURSTS_OF_ROWS_SQL, JUDGED_ROWS_SQL, SESSIONS_OF_ROWS_SQL
 from stakewatch.plans.quality import UNKNOWN_USER_SQL
 from stakewatch.sources.inputs import read_accounts, read_transactions, stream_input
 from stakewatch.sources.scratch import output_path
@@ -68,6 +68,17 @@ WHERE is_spike
 """
 
 
+def stream_velocity_bursts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Keep a table of the stream's five-minute bursts, corrected when late rows arrive."""
+    path = f"{output_path(spark, output_dir)}/stream_velocity_bursts"
+    return behaviour.burst_alerts(_feed(spark, data_dir), path).catch_up()
+
+
+STREAM_VELOCITY_BURSTS_SQL = BURSTS_OF_ROWS_SQL.format(rows=DELIVERED_SQL)
+
+
 def stream_user_volatility(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,15 +1,17 @@
 """Arrival order, batch sizes and restarts don't change what a stream ends up with."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import timedelta
+from itertools import permutations
 
 import pytest
 
+from stakewatch.jobs.spike_table import SpikeTable
 from stakewatch.models.tiers import AmountModel
 from stakewatch.plans import streams
 from stakewatch.sources.inputs import read_feed, read_transactions, stream_input
-from stakewatch.sources.table import read_published
 from stakewatch.streaming import behaviour, totals
 from tests.awkward import awkward_tables
 from tests.support import (
@@ -29,6 +31,7 @@ SPECIFIED = [
     streams.stream_ingest_transactions,
     streams.stream_zscore_alerts,
     streams.stream_spike_alerts,
+    streams.stream_velocity_bursts,
     streams.stream_user_volatility,
     streams.stream_hourly_totals,
     streams.stream_tilt_sessions,
@@ -85,22 +88,57 @@ def test_a_late_row_withdraws_a_spike_alert(spark, tmp_path):
     assert tuples(job.catch_up().select("id")) == [(3,)]
 
 
-def test_a_digest_of_the_past_gives_the_same_spikes(spark, tmp_path, despite_stops):
+def test_a_merged_and_pruned_past_gives_the_same_spikes(spark, tmp_path, despite_stops):
     def stake(row_id: int, day: float | None) -> tuple:
         minutes = None if day is None else day * 24 * 60
         return transaction(row_id, row_id % 2, [1, 2, 1, 40, 3, 900, 2][row_id % 7], minutes)
 
     data_dir = write_tables(tmp_path, transaction_feed=[(*stake(n, n), START) for n in range(60)])
     feed = stream_input(spark, data_dir, "transaction_feed", max_batch_bytes=1)
-    job = behaviour.spike_alerts(feed, f"{tmp_path}/output", digest_every=1, margin=timedelta(2))
+    job = behaviour.spike_alerts(feed, f"{tmp_path}/output", compact_after=2)
     job.catch_up()
+    stored = SpikeTable(spark, f"{tmp_path}/output/alerts")
+    # Of each user's rows, only the three at either end never expire.
+    assert stored.history.read().where("year(needed_until) > 2024").count() == 2 * 6
     deliver(tmp_path, stake(61, 61), stake(66, 58.5), stake(70, None), stake(77, None))
     assert_matches_sql(despite_stops(job.catch_up), streams.STREAM_SPIKE_ALERTS_SQL, data_dir)
-    # Four rows lie after the horizon, and each user keeps three from either end of the rest.
-    assert read_published(spark, f"{tmp_path}/output/history_digest").count() == 4 + 2 * 6
     deliver(tmp_path, stake(80, 56.5), stake(82, None))
     deliver(tmp_path, stake(87, 20.5), stake(96, 33.5))
     assert_matches_sql(job.catch_up(), streams.STREAM_SPIKE_ALERTS_SQL, data_dir)
+    assert len(stored.history.current()) == len(stored.table.current()) == 2
+
+
+def test_a_late_row_raises_and_then_changes_a_burst_alert(spark, tmp_path):
+    deliver(tmp_path, transaction(1, 1, 10, 4), transaction(2, 1, 20, 9), transaction(3, 1, 5, 9.1))
+    feed = stream_input(spark, str(tmp_path), "transaction_feed")
+    job = behaviour.burst_alerts(feed, f"{tmp_path}/output", min_rows=3)
+    assert job.catch_up().isEmpty()
+    deliver(tmp_path, transaction(4, 1, None, 4), transaction(5, 2, 1, 9))
+    assert tuples(job.catch_up()) == [(2, 1, at(9), 3, 30)]
+    deliver(tmp_path, transaction(6, 1, 1, 5), transaction(7, 1, 1, 14.5))
+    expected = [(6, 1, at(5), 3, 11), (2, 1, at(9), 4, 31), (3, 1, at(9.1), 3, 26)]
+    assert_same_rows(job.catch_up(), expected)
+
+
+def test_stake_reset_and_account_may_arrive_in_any_order(spark, tmp_path):
+    # The name and the hashes are made up for the test.
+    arrivals = {
+        "transaction_feed": (*transaction(1, 7, 5000, 30), START),
+        "password_resets": (2, "ann", "made-up", START),
+        "user_accounts": (7, "ann", "made-up", "user"),
+    }
+
+    def alerts_after_each(order: tuple[str, ...]) -> list[int]:
+        folder, session, counts = tmp_path / "-".join(order), spark.newSession(), []
+        data_dir = write_tables(folder)
+        for name in order:
+            add_file(folder, name, [arrivals[name]])
+            alerts = streams.stream_high_value_after_reset(session, data_dir, f"{folder}/output")
+            counts.append(alerts.count())
+        return counts
+
+    with ThreadPoolExecutor(6) as pool:
+        assert list(pool.map(alerts_after_each, permutations(arrivals))) == [[0, 0, 1]] * 6
 
 
 @pytest.mark.parametrize("stream", [behaviour.spike_alerts, totals.user_volatility])
@@ -157,3 +195,19 @@ def test_centres_follow_recent_rows_across_stops(spark, tmp_path, despite_stops)
     # After one half-life, the three earlier rows weigh 1.5 against the new row's 1.
     expected = [("small", 40.0, 2.5, 2), ("medium", 1e3, 0.5, 0), ("vip_or_suspect", 9e3, 0.5, 0)]
     assert_same_rows(despite_stops(run), expected)
+
+
+@pytest.mark.parametrize("earlier_rows", [0, 1])
+def test_a_row_from_the_future_does_not_freeze_the_centres(spark, tmp_path, earlier_rows):
+    history = [transaction(n, 1, amount) for n, amount in enumerate([10, 10, 1000, 9000])]
+    data_dir = write_tables(tmp_path, user_transactions=history)
+
+    def smallest_centre() -> float:
+        model = streams.stream_cluster_refresh(spark, data_dir, f"{tmp_path}/output")
+        return min(row.centre for row in model.collect())
+
+    deliver(tmp_path, *[transaction(5, 1, 10)] * earlier_rows)
+    deliver(tmp_path, transaction(6, 1, 10), days=365)
+    assert smallest_centre() == 10
+    deliver(tmp_path, *(transaction(n, 1, 300) for n in range(10, 1010)), days=1)
+    assert smallest_centre() > 295
