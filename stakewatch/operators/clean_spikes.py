@@ -1,14 +1,17 @@
 """Spikes against a history that leaves earlier spikes out.
 
 Each verdict depends on the ones before it, so no window function can express this and the rows are
-walked in order, in Arrow batches. A very active user is still split: each slice guesses the
-baseline it starts with from the rows it borrows, and all slices run at once. The guess is right as
-soon as it shares three accepted rows with the true chain, which is the usual case. Slices whose
-guess proves wrong run again with the baseline that the slice before ended on, so the result is
-exact.
+walked in order, in Arrow batches. Up to a user's first ordinary spike the two kinds agree. Users
+without one therefore never leave the JVM, and the walk leaps from one ordinary spike to the next.
+
+A very active user is still split: each slice guesses the baseline it starts with from the rows it
+borrows, and all slices run at once. The guess is right as soon as it shares three accepted rows
+with the true chain, which is the usual case. Slices whose guess proves wrong run again with better
+starts until the chain is unbroken, so the result is exact.
 """
 
 import math
+from bisect import bisect_left
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
@@ -18,7 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stakewatch.functions.columns import present
@@ -34,6 +37,9 @@ ship_with_tasks(__name__)
 # The latest accepted amounts in cents, oldest first.
 Accepted = tuple[int, ...]
 
+# The baseline with which each of some slices starts.
+Starts = dict[int, Accepted]
+
 # A walk emits a row for each spike, and one with a `link` for each slice of a split user. A slice
 # can hold the end of one split user, which is `continued`, and the start of the next.
 _KEPT = ["id", "user_id", "cents", "transaction_date", SLICE]
@@ -66,26 +72,38 @@ class _Walk:
 
     n: int
     factor: Fraction
-    starts: dict[int, Accepted] = field(default_factory=dict)
+    starts: Starts = field(default_factory=dict)
 
-    def judge(self, values: list[int], link: _Link) -> tuple[list[tuple[int, int, int]], _Link]:
-        """The place, baseline total and baseline length of each spike, and the extended link."""
+    def judge(
+        self, values: np.ndarray, suspects: np.ndarray, link: _Link
+    ) -> tuple[list[tuple[int, int, int]], _Link]:
+        """The place, baseline total and baseline length of each spike, and the extended link.
+
+        After ``n`` accepted rows in a row, only one of the ``suspects`` can be the next spike.
+        """
         numerator, denominator = self.factor.as_integer_ratio()
-        recent, total, spikes = deque(link.end, self.n), sum(link.end), []
-        for at, value in enumerate(values):
+        stops = [*np.flatnonzero(suspects).tolist(), len(values)]
+        recent, spikes, at, calm = deque(link.end, self.n), [], 0, 0
+        while at < len(values):
+            value, total = values.item(at), sum(recent)
             if value * len(recent) * denominator > total * numerator:
                 spikes.append((at, total, len(recent)))
+                calm = 0
             else:
                 recent.append(value)
-                total = sum(recent)
-        return spikes, _Link(link.start, tuple(recent), min(link.lowest, *values))
+                calm += 1
+            at += 1
+            if calm >= self.n:
+                at = stops[bisect_left(stops, at)]
+                recent.extend(values[at - self.n : at].tolist())
+        return spikes, _Link(link.start, tuple(recent), min(link.lowest, values.min().item()))
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         link, continued = _Link((), ()), False
         for batch in batches:
-            values, numbers, opens, resumes, closes, borrowed = (
+            values, suspects, numbers, opens, resumes, closes, borrowed = (
                 batch[name].to_numpy(zero_copy_only=False)
-                for name in ("cents", SLICE, "opens", "resumes", "closes", BORROWED)
+                for name in ("cents", "suspect", SLICE, "opens", "resumes", "closes", BORROWED)
             )
             found = []
             edges = np.union1d([0, len(batch)], np.flatnonzero(opens | resumes))
@@ -95,7 +113,7 @@ class _Walk:
                 elif resumes[first]:
                     start = self.starts.get(numbers[first], link.end)
                     link, continued = _Link(start, start), True
-                spikes, link = self.judge(values[first:end].tolist(), link)
+                spikes, link = self.judge(values[first:end], suspects[first:end], link)
                 if not borrowed[first]:
                     found += [(first + at, *baseline, continued, None) for at, *baseline in spikes]
                 if closes[end - 1]:
@@ -107,59 +125,85 @@ class _Walk:
                 yield pa.record_batch([*kept.columns, *added], [*_KEPT, *_ADDED])
 
 
-def _walk(sliced: DataFrame, slices: Slices, walk: _Walk) -> DataFrame:
+def _steered(sliced: DataFrame, slices: Slices, walk: _Walk) -> DataFrame:
+    """The rows that have to be walked, with the marks that the walk goes by."""
+    previous = slices.window.rowsBetween(-walk.n, -1)
+    whole = slices.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # A cent of slack covers the rounding of doubles; the walk itself is exact.
+    suspect = F.col("cents") + 1 > F.avg("cents").over(previous) * float(walk.factor)
     follows_borrowed = F.lag(BORROWED).over(slices.window)
-    steered = sliced.withColumns(
+    marked = sliced.withColumns(
         {
+            "suspect": F.coalesce(suspect, F.lit(False)),
             "opens": follows_borrowed.isNull(),
             "resumes": follows_borrowed.eqNullSafe(True) & ~F.col(BORROWED),
             "closes": F.lead(BORROWED).over(slices.window).isNull() & slices.in_cut_group(),
         }
     )
-    return steered.sortWithinPartitions(*USER, SLICE, *HISTORY_ORDER).mapInArrow(walk, _WALK_SCHEMA)
-
-
-def _links(walked: DataFrame) -> dict[tuple[int, bool], _Link]:
-    """The links of a walk, two per slice at most, by slice and whether they begin a user."""
-    rows = walked.where(present("link")).select(SLICE, "continued", "link.*").collect()
-    return {
-        (number, not continued): _Link(tuple(start), tuple(end), lowest)
-        for number, continued, start, end, lowest in rows
-    }
-
-
-def _wrong_starts(links: dict[tuple[int, bool], _Link], factor: Fraction) -> dict[int, Accepted]:
-    """The slices that did not start as the slice before them ended, each with a better start."""
-    wrong: dict[int, Accepted] = {}
-    ended: Accepted = ()
-    for (number, begins_user), link in sorted(links.items()):
-        if not begins_user and link.start != ended:
-            wrong[number] = ended
-            if link.lowest * len(ended) > factor * sum(ended):
-                # Every row of the slice will be a spike, so the baseline passes through unchanged.
+    needed = F.max("suspect").over(whole) | slices.in_cut_group()
+    return marked.withColumn("needed", needed).where("needed")
+
+
+def _walk(sliced: DataFrame, slices: Slices, walk: _Walk) -> DataFrame:
+    ordered = _steered(sliced, slices, walk).sortWithinPartitions(*USER, SLICE, *HISTORY_ORDER)
+    return ordered.mapInArrow(walk, _WALK_SCHEMA)
+
+
+class _Chains:
+    """Every walk so far over the slices of split users, two parts per slice at most."""
+
+    def __init__(self, factor: Fraction):
+        self._factor = factor
+        self._walks: dict[tuple[int, bool], dict[Accepted, _Link]] = {}
+
+    def learn(self, walked: DataFrame) -> None:
+        rows = walked.where(present("link")).select(SLICE, "continued", "link.*").collect()
+        for number, continued, start, end, lowest in rows:
+            link = _Link(tuple(start), tuple(end), lowest)
+            self._walks.setdefault((number, not continued), {})[link.start] = link
+
+    def follow(self) -> tuple[Starts, Starts, Starts]:
+        """The starts that differ from the first guesses, and two sets of starts still to try.
+
+        Beyond the first break in a chain, a slice may start as the one before it last ended, or,
+        if the baseline has come to rest, as the slice at the break does.
+        """
+        corrected, handed_on, at_rest = {}, {}, {}
+        ended, at_break = (), None
+        for (number, begins_user), walks in sorted(self._walks.items()):
+            guess, latest = next(iter(walks.values())), next(reversed(walks.values()))
+            if begins_user:
+                ended, at_break = guess.end, None
                 continue
-        ended = link.end
-    return wrong
+            if ended != guess.start:
+                corrected[number] = ended
+            if at_break not in (None, ended, *walks):
+                at_rest[number] = at_break
+            if ended in walks:
+                ended = walks[ended].end
+            elif guess.lowest * len(ended) <= self._factor * sum(ended):
+                # Otherwise every row is a spike, and the baseline passes through unchanged.
+                handed_on[number], at_break, ended = ended, at_break or ended, latest.end
+        return corrected, handed_on, at_rest
 
 
 def _corrected(walked: DataFrame, sliced: DataFrame, slices: Slices, walk: _Walk) -> DataFrame:
     """Walk slices again until each starts as the one before ended, and swap in their results."""
-    links = _links(walked)
-    wrong = _wrong_starts(links, walk.factor)
-    if not wrong:
+    chains = _Chains(walk.factor)
+    chains.learn(walked)
+    corrected, handed_on, at_rest = chains.follow()
+    if not corrected:
         return walked
     split_users = materialize(sliced.where(slices.in_cut_group()))
 
-    def walk_again(starts: dict[int, Accepted]) -> DataFrame:
+    def walk_again(starts: Starts) -> DataFrame:
         chosen = split_users.where(F.col(SLICE).isin(list(starts)))
         return _walk(chosen, slices, replace(walk, starts=starts)).where("continued")
 
-    corrected: dict[int, Accepted] = {}
-    # Each pass settles at least the first wrong slice of every user.
-    while wrong:
-        corrected |= wrong
-        links |= _links(walk_again(wrong))
-        wrong = _wrong_starts(links, walk.factor)
+    # Each pass mends at least the first break of every user.
+    while handed_on:
+        chains.learn(walk_again(at_rest).union(walk_again(handed_on)))
+        corrected, handed_on, at_rest = chains.follow()
     outdated = F.col("continued") & F.col(SLICE).isin(list(corrected))
     return walked.where(~outdated).union(walk_again(corrected))
 

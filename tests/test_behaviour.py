@@ -6,7 +6,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
-from stakewatch.operators import spikes
+from stakewatch.operators import clean_spikes, spikes
 from stakewatch.operators.clean_spikes import clean_baseline_spikes
 from stakewatch.operators.escalation import stake_escalation_runs
 from stakewatch.operators.sessions import play_sessions
@@ -104,6 +104,28 @@ def test_a_baseline_carries_over_many_slices(spark, as_if_large, amounts):
     assert_clean_spikes_are_exact(with_amounts(spark, amounts))
 
 
+def test_a_baseline_at_rest_settles_in_few_passes(spark, as_if_large, monkeypatch):
+    learn, slices_walked = clean_spikes._Chains.learn, []
+
+    def counting(chains, walked):
+        learn(chains, walked)
+        slices_walked.append(len(chains._walks))
+
+    monkeypatch.setattr(clean_spikes._Chains, "learn", counting)
+    assert_clean_spikes_are_exact(with_amounts(spark, [1] + ([100] * 9 + [2]) * 400))
+    # One more pass then fetches the corrected rows.
+    assert slices_walked[0] >= 32 and len(slices_walked) + 1 <= 4
+
+
+def test_users_without_a_spike_are_not_walked(spark, monkeypatch):
+    steer, walked = clean_spikes._steered, []
+    monkeypatch.setattr(clean_spikes, "_steered", lambda *a: walked.append(steer(*a)) or walked[-1])
+    stakes = [(1, 10), (1, 40), (1, 100), (2, 10), (2, 51), (2, 52)]
+    rows = frame(spark, [transaction(n, *stake, n) for n, stake in enumerate(stakes)])
+    assert_clean_spikes_are_exact(rows)
+    assert {row.user_id for row in walked[0].collect()} == {2}
+
+
 def test_one_run_can_span_many_slices(spark, as_if_large):
     rows = with_amounts(spark, [7, *range(1, 101), 100, 1, 2, 3, 5, 0, 1, 2, None, 3, 9])
     assert_same_rows(stake_escalation_runs(rows), [(2, 101, 1, 100, 1, 100, 5050)])
