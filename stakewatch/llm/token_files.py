@@ -1,15 +1,15 @@
 """Store a corpus as grammar-compressed token ids, and read any part of it back.
 
 The ids of all documents form one stream in doc_id order, which is cut between documents into
-shards. A folder holds two Parquet tables, so any Hadoop file system will do and a retried task
-leaves nothing behind:
+shards. A folder holds two stored Parquet tables, so any Hadoop file system will do, and neither a
+retried task nor a stopped job changes what a reader sees:
 
 ``shards``
     One row per shard: its documents' ids and lengths, and its Re-Pair grammar as four binary
     columns (see :class:`stakewatch.llm.grammar.Grammar`).
 ``parts``
     One row per writing task, with the place in the stream at which its shards begin. It is
-    written last, so a folder without it is unfinished.
+    written last, and its label names the write of ``shards`` that it belongs to.
 """
 
 import os
@@ -23,11 +23,13 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stakewatch.llm.grammar import Grammar, compress
 from stakewatch.llm.text import or_empty
 from stakewatch.llm.tokenizing import TextEncoder
 from stakewatch.session import ship_with_tasks
+from stakewatch.sources.table import Table
 
 ship_with_tasks(__name__)
 
@@ -38,9 +40,16 @@ _SHARDS = (
     "offset long, n_tokens long, doc_ids array<long>, doc_lengths array<long>, "
     "terminals binary, rules binary, lengths binary, sequence binary"
 )
+_STORED_SHARDS = f"part int, first_id long, last_id long, {_SHARDS}"
+_PARTS = "part int, start long"
 _DOCUMENTS = "part int, doc_id long, offset long, n_tokens long, ids binary"
 
 
+def _tables(spark: SparkSession, path: str) -> tuple[Table, Table]:
+    shards = Table(spark, f"{path}/shards", StructType.fromDDL(_STORED_SHARDS))
+    return shards, Table(spark, f"{path}/parts", StructType.fromDDL(_PARTS))
+
+
 def _in_shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[list, list]]:
     doc_ids, texts, filled = [], [], 0
     for batch in batches:
@@ -113,7 +122,7 @@ def write_tokens(
     end_id: int = 0,
     shard_bytes: int = SHARD_BYTES,
 ) -> None:
-    """Encode each row of (doc_id, text), append ``end_id``, and write all to a new folder.
+    """Encode each row of (doc_id, text), append ``end_id``, and store all at ``path``.
 
     ``tokenizer_file`` is a JSON file of the tokenizers library, on the machine that runs this call.
     A null text is empty. Every row is written: null ids come last, repeated rows follow each
@@ -138,13 +147,12 @@ def write_tokens(
         F.array_max("doc_ids").alias("last_id"),
         "*",
     )
-    shards.write.option("parquet.enable.dictionary", False).parquet(f"{path}/shards")
+    shard_table, part_table = _tables(spark, path)
+    parts = shard_table.replace(shards).groupBy("part").agg(F.sum("n_tokens").alias("n_tokens"))
     # This window has one row per task.
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    stored = spark.read.schema(shards.schema).parquet(f"{path}/shards")
-    parts = stored.groupBy("part").agg(F.sum("n_tokens").alias("n_tokens"))
-    start = F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0))
-    parts.withColumn("start", start).write.parquet(f"{path}/parts")
+    starts = parts.withColumn("start", F.zeroifnull(F.sum("n_tokens").over(earlier)))
+    part_table.replace(starts, label=str(shard_table.current()[-1].number))
 
 
 def read_tokens(
@@ -155,13 +163,15 @@ def read_tokens(
     ``ids`` holds little-endian unsigned 32-bit integers, the end id included. With an ``id_range``,
     both ends included, only the shards that it touches are read and only its ids are expanded.
     """
-    shards = spark.read.parquet(f"{path}/shards")
+    shard_table, part_table = _tables(spark, path)
+    if not (written := part_table.current()):
+        raise FileNotFoundError(f"No tokens are stored at {path}")
+    shards, parts = shard_table.read_at(int(written[-1].label)), part_table.rows_of(*written)
     if id_range:
         low, high = id_range
         if low > high:
             raise ValueError(f"The id range ends before it starts: {id_range}")
         shards = shards.where((F.col("last_id") >= low) & (F.col("first_id") <= high))
-    parts = spark.read.parquet(f"{path}/parts").select("part", "start")
     return (
         shards.mapInArrow(partial(_unpack, id_range=id_range), _DOCUMENTS)
         .join(F.broadcast(parts), "part")
