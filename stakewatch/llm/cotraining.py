@@ -123,8 +123,8 @@ def with_labels(described: DataFrame, labels: DataFrame, training: Training) ->
     The split goes by the text, so that no copy of a held-out document is trained on.
     """
     is_good = F.col("quality") > 0
-    verdicts = labels.groupBy("doc_id").agg(F.min(is_good).alias("label"), F.max(is_good).alias("b"))
-    agreed = materialize(verdicts.where("label = b").select("doc_id", "label"))
+    unanimous = F.when(F.min(is_good) == F.max(is_good), F.min(is_good))
+    agreed = materialize(labels.groupBy("doc_id").agg(unanimous.alias("label")))
     draw = random_share(training.seed, "text_hash")
     split = (
         F.when(F.isnull("label"), None)

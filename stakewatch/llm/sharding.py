@@ -167,7 +167,7 @@ def write_shards(
     )
     stored = ordered.drop("rank")
     stored.write.option("maxRecordsPerFile", 0).partitionBy("shard").parquet(f"{path}/data")
-    if not any(slot_map.bytes_of):
+    if documents.isEmpty():
         # A partitioned write of no rows leaves no file, and so no schema for a reader.
         stored.drop("shard").limit(0).write.mode("append").parquet(f"{path}/data/shard=0")
     counts = spark.read.schema(stored.schema).parquet(f"{path}/data").groupBy("shard", "file")

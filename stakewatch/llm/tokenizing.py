@@ -34,7 +34,7 @@ def _is_word(text: str) -> bool:
 
 
 def _byte_alphabet() -> str:
-    """How a byte-level vocabulary spells each byte: as itself if visible, or else from U+0100 on."""
+    """How a byte-level vocabulary spells each byte: as itself if visible, else from U+0100 on."""
     spare = map(chr, range(256, 512))
     return "".join(c if c.isprintable() and c != " " else next(spare) for c in map(chr, range(256)))
 
