@@ -3,8 +3,13 @@
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all
 that the stage before it kept. All but the last return their input's columns. An empty table gives
 an empty result, and each operator's docstring says what becomes of nulls and repeated rows.
+
+As a job: ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
 """
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stakewatch.llm.decontamination import drop_contaminated
@@ -14,7 +19,9 @@ from stakewatch.llm.queries import production_mix, store_tokens
 from stakewatch.llm.simhash import drop_near_duplicates
 from stakewatch.llm.tables import read_documents, read_table
 from stakewatch.llm.text import word_count
+from stakewatch.session import session_builder
 from stakewatch.sources.scratch import materialize
+from stakewatch.sources.table import is_published, publish, read_published
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,9 +44,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix(docs, production_mix(docs, word_count("text")))
 
 
-def token_output(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def token_output(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write every row as token ids, and return its place in the stream and its checksum."""
-    return store_tokens(docs)
+    return store_tokens(docs, output_dir)
 
 
 STAGES = [
@@ -51,9 +60,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents. Each result is written as Parquet and read again."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the documents. Each result is written as Parquet and read again.
+
+    With an ``output_dir``, the token files and each stage's result stay there, and a run that was
+    stopped goes on after its last finished stage.
+    """
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        apply = partial(stage, output_dir=output_dir) if stage is token_output else stage
+        if output_dir is None:
+            docs = materialize(apply(spark, docs, sf_dir))
+        elif is_published(spark, f"{output_dir}/{name}"):
+            docs = read_published(spark, f"{output_dir}/{name}")
+        else:
+            docs = publish(apply(spark, docs, sf_dir), f"{output_dir}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("data_dir", help="folder with the documents and the benchmark")
+    parser.add_argument("output_dir", help="folder for the token files and each stage's result")
+    arguments = parser.parse_args()
+    encoded = run(session_builder().getOrCreate(), arguments.data_dir, arguments.output_dir)
+    encoded.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
