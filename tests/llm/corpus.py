@@ -110,4 +110,5 @@ def with_clashing_columns(rows: DataFrame, *names: str) -> DataFrame:
 
 
 def assert_stays_in_the_jvm(rows: DataFrame) -> None:
-    assert not re.search("Python|Pandas|InArrow|ExistingRDD|Cartesian|NestedLoop", physical_plan(rows))
+    plan = physical_plan(rows)
+    assert not re.search("Python|Pandas|InArrow|ExistingRDD|Cartesian|NestedLoop", plan)

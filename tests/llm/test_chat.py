@@ -26,7 +26,8 @@ def sha256(text: str) -> str:
 
 def plain_digests(rows: list[tuple]) -> list[tuple]:
     conversations = defaultdict(list)
-    for conv_id, _, role, text in sorted(rows, key=lambda r: (r[1] is None, r[1] or 0, r[2] or "")):
+    in_order = sorted(rows, key=lambda row: (row[1] is None, row[1] or 0, row[2] or ""))
+    for conv_id, _, role, text in in_order:
         conversations[conv_id].append((role or "", text or ""))
     result = []
     for conv_id, turns in conversations.items():

@@ -49,7 +49,8 @@ def test_a_statement_counts_wherever_it_stands(line, expected):
 
 def test_sparse_cosines_equal_dense_ones():
     passage = "You may redistribute this under the terms of the new BSD license, or so they say."
-    vectors = [INDEX.unit_vector(terms_of(text)) for text in (passage, *(t.text for t in TEMPLATES))]
+    texts = [passage, *(template.text for template in TEMPLATES)]
+    vectors = [INDEX.unit_vector(terms_of(text)) for text in texts]
     terms = sorted(set().union(*vectors))
     dense = np.array([[vector.get(term, 0.0) for term in terms] for vector in vectors])
     sparse = INDEX.cosines(terms_of(passage))

@@ -3,18 +3,20 @@
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
+import pytest
+
 import corpus_pipeline
 from stakewatch.llm import queries
 from stakewatch.llm.chat import conversation_digests, format_conversations
 from stakewatch.llm.licenses import scan_licenses
 from stakewatch.llm.tables import read_documents, read_table
-from stakewatch.sources.scratch import materialize
+from stakewatch.sources.table import read_published
 from tests.llm import corpus
 from tests.llm.corpus import document, junk, prose
 from tests.support import tuples
 
 
-def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path, monkeypatch):
+def test_each_stage_removes_just_what_it_should_despite_a_stop(spark, tmp_path, monkeypatch):
     item, long_text = prose(777, 30), prose(778, 3000)
     clean = [document(n, prose(n), source=f"site{n % 4}") for n in range(2, 80)]
     bad = [document(100 + n, junk(n, 400)) for n in range(3)]
@@ -22,19 +24,19 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path, mon
     leaked = [document(300, f"{prose(779)} {item}")]
     rows = clean + bad + copies + leaked + corpus.odd_documents()
     folder = corpus.write_corpus(tmp_path, documents=rows, benchmark=[(1, item)])
-    results = []
-
-    def record(result):
-        results.append(materialize(result))
-        return results[-1]
-
-    monkeypatch.setattr(corpus_pipeline, "materialize", record)
-    tokens = corpus_pipeline.run(spark, folder)
+    output = f"{tmp_path}/output"
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(queries, "read_tokens", lambda *_: 1 / 0)
+        corpus_pipeline.run(spark, folder, output)
+    tokens = corpus_pipeline.run(spark, folder, output)
+    assert len(list(tmp_path.glob("output/*/commit=*"))) == len(corpus_pipeline.STAGES)
+    results = [read_published(spark, f"{output}/{name}") for name, _ in corpus_pipeline.STAGES]
     assert all(result.dtypes == read_documents(spark, folder).dtypes for result in results[:-1])
     assert all(set(tuples(result)) <= set(rows) for result in results[:-1])
     given = Counter(row[0] for row in rows)
     good, distinct, unseen, mixed, encoded = (Counter(r[0] for r in tuples(one)) for one in results)
-    assert given - good == Counter([100, 101, 102, None, *range(9000, 9000 + len(corpus.ODD_TEXTS))])
+    too_short = range(9000, 9000 + len(corpus.ODD_TEXTS))
+    assert given - good == Counter([100, 101, 102, None, *too_short])
     assert good - distinct == Counter([201, 202, 9050])
     assert distinct - unseen == Counter([300])
     assert set(mixed) <= set(unseen) and max(mixed.values()) > 1 and encoded == mixed
@@ -43,7 +45,8 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path, mon
 
 def test_empty_tables_give_empty_results(spark, tmp_path):
     folder = corpus.write_corpus(tmp_path)
-    files = read_documents(spark, folder).withColumnsRenamed({"source": "repository", "lang": "path"})
+    files = read_documents(spark, folder).toDF("doc_id", "text", "path", "repository", "n_chars")
+    turns = read_table(spark, folder, "conversations")
     jobs = [
         corpus_pipeline.run,
         queries.quality_scores,
@@ -54,7 +57,7 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
         queries.quality_verdicts,
         queries.document_shards,
         lambda *_: scan_licenses(files),
-        lambda *data: conversation_digests(format_conversations(read_table(*data, "conversations"))),
+        lambda *_: conversation_digests(format_conversations(turns)),
     ]
     with ThreadPoolExecutor(4) as pool:
         assert list(pool.map(lambda job: job(spark, folder).collect(), jobs)) == [[]] * len(jobs)

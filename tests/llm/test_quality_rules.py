@@ -76,11 +76,13 @@ def test_references_are_mean_histograms_and_distances_are_jensen_shannon(spark):
 
 def test_prose_stays_and_junk_goes_even_if_junk_is_mass_copied(spark):
     good = [document(n, prose(n, 20 + 5 * n)) for n in range(80)]
-    unjudged = [document(100, junk(0, 20)), document(101, junk(0), "rare"), document(102, prose(1), None)]
+    unjudged = [document(100, junk(0, 20)), document(101, junk(0), "rare")]
+    unjudged += [document(102, prose(1), None)]
     bad = [document(200 + n, junk(n, 400)) for n in range(6)]
     bad += [document(300 + n, junk(1)) for n in range(100)] + [document(None, None)]
+    rows = good + unjudged + bad
     documents = corpus.with_clashing_columns(
-        corpus.table(spark, "documents", good + unjudged + bad), "kept", "n_words", "documents", "vote"
+        corpus.table(spark, "documents", rows), "kept", "n_words", "documents", "vote"
     )
     assert_same_rows(keep_good(documents), documents.where("doc_id < 200"))
 

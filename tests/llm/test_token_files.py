@@ -86,13 +86,16 @@ def test_documents_come_back_in_id_order(spark, configure, tmp_path):
     doc_ids, starts, lengths, checksums = zip(*stored)
     assert list(doc_ids) == sorted(doc_ids, key=lambda doc_id: (doc_id is None, doc_id or 0))
     assert list(starts) == list(accumulate(lengths[:-1], initial=0))
-    expected = [(row[0], len(ids) // 4, zlib.crc32(ids)) for row in rows for ids in [packed(row[1])]]
+    encoded = [(doc_id, packed(text)) for doc_id, text, *_ in rows]
+    expected = [(doc_id, len(ids) // 4, zlib.crc32(ids)) for doc_id, ids in encoded]
     assert_same_rows(zip(doc_ids, lengths, checksums), expected)
 
 
 def test_a_range_of_ids_is_read_by_itself(spark, tmp_path):
     rows = [corpus.document(10 * n, corpus.prose(n)) for n in range(60)]
-    documents = corpus.with_clashing_columns(corpus.table(spark, "documents", rows), "origin", "part")
+    documents = corpus.with_clashing_columns(
+        corpus.table(spark, "documents", rows), "origin", "part", "text_hash"
+    )
     write_tokens(documents, str(tmp_path), str(BYTE_LEVEL), shard_bytes=5000)
     starts = accumulate((len(packed(row[1])) // 4 for row in rows), initial=0)
     expected = [(row[0], start, packed(row[1])) for row, start in zip(rows, starts)]
