@@ -60,8 +60,8 @@ class SpikeTable:
         """
         left_over = self._score_last_arrivals()
         rows = delivered.select(*HISTORY_COLUMNS)
-        unseen = unseen_rows(rows, self.history.read()) if self.history.exists() else rows.distinct()
-        with cached(unseen) as arrivals:
+        fresh = unseen_rows(rows, self.history.read()) if self.history.exists() else rows.distinct()
+        with cached(fresh) as arrivals:
             if arrivals.count():
                 self.history.append(with_expiry(arrivals).sortWithinPartitions("needed_until"))
         return left_over.union(self._score_last_arrivals())

@@ -28,7 +28,7 @@ _REJECTION = schema(batch_id=ID, line_id=ID, reason=TEXT, bad_lines=COUNT)
 
 
 def _check_unsettled(lines: DataFrame, settled: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The checked lines that ``settled`` lacks. The join with the accounts reads them repeatedly."""
+    """The checked lines that ``settled`` lacks. The account join reads them repeatedly."""
     with cached(unseen_rows(lines, settled, "line_id")) as fresh:
         return materialize(conform.check_transaction_lines(fresh, accounts))
 

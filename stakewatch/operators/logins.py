@@ -52,7 +52,8 @@ def guessed_logins(attempts: DataFrame, min_failures: int = GUESSING_FAILURES) -
     name = ["username"]
     logged = materialize(attempts.where(present("username", "succeeded")).distinct())
     failures = {"failures": (~F.col("succeeded")).cast("int")}
-    successes = materialize(running_totals(logged, _ATTEMPT_ORDER, failures, name).where("succeeded"))
+    counted = running_totals(logged, _ATTEMPT_ORDER, failures, name)
+    successes = materialize(counted.where("succeeded"))
     slices = Slices.plan(successes, name, _ATTEMPT_ORDER, lookback=1)
     run = F.col("failures") - F.lag("failures", default=0).over(slices.window)
     return (

@@ -109,8 +109,8 @@ def _raw_accounts(random: Random) -> list[tuple]:
 def _login_attempts(random: Random) -> list[tuple]:
     names = [*NAMES, "ann", "ann", None, "nobody", "a_n", "zoe\u0308"]
     return [
-        (number, random.choice(names), _time(random), _sometimes_null(random, random.random() < 0.2))
-        for number in random.sample(range(2000), 500)
+        (n, random.choice(names), _time(random), _sometimes_null(random, random.random() < 0.2))
+        for n in random.sample(range(2000), 500)
     ]
 
 

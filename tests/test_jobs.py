@@ -173,7 +173,9 @@ def test_a_full_load_accounts_for_every_row(spark, awkward_dir, store, despite_s
         assert counted == (0 if name == "login_attempts" else len(rows))
     ledger = read_published(spark, f"{store.path}/ledger")
     outcomes = {
-        "input_table = 'incoming_accounts'": f"SELECT line_id, status FROM ({loads.LOAD_ACCOUNTS_SQL})",
+        "input_table = 'incoming_accounts'": (
+            f"SELECT line_id, status FROM ({loads.LOAD_ACCOUNTS_SQL})"
+        ),
         "input_table = 'transaction_feed'": (
             f"SELECT id, change_type FROM ({loads.MERGE_FEED_SQL})"
             " SEMI JOIN transaction_feed USING (id)"
@@ -184,7 +186,8 @@ def test_a_full_load_accounts_for_every_row(spark, awkward_dir, store, despite_s
         ),
     }
     for part, sql in outcomes.items():
-        assert_same_rows(ledger.where(part).select("input_id", "outcome"), run_sql(sql, awkward_dir))
+        entries = ledger.where(part).select("input_id", "outcome")
+        assert_same_rows(entries, run_sql(sql, awkward_dir))
     added = {"user_transactions": "stored", "transaction_feed": "inserted"}
     added |= {"incoming_transactions": "loaded"}
     expected = sum(t.distinct_count for t in totals if added.get(t.input_table) == t.outcome)
@@ -251,7 +254,7 @@ def test_a_day_that_is_added_twice_counts_once(spark, awkward_dir, tmp_path):
     assert_matches_sql(stats.current(), loads.INCREMENTAL_USER_STATS_SQL, awkward_dir)
 
 
-def test_all_analyses_take_six_passes_at_most(spark, as_if_large, awkward_dir, tmp_path, monkeypatch):
+def test_a_run_takes_six_passes_at_most(spark, as_if_large, awkward_dir, tmp_path, monkeypatch):
     transactions, seen = read_transactions(spark, awkward_dir), spark.sparkContext.accumulator(0)
 
     def counted(batches):

@@ -112,7 +112,11 @@ ANSWERS = {
     "release_quarantine": ("id status", [(22, "released"), (24, "held")]),
     "account_lookup": (
         "status account_count user_id role",
-        [("ambiguous", 2, 1, None)] * 7 + [("found", 1, 3, "admin")] * 5 + [("unknown", 0, None, None)],
+        [
+            *[("ambiguous", 2, 1, None)] * 7,
+            *[("found", 1, 3, "admin")] * 5,
+            ("unknown", 0, None, None),
+        ],
     ),
     "account_takeover_cases": (
         "attempt_id user_id failed_count row_count high_value_count total_amount",
