@@ -4,7 +4,7 @@ A window is a run of consecutive words of a benchmark item; a shorter item is on
 keeps the smallest k-gram hash in each window, and equal windows have equal minima, so no shared
 window is missed. Neighbouring windows mostly share their minimum, which leaves about one
 fingerprint in four words. Where a document's fingerprint is also the benchmark's, the hit is
-extended to the windows that chose it, and those are compared word for word.
+extended to the windows around it, and those are compared word for word.
 
 Everything runs in the JVM. The corpus is read once, and a Bloom filter of fixed size stops nearly
 all clean text ahead of the first shuffle, however large the benchmark is.
@@ -16,73 +16,94 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stakewatch.llm.text import (
-    let,
-    lower_ascii,
-    row_key,
-    shingles,
-    sliding,
-    spaced,
-    total,
-    words_of,
-)
+from stakewatch.functions.columns import present
+from stakewatch.functions.literals import constant
+from stakewatch.llm.text import let, listed, lower_ascii, row_key, shingles, spaced, total, words_of
 from stakewatch.partitioning.joins import fits_broadcast
 from stakewatch.sources.scratch import materialize
 
 WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5
 
-# In lower-cased text: runs of ASCII letters and digits, and of anything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Runs of ASCII letters and digits, and of anything beyond ASCII.
+_WORD = f"[^{listed(c for c in map(chr, range(128)) if not c.isalnum())}]+"
 
 # Windows under this length have weak fingerprints, and are winnowed apart from longer ones.
 _FEW_WORDS = 4
 
 # The Bloom filter has at most this many rows of 64 bits, which bounds its broadcast.
-_FILTER_BLOCKS = 2**21
+_FILTER_ROWS = 2**21
+
+# Texts are winnowed in blocks of this many words, so that no step copies a long text per word.
+_BLOCK_WORDS = 256
 
 
 def _words(text: Column | str) -> Column:
     return words_of(lower_ascii(text), _WORD)
 
 
-def _minima(words: Column, span: int) -> Column:
-    """For every ``span`` consecutive words, the smallest hash of their k-grams, k being half."""
-    gram_words = span // 2 + 1
-    width = span - gram_words + 1
-    hashes = sliding(words, gram_words, F.xxhash64)
-    return let(hashes, lambda grams: sliding(grams, width, F.least)) if width > 1 else hashes
+def _gram_hashes(word_hashes: Sequence[Column], span: int) -> list[Column]:
+    """The hashes of consecutive k-grams, with k just over half the ``span`` to be guaranteed."""
+    k = span // 2 + 1
+    return [F.xxhash64(*word_hashes[at : at + k]) for at in range(len(word_hashes) - k + 1)]
 
 
-def winnow(words: Column, lengths: Sequence[int]) -> Column:
-    """The fingerprints that guarantee a hit on every shared window of one of these ``lengths``.
+def _grams_per_window(span: int) -> int:
+    return span - span // 2
 
-    Each comes with what its extension needs: the first word of the first window that chose it,
-    the number of consecutive windows that did, and the passage that those windows cover.
-    """
 
-    def runs(minima: Column) -> Column:
-        def opening(minimum: Column, at: Column) -> Column:
-            return F.when(minimum == F.get(minima, at - 1), -1).otherwise(at)
+def _least(values: Sequence[Column]) -> Column:
+    return F.least(*values) if len(values) > 1 else values[0]
+
 
-        def describe(first: Column, following: Column) -> Column:
-            end = F.coalesce(following, F.size(minima))
-            last = F.least(end + (max(lengths) - 2), F.size(words) - 1)
-            passage = F.transform(F.sequence(first, last), lambda at: F.get(words, at))
+def _places(documents: DataFrame, overlap: int) -> DataFrame:
+    """A row for each word, and one for an empty text, with the block of words that it lies in."""
+
+    def blocks(words: Column) -> Column:
+        def block(offset: Column) -> Column:
+            own = F.slice(words, offset + 1, _BLOCK_WORDS + overlap)
             return F.struct(
-                F.get(minima, first).alias("fingerprint"),
-                first.alias("first"),
-                (end - first).alias("windows"),
-                F.lit(list(lengths)).alias("lengths"),
-                spaced(passage).alias("passage"),
+                F.size(words).cast("long").alias("n_words"),
+                offset.alias("offset"),
+                own.alias("words"),
+                F.transform(own, lambda word: F.xxhash64(word)).alias("hashes"),
             )
 
-        return let(
-            F.array_remove(F.transform(minima, opening), -1),
-            lambda firsts: F.transform(firsts, lambda at, n: describe(at, F.get(firsts, n + 1))),
-        )
+        return F.transform(F.sequence(F.lit(0), last_of(words), F.lit(_BLOCK_WORDS)), block)
+
+    def last_of(words: Column | str) -> Column:
+        return F.greatest(F.size(words) - 1, F.lit(0))
+
+    places = F.sequence(F.lit(0), F.least(last_of("words"), F.lit(_BLOCK_WORDS - 1)))
+    return (
+        documents.select(row_key().alias("key"), "text")
+        .select("key", F.inline(let(_words("text"), blocks)))
+        .withColumn("at", F.explode(places))
+    )
+
 
-    return let(_minima(words, min(lengths)), runs)
+def winnow(documents: DataFrame, spans: Sequence[int], longest: int) -> DataFrame:
+    """The fingerprints that guarantee a hit on any shared run of words as long as one of ``spans``.
+
+    A window yields a row unless it keeps the minimum of the window before it, so a row stands for
+    at most as many windows as a window has k-grams. ``group`` numbers the span. The window starts
+    at word ``first`` of the text, which is place ``at`` in ``words``: a block that reaches far
+    enough for windows of up to ``longest`` words.
+    """
+    at = F.col("at")
+    around = {f"hash_{n}": F.get("hashes", at + (n - 1)) for n in range(max(spans) + 1)}
+    rows, seeds = _places(documents, longest - 1).withColumns(around), []
+    for span in spans:
+        hashes = _gram_hashes([F.col(name) for name in around][: span + 1], span)
+        grams = {f"gram_{span}_{n}": gram for n, gram in enumerate(hashes)}
+        outgoing, *inside = map(F.col, grams)
+        minimum, previous = _least(inside), _least([outgoing, *inside[:-1]])
+        is_new = (at == 0) | (minimum != previous) | (outgoing == previous)
+        rows = rows.withColumns(grams)
+        seeds.append(F.when(is_new, minimum))
+    seed = F.posexplode(F.array(*seeds)).alias("group", "fingerprint")
+    first = (F.col("offset") + at).alias("first")
+    return rows.select("key", "n_words", "words", at, first, seed).where(present("fingerprint"))
 
 
 def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
@@ -102,48 +123,47 @@ def _length_groups(windows: DataFrame, window_words: int) -> list[list[int]]:
 
 
 def _benchmark_fingerprints(windows: DataFrame, groups: list[list[int]]) -> DataFrame:
-    def minimum(words: Column) -> Column:
-        by_group = (F.when(F.size(words).isin(g), _minima(words, min(g))) for g in groups)
-        return F.get(F.coalesce(*by_group), 0)
+    def minimum(span: int) -> Column:
+        return _least(_gram_hashes([F.xxhash64(F.get("words", at)) for at in range(span)], span))
 
-    return windows.select(let(F.split("window", " "), minimum).alias("fingerprint")).distinct()
+    by_group = (F.when(F.size("words").isin(lengths), minimum(min(lengths))) for lengths in groups)
+    split = windows.select(F.split("window", " ").alias("words"))
+    return split.select(F.coalesce(*by_group).alias("fingerprint")).distinct()
 
 
 def _sieve(documents: DataFrame, known: DataFrame, groups: list[list[int]]) -> DataFrame:
-    """One row per document, without a seed, and one per seed that the benchmark may share."""
-
-    def block(fingerprint: Column) -> Column:
-        return F.shiftright(fingerprint, 12).bitwiseAND(_FILTER_BLOCKS - 1).alias("block")
-
-    def bits(fingerprint: Column) -> Column:
-        # A shift goes by the lowest six bits of its distance.
-        distances = (F.shiftright(fingerprint, skip).bitwiseAND(63).cast("int") for skip in (0, 6))
-        one, other = (F.call_function("shiftleft", F.lit(1).cast("long"), d) for d in distances)
-        return one.bitwiseOR(other)
-
-    def seeds(words: Column) -> Column:
-        found = F.concat(F.array(F.lit(None)), *(winnow(words, lengths) for lengths in groups))
-        n_words = F.size(words).cast("long").alias("n_words")
-        return F.transform(found, lambda seed: F.struct(n_words, seed.alias("seed")))
-
-    theirs, ours = F.col("fingerprint"), F.col("seed.fingerprint")
-    bloom_filter = known.groupBy(block(theirs)).agg(F.bit_or(bits(theirs)).alias("bits"))
+    """The seeds that the benchmark may share, with their passages, and each text's very first."""
+    fingerprint = F.col("fingerprint")
+    row = F.shiftright(fingerprint, 12).bitwiseAND(_FILTER_ROWS - 1).alias("row")
+    shifts = (F.shiftright(fingerprint, skip).bitwiseAND(63).cast("int") for skip in (0, 6))
+    one, other = (F.call_function("shiftleft", F.lit(1).cast("long"), by) for by in shifts)
+    bits = one.bitwiseOR(other)
+    bloom_filter = known.groupBy(row).agg(F.bit_or(bits).alias("bits"))
+    passes = F.col("bits").bitwiseAND(bits) == bits
+    opens_text = (F.col("first") == 0) & (F.col("group") == 0)
+    spans, longest = [min(lengths) for lengths in groups], max(groups[-1])
+    reach = _grams_per_window(max(spans)) - 1 + longest
+    passage = F.when(passes, spaced(F.slice("words", F.col("at") + 1, reach))).alias("passage")
     return (
-        documents.select(row_key().alias("key"), "text")
-        .select("key", F.inline(let(_words("text"), seeds)))
-        .select("*", block(ours))
-        .join(F.broadcast(bloom_filter), "block", "left")
-        .where(ours.isNull() | (F.col("bits").bitwiseAND(bits(ours)) == bits(ours)))
-        .select("key", "n_words", "seed.*")
+        winnow(documents, spans, longest)
+        .select("*", row, opens_text.alias("opens_text"))
+        .join(F.broadcast(bloom_filter), "row", "left")
+        .where(passes | F.col("opens_text"))
+        .select("key", "n_words", "opens_text", "fingerprint", "group", "first", passage)
     )
 
 
-def _extend(seeds: DataFrame, windows: DataFrame) -> DataFrame:
+def _extend(seeds: DataFrame, windows: DataFrame, groups: list[list[int]]) -> DataFrame:
     """The occurrences of benchmark windows around the seeds. The work is linear in the seeds."""
-    words, skipped, length = F.split("passage", " "), F.col("skipped"), F.col("length")
+    shapes = [
+        [{"skipped": n, "length": m} for n in range(_grams_per_window(min(ms))) for m in ms]
+        for ms in groups
+    ]
+    by_group = constant(shapes, "array<array<struct<skipped: int, length: int>>>")
+    words, skipped, length = F.col("words"), F.col("skipped"), F.col("length")
     return (
-        seeds.withColumn("skipped", F.explode(F.sequence(F.lit(0), F.col("windows") - 1)))
-        .withColumn("length", F.explode("lengths"))
+        seeds.withColumn("words", F.split("passage", " "))
+        .select("*", F.inline(F.get(by_group, "group")))
         .where(skipped + length <= F.size(words))
         .select(
             "key",
@@ -179,7 +199,7 @@ def _search(
     sieved = materialize(_sieve(documents, known, groups))
     n_hit = total(F.transform("spans", lambda span: span.end - span.start))
     findings = (
-        _extend(sieved.join(known, "fingerprint", "left_semi"), windows)
+        _extend(sieved.join(known, "fingerprint", "left_semi"), windows, groups)
         .groupBy("key", "n_words")
         .agg(
             _merged(F.collect_set("occurrence")).alias("spans"),
@@ -188,7 +208,7 @@ def _search(
         .withColumn("n_hit", n_hit)
         .withColumn("contaminated", 100 * F.col("n_hit") >= min_hit_percent * F.col("n_words"))
     )
-    return sieved.where(F.isnull("fingerprint")).select("key", "n_words"), findings.drop("n_words")
+    return sieved.where("opens_text").select("key", "n_words"), findings.drop("n_words")
 
 
 def find_contamination(
