@@ -7,7 +7,7 @@ from stakewatch.sources.inputs import input_path
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "benchmark": "item_id long, text string",
-    "labels": "doc_id long, quality int, toxic int",
+    "labels": "doc_id long, quality long, toxic long",
     "conversations": "conv_id long, turn long, role string, text string",
 }
 

@@ -174,6 +174,7 @@ def read_tokens(
         shards = shards.where((F.col("last_id") >= low) & (F.col("first_id") <= high))
     return (
         shards.mapInArrow(partial(_unpack, id_range=id_range), _DOCUMENTS)
+        # One row for each task that wrote.
         .join(F.broadcast(parts), "part")
         .select("doc_id", (F.col("start") + F.col("offset")).alias("start"), "n_tokens", "ids")
     )

@@ -3,7 +3,6 @@
 import math
 from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 
 from stakewatch.llm import mixing, queries
