@@ -10,7 +10,6 @@ from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stakewatch.functions.clock import day_of
 from stakewatch.functions.columns import present
