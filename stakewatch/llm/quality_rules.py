@@ -13,20 +13,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stakewatch.llm.text import (
-    WORD,
-    doubling,
-    let,
-    listed,
-    or_empty,
-    sliding,
-    spaced,
-    total,
-    words_of,
-)
+from stakewatch.llm.text import WORD, let, listed, or_empty, spaced, total, words_of
 from stakewatch.partitioning.joins import skew_safe_join
 from stakewatch.sources.scratch import materialize
 
@@ -45,6 +35,9 @@ CHARACTER_CLASSES = ("lower", "blank", *_MARKED_CLASSES)
 _FUNCTION_WORD_LETTERS = 6
 _LETTERS = r"^[\p{L}\p{M}]+\z"
 
+# No language can have more than a thousand words with this share, which bounds their list.
+_MIN_COMMON_SHARE = 0.001
+
 # A text that fills over one in this many rows has a single vote in the references.
 _MASS_COPY_RATIO = 1000
 
@@ -121,14 +114,37 @@ def _duplicate_lines(text: Column) -> Column:
     return let(lines, lambda worded: F.size(worded) - F.size(F.array_distinct(worded)))
 
 
+def _window_sketches(words: Column, width: int) -> Column:
+    """A hash of every window of words. It goes by a byte per word, which is cheap to slide over."""
+    letters = F.transform(words, lambda word: F.char(F.hash(word).bitwiseAND(127)))
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - (width - 1), F.lit(1)))
+    return let(
+        F.concat_ws("", letters).cast("binary"),
+        lambda brief: F.transform(starts, lambda at: F.xxhash64(brief.substr(at, F.lit(width)))),
+    )
+
+
+def _with_twins(places: Column, value_at: Callable[[Column], Column]) -> Column:
+    """Those of the ``places`` whose value is also that of another."""
+
+    def twins(ranked: Column) -> Column:
+        def has_twin(one: Column, at: Column) -> Column:
+            return one.value.isin(F.get(ranked, at - 1).value, F.get(ranked, at + 1).value)
+
+        return F.filter(ranked, has_twin).place
+
+    valued = F.transform(places, lambda n: F.struct(value_at(n).alias("value"), n.alias("place")))
+    return let(F.sort_array(valued), twins)
+
+
 def _repeated_words(words: Column, width: int) -> Column:
-    """How many words lie in a window of ``width`` words that occurs twice or more."""
+    """How many words lie in a window of ``width`` words that occurs twice or more.
 
-    def repeated_starts(ranked: Column) -> Column:
-        def has_twin(window: Column, at: Column) -> Column:
-            return window.text.isin(F.get(ranked, at - 1).text, F.get(ranked, at + 1).text)
+    Sketches clear nearly all windows, and the others are compared word for word.
+    """
 
-        return F.sort_array(F.filter(ranked, has_twin).start)
+    def window(start: Column) -> Column:
+        return spaced(*(F.get(words, start + step) for step in range(width)))
 
     def covered(starts: Column) -> Column:
         def until_next(start: Column, at: Column) -> Column:
@@ -136,16 +152,13 @@ def _repeated_words(words: Column, width: int) -> Column:
 
         return total(F.transform(starts, until_next))
 
-    # Most texts are cleared by hashes alone; the others are compared word for word.
-    may_repeat = let(
-        doubling(words, width, F.xxhash64),
-        lambda hashes: F.size(F.array_distinct(hashes)) < F.size(hashes),
-    )
-    windows = F.transform(
-        sliding(words, width, spaced), lambda w, at: F.struct(w.alias("text"), at.alias("start"))
-    )
-    repeated = let(let(F.sort_array(windows), repeated_starts), covered)
-    return F.when(may_repeat, repeated).otherwise(0)
+    def count(sketches: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.size(sketches) - 1)
+        repeated = _with_twins(_with_twins(starts, partial(F.get, sketches)), window)
+        may_repeat = F.size(F.array_distinct(sketches)) < F.size(sketches)
+        return F.when(may_repeat, let(F.sort_array(repeated), covered)).otherwise(0)
+
+    return let(_window_sketches(words, width), count)
 
 
 def _with_votes(documents: DataFrame) -> DataFrame:
@@ -158,53 +171,56 @@ def _with_votes(documents: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(copied), "text_hash", "left").withColumn("vote", vote)
 
 
-def language_references(documents: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Per ``lang``, the mean histograms of all texts that have ``rules.min_words`` words.
+def _summed_histograms(documents: DataFrame, min_words: int) -> DataFrame:
+    """The ``mass`` of each character class and each short word, by language, in one pass.
 
-    Returns lang, documents, character_shares, common_words and word_shares. Null is a language
-    of its own, and equally common words go by code point. Long and mass-copied texts count no more
-    than others, so neither can pull the reference towards itself.
+    ``at`` is a class's number, and for every word the number after the last.
     """
     classes = len(CHARACTER_CLASSES)
     measures = _tokenised("text", lambda w, c: F.struct(w.alias("words"), c.alias("counts")))
-    measured = (
-        _with_votes(documents)
-        .select("lang", "vote", F.length("text").alias("length"), F.inline(F.array(measures)))
-        .withColumn("n_words", F.size("words"))
-        .where(F.col("n_words") >= max(rules.min_words, 1))
-    )
-    # Classes and words are summed in one pass: the first terms of a document stand for the classes.
     terms = F.concat(F.array_repeat(F.lit(""), classes), "words")
     is_class = F.col("at") < classes
     share = F.when(is_class, F.get("counts", "at") / F.col("length"))
-    sums = (
-        measured.select("*", F.posexplode(terms).alias("at", "word"))
+    return (
+        _with_votes(documents)
+        .select("lang", "vote", F.inline(F.array(measures)))
+        .withColumns({"n_words": F.size("words"), "length": total(F.col("counts"))})
+        .where(F.col("n_words") >= max(min_words, 1))
+        .select("*", F.posexplode(terms).alias("at", "word"))
         .where(F.length("word") <= _FUNCTION_WORD_LETTERS)
         .groupBy("lang", F.least("at", F.lit(classes)).alias("at"), "word")
         .agg(F.round(F.sum(F.col("vote") * share.otherwise(1 / F.col("n_words"))), 6).alias("mass"))
     )
-    by_mass = Window.partitionBy("lang", "at").orderBy(F.desc("mass"), "word")
-    kept = (
-        sums.where(is_class | F.col("word").rlike(_LETTERS))
-        .withColumn("rank", F.row_number().over(by_mass))
-        .where(F.col("rank") <= rules.common_words)
-        .groupBy("lang")
-        .agg(
-            F.sum(F.when(is_class, F.col("mass"))).alias("votes"),
-            F.sort_array(F.collect_list(F.struct("at", "rank", "word", "mass"))).alias("bins"),
-        )
-        .where(F.col("votes") > 0)
+
+
+def language_references(documents: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """Per ``lang``, the mean histograms of all texts that have ``rules.min_words`` words.
+
+    Returns lang, documents, character_shares, common_words and word_shares. Null is a language
+    of its own, and equally common words go by code point. Long and mass-copied texts count no more
+    than others, so neither can pull the reference towards itself.
+    """
+    classes, share = len(CHARACTER_CLASSES), F.try_divide("mass", "votes")
+    is_class = F.col("at") < classes
+    is_common = (share >= _MIN_COMMON_SHARE) & F.col("word").rlike(_LETTERS)
+    sums = materialize(_summed_histograms(documents, rules.min_words))
+    votes = sums.where(is_class).groupBy("lang").agg(F.sum("mass").alias("votes"))
+    ranked = F.sort_array(F.collect_list(F.struct("at", -share, "word", share.alias("share"))))
+    languages = (
+        skew_safe_join(sums.withColumn("id", F.xxhash64("word")), votes, ["lang"], nulls_match=True)
+        .where(is_class | is_common)
+        .groupBy("lang", "votes")
+        .agg(ranked.alias("bins"))
     )
-    shares = F.transform("bins.mass", lambda mass: mass / F.col("votes"))
-    common_shares = F.slice(shares, classes + 1, rules.common_words)
-    other_share = F.greatest(1 - total(common_shares, "double"), F.lit(0.0))
+    common = F.slice("bins", classes + 1, rules.common_words)
+    other_share = F.greatest(1 - total(common.share, "double"), F.lit(0.0))
     return materialize(
-        kept.select(
+        languages.select(
             "lang",
             F.round("votes").cast("long").alias("documents"),
-            F.slice(shares, 1, classes).alias("character_shares"),
-            F.slice("bins.word", classes + 1, rules.common_words).alias("common_words"),
-            F.array_append(common_shares, other_share).alias("word_shares"),
+            F.slice("bins.share", 1, classes).alias("character_shares"),
+            common.word.alias("common_words"),
+            F.array_append(common.share, other_share).alias("word_shares"),
         )
     )
 
