@@ -43,7 +43,8 @@ def connected_components(links: DataFrame, links_per_task: int = 250_000) -> Dat
     """Rows of (node, root) for every linked node but the roots, each its component's smallest.
 
     ``links`` has the long columns node and parent, in which a node should not occur very often
-    as ``node``; :func:`stars` sees to that. A hot parent is split by Spark's adaptive skew join.
+    as ``node``; :func:`stars` sees to that. Nothing is ever broadcast, and Spark's adaptive skew
+    join splits a hot parent.
     """
     links = materialize(links.select("node", "parent"))
     tasks = 1 + links.count() // links_per_task
@@ -51,7 +52,7 @@ def connected_components(links: DataFrame, links_per_task: int = 250_000) -> Dat
         links = materialize(links.repartition(tasks, "node").mapInArrow(_merge, LINKS))
         parents = materialize(
             links.groupBy("node").agg(F.min("parent").alias("root"), F.max("parent").alias("last"))
-        )
+        ).hint("merge")
         above = parents.select(F.col("node").alias("parent"), "root")
         forks, chains = parents.where("root != last"), links.join(above, "parent", "left_semi")
         if forks.isEmpty() and chains.isEmpty():

@@ -6,16 +6,17 @@ ones are linked without loss, and a group is everything that links can reach.
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from stakewatch.llm.anchors import link_close
 from stakewatch.llm.components import connected_components
-from stakewatch.llm.text import let, lower_ascii, row_key, shingles, spaced, words_of
+from stakewatch.llm.text import or_empty, row_key
 from stakewatch.session import ship_with_tasks
 from stakewatch.sources.scratch import materialize
 
@@ -24,11 +25,18 @@ ship_with_tasks(__name__)
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 3
 
+_HASH_SEED = 42
+
 # So many hashes are unpacked into bits at once; their counts fit 16 bits.
 _HASHES_AT_ONCE = 2**15
 
 
-def _majority(hashes: np.ndarray) -> np.int64:
+def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> np.int64:
+    """The fingerprint of a UTF-8 text. Only ASCII is lower-cased, and only ASCII parts words."""
+    words = text.lower().split()
+    width = min(shingle_words, len(words))
+    shingles = map(b" ".join, zip(*(words[skip:] for skip in range(width))))
+    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_HASH_SEED)), np.uint64)
     ones = np.zeros(64, np.int64)
     for start in range(0, len(hashes), _HASHES_AT_ONCE):
         bits = np.unpackbits(hashes[start : start + _HASHES_AT_ONCE].view(np.uint8))
@@ -36,22 +44,16 @@ def _majority(hashes: np.ndarray) -> np.int64:
     return np.packbits(2 * ones > len(hashes)).view(np.int64)[0]
 
 
-def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        hashes, bounds = batch["hashes"].values.to_numpy(), batch["hashes"].offsets.to_numpy()
-        votes = np.array([_majority(hashes[start:end]) for start, end in pairwise(bounds)], "i8")
-        yield pa.record_batch({"key": batch["key"], "fingerprint": votes})
-
-
 def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """The row key and the fingerprint, as a signed long, of each row of (doc_id, text)."""
 
-    def hashed(words: Column) -> Column:
-        return shingles(words, shingle_words, lambda *shingle: F.xxhash64(spaced(*shingle)))
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = (fingerprint(text.as_py(), shingle_words) for text in batch["text"])
+            yield pa.record_batch({"key": batch["key"], "fingerprint": np.fromiter(found, "i8")})
 
-    hashes = let(words_of(lower_ascii("text")), hashed)
-    rows = documents.select(row_key().alias("key"), hashes.alias("hashes"))
-    return rows.mapInArrow(_vote, rows.select("key").schema.add("fingerprint", "long"))
+    rows = documents.select(row_key().alias("key"), or_empty("text").cast("binary").alias("text"))
+    return rows.mapInArrow(apply, rows.select("key").schema.add("fingerprint", "long"))
 
 
 def _members(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
@@ -65,7 +67,7 @@ def _members(documents: DataFrame, shingle_words: int, max_distance: int) -> Dat
 
 def _leaders(members: DataFrame) -> DataFrame:
     first = F.min(F.struct(F.isnull("key.doc_id"), "key")).key
-    return materialize(members.groupBy("root").agg(first.alias("leader")))
+    return materialize(members.groupBy("root").agg(first.alias("leader"))).hint("merge")
 
 
 def near_duplicates(
