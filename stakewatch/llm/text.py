@@ -11,8 +11,8 @@ WORD = r"\S+"
 
 
 def listed(characters: Iterable[str]) -> str:
-    """ASCII characters for a regex class. Java looks a list up at once, but tries ranges in turn."""
-    return "".join(f"\\x{ord(character):02x}" for character in sorted(characters))
+    """Characters for a regex class. Java looks a list up at once, but tries ranges in turn."""
+    return "".join(f"\\x{{{ord(character):x}}}" for character in sorted(characters))
 
 
 def or_empty(text: Column | str) -> Column:
@@ -37,10 +37,9 @@ def spaced(*words: Column) -> Column:
     return F.concat_ws(" ", *words)
 
 
-def row_key(doc_id: Column | str = "doc_id", text: Column | str = "text") -> Column:
-    """A short join key that is never null, and that tells apart texts which share an id."""
-    doc_id = F.col(doc_id) if isinstance(doc_id, str) else doc_id
-    return F.struct(doc_id.alias("doc_id"), F.xxhash64(text).alias("text_hash"))
+def row_key() -> Column:
+    """A short join key that is never null, and that tells apart texts which share a doc_id."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -51,39 +50,13 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
 
 
-def sliding(values: Column, width: int, combine: Callable[..., Column]) -> Column:
-    """``combine`` of every ``width`` consecutive values; empty if there are fewer.
+def shingles(words: Column, width: int) -> Column:
+    """Every ``width`` consecutive words, joined by spaces. Fewer, if there are any, form one.
 
-    ``values`` has to be a stored column or bound by :func:`let`.
+    ``words`` has to be a stored column or bound by :func:`let`.
     """
-    firsts = F.slice(values, 1, F.greatest(F.size(values) - (width - 1), F.lit(0)))
-    return F.transform(
-        firsts,
-        lambda first, at: combine(first, *(F.get(values, at + step) for step in range(1, width))),
-    )
-
-
-def doubling(values: Column, width: int, combine: Callable[[Column, Column], Column]) -> Column:
-    """One result for every ``width`` consecutive values, in a logarithmic number of passes.
-
-    A window is combined from two shorter ones that may overlap, which suits minima and hashes.
-    """
-    if width == 1:
-        return values
-    shift = width // 2
-
-    def paired(halves: Column) -> Column:
-        count = F.greatest(F.size(halves) - shift, F.lit(0))
-        firsts, seconds = F.slice(halves, 1, count), F.slice(halves, shift + 1, count)
-        return F.zip_with(firsts, seconds, lambda first, second: combine(first, second))
-
-    return let(doubling(values, width - shift, combine), paired)
-
-
-def shingles(words: Column, width: int, combine: Callable[..., Column] = spaced) -> Column:
-    """Like :func:`sliding`, but fewer than ``width`` words, if there are any, form one shingle."""
-    is_short = F.size(words).between(1, width - 1)
-    return F.when(is_short, F.array(combine(words))).otherwise(sliding(words, width, combine))
+    firsts = F.slice(words, 1, F.greatest(F.size(words) - (width - 1), F.lit(1)))
+    return F.transform(firsts, lambda _, at: spaced(F.slice(words, at + 1, width)))
 
 
 def total(values: Column, kind: str = "long") -> Column:
