@@ -15,8 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stakewatch.functions.columns import whole_quotient
-from stakewatch.llm.text import let, or_empty
+from stakewatch.functions.columns import present, whole_quotient
+from stakewatch.llm.text import let, listed, or_empty
 from stakewatch.partitioning.running import running_totals
 
 SYSTEM, ASSISTANT = "system", "assistant"
@@ -28,6 +28,7 @@ TOKENS_PER_TURN = 4
 _PIECE = r"[A-Za-z]{1,4}|[0-9]{1,3}|\S"
 
 _BUDGETS_PER_SEGMENT = 32
+_TURN_ORDER = ("is_unnumbered", "turn", "role", "text_hash")
 
 
 @dataclass(frozen=True)
@@ -54,7 +55,9 @@ class Template:
 
     def escape(self, text: Column) -> Column:
         firsts = (f"{re.escape(c[0])}(?={re.escape(c[1:])})" for c in self.controls)
-        return F.regexp_replace(text, "|".join([r"\\", *firsts]), r"$0\\")
+        # Testing the first character ahead of the alternatives makes the search much faster.
+        leads = listed({control[0] for control in self.controls})
+        return F.regexp_replace(text, rf"(?=[\\{leads}])(?:\\|{'|'.join(firsts)})", r"$0\\")
 
     def unescape(self, text: Column) -> Column:
         return F.regexp_replace(text, r"(?s)\\(.)", "$1")
@@ -78,11 +81,9 @@ def estimated_tokens(text: Column | str = "text") -> Column:
     return F.regexp_count(or_empty(text), F.lit(_PIECE))
 
 
-def _placed_turns(turns: DataFrame, tokens: Column, template: Template) -> DataFrame:
-    """Each turn as the struct ``placed``: formatted, with its prefix sums of tokens and length."""
-    role, escaped, size = F.col("role"), F.col("escaped"), F.col("tokens")
-    rows = turns.select(
-        F.struct("conv_id").alias("conversation"),
+def _escaped_turns(turns: DataFrame, tokens: Column, template: Template) -> DataFrame:
+    return turns.select(
+        "conv_id",
         F.isnull("turn").alias("is_unnumbered"),
         "turn",
         or_empty("role").alias("role"),
@@ -90,9 +91,22 @@ def _placed_turns(turns: DataFrame, tokens: Column, template: Template) -> DataF
         template.escape(or_empty("text")).alias("escaped"),
         (F.greatest(tokens.cast("long"), F.lit(0)) + TOKENS_PER_TURN).alias("tokens"),
     )
+
+
+def _system_turns(rows: DataFrame, template: Template) -> DataFrame:
+    """The ``system`` turn of each conversation that opens with one. No other text is shuffled."""
+    role = F.col("role")
+    formatted = template.render(role, F.col("escaped")).alias("formatted")
+    system = F.when(role == SYSTEM, F.struct("tokens", formatted)).alias("system")
+    firsts = rows.groupBy("conv_id").agg(F.min(F.struct(*_TURN_ORDER, system)).alias("first"))
+    return firsts.select("conv_id", "first.system").where(present("system"))
+
+
+def _placed_turns(rows: DataFrame, template: Template) -> DataFrame:
+    """Each turn as the struct ``placed``: formatted, with its prefix sums of tokens and length."""
+    role, escaped, size = F.col("role"), F.col("escaped"), F.col("tokens")
     formatted = template.render(role, escaped)
     sums = {"number": F.lit(1), "end": size, "char_end": F.length(formatted)}
-    order = ["is_unnumbered", "turn", "role", "text_hash"]
     text_end = F.col("char_end") - len(template.closing)
     placed = F.struct(
         (F.col("end") - size).alias("start"),
@@ -104,30 +118,28 @@ def _placed_turns(turns: DataFrame, tokens: Column, template: Template) -> DataF
         role,
         formatted.alias("formatted"),
     )
-    summed = running_totals(rows, order, sums, keys=["conversation"])
-    return summed.select("conversation", placed.alias("placed"))
+    summed = running_totals(rows, _TURN_ORDER, sums, keys=["conv_id"])
+    return summed.select("conv_id", placed.alias("placed"))
 
 
 def _segments(placed: DataFrame, length: int, history: int) -> DataFrame:
-    """The turns that start in each stretch of ``length`` tokens, and the system turn if any.
+    """The turns that start in each stretch of ``length`` tokens.
 
     A segment also borrows the turns that start up to ``history`` tokens ahead of it.
     """
     start = F.col("placed.start")
     numbers = F.sequence(whole_quotient(start, length), whole_quotient(start + history, length))
-    segments = (
+    return (
         placed.withColumn("segment", F.explode(numbers))
-        .groupBy("conversation", "segment")
+        .groupBy("conv_id", "segment")
         .agg(F.sort_array(F.collect_list("placed")).alias("turns"))
         .withColumn("segment_start", F.col("segment") * length)
     )
-    systems = placed.where((start == 0) & (F.col("placed.role") == SYSTEM))
-    return segments.join(systems.withColumnRenamed("placed", "system"), "conversation", "left")
 
 
 def _spans(budget: int, history: int) -> Column:
     """A segment's windows as token offsets: their start, their first new turn, and their limit."""
-    system_tokens = F.coalesce("system.end", F.lit(0))
+    system_tokens = F.coalesce("system.tokens", F.lit(0))
     room = budget - system_tokens
 
     def opened_by(turn: Column) -> Column:
@@ -161,7 +173,7 @@ def _window(span: Column) -> Column:
         return F.struct(
             fresh[0].number.alias("first_turn"),
             repeated.alias("repeated_turns"),
-            (last.end - first.start + F.coalesce(system.end, F.lit(0))).alias("n_tokens"),
+            (last.end - first.start + F.coalesce(system.tokens, F.lit(0))).alias("n_tokens"),
             F.concat_ws("", system.formatted, turns.formatted).alias("text"),
             loss_spans.alias("loss_spans"),
         )
@@ -186,14 +198,16 @@ def format_conversations(
     text, the end excluded). ``tokens`` counts a turn's text, and is an estimate by default.
 
     Nothing is cut: a turn that can't fit beside the system turn gets a window that is over budget.
-    Null texts and roles are empty, and rows without a conv_id form one conversation. Turns without
-    a number come last, ties go by role and a hash of the text, and repeated rows are all kept.
+    Null texts and roles are empty. Rows without a conv_id form one conversation, in which a system
+    turn is like any other. Turns without a number come last, ties go by role and a hash of the
+    text, and repeated rows are all kept.
     """
     if not 0 <= history < budget:
         raise ValueError("The history has to be less than the budget, and not negative.")
-    placed = _placed_turns(turns, estimated_tokens() if tokens is None else tokens, template)
-    return _segments(placed, _BUDGETS_PER_SEGMENT * budget, history).select(
-        "conversation.conv_id", F.inline(F.transform(_spans(budget, history), _window))
+    rows = _escaped_turns(turns, estimated_tokens() if tokens is None else tokens, template)
+    segments = _segments(_placed_turns(rows, template), _BUDGETS_PER_SEGMENT * budget, history)
+    return segments.join(_system_turns(rows, template), "conv_id", "left").select(
+        "conv_id", F.inline(F.transform(_spans(budget, history), _window))
     )
 
 
