@@ -49,14 +49,14 @@ class FraudModel:
         cls,
         levels: DataFrame,
         weight: Column | int = 1,
-        tolerance: float = 0.01,
+        tolerance: float = 0.003,
         max_iterations: int = 500,
     ) -> "FraudModel":
         """Learn from the labelled rows of ``behaviour_levels``, each counting ``weight`` times.
 
         The rows are read once. The optimiser iterates on their counts per combination of levels,
-        until its last twenty steps together, or the gradient, come to less than ``tolerance`` of
-        the loss. If it reaches ``max_iterations`` first, a warning says so.
+        until the gradient vanishes or twenty steps together gain less than ``tolerance`` of the
+        first loss. If it reaches ``max_iterations`` first, a warning says so.
         """
         labelled = levels.where(present("is_fraud"))
         label = F.col("is_fraud").cast("double").alias("label")
