@@ -78,20 +78,15 @@ def _character_counts(text: Column, words: Column) -> Column:
 
         return let(F.regexp_replace(rest, f"[{members}]+", ""), counts)
 
-    def completed(marked: Column, in_words: Column) -> Column:
-        return F.concat(F.array(in_words - total(marked), F.length(text) - in_words), marked)
+    def completed(marked: Column, blank: Column) -> Column:
+        return F.concat(F.array(F.length(text) - blank - total(marked), blank), marked)
 
     marked = let(
         F.regexp_replace(text, f"[{listed(string.ascii_lowercase + string.whitespace)}]+", ""),
         lambda rest: count(rest, *_MARKED_CLASSES.values()),
     )
-    return let(marked, lambda m: let(F.length(F.concat_ws("", words)), lambda n: completed(m, n)))
-
-
-def _tokenised(text: Column | str, body: Callable[[Column, Column], Column]) -> Column:
-    """``body`` of a text's words and character counts."""
-    counts = partial(_character_counts, or_empty(text))
-    return let(words_of(text), lambda words: let(counts(words), partial(body, words)))
+    blanks = F.aggregate(words, F.octet_length(text), lambda n, word: n - F.octet_length(word))
+    return let(marked, lambda counts: let(blanks, partial(completed, counts)))
 
 
 def _word_counts(words: Column, common: Column) -> Column:
@@ -102,15 +97,14 @@ def _word_counts(words: Column, common: Column) -> Column:
         each = F.transform(common, lambda _, at: found - F.size(F.array_remove(places, at + 1)))
         return F.array_append(each, F.size(words) - found)
 
-    def places(longest: Column) -> Column:
-        short = F.filter(words, lambda word: F.octet_length(word) <= longest)
-        return F.array_remove(F.transform(short, lambda word: F.array_position(common, word)), 0)
+    def places(known: Column) -> Column:
+        return F.array_remove(F.transform(words, lambda word: F.find_in_set(word, known)), 0)
 
-    return let(let(F.array_max(F.transform(common, F.octet_length)), places), count)
+    return let(let(F.array_join(common, ","), places), count)
 
 
 def _duplicate_lines(text: Column) -> Column:
-    lines = F.filter(F.split(or_empty(text), "\n"), lambda line: line.rlike(WORD))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     return let(lines, lambda worded: F.size(worded) - F.size(F.array_distinct(worded)))
 
 
@@ -177,13 +171,15 @@ def _summed_histograms(documents: DataFrame, min_words: int) -> DataFrame:
     ``at`` is a class's number, and for every word the number after the last.
     """
     classes = len(CHARACTER_CLASSES)
-    measures = _tokenised("text", lambda w, c: F.struct(w.alias("words"), c.alias("counts")))
+    counts = _character_counts(F.col("text"), F.col("words"))
     terms = F.concat(F.array_repeat(F.lit(""), classes), "words")
     is_class = F.col("at") < classes
     share = F.when(is_class, F.get("counts", "at") / F.col("length"))
     return (
         _with_votes(documents)
-        .select("lang", "vote", F.inline(F.array(measures)))
+        # Passing a value through a generator keeps the optimiser from computing it repeatedly.
+        .withColumn("words", F.explode(F.array(words_of("text"))))
+        .withColumn("counts", F.explode(F.array(counts)))
         .withColumns({"n_words": F.size("words"), "length": total(F.col("counts"))})
         .where(F.col("n_words") >= max(min_words, 1))
         .select("*", F.posexplode(terms).alias("at", "word"))
@@ -256,7 +252,7 @@ def _measures(text: Column, rules: Rules) -> Column:
             word_distance.alias("word_distance"),
         )
 
-    return _tokenised(text, measure)
+    return let(words_of(text), lambda w: let(_character_counts(text, w), partial(measure, w)))
 
 
 def _too_far(distance: str, limit: float, bins: int, draws: str) -> Column:
@@ -272,7 +268,7 @@ def _judge(documents: DataFrame, references: DataFrame | None, rules: Rules) ->
         F.struct("*").alias("document"), "lang", F.xxhash64("doc_id").alias("id")
     )
     measured = skew_safe_join(rows, references, ["lang"], "left", nulls_match=True).select(
-        "document", F.inline(F.array(_measures(F.col("document.text"), rules)))
+        "document", F.inline(F.array(_measures(or_empty("document.text"), rules)))
     )
     n_words = F.col("n_words")
     is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
