@@ -106,7 +106,8 @@ def scan_licenses(
     scanned = materialize(matched.withColumn("folder", _folder(F.col("repository"), names)))
     own, inherited = F.get("notices", 0), F.col("inherited")
     origin = F.when(own.isNotNull(), "own").when(inherited.isNotNull(), "inherited")
-    return scanned.join(_governing_files(scanned), "folder", "left").select(
+    # Paths compress so well that Spark would broadcast far more of them than it means to.
+    return scanned.join(_governing_files(scanned).hint("merge"), "folder", "left").select(
         "doc_id",
         "repository",
         "path",
