@@ -1,15 +1,15 @@
 """Connected components of a graph that no single machine holds.
 
-Two steps alternate, as in the star algorithms of Kiveris et al. (2014). A task that has all links
-of a node to smaller ones merges them, together with whatever else it holds. Then every node moves
-on from its parent to its parent's parent. No step adds links or gathers a component in one place.
+Each task first merges the links that it holds. Then two steps alternate in the JVM, as in the star
+algorithms of Kiveris et al. (2014): a node links all its parents to the smallest of them, and every
+link moves on to its parent's smallest parent. No step adds links or gathers a whole component.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stakewatch.session import ship_with_tasks
@@ -48,15 +48,18 @@ def connected_components(links: DataFrame, links_per_task: int = 250_000) -> Dat
     """
     links = materialize(links.select("node", "parent"))
     tasks = 1 + links.count() // links_per_task
+    links = links.repartition(tasks, "node").mapInArrow(_merge, LINKS)
+    smallest = F.min("parent").over(Window.partitionBy("node"))
+    is_smallest = F.col("parent") == F.col("root")
     while True:
-        links = materialize(links.repartition(tasks, "node").mapInArrow(_merge, LINKS))
-        parents = materialize(
-            links.groupBy("node").agg(F.min("parent").alias("root"), F.max("parent").alias("last"))
-        ).hint("merge")
-        above = parents.select(F.col("node").alias("parent"), "root")
-        forks, chains = parents.where("root != last"), links.join(above, "parent", "left_semi")
+        links = materialize(links.distinct().withColumn("root", smallest)).hint("merge")
+        above = links.where(is_smallest).selectExpr("node AS parent", "root AS grandparent")
+        forks, chains = links.where(~is_smallest), links.join(above, "parent", "left_semi")
         if forks.isEmpty() and chains.isEmpty():
-            return parents.select("node", "root")
-        links = links.join(above, "parent", "left").select(
-            "node", F.coalesce("root", "parent").alias("parent")
+            return links.select("node", "root")
+        node = F.when(is_smallest, F.col("node")).otherwise(F.col("parent"))
+        links = (
+            links.select(node.alias("node"), F.col("root").alias("parent"))
+            .join(above, "parent", "left")
+            .select("node", F.coalesce("grandparent", "parent").alias("parent"))
         )
