@@ -10,7 +10,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -96,7 +96,13 @@ def drop_near_duplicates(
     The smallest doc_id stays, with null last. Among equal ids a hash of the text decides, and of
     rows equal in id and text any one stays. The texts are shuffled once.
     """
+
+    def flat(key: Column) -> list[Column]:
+        """On a struct key, Spark would shuffle again between the aggregation and the join."""
+        return [F.xxhash64(key.doc_id).alias("id_hash"), key.text_hash.alias("text_hash")]
+
     leaders = _leaders(_members(documents, shingle_words, max_distance))
-    rows = documents.select(row_key().alias("leader"), F.struct("*").alias("document"))
-    once = rows.dropDuplicates(["leader"])
-    return once.join(leaders, "leader", "left_semi").select("document.*")
+    keys = leaders.select(flat(F.col("leader")))
+    rows = documents.select(*flat(row_key()), F.struct("*").alias("document"))
+    once = rows.dropDuplicates(keys.columns)
+    return once.join(keys, keys.columns, "left_semi").select("document.*")

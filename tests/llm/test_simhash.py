@@ -1,5 +1,6 @@
 """SimHash groups equal those of comparing every pair."""
 
+import re
 from collections import Counter
 from functools import reduce
 from itertools import pairwise
@@ -17,7 +18,7 @@ from stakewatch.llm.components import connected_components
 from stakewatch.llm.simhash import drop_near_duplicates
 from tests.llm import corpus
 from tests.llm.corpus import document, prose
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, physical_plan, tuples
 
 
 def fingerprint(text: str | None) -> int:
@@ -71,6 +72,7 @@ def test_one_whole_row_of_each_group_stays(spark, rows):
         corpus.table(spark, "documents", rows), "fingerprint", "root", "leader", "hashes"
     )
     kept = drop_near_duplicates(documents)
+    assert len(re.findall(r"Exchange\nInput .*(?:first|document)#", physical_plan(kept))) == 1
     leaders = {root: first for _, _, first, root in groups_by_all_pairs(rows)}
     assert kept.columns == documents.columns
     assert Counter(row[0] for row in tuples(kept)) == Counter(leaders.values())
