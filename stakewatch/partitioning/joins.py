@@ -36,7 +36,7 @@ def null_safe_join(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def skew_safe_join(
+def sliced_join(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
@@ -47,13 +47,10 @@ def skew_safe_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join in which any key of ``left`` may be hot.
 
-    ``right`` is broadcast if it is measured to be small. Otherwise the hot keys of ``left`` are
-    sliced by its ``row_id``, and only their rows of ``right`` are repeated, once for each slice.
-    Both sides are evaluated more than once, so store them first if they are costly.
+    The hot keys of ``left`` are sliced by its long column ``row_id``, and only their rows of
+    ``right`` are repeated, once for each slice. ``left`` is evaluated more than once.
     """
     join = null_safe_join if nulls_match else type(left).join
-    if fits_broadcast(right):
-        return join(left, F.broadcast(right), list(keys), how)
     slices = Slices.plan(left, keys, [row_id])
     if not slices.cut_count:
         return join(left, right, list(keys), how)
@@ -63,6 +60,25 @@ def skew_safe_join(
     return join(slices.label(left), right.drop("_first", "_last"), [*keys, SLICE], how).drop(SLICE)
 
 
+def skew_safe_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    row_id: str = "id",
+    nulls_match: bool = False,
+) -> DataFrame:
+    """A broadcast join if ``right`` is measured to be small, and otherwise a :func:`sliced_join`.
+
+    Both sides are evaluated more than once, so store them first if they are costly.
+    """
+    if not fits_broadcast(right):
+        return sliced_join(left, right, keys, how, row_id=row_id, nulls_match=nulls_match)
+    join = null_safe_join if nulls_match else type(left).join
+    return join(left, F.broadcast(right), list(keys), how)
+
+
 def within_key_range(stored: DataFrame, delivered: DataFrame, key: str = "id") -> DataFrame:
     """The stored rows between the lowest and highest delivered key.
 
