@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stakewatch.partitioning.joins import sliced_join
 from stakewatch.session import ship_with_tasks
 from stakewatch.sources.scratch import materialize
 
@@ -43,8 +44,8 @@ def connected_components(links: DataFrame, links_per_task: int = 250_000) -> Dat
     """Rows of (node, root) for every linked node but the roots, each its component's smallest.
 
     ``links`` has the long columns node and parent, in which a node should not occur very often
-    as ``node``; :func:`stars` sees to that. Nothing is ever broadcast, and Spark's adaptive skew
-    join splits a hot parent.
+    as ``node``; :func:`stars` sees to that. Nothing is ever broadcast, and the children of a hot
+    parent are joined in slices.
     """
     links = materialize(links.select("node", "parent"))
     tasks = 1 + links.count() // links_per_task
@@ -54,12 +55,11 @@ def connected_components(links: DataFrame, links_per_task: int = 250_000) -> Dat
     while True:
         links = materialize(links.distinct().withColumn("root", smallest)).hint("merge")
         above = links.where(is_smallest).selectExpr("node AS parent", "root AS grandparent")
-        forks, chains = links.where(~is_smallest), links.join(above, "parent", "left_semi")
-        if forks.isEmpty() and chains.isEmpty():
+        chains = links.select("parent").distinct().join(above, "parent", "left_semi")
+        if links.where(~is_smallest).isEmpty() and chains.isEmpty():
             return links.select("node", "root")
         node = F.when(is_smallest, F.col("node")).otherwise(F.col("parent"))
-        links = (
-            links.select(node.alias("node"), F.col("root").alias("parent"))
-            .join(above, "parent", "left")
-            .select("node", F.coalesce("grandparent", "parent").alias("parent"))
+        to_smallest = links.select(node.alias("node"), F.col("root").alias("parent"))
+        links = sliced_join(to_smallest, above, ["parent"], "left", row_id="node").select(
+            "node", F.coalesce("grandparent", "parent").alias("parent")
         )

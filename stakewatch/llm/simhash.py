@@ -17,6 +17,7 @@ from xxhash import xxh64_intdigest
 from stakewatch.llm.anchors import link_close
 from stakewatch.llm.components import connected_components
 from stakewatch.llm.text import or_empty, row_key
+from stakewatch.partitioning.joins import sliced_join
 from stakewatch.session import ship_with_tasks
 from stakewatch.sources.scratch import materialize
 
@@ -56,18 +57,20 @@ def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
     return rows.mapInArrow(apply, rows.select("key").schema.add("fingerprint", "long"))
 
 
-def _members(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each row's key and fingerprint, and the root fingerprint that stands for its group."""
-    prints = materialize(fingerprints(documents, shingle_words))
-    distinct = materialize(prints.select("fingerprint").distinct())
+def _first_key() -> Column:
+    return F.min(F.struct(F.isnull("key.doc_id"), "key")).key
+
+
+def _members(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Each fingerprint once, with its first row's key and the root that stands for its group."""
+    distinct = materialize(prints.groupBy("fingerprint").agg(_first_key().alias("key")))
     roots = connected_components(link_close(distinct, max_distance))
-    joined = prints.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    joined = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     return joined.withColumn("root", F.coalesce("root", "fingerprint"))
 
 
 def _leaders(members: DataFrame) -> DataFrame:
-    first = F.min(F.struct(F.isnull("key.doc_id"), "key")).key
-    return materialize(members.groupBy("root").agg(first.alias("leader"))).hint("merge")
+    return materialize(members.groupBy("root").agg(_first_key().alias("leader"))).hint("merge")
 
 
 def near_duplicates(
@@ -78,10 +81,13 @@ def near_duplicates(
     component_id is the smallest doc_id in the row's group, and null only if no member has an id.
     A text of fewer words than a shingle is one shingle. A null or blank text has fingerprint zero
     and is linked like any other. Repeated rows are all returned, and rows that only share an id
-    go each by their own text.
+    go each by their own text. A huge group of exact or near copies is labelled in slices.
     """
-    members = materialize(_members(documents, shingle_words, max_distance))
-    return members.join(_leaders(members), "root").select(
+    row_id = F.monotonically_increasing_id()
+    prints = materialize(fingerprints(documents, shingle_words).withColumn("id", row_id))
+    members = materialize(_members(prints, max_distance))
+    groups = sliced_join(members.drop("key"), _leaders(members), ["root"], row_id="fingerprint")
+    return sliced_join(prints, groups.hint("merge"), ["fingerprint"]).select(
         "key.doc_id",
         F.format_string("%016x", "fingerprint").alias("fingerprint"),
         F.col("leader.doc_id").alias("component_id"),
@@ -101,7 +107,7 @@ def drop_near_duplicates(
         """On a struct key, Spark would shuffle again between the aggregation and the join."""
         return [F.xxhash64(key.doc_id).alias("id_hash"), key.text_hash.alias("text_hash")]
 
-    leaders = _leaders(_members(documents, shingle_words, max_distance))
+    leaders = _leaders(_members(fingerprints(documents, shingle_words), max_distance))
     keys = leaders.select(flat(F.col("leader")))
     rows = documents.select(*flat(row_key()), F.struct("*").alias("document"))
     once = rows.dropDuplicates(keys.columns)

@@ -11,11 +11,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from stakewatch.llm import queries
 from stakewatch.llm.anchors import flips_by_syndrome, link_close, replicate
 from stakewatch.llm.components import connected_components
-from stakewatch.llm.simhash import drop_near_duplicates
+from stakewatch.llm.simhash import drop_near_duplicates, near_duplicates
 from tests.llm import corpus
 from tests.llm.corpus import document, prose
 from tests.support import assert_same_rows, physical_plan, tuples
@@ -67,6 +68,16 @@ def test_groups_equal_those_of_all_pairs(spark, tmp_path, rows):
     assert_same_rows(found, expected)
 
 
+def test_a_huge_group_of_copies_is_shared_among_tasks(spark, as_if_large, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    rows = [document(n, prose(0 if n % 3 else n, 30)) for n in range(600)]
+    found = near_duplicates(corpus.table(spark, "documents", rows))
+    placed = tuples(found.withColumn("task", F.spark_partition_id()))
+    assert_same_rows([row[:3] for row in placed], [row[:3] for row in groups_by_all_pairs(rows)])
+    per_task = Counter(task for _, _, group, task in placed if group == 0)
+    assert per_task.total() == 401 and max(per_task.values()) < 160
+
+
 def test_one_whole_row_of_each_group_stays(spark, rows):
     documents = corpus.with_clashing_columns(
         corpus.table(spark, "documents", rows), "fingerprint", "root", "leader", "hashes"
