@@ -1,5 +1,6 @@
 """Small helpers for building columns."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -16,6 +17,14 @@ def present(*names: str) -> Column:
     return reduce(and_, (F.col(name).isNotNull() for name in names))
 
 
+def any_of(conditions: Sequence[Column]) -> Column:
+    """Whether any condition holds. The tree is balanced, so that many don't nest deeply."""
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else F.lit(False)
+    middle = len(conditions) // 2
+    return any_of(conditions[:middle]) | any_of(conditions[middle:])
+
+
 def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
     """Integer division that stays exact beyond the range of doubles."""
     return F.call_function("div", dividend, F.lit(divisor))

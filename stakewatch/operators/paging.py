@@ -1,14 +1,12 @@
 """Pages of transactions in id order, at any depth."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
-from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stakewatch.functions.columns import whole_quotient
+from stakewatch.functions.columns import any_of, whole_quotient
 from stakewatch.functions.literals import constant
 from stakewatch.partitioning.running import number_rows
 from stakewatch.rules import PAGE_SIZE
@@ -58,13 +56,25 @@ class _Extent(NamedTuple):
         return self.rows_before < page * page_size and (page - 1) * page_size < self.rows_through
 
 
+def _joined(extents: Iterable[_Extent], max_rows: int) -> list[_Extent]:
+    """The same rows in fewer extents: neighbours become one while they stay within ``max_rows``."""
+    joined: list[_Extent] = []
+    for extent in sorted(extents):
+        follows = joined and joined[-1].rows_through == extent.rows_before
+        if follows and joined[-1].rows + extent.rows <= max_rows:
+            earlier = joined.pop()
+            extent = extent._replace(first_id=earlier.first_id, rows_before=earlier.rows_before)
+        joined.append(extent)
+    return joined
+
+
 def _within(rows: DataFrame, extents: Sequence[_Extent]) -> DataFrame:
     """The rows of the extents, by a filter that reaches the scan, each with its ``extent``."""
     tests = [F.col("id").between(extent.first_id, extent.last_id) for extent in extents]
     number = F.array_position(F.array(*tests, F.lit(False)), True).cast("int") - 1
     fields = ", ".join(f"{name} long" for name in _Extent._fields)
     known = constant([extent._asdict() for extent in extents], f"array<struct<{fields}>>")
-    return rows.where(reduce(or_, tests, F.lit(False))).withColumn("extent", F.get(known, number))
+    return rows.where(any_of(tests)).withColumn("extent", F.get(known, number))
 
 
 def _measure(rows: DataFrame, rows_before: Column, bucket: Column) -> list[_Extent]:
@@ -119,8 +129,9 @@ class Pager:
         rows_before = F.col("extent.rows_before")
         row_idx = rows_before + F.row_number().over(Window.partitionBy(rows_before).orderBy("id"))
         total_rows = F.lit(self.total_rows).cast("long")
+        extents = _joined(self._narrowed(self._extents, pages), self._max_rows)
         return (
-            _within(self._transactions, self._narrowed(self._extents, pages))
+            _within(self._transactions, extents)
             .withColumn("row_idx", row_idx)
             .withColumn("page", _page_of(F.col("row_idx"), self.page_size))
             .select(*self._transactions.columns, "page", "row_idx")

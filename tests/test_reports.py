@@ -5,7 +5,8 @@ from decimal import Decimal
 import pytest
 
 from stakewatch.operators import anomalies, paging, reports, spikes
-from tests.support import frame, transaction, tuples, with_amounts
+from stakewatch.sources.inputs import read_transactions
+from tests.support import frame, physical_plan, transaction, tuples, with_amounts, write_tables
 
 
 def test_three_opening_rows(spark):
@@ -78,6 +79,16 @@ def test_a_deep_page_sorts_only_a_few_rows_however_the_ids_lie(spark, monkeypatc
     assert sizes[-1] < 5000
 
 
+def test_long_and_scattered_pages_are_read_through_a_shallow_filter(spark, tmp_path):
+    stored = write_tables(tmp_path, user_transactions=map(transaction, range(1, 1001)))
+    rows = read_transactions(spark, stored)
+    long_page = paging.Pager(rows, page_size=200).fetch([1]).select("id")
+    assert "GreaterThanOrEqual(id,1), LessThanOrEqual(id,200)]" in physical_plan(long_page)
+    assert sorted(tuples(long_page)) == [(n,) for n in range(1, 201)]
+    scattered = paging.Pager(rows, page_size=1).fetch(range(1, 200, 2)).select("id", "page")
+    assert sorted(tuples(scattered)) == [(n, n) for n in range(1, 200, 2)]
+
+
 def test_the_page_index_ends_with_a_short_page(spark):
     rows = frame(spark, [transaction(10 * n) for n in range(26)])
     assert sorted(tuples(paging.page_index(rows))) == [(1, 1, 25, 0, 240), (2, 26, 26, 250, 250)]
