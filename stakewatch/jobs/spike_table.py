@@ -72,14 +72,15 @@ class SpikeTable:
         label = f"history_{last.number}" if last and last.kind == "append" else None
         if label is None or self.table.has_written(label):
             return self.table.rows_of().select(*_CHANGE)
-        arrivals, surroundings = self.history.rows_of(last), None
-        if earlier:
-            past = still_needed(self.history.rows_of(*earlier), arrivals)
-            surroundings = rows_around(past, arrivals)
+        arrivals = self.history.rows_of(last)
+        if not earlier:
+            return self._apply(mark_arrivals(None, arrivals), self.table.rows_of(), label)
+        past = still_needed(self.history.rows_of(*earlier), arrivals)
+        with cached(mark_arrivals(rows_around(past, arrivals), arrivals)) as marked:
+            # The surroundings also tell the old verdicts, so the spike table itself is not read.
+            return self._apply(marked, spikes(marked.where(~F.col("is_new"))), label)
+
+    def _apply(self, marked: DataFrame, old_spikes: DataFrame, label: str) -> DataFrame:
         kind = F.col("change_type")
         action = F.when(kind == "added", INSERT).when(kind == "removed", DELETE).otherwise(UPSERT)
-        with cached(mark_arrivals(surroundings, arrivals)) as marked:
-            # The surroundings also tell the old verdicts, so the spike table itself is not read.
-            old_spikes = spikes(marked.where(~F.col("is_new"))) if earlier else self.table.rows_of()
-            changes = spike_changes(marked, old_spikes)
-            return self.table.apply(changes, action, label).select(*_CHANGE)
+        return self.table.apply(spike_changes(marked, old_spikes), action, label).select(*_CHANGE)
