@@ -4,7 +4,8 @@ Patterns alone can't tell the key from a tutorial from a real one. The corpus ca
 copied by many unrelated owners, while a real credential stays with one, however many of that
 owner's repositories repeat it. So every candidate is hashed and counted across the whole corpus.
 
-The texts are read once and never shuffled. No candidate leaves its task other than as a hash.
+The texts are read once and never shuffled. No candidate leaves its task other than as a hash, and
+the holders of an example that is everywhere learn its counts in slices.
 """
 
 import hashlib
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from stakewatch.llm.text import or_empty
+from stakewatch.partitioning.joins import sliced_join
 from stakewatch.session import ship_with_tasks
 from stakewatch.sources.scratch import materialize
 
@@ -176,7 +178,7 @@ def scan_secrets(
     )
     in_order = F.sort_array(F.collect_list(F.struct("start", "detector", finding.alias("finding"))))
     with_findings = (
-        candidates.join(materialize(ownership(candidates)), "digest")
+        sliced_join(candidates, materialize(ownership(candidates)), ["digest"], row_id="row")
         .groupBy("row", "doc_id")
         .agg(in_order.finding.alias("findings"))
         .drop("row")
