@@ -1,7 +1,8 @@
 """Tell the licence of every file: from its own notice, or from the nearest licence file above it.
 
 The texts are read once and never shuffled. Inheritance is worked out per directory, by joining
-each one's ancestors to the directories that hold a licence file.
+each one's ancestors to the directories that hold a licence file. A directory with a large share of
+all files or folders under it is joined in slices.
 """
 
 from collections.abc import Iterator, Sequence
@@ -16,6 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from stakewatch.llm.license_match import CUE, TemplateIndex
 from stakewatch.llm.license_templates import LicenseTemplate, default_templates
 from stakewatch.llm.text import or_empty
+from stakewatch.partitioning.joins import sliced_join
 from stakewatch.session import ship_with_tasks
 from stakewatch.sources.scratch import materialize
 
@@ -67,10 +69,10 @@ def _governing_files(scanned: DataFrame) -> DataFrame:
         F.sequence(F.lit(0), F.size(names)),
         lambda depth: _folder(F.col("folder.repository"), F.slice(names, 1, depth)),
     )
-    folders = scanned.select("folder").where(names.isNotNull()).distinct()
+    folders = materialize(scanned.select("folder").where(names.isNotNull()).distinct())
+    lineages = folders.withColumns({"id": F.xxhash64("folder"), "ancestor": F.explode(ancestors)})
     return materialize(
-        folders.withColumn("ancestor", F.explode(ancestors))
-        .join(materialize(licensed.agg(F.min(terms).alias("terms"))), "ancestor")
+        sliced_join(lineages, materialize(licensed.agg(F.min(terms).alias("terms"))), ["ancestor"])
         .groupBy("folder")
         .agg(F.min("terms").alias("inherited"))
     )
@@ -103,11 +105,12 @@ def scan_licenses(
     )
     schema = rows.drop("text").schema.add("notices", from_arrow_type(_NOTICES))
     matched = rows.mapInArrow(partial(_match, index=index, min_similarity=min_similarity), schema)
-    scanned = materialize(matched.withColumn("folder", _folder(F.col("repository"), names)))
+    placed = {"id": F.monotonically_increasing_id(), "folder": _folder(F.col("repository"), names)}
+    scanned = materialize(matched.withColumns(placed))
     own, inherited = F.get("notices", 0), F.col("inherited")
     origin = F.when(own.isNotNull(), "own").when(inherited.isNotNull(), "inherited")
     # Paths compress so well that Spark would broadcast far more of them than it means to.
-    return scanned.join(_governing_files(scanned).hint("merge"), "folder", "left").select(
+    return sliced_join(scanned, _governing_files(scanned).hint("merge"), ["folder"], "left").select(
         "doc_id",
         "repository",
         "path",
