@@ -4,7 +4,8 @@ Two histograms describe a document: its characters by class, and its words over
 common ones, with one bin for all others. Each is compared with the language's reference by
 Jensen-Shannon distance. Symbol noise and shouting move the first, keyword lists the second.
 
-Everything runs in the JVM, and no text is shuffled.
+Everything runs in the JVM. Texts are shuffled only if their copy counts or the references are too
+large to broadcast.
 """
 
 import math
@@ -38,9 +39,6 @@ _LETTERS = r"^[\p{L}\p{M}]+\z"
 # No language can have more than a thousand words with this share, which bounds their list.
 _MIN_COMMON_SHARE = 0.001
 
-# A text that fills over one in this many rows has a single vote in the references.
-_MASS_COPY_RATIO = 1000
-
 
 @dataclass(frozen=True)
 class Rules:
@@ -156,13 +154,14 @@ def _repeated_words(words: Column, width: int) -> Column:
 
 
 def _with_votes(documents: DataFrame) -> DataFrame:
-    """Give each row one vote, but let the rows of a mass-copied text share theirs."""
-    rows = documents.select("lang", "text", F.xxhash64("text").alias("text_hash"))
-    copies = rows.groupBy("text_hash").agg(F.count("*").alias("copies"))
-    # Fewer than _MASS_COPY_RATIO texts can pass this filter.
-    copied = copies.where(F.col("copies") > max(1, rows.count() / _MASS_COPY_RATIO))
+    """Give each distinct text of a language one vote, which its copies there share."""
+    keys = ["lang", "text_hash"]
+    rows = documents.select(
+        "lang", "text", F.xxhash64("text").alias("text_hash"), F.xxhash64("doc_id").alias("id")
+    )
+    copied = materialize(rows.groupBy(*keys).agg(F.count("*").alias("copies")).where("copies > 1"))
     vote = 1 / F.coalesce("copies", F.lit(1))
-    return rows.join(F.broadcast(copied), "text_hash", "left").withColumn("vote", vote)
+    return skew_safe_join(rows, copied, keys, "left", nulls_match=True).withColumn("vote", vote)
 
 
 def _summed_histograms(documents: DataFrame, min_words: int) -> DataFrame:
@@ -192,9 +191,10 @@ def _summed_histograms(documents: DataFrame, min_words: int) -> DataFrame:
 def language_references(documents: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Per ``lang``, the mean histograms of all texts that have ``rules.min_words`` words.
 
-    Returns lang, documents, character_shares, common_words and word_shares. Null is a language
-    of its own, and equally common words go by code point. Long and mass-copied texts count no more
-    than others, so neither can pull the reference towards itself.
+    Takes (doc_id, text, lang), and returns lang, documents, character_shares, common_words and
+    word_shares. Null is a language of its own, and equally common words go by code point. Each
+    distinct text of a language counts once, in ``documents`` too, so neither its length nor its
+    copies can pull the reference towards it.
     """
     classes, share = len(CHARACTER_CLASSES), F.try_divide("mass", "votes")
     is_class = F.col("at") < classes

@@ -87,6 +87,28 @@ def test_prose_stays_and_junk_goes_even_if_junk_is_mass_copied(spark):
     assert_same_rows(keep_good(documents), documents.where("doc_id < 200"))
 
 
+def test_rows_of_another_language_change_no_verdict(spark):
+    # The prose and its corrupted, much copied neighbour are made up for the test.
+    rows = [document(n, prose(n), "es") for n in range(12)]
+    rows += [document(100 + n, junk(1), "es") for n in range(30)]
+    alone = corpus.table(spark, "documents", rows).select("doc_id", "text", "lang")
+    others = spark.range(1000, 32_000).selectExpr("id", "string(id)", "'en'")
+    for documents in (alone, alone.union(others)):
+        kept = keep_good(documents).where("lang = 'es'").select("doc_id")
+        assert_same_rows(kept, [(n,) for n in range(12)])
+
+
+def test_a_text_has_one_vote_in_each_of_its_languages(spark, as_if_large):
+    copies, texts = {"en": 60, "es": 1, None: 7}, [prose(1), prose(2)]
+    rows = [document(n, texts[0], lang) for lang, count in copies.items() for n in range(count)]
+    rows += [document(None, texts[1], lang) for lang in copies] * 2
+    references = language_references(corpus.table(spark, "documents", rows)).collect()
+    assert {row.lang: row.documents for row in references} == dict.fromkeys(copies, 2)
+    share = sum(words.count("the") / len(words) for words in map(corpus.words, texts)) / 2
+    for row in references:
+        assert row.word_shares[row.common_words.index("the")] == pytest.approx(share, abs=1e-6)
+
+
 def test_verdicts_agree_with_the_shared_labels(spark):
     quality = {doc_id: label for doc_id, label, _ in corpus.shared_rows("labels", "sf0.01")}
     report = queries.quality_verdicts(spark, shared_data("sf0.01")).collect()
