@@ -17,6 +17,9 @@ CUE = (
     r"|\bcc[ -]?(?:by|0)\b|\b[al]?gpl"
 )
 
+# The SPDX word for terms that exist but were not recognised.
+UNRECOGNISED = "NOASSERTION"
+
 _NUMBER = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 _TERM = re.compile(rf"{_NUMBER.pattern}|[al]?gpl|[^\W\d_]+")
 _PARAGRAPH = re.compile(r"(?m)(?:^[^\w\n]*\w.*\n?)+")
@@ -61,7 +64,8 @@ class TemplateIndex:
 
     A term weighs more the fewer licences use it. One that no template has weighs most, so that
     "Released under the Acme License" is close to nothing. Versions of a licence differ in one term
-    only, so a passage also has to hold the numbers of the template that it matches.
+    only, so a passage also has to hold the numbers of its closest template. One that matches but
+    for the numbers is a notice all the same, of an ``UNRECOGNISED`` licence.
     """
 
     def __init__(self, templates: Sequence[tuple[str, str, int]]):
@@ -75,6 +79,8 @@ class TemplateIndex:
         for number, terms in enumerate(counts):
             for term, weight in self.unit_vector(terms).items():
                 self._postings[term].append((number, weight))
+        unnumbered = [(name, _NUMBER.sub(" ", text), kind) for name, text, kind in templates]
+        self._unnumbered = TemplateIndex(unnumbered) if any(self._numbers) else self
 
     def unit_vector(self, terms: Counter) -> dict[str, float]:
         def rarity(term: str) -> float:
@@ -92,18 +98,33 @@ class TemplateIndex:
                 sums[number] += weight * template_weight
         return sums
 
+    def _closest(self, passage: str) -> tuple[float, int, str]:
+        """The similarity, strength and licence of the template that is closest to a passage."""
+        terms = terms_of(passage)
+        cosines = self.cosines(terms)
+        if not cosines:
+            return 0.0, 0, UNRECOGNISED
+        lacking = {number for number in cosines if not self._numbers[number] <= terms.keys()}
+        best = min(cosines, key=lambda number: (-cosines[number], number in lacking, number))
+        strength, license = self._labels[best]
+        return cosines[best], strength, UNRECOGNISED if best in lacking else license
+
     def notices(self, text: str, is_license_file: bool, min_similarity: float) -> list[Notice]:
-        """The matches that no better one overlaps: strongest first, then closest, then earliest."""
+        """The matches that no better one overlaps.
+
+        Recognised ones come first, then the strongest, then the closest, then the earliest.
+        """
         passages = set(_passages(text)) | ({(0, len(text))} if is_license_file else set())
         matches = []
         for start, end in passages:
-            terms = terms_of(text[start:end])
-            cosines = self.cosines(terms)
-            eligible = (number for number in cosines if self._numbers[number] <= terms.keys())
-            best = min(eligible, key=lambda number: (-cosines[number], number), default=None)
-            if best is not None and cosines[best] >= min_similarity:
-                strength, license = self._labels[best]
-                matches.append((-strength, -round(cosines[best], 6), start, end, license))
+            cosine, strength, license = self._closest(text[start:end])
+            if cosine < min_similarity:
+                # Another version's numbers weigh enough to hide a match of all the words.
+                cosine, strength, _ = self._unnumbered._closest(_NUMBER.sub(" ", text[start:end]))
+                license = UNRECOGNISED
+            if cosine and cosine >= min_similarity:
+                rank = (license == UNRECOGNISED, -strength)
+                matches.append((rank, -round(cosine, 6), start, end, license))
         taken, found = bytearray(len(text)), []
         for _, negated, start, end, license in sorted(matches):
             if taken.find(1, start, end) < 0:

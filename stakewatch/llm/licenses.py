@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from stakewatch.llm.license_match import CUE, TemplateIndex
+from stakewatch.llm.license_match import CUE, UNRECOGNISED, TemplateIndex
 from stakewatch.llm.license_templates import LicenseTemplate, default_templates
 from stakewatch.llm.text import or_empty
 from stakewatch.partitioning.joins import sliced_join
@@ -25,9 +25,6 @@ ship_with_tasks(__name__)
 
 MIN_SIMILARITY = 0.65
 
-# The SPDX word for terms that exist but were not recognised.
-UNRECOGNISED = "NOASSERTION"
-
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*)?(\.(txt|md|rst|lesser))?\z"
 
 _NOTICES = pa.list_(
@@ -88,7 +85,8 @@ def scan_licenses(
     Returns doc_id, repository, path, license, similarity, origin, license_path and ``notices``,
     all matching passages anywhere in the text. origin is ``own``, ``inherited`` or ``none``. A
     licence file that matches no template still shields its folder, as ``NOASSERTION``. Of several
-    in one folder the closest match counts, and then the first path.
+    in one folder the closest match counts, and then the first path. A notice of a known licence
+    whose version is missing or unknown is the file's own ``NOASSERTION``, so it inherits nothing.
 
     A null text is empty, and null is a repository like any other. A row without a path inherits
     nothing. Ids play no part, and repeated rows are all returned.

@@ -39,7 +39,12 @@ def test_a_commented_header_beats_its_reservation_of_rights(template):
         ("Licensed under CC BY 4.0.", "CC-BY-4.0"),
         ("Copyright 2020 Some Made-Up Company, all rights reserved", ALL_RIGHTS_RESERVED),
         ("Released under the Acme License.", None),
-        ("Licensed under the GNU General Public License, version 1.", None),
+        ("Licensed under the GNU General Public License, version 1.", UNRECOGNISED),
+        ("Licensed under the GNU Lesser General Public License, version 2.", UNRECOGNISED),
+        ("This work is licensed under the GNU General Public License", UNRECOGNISED),
+        ("Licensed under CC BY-NC", UNRECOGNISED),
+        ("Licensed under CC BY-NC 3.0", UNRECOGNISED),
+        ("Licensed under the Apache License, Version 2.0 only.", "Apache-2.0"),
         ("They lost their driving license last year.", None),
     ],
 )
@@ -68,6 +73,7 @@ def test_files_inherit_from_their_nearest_licensed_ancestor(spark, as_if_large):
         (("a", "lib/own.c", f"// {MIT}"), ("MIT", "own", "lib/own.c")),
         (("a", "library/license.py", APACHE), ("Apache-2.0", "own", "library/license.py")),
         (("a", "library/z.c", "code"), ("MIT", "inherited", "LICENSE")),
+        (("a", "art.md", "Licensed under CC BY-NC 3.0"), (UNRECOGNISED, "own", "art.md")),
         (("a", "vendor/LICENSE", None), (UNRECOGNISED, "inherited", "vendor/LICENSE")),
         (("a", "vendor/z.c", "code"), (UNRECOGNISED, "inherited", "vendor/LICENSE")),
         (("a", None, "code"), (None, "none", None)),
