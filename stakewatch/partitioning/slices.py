@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from stakewatch.functions.literals import json_constant, to_json_text
+from stakewatch.partitioning.sizing import is_large, spread, task_count
 from stakewatch.session import min_slice_rows
 
 SLICE = "_slice"
@@ -30,11 +31,6 @@ _MIN_SAMPLE = 4096
 _SLICES_PER_TASK = 8
 
 
-def _task_count(spark: SparkSession) -> int:
-    partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(partitions or spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 @dataclass(frozen=True, eq=False)
 class Slices:
     """Where the groups of a table are cut.
@@ -45,6 +41,7 @@ class Slices:
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    row_count: int = 0
     cut_count: int = 0
     cuts: Column | None = None
     lead_ins: Column | None = None
@@ -57,10 +54,10 @@ class Slices:
 
         ``lookback`` is the number of previous rows that :meth:`with_lookback` has to supply.
         """
-        uncut = cls(tuple(keys), tuple(order))
         spark = rows.sparkSession
         total = rows.count()
-        budget = min(MAX_SLICES, _task_count(spark) * (_SLICES_PER_TASK if keys else 1))
+        uncut = cls(tuple(keys), tuple(order), total)
+        budget = min(MAX_SLICES, task_count(spark, total) * (_SLICES_PER_TASK if keys else 1))
         slice_rows = max(min_slice_rows(spark), -(-total // budget), lookback, 1)
         if total <= slice_rows:
             return uncut
@@ -151,15 +148,21 @@ class Slices:
     def gather(self, labelled: DataFrame) -> DataFrame:
         """Bring each slice of a group into one task, ready for :attr:`window`.
 
-        Columns that are derived after this call don't travel through the shuffle.
+        Columns that are derived after this call don't travel through the shuffle. The number of
+        tasks grows with the planned rows.
         """
         if not self.cut_count:
             # The optimiser drops a constant slice from the window's keys, but not from these.
-            return labelled.repartition(*self.keys) if self.keys else labelled
+            return self._shuffle(labelled, *self.keys) if self.keys else labelled
         if not self.keys:
             # One task per slice balances the work, and leaves the result sorted as a whole.
             return labelled.repartitionById(self.cut_count + 1, SLICE)
-        return labelled.repartition(*self.keys, SLICE)
+        return self._shuffle(labelled, *self.keys, SLICE)
+
+    def _shuffle(self, rows: DataFrame, *keys: str) -> DataFrame:
+        if is_large(rows.sparkSession, self.row_count):
+            return spread(rows, self.row_count, *keys)
+        return rows.repartition(*keys)
 
     def with_lookback(self, rows: DataFrame) -> DataFrame:
         """Label and gather the planned rows, lending each slice the last rows of the one before.

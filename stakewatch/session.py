@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 MIN_SLICE_ROWS = "spark.stakewatch.minSliceRows"
 MAX_BROADCAST_BYTES = "spark.stakewatch.maxBroadcastBytes"
+MAX_TASK_ROWS = "spark.stakewatch.maxTaskRows"
 
 
 def min_slice_rows(spark: SparkSession) -> int:
@@ -22,6 +23,11 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(128 * 2**20)))
 
 
+def max_task_rows(spark: SparkSession) -> int:
+    """A shuffle of a large table takes enough tasks to give them this many rows on average."""
+    return int(spark.conf.get(MAX_TASK_ROWS, "1000000"))
+
+
 def session_builder(name: str = "stakewatch") -> SparkSession.Builder:
     """A builder with the recommended settings. The library also works in any other session."""
     return (

@@ -4,7 +4,8 @@ import inspect
 import io
 import math
 import os
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -109,6 +110,25 @@ def rows_scanned(rows: DataFrame) -> int:
     return execution.executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
 
 
+def most_shuffled_to_a_task(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run ``job``, and tell the most rows that any of its tasks read from shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, status, most = context.statusTracker(), context._jsc.sc().statusStore(), 0
+    for job_id in tracker.getJobIdsForGroup(group):
+        for stage in tracker.getJobInfo(job_id).stageIds:
+            tasks = status.taskList(stage, 0, 100_000).iterator()
+            while tasks.hasNext():
+                read = tasks.next().taskMetrics().get().shuffleReadMetrics()
+                most = max(most, read.recordsRead())
+    return most
+
+
 def tuples(rows: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     if isinstance(rows, DataFrame):
         rows = rows.toArrow()
