@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stakewatch.functions.columns import present
 from stakewatch.functions.parsing import is_number, parse_amount
+from stakewatch.partitioning.distinct import distinct_count
 from stakewatch.partitioning.joins import fits_broadcast, skew_safe_join
 from stakewatch.partitioning.slices import SLICE, Slices
 from stakewatch.schemas import ACCOUNT_LENGTHS, ACCOUNT_REQUIRED
@@ -60,7 +61,7 @@ def constraint_report(
 
     checks = [_violation(name, "not_null", count(F.col(name).isNull())) for name in not_null]
     if key:
-        repeats = count(F.col(key).isNotNull()) - F.count_distinct(key)
+        repeats = count(F.col(key).isNotNull()) - distinct_count(rows, rows.count(), key)
         checks.append(_violation(key, "unique", repeats))
     for name, limit in (max_length or {}).items():
         checks.append(_violation(name, "max_length", count(F.length(name) > limit)))
@@ -93,12 +94,13 @@ def by_table(**results: DataFrame) -> DataFrame:
 def column_profile(rows: DataFrame) -> DataFrame:
     """One row per column with its null and distinct counts, and the table's size and next id."""
     next_id = F.coalesce(F.max("id"), F.lit(0)) + 1
+    row_count = rows.count()
     profiles = [
         F.struct(
             F.lit(name).alias("column_name"),
             F.count("*").alias("row_count"),
             F.count_if(F.col(name).isNull()).alias("null_count"),
-            F.count_distinct(name).alias("distinct_count"),
+            distinct_count(rows, row_count, name).alias("distinct_count"),
             next_id.alias("next_id"),
         )
         for name in rows.columns

@@ -2,7 +2,7 @@
 
 import pytest
 
-from stakewatch.plans import behaviour
+from stakewatch.plans import behaviour, loads
 from stakewatch.session import MAX_TASK_ROWS, MIN_SLICE_ROWS
 from tests.support import (
     assert_matches_sql,
@@ -54,3 +54,7 @@ def assert_right_in_small_tasks(spark, query, data_dir: str) -> None:
 
 def test_user_histories_are_sorted_in_small_tasks(spark, data_dir):
     assert_right_in_small_tasks(spark, behaviour.stake_escalation_runs, data_dir)
+
+
+def test_a_new_store_is_checked_and_profiled_in_small_tasks(spark, data_dir):
+    assert_right_in_small_tasks(spark, loads.init_store, data_dir)
