@@ -11,21 +11,30 @@ from stakewatch.jobs.store import Store, merge_feed
 from stakewatch.jobs.transaction_loads import BatchLoader
 from stakewatch.operators.conform import LOADED
 from stakewatch.partitioning.joins import skew_safe_join
+from stakewatch.partitioning.sizing import spread
 from stakewatch.session import side_by_side
 from stakewatch.sources.inputs import read_input
 from stakewatch.sources.table import publish
 
 
-def _entries(name: str, given: DataFrame, *outcomes: DataFrame, otherwise: str) -> DataFrame:
+def _entries(
+    name: str, given: DataFrame, stored_count: int, *outcomes: DataFrame, otherwise: str
+) -> DataFrame:
     """The ledger of one input, whose first column is its key.
 
     Each of ``outcomes`` holds keys, once each, with their outcome. The first that has a key counts.
+    The tasks are sized for the input and the ``stored_count`` rows of the table that it went into.
     """
-    keys = given.groupBy(F.col(given.columns[0]).alias("input_id"))
+    row_count = given.count() + stored_count
+
+    def by_key(rows: DataFrame, *others: str) -> DataFrame:
+        return spread(rows.toDF("input_id", *others), row_count, "input_id")
+
+    keys = by_key(given.select(given.columns[0])).groupBy("input_id")
     entries = keys.agg(F.count("*").alias("deliveries"))
     found = [f"outcome_{at}" for at in range(len(outcomes))]
     for column, known in zip(found, outcomes):
-        entries = entries.join(known.toDF("input_id", column), "input_id", "left")
+        entries = entries.join(by_key(known, column), "input_id", "left")
     outcome = F.coalesce(*found, F.lit(otherwise)).alias("outcome")
     return entries.select(F.lit(name).alias("input_table"), "input_id", "deliveries", outcome)
 
@@ -34,6 +43,7 @@ def _ledger(store: Store, data_dir: str) -> DataFrame:
     """What became of each input row, going only by what the store holds."""
     given = partial(read_input, store.spark, data_dir)
     accounts, transactions = store.accounts.read(audit=True), store.transactions.read(audit=True)
+    account_count, transaction_count = accounts.count(), transactions.count()
     delivered = transactions.where(F.col("is_local").isNull())
     unmatched = skew_safe_join(
         given("password_resets"),
@@ -46,15 +56,22 @@ def _ledger(store: Store, data_dir: str) -> DataFrame:
     def keys(rows: DataFrame, key: str, outcome: Column | str) -> DataFrame:
         return rows.where(present(key)).select(key, F.lit(outcome))
 
-    def entries(name: str, *outcomes: DataFrame, otherwise: str = "missing") -> DataFrame:
-        return _entries(name, given(name), *outcomes, otherwise=otherwise)
+    def entries(
+        name: str, stored_count: int, *outcomes: DataFrame, otherwise: str = "missing"
+    ) -> DataFrame:
+        return _entries(name, given(name), stored_count, *outcomes, otherwise=otherwise)
 
     ledgers = [
-        entries("user_accounts", keys(accounts, "id", "stored")),
-        entries("user_transactions", keys(delivered, "id", "stored")),
-        entries("incoming_accounts", AccountLoader(store).outcomes().select("line_id", "status")),
+        entries("user_accounts", account_count, keys(accounts, "id", "stored")),
+        entries("user_transactions", transaction_count, keys(delivered, "id", "stored")),
+        entries(
+            "incoming_accounts",
+            account_count,
+            AccountLoader(store).outcomes().select("line_id", "status"),
+        ),
         entries(
             "password_resets",
+            account_count,
             keys(accounts, "reset_id", "applied").distinct(),
             PasswordResets(store).unusable.read().select("reset_id", "reason"),
             keys(unmatched, "reset_id", "unknown_name").distinct(),
@@ -62,11 +79,13 @@ def _ledger(store: Store, data_dir: str) -> DataFrame:
         ),
         entries(
             "transaction_feed",
+            transaction_count,
             keys(delivered, "id", F.coalesce("change_type", F.lit("unchanged"))),
             keys(store.id_clashes.read(), "id", "id_clash"),
         ),
         entries(
             "incoming_transactions",
+            transaction_count,
             keys(transactions, "line_id", LOADED),
             otherwise="batch_rejected",
         ),

@@ -10,6 +10,7 @@ from stakewatch.functions.literals import constant_rows
 from stakewatch.operators import quality
 from stakewatch.operators.conform import conform_table, highest_id
 from stakewatch.partitioning.joins import within_key_range
+from stakewatch.partitioning.sizing import spread
 from stakewatch.rules import FILL_ROWS
 from stakewatch.schemas import COUNT, FLAG, ID, TEXT, TIME, schema
 from stakewatch.session import side_by_side
@@ -118,10 +119,11 @@ def merge_feed(store: Store, feed: DataFrame, keep_local: bool = False) -> DataF
         "id", F.struct(*columns).alias("stored"), "line_id", "batch_id", "is_local"
     )
     is_new, clashes = F.col("stored").isNull(), F.col("is_local").eqNullSafe(True)
+    row_count = feed.count() + stored.count()
     differences = (
-        feed.select(columns)
+        spread(feed.select(columns), row_count, "id")
         .distinct()
-        .join(stored, "id", "left")
+        .join(spread(stored, row_count, "id"), "id", "left")
         .withColumn("delivered", F.struct(*columns))
         .where(~F.col("stored").eqNullSafe(F.col("delivered")))
         .withColumn("change_type", F.when(is_new, "inserted").otherwise("updated"))

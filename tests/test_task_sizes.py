@@ -6,6 +6,7 @@ from stakewatch.plans import behaviour, loads
 from stakewatch.session import MAX_TASK_ROWS, MIN_SLICE_ROWS
 from tests.support import (
     assert_matches_sql,
+    assert_same_rows,
     at,
     most_shuffled_to_a_task,
     specification,
@@ -58,3 +59,16 @@ def test_user_histories_are_sorted_in_small_tasks(spark, data_dir):
 
 def test_a_new_store_is_checked_and_profiled_in_small_tasks(spark, data_dir):
     assert_right_in_small_tasks(spark, loads.init_store, data_dir)
+
+
+def test_a_full_load_merges_and_accounts_in_small_tasks(spark, data_dir):
+    expected = [
+        ("user_transactions", "stored", ROWS, ROWS),
+        ("transaction_feed", "unchanged", 102, 101),
+        ("transaction_feed", "inserted", 400, 400),
+    ]
+
+    def run() -> None:
+        assert_same_rows(loads.full_load_run(spark, data_dir), expected)
+
+    assert 0 < most_shuffled_to_a_task(spark, run) < 2 * TASK_ROWS
