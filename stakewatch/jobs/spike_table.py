@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stakewatch.operators.history import HISTORY_ORDER, USER
 from stakewatch.operators.spike_changes import (
     HISTORY_COLUMNS,
+    arrival_spans,
     mark_arrivals,
     rows_around,
     spike_changes,
@@ -13,6 +15,8 @@ from stakewatch.operators.spike_changes import (
 )
 from stakewatch.operators.spikes import spikes
 from stakewatch.partitioning.joins import unseen_rows
+from stakewatch.partitioning.slices import Slices
+from stakewatch.rules import HISTORY_ROWS
 from stakewatch.schemas import DAY, ID, MONEY, MONEY_MEAN, TEXT, TIME, schema
 from stakewatch.session import side_by_side
 from stakewatch.sources.scratch import cached
@@ -23,9 +27,9 @@ _PAST_ROW = schema(id=ID, user_id=ID, amount=MONEY, transaction_date=TIME, neede
 _CHANGE = (*HISTORY_COLUMNS, "avg_last_3", "change_type")
 
 
-def _by_expiry(rows: DataFrame) -> DataFrame:
+def _by_expiry(rows: DataFrame, slices: Slices | None = None) -> DataFrame:
     """Lay rows out so that Parquet's statistics let a scan skip those that have expired."""
-    ranges = with_expiry(rows).repartitionByRange("needed_until", "id")
+    ranges = with_expiry(rows, slices).repartitionByRange("needed_until", "id")
     return ranges.sortWithinPartitions("needed_until")
 
 
@@ -45,10 +49,13 @@ class SpikeTable:
     def start(self, transactions: DataFrame) -> None:
         """Begin with these rows and their spikes, unless that has been done."""
         builds = {self.table: spikes, self.history: _by_expiry}
+        if all(table.exists() for table in builds):
+            return
+        slices = Slices.plan(transactions, USER, HISTORY_ORDER, HISTORY_ROWS)
 
         def build(table: Table) -> None:
             if not table.exists():
-                table.replace(builds[table](transactions))
+                table.replace(builds[table](transactions, slices=slices))
 
         side_by_side(self.table.spark, lambda: build(self.table), lambda: build(self.history))
 
@@ -62,8 +69,10 @@ class SpikeTable:
         rows = delivered.select(*HISTORY_COLUMNS)
         fresh = unseen_rows(rows, self.history.read()) if self.history.exists() else rows.distinct()
         with cached(fresh) as arrivals:
-            if arrivals.count():
-                self.history.append(with_expiry(arrivals).sortWithinPartitions("needed_until"))
+            slices = Slices.plan(arrivals, USER, HISTORY_ORDER)
+            if slices.row_count:
+                expiring = with_expiry(arrivals, slices)
+                self.history.append(expiring.sortWithinPartitions("needed_until"))
         return left_over.union(self._score_last_arrivals())
 
     def _score_last_arrivals(self) -> DataFrame:
@@ -75,10 +84,12 @@ class SpikeTable:
         arrivals = self.history.rows_of(last)
         if not earlier:
             return self._apply(mark_arrivals(None, arrivals), self.table.rows_of(), label)
-        past = still_needed(self.history.rows_of(*earlier), arrivals)
-        with cached(mark_arrivals(rows_around(past, arrivals), arrivals)) as marked:
-            # The surroundings also tell the old verdicts, so the spike table itself is not read.
-            return self._apply(marked, spikes(marked.where(~F.col("is_new"))), label)
+        # Both still_needed and rows_around go by these spans, and find them in the cache.
+        with cached(arrival_spans(arrivals)):
+            past = still_needed(self.history.rows_of(*earlier), arrivals)
+            with cached(mark_arrivals(rows_around(past, arrivals), arrivals)) as marked:
+                # The surroundings also tell the old verdicts, so the spike table is not read.
+                return self._apply(marked, spikes(marked.where(~F.col("is_new"))), label)
 
     def _apply(self, marked: DataFrame, old_spikes: DataFrame, label: str) -> DataFrame:
         kind = F.col("change_type")

@@ -59,11 +59,12 @@ class UserHistory:
     """Window columns that look back at most ``lookback`` rows in each user's history.
 
     They cost one shuffle, and a very active user is spread over many tasks. The transactions are
-    counted and sampled first, so they must be the same rows each time they are read.
+    counted and sampled first, so they must be the same rows each time they are read. ``slices``
+    saves those two passes; it must have been planned for the same rows and ``lookback``.
     """
 
-    def __init__(self, transactions: DataFrame, lookback: int):
-        slices = Slices.plan(transactions, USER, HISTORY_ORDER, lookback)
+    def __init__(self, transactions: DataFrame, lookback: int, slices: Slices | None = None):
+        slices = slices or Slices.plan(transactions, USER, HISTORY_ORDER, lookback)
         self.window = slices.window
         self._rows = slices.with_lookback(transactions).withColumn(_CENTS, cents())
 

@@ -45,6 +45,14 @@ def _thinned(rows: DataFrame) -> DataFrame:
     )
 
 
+def arrival_spans(arrivals: DataFrame) -> DataFrame:
+    """Per user, the time ``since`` which there are arrivals, and whether any is ``undated``."""
+    time = F.col("transaction_date")
+    return arrivals.groupBy(*USER).agg(
+        F.min(time).alias("since"), F.bool_or(time.isNull()).alias("undated")
+    )
+
+
 def rows_around(history: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The part of ``history`` that is enough to score ``arrivals`` and the rows they affect.
 
@@ -52,21 +60,20 @@ def rows_around(history: DataFrame, arrivals: DataFrame) -> DataFrame:
     before it. Undated arrivals sort first of all; they bring in the user's undated and earliest
     rows, rather than everything that follows.
     """
-    time = F.col("transaction_date")
-    spans = arrivals.groupBy(*USER).agg(
-        F.min(time).alias("since"), F.bool_or(time.isNull()).alias("undated")
-    )
+    spans = arrival_spans(arrivals)
     return _thinned(skew_safe_join(history.select(*HISTORY_COLUMNS), spans, USER, nulls_match=True))
 
 
-def with_expiry(history: DataFrame) -> DataFrame:
+def with_expiry(history: DataFrame, slices: Slices | None = None) -> DataFrame:
     """Add ``needed_until``: arrivals dated after it can be scored without the row.
 
     That is the day of the user's third next row. A user's last rows are needed for good, and so
     are the first ones, ahead of which undated arrivals go. More rows can only bring the true day
     forward, so one that was worked out from a part of the history stays safe.
+
+    Pass the history's ``slices`` if they have been planned already.
     """
-    slices = Slices.plan(history, USER, HISTORY_ORDER)
+    slices = slices or Slices.plan(history, USER, HISTORY_ORDER)
     later = F.lead("transaction_date", HISTORY_ROWS).over(slices.window)
     earlier = F.lag("transaction_date", HISTORY_ROWS).over(slices.window)
     until = F.coalesce(F.when(earlier.isNotNull(), day_of(later)), F.expr(_FOREVER))
@@ -75,7 +82,7 @@ def with_expiry(history: DataFrame) -> DataFrame:
 
 def still_needed(history: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The rows of :func:`with_expiry` that the arrivals may need, by a filter in the scan."""
-    earliest, _ = time_span(arrivals, "transaction_date", timedelta())
+    earliest, _ = time_span(arrival_spans(arrivals), "since", timedelta())
     return history.where(F.col("needed_until") >= F.coalesce(day_of(earliest), F.expr(_FOREVER)))
 
 

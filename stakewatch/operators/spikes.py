@@ -11,6 +11,7 @@ from stakewatch.functions.literals import constant_rows
 from stakewatch.functions.money import Number
 from stakewatch.operators.history import Trailing, UserHistory
 from stakewatch.operators.ranking import top_rows
+from stakewatch.partitioning.slices import Slices
 from stakewatch.rules import HISTORY_ROWS, SPIKE_FACTOR, TOP_SPIKES
 from stakewatch.schemas import schema
 
@@ -23,15 +24,19 @@ def trailing_average(transactions: DataFrame, n: int = HISTORY_ROWS) -> DataFram
 
 
 def spikes(
-    transactions: DataFrame, n: int = HISTORY_ROWS, factor: Number = SPIKE_FACTOR
+    transactions: DataFrame,
+    n: int = HISTORY_ROWS,
+    factor: Number = SPIKE_FACTOR,
+    slices: Slices | None = None,
 ) -> DataFrame:
     """The rows strictly above ``factor`` times their trailing mean, even a zero or negative one.
 
     One earlier amount is history enough, and a spike stays in the history of later rows.
+    ``slices`` is as for :class:`UserHistory`.
     """
     trailing = Trailing(n)
     return (
-        UserHistory(transactions, n)
+        UserHistory(transactions, n, slices)
         .with_columns(trailing)
         .where(trailing.is_spike(factor))
         .select("id", "user_id", "amount", trailing.mean.alias(f"avg_last_{n}"), "transaction_date")

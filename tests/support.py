@@ -5,7 +5,7 @@ import io
 import math
 import os
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -110,8 +110,8 @@ def rows_scanned(rows: DataFrame) -> int:
     return execution.executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
 
 
-def most_shuffled_to_a_task(spark: SparkSession, job: Callable[[], object]) -> int:
-    """Run ``job``, and tell the most rows that any of its tasks read from shuffles."""
+def _task_metrics(spark: SparkSession, job: Callable[[], object]) -> Iterator:
+    """Run ``job``, and yield Spark's metrics for each of its tasks."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -119,14 +119,23 @@ def most_shuffled_to_a_task(spark: SparkSession, job: Callable[[], object]) -> i
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, status, most = context.statusTracker(), context._jsc.sc().statusStore(), 0
-    for job_id in tracker.getJobIdsForGroup(group):
-        for stage in tracker.getJobInfo(job_id).stageIds:
-            tasks = status.taskList(stage, 0, 100_000).iterator()
-            while tasks.hasNext():
-                read = tasks.next().taskMetrics().get().shuffleReadMetrics()
-                most = max(most, read.recordsRead())
-    return most
+    tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for stage in {stage for started in jobs for stage in started.stageIds}:
+        tasks = status.taskList(stage, 0, 100_000).iterator()
+        while tasks.hasNext():
+            yield tasks.next().taskMetrics().get()
+
+
+def most_shuffled_to_a_task(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run ``job``, and tell the most rows that any of its tasks read from shuffles."""
+    tasks = _task_metrics(spark, job)
+    return max((task.shuffleReadMetrics().recordsRead() for task in tasks), default=0)
+
+
+def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run ``job``, and tell how many rows all its scans read together."""
+    return sum(task.inputMetrics().recordsRead() for task in _task_metrics(spark, job))
 
 
 def tuples(rows: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
