init_store: profile each table once, for the rule check and the result

Symptom: A first start read the transactions six times, and more often once the table was large.
Evidence: The key check and the column profile each counted the rows and shuffled every id. The profile kept its totals beside every distinct value, and sampled a large table once per column.
Fix: A store profiles each state of a table once, and constraint_report takes its null and key counts from that profile. The profile gets its totals in the pass that counts the rows, shares one sample among the columns, and counts a flag directly.
Effect: at 1 GB of input CPU 450 -> 401 s, shuffle 0.96 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 2.81 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 2054 -> 1595 s, shuffle 5.89 -> 4.57 GB, spill 0.00 -> 0.00 GB, read 19.43 -> 16.89 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 421 -> 397 s, shuffle 0.96 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 2.80 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -48,12 +48,20 @@ class Store:
         self.column_defaults = Table(spark, f"{path}/column_defaults", _DEFAULT)
         self.rule_violations = Table(spark, f"{path}/rule_violations", _VIOLATION)
         self.id_clashes = Table(spark, f"{path}/id_clashes", _CLASH)
+        self._profiles: dict[tuple, DataFrame] = {}
+
+    def profile_of(self, table: Table) -> DataFrame:
+        """A table's column profile, which is worked out anew only after a write to it."""
+        state = (table.path, *table.current())
+        if state not in self._profiles:
+            self._profiles[state] = quality.column_profile(table.read())
+        return self._profiles[state]
 
     def profile(self) -> DataFrame:
         """One row per column of the two main tables, with its counts and the table's next id."""
         return quality.by_table(
-            user_accounts=quality.column_profile(self.accounts.read()),
-            user_transactions=quality.column_profile(self.transactions.read()),
+            user_accounts=self.profile_of(self.accounts),
+            user_transactions=self.profile_of(self.transactions),
         )
 
 
@@ -61,6 +69,7 @@ def init_store(store: Store, accounts: DataFrame, transactions: DataFrame) -> No
     """Create and fill whichever tables are missing, so that a later start changes nothing.
 
     The rows are stored unchanged. Broken rules are counted in ``rule_violations`` and logged.
+    The check profiles both tables, so :meth:`Store.profile` has nothing left to read afterwards.
     """
     defaults = [
         *(("user_accounts", *default) for default in schemas.ACCOUNT_DEFAULTS.items()),
@@ -79,9 +88,13 @@ def init_store(store: Store, accounts: DataFrame, transactions: DataFrame) -> No
         return
     accounts = store.accounts.read()
     report = quality.by_table(
-        user_accounts=quality.account_violations(accounts),
+        user_accounts=quality.account_violations(accounts, store.profile_of(store.accounts)),
         user_transactions=quality.constraint_report(
-            store.transactions.read(), key="id", not_null=["id"], accounts=accounts
+            store.transactions.read(),
+            key="id",
+            not_null=["id"],
+            accounts=accounts,
+            profile=store.profile_of(store.transactions),
         ),
     )
     for broken in store.rule_violations.replace(report).where(F.col("violations") > 0).collect():

@@ -7,13 +7,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stakewatch.functions.columns import present
+from stakewatch.functions.literals import constant_rows
 from stakewatch.functions.parsing import is_number, parse_amount
-from stakewatch.partitioning.distinct import distinct_count
+from stakewatch.partitioning.distinct import distinct_count, hot_value_sample
 from stakewatch.partitioning.joins import fits_broadcast, skew_safe_join
+from stakewatch.partitioning.sizing import is_large
 from stakewatch.partitioning.slices import SLICE, Slices
-from stakewatch.schemas import ACCOUNT_LENGTHS, ACCOUNT_REQUIRED
+from stakewatch.schemas import ACCOUNT_LENGTHS, ACCOUNT_REQUIRED, COUNT, ID, TEXT, schema
 from stakewatch.sources.scratch import materialize
 
+_FIGURES = schema(
+    column_name=TEXT, row_count=COUNT, null_count=COUNT, distinct_count=COUNT, last_id=ID
+)
+
 
 def orphan_rows(rows: DataFrame, accounts: DataFrame, row_id: str = "id") -> DataFrame:
     """The rows whose non-null ``user_id`` is no account's id.
@@ -38,6 +44,18 @@ def _violation(column: str, rule: str, count: Column) -> Column:
     )
 
 
+def _profiled_checks(profile: DataFrame, key: str, not_null: Sequence[str]) -> DataFrame:
+    """The ``not_null`` and ``unique`` checks, which follow from a :func:`column_profile`."""
+
+    def check(name: str, rule: str, count: Column) -> Column:
+        return _violation(name, rule, F.max(F.when(F.col("column_name") == name, count)))
+
+    nulls = F.col("null_count")
+    repeats = F.col("row_count") - nulls - F.col("distinct_count")
+    checks = [check(name, "not_null", nulls) for name in not_null]
+    return profile.agg(F.array(*checks, check(key, "unique", repeats)).alias("checks"))
+
+
 def constraint_report(
     rows: DataFrame,
     key: str | None = None,
@@ -46,12 +64,16 @@ def constraint_report(
     decimals: Sequence[str] = (),
     accounts: DataFrame | None = None,
     copies_share: str | None = None,
+    profile: DataFrame | None = None,
 ) -> DataFrame:
     """One row per column and rule with its number of ``violations``, 0 included.
 
     ``key`` must be ``unique``. Each of ``decimals``, as text or number, must be a ``number`` in the
     ``range`` of an amount. With ``accounts``, ``user_id`` is a ``foreign_key`` to them. Nulls break
     only ``not_null``. Rows equal in the column ``copies_share`` count once.
+
+    With the rows' :func:`column_profile` as ``profile``, a key's values and the nulls are not
+    counted again. It is of no use with ``copies_share``, because it counts every copy.
     """
 
     def count(offends: Column) -> Column:
@@ -59,10 +81,14 @@ def constraint_report(
             return F.count_if(offends)
         return F.count_distinct(F.when(offends, F.col(copies_share)))
 
-    checks = [_violation(name, "not_null", count(F.col(name).isNull())) for name in not_null]
-    if key:
-        repeats = count(F.col(key).isNotNull()) - distinct_count(rows, rows.count(), key)
-        checks.append(_violation(key, "unique", repeats))
+    reports, checks = [], []
+    if key and profile is not None and copies_share is None:
+        reports.append(_profiled_checks(profile, key, not_null))
+    else:
+        checks += [_violation(name, "not_null", count(F.col(name).isNull())) for name in not_null]
+        if key:
+            repeats = count(F.col(key).isNotNull()) - distinct_count(rows, rows.count(), key)
+            checks.append(_violation(key, "unique", repeats))
     for name, limit in (max_length or {}).items():
         checks.append(_violation(name, "max_length", count(F.length(name) > limit)))
     for name in decimals:
@@ -70,7 +96,8 @@ def constraint_report(
         too_large = is_number(text) & parse_amount(text).isNull()
         checks.append(_violation(name, "number", count(~is_number(text))))
         checks.append(_violation(name, "range", count(too_large)))
-    reports = [rows.agg(F.array(*checks).alias("checks"))] if checks else []
+    if checks:
+        reports.append(rows.agg(F.array(*checks).alias("checks")))
     if accounts is not None:
         orphans = orphan_rows(rows, accounts, copies_share or "id")
         check = _violation("user_id", "foreign_key", count(F.lit(True)))
@@ -80,9 +107,9 @@ def constraint_report(
     return reduce(DataFrame.union, reports).select(F.inline("checks"))
 
 
-def account_violations(accounts: DataFrame) -> DataFrame:
+def account_violations(accounts: DataFrame, profile: DataFrame | None = None) -> DataFrame:
     """The constraint report under the account table's rules."""
-    return constraint_report(accounts, "id", ACCOUNT_REQUIRED, ACCOUNT_LENGTHS)
+    return constraint_report(accounts, "id", ACCOUNT_REQUIRED, ACCOUNT_LENGTHS, profile=profile)
 
 
 def by_table(**results: DataFrame) -> DataFrame:
@@ -92,20 +119,21 @@ def by_table(**results: DataFrame) -> DataFrame:
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
-    """One row per column with its null and distinct counts, and the table's size and next id."""
-    next_id = F.coalesce(F.max("id"), F.lit(0)) + 1
-    row_count = rows.count()
-    profiles = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.col(name).isNull()).alias("null_count"),
-            distinct_count(rows, row_count, name).alias("distinct_count"),
-            next_id.alias("next_id"),
-        )
-        for name in rows.columns
+    """One row per column with its null and distinct counts, and the table's size and next id.
+
+    The figures are worked out by this call, so using the result doesn't read ``rows`` again.
+    """
+    spark, names = rows.sparkSession, rows.columns
+    # In one aggregate with the distinct counts, these totals would be kept for every value.
+    row_count, last_id, *filled = rows.agg(F.count("*"), F.max("id"), *map(F.count, names)).first()
+    sample = hot_value_sample(rows, row_count) if is_large(spark, row_count) else None
+    distinct = rows.agg(*(distinct_count(rows, row_count, name, sample) for name in names)).first()
+    figures = [
+        (name, row_count, row_count - non_null, different, last_id or 0)
+        for name, non_null, different in zip(names, filled, distinct)
     ]
-    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    profile = constant_rows(spark, figures, _FIGURES)
+    return profile.withColumn("next_id", F.col("last_id") + 1).drop("last_id")
 
 
 def duplicate_transactions(transactions: DataFrame) -> DataFrame:

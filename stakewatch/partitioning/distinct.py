@@ -6,23 +6,33 @@ from pyspark.sql import functions as F
 from stakewatch.functions.columns import present
 from stakewatch.partitioning.sizing import is_large, spread, task_count
 from stakewatch.partitioning.slices import MAX_SLICES
+from stakewatch.schemas import FLAG
 from stakewatch.sources.scratch import materialize
 
 _SAMPLES_PER_TASK = 32
 
 
-def distinct_count(rows: DataFrame, row_count: int, column: str) -> Column:
+def hot_value_sample(rows: DataFrame, row_count: int) -> DataFrame:
+    """A stored sample of a few rows per task, which catches the hot values of every column."""
+    tasks = min(task_count(rows.sparkSession, row_count), MAX_SLICES)
+    return materialize(rows.sample(min(_SAMPLES_PER_TASK * tasks / row_count, 1.0), seed=0))
+
+
+def distinct_count(
+    rows: DataFrame, row_count: int, column: str, sample: DataFrame | None = None
+) -> Column:
     """The number of distinct non-null values of ``column``, for use in ``rows.agg``.
 
     A large table's values are shuffled before they are compared, so no task collects all those of
-    its files. A sample catches the values that are hot enough to overload a task; these are counted
-    once and not shuffled. The sample affects only the balance of tasks, never the count.
+    its files; a flag has too few to need that. A sample catches the values that are hot enough to
+    overload a task; of these, only the sampled copies are shuffled. The sample affects only the
+    balance of tasks, never the count. Several columns can share one :func:`hot_value_sample`.
     """
-    spark = rows.sparkSession
-    if not is_large(spark, row_count):
+    values = rows.where(present(column)).select(column)
+    if not is_large(rows.sparkSession, row_count) or values.schema[0].dataType == FLAG:
         return F.count_distinct(column)
-    values = rows.where(present(column)).select(F.col(column).alias("value"))
-    share = _SAMPLES_PER_TASK * min(task_count(spark, row_count), MAX_SLICES) / row_count
-    sampled = materialize(values.sample(min(share, 1.0), seed=0).distinct())
-    others = values.join(F.broadcast(sampled), "value", "left_anti")
-    return spread(others, row_count, "value").distinct().union(sampled).agg(F.count("*")).scalar()
+    if sample is None:
+        sample = hot_value_sample(values, row_count)
+    sampled = sample.where(present(column)).select(column)
+    thinned = values.join(F.broadcast(sampled), column, "left_anti").union(sampled)
+    return spread(thinned, row_count, column).distinct().agg(F.count("*")).scalar()

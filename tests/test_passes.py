@@ -3,11 +3,23 @@
 import pytest
 
 from stakewatch.jobs.spike_table import SpikeTable
+from stakewatch.jobs.store import Store, init_store
+from stakewatch.operators.quality import constraint_report
 from stakewatch.operators.spike_changes import with_expiry
 from stakewatch.operators.spikes import spikes
-from stakewatch.session import MIN_SLICE_ROWS
+from stakewatch.plans import loads
+from stakewatch.schemas import ACCOUNTS
+from stakewatch.session import MAX_TASK_ROWS, MIN_SLICE_ROWS
 from stakewatch.sources.inputs import read_feed, read_transactions
-from tests.support import assert_same_rows, at, frame, rows_read, transaction, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    frame,
+    rows_read,
+    transaction,
+    write_tables,
+)
 
 ROWS = 6000
 
@@ -51,3 +63,54 @@ def test_a_spike_table_keeps_null_and_repeated_rows(spark, as_if_large, tmp_path
     assert table.add(frame(spark, [])).isEmpty()
     changes = table.add(frame(spark, [*undated, *undated, stake(3)]))
     assert_same_rows(changes.select("id", "change_type"), [(17, "added"), (81, "removed")])
+
+
+@pytest.mark.parametrize("task_rows, passes", [(ROWS, 4), (500, 9)], ids=["small", "large"])
+def test_a_new_stores_check_and_profile_share_their_passes(
+    spark, configure, data_dir, task_rows, passes
+):
+    def run() -> None:
+        assert_matches_sql(loads.init_store(spark, data_dir), loads.INIT_STORE_SQL, data_dir)
+
+    configure({MAX_TASK_ROWS: task_rows})
+    assert ROWS <= rows_read(spark, run) < (passes + 1) * ROWS
+
+
+@pytest.mark.parametrize("task_rows", [ROWS, 2], ids=["small", "large"])
+def test_a_new_store_counts_null_and_repeated_keys(spark, configure, tmp_path, task_rows):
+    # These names and hashes are made up for the test.
+    accounts = [(1, "a", "x", None), (1, "A", None, ""), (None, None, "x", "r" * 21)]
+    odd = [transaction(None, None, None, None, None), transaction(-5, 99, 1, fraud=True)]
+    rows = [*odd, *odd, *(transaction(-number) for number in range(2, 20))]
+    data_dir = write_tables(tmp_path, user_accounts=accounts, user_transactions=rows)
+    configure({MAX_TASK_ROWS: task_rows})
+    profile = loads.init_store(spark, data_dir, f"{tmp_path}/store")
+    assert_matches_sql(profile, loads.INIT_STORE_SQL, data_dir)
+    assert_same_rows(
+        Store(spark, f"{tmp_path}/store").rule_violations.read(),
+        [
+            ("user_accounts", "id", "not_null", 1),
+            ("user_accounts", "username", "not_null", 1),
+            ("user_accounts", "password_hash", "not_null", 1),
+            ("user_accounts", "id", "unique", 1),
+            ("user_accounts", "username", "max_length", 0),
+            ("user_accounts", "password_hash", "max_length", 0),
+            ("user_accounts", "role", "max_length", 1),
+            ("user_transactions", "id", "not_null", 2),
+            ("user_transactions", "id", "unique", 2),
+            ("user_transactions", "user_id", "foreign_key", 2),
+        ],
+    )
+    unprofiled = constraint_report(read_transactions(spark, data_dir), "id")
+    assert_same_rows(unprofiled, [("id", "unique", 2)])
+
+
+def test_a_stores_profile_follows_later_writes(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    init_store(store, frame(spark, [], ACCOUNTS), frame(spark, []))
+    assert_same_rows(store.profile().drop("table_name", "column_name"), [(0, 0, 0, 1)] * 9)
+    Store(spark, str(tmp_path)).transactions.append(frame(spark, [stake(7)]))
+    assert_same_rows(
+        store.profile().where("column_name = 'id'"),
+        [("user_accounts", "id", 0, 0, 0, 1), ("user_transactions", "id", 1, 0, 1, 8)],
+    )
