@@ -98,13 +98,15 @@ def spike_changes(marked: DataFrame, old_spikes: DataFrame) -> DataFrame:
     """The rows whose result differs from ``old_spikes``, with their new ``avg_last_3``.
 
     ``change_type`` is ``added``, ``removed`` or ``revised``, the last for a spike with a new mean.
+    ``old_spikes`` are those of the stored rows, so an arrival is a change only if it is a spike.
     """
     history, trailing = UserHistory(marked, HISTORY_ROWS), Trailing(HISTORY_ROWS)
     follows_arrival = F.max("is_new").over(history.window.rowsBetween(-HISTORY_ROWS, -1))
+    is_spike = trailing.is_spike(SPIKE_FACTOR)
     affected = (
         history.with_columns(trailing, follows_arrival=follows_arrival)
-        .where(F.col("is_new") | F.col("follows_arrival"))
-        .withColumns({"avg_last_3": trailing.mean, "is_spike": trailing.is_spike(SPIKE_FACTOR)})
+        .where(F.when(F.col("is_new"), is_spike).otherwise(F.col("follows_arrival")))
+        .withColumns({"avg_last_3": trailing.mean, "is_spike": is_spike})
     )
     # Different means of up to three amounts still differ at six decimals.
     old_mean = F.col("old_mean")

@@ -138,6 +138,11 @@ def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
     return sum(task.inputMetrics().recordsRead() for task in _task_metrics(spark, job))
 
 
+def rows_shuffled(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run ``job``, and tell how many rows it wrote to all its shuffles together."""
+    return sum(task.shuffleWriteMetrics().recordsWritten() for task in _task_metrics(spark, job))
+
+
 def tuples(rows: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     if isinstance(rows, DataFrame):
         rows = rows.toArrow()

@@ -5,7 +5,7 @@ import pytest
 from stakewatch.jobs.spike_table import SpikeTable
 from stakewatch.jobs.store import Store, init_store
 from stakewatch.operators.quality import constraint_report
-from stakewatch.operators.spike_changes import with_expiry
+from stakewatch.operators.spike_changes import mark_arrivals, spike_changes, with_expiry
 from stakewatch.operators.spikes import spikes
 from stakewatch.plans import loads
 from stakewatch.schemas import ACCOUNTS
@@ -17,6 +17,7 @@ from tests.support import (
     at,
     frame,
     rows_read,
+    rows_shuffled,
     transaction,
     write_tables,
 )
@@ -52,6 +53,14 @@ def test_a_spike_update_sums_up_its_arrivals_once(spark, data_dir, tmp_path):
     assert ROWS <= rows_read(spark, lambda: table.add(read_feed(spark, data_dir))) < 5 * ROWS
 
 
+def test_arrivals_that_are_no_spikes_are_shuffled_once(spark, configure, data_dir):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    arrivals = mark_arrivals(None, read_feed(spark, data_dir))
+    changes = spike_changes(arrivals, spikes(read_transactions(spark, data_dir)))
+    # The two windows take ROWS each, and the join should take little more than the spikes.
+    assert 2 * ROWS <= rows_shuffled(spark, changes.collect) < 2.5 * ROWS
+
+
 def test_a_spike_table_keeps_null_and_repeated_rows(spark, as_if_large, tmp_path):
     odd = [transaction(None, 0, 900, 7.5), transaction(80, None, 1), transaction(81, None, 70, 1)]
     stored = [*map(stake, [*range(60), 18, 51]), *odd, transaction(82, 0, None, None)]
